@@ -1,0 +1,40 @@
+"""Fixtures for all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from casesift.session import build_session
+from tests.awkward import write_awkward_tables
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def small_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(small_tables, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(Path(small_tables), folder)
+    return str(folder)
+
+
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Cut ordered tables every four rows, so that small inputs have to carry results between slices."""
+    monkeypatch.setattr("casesift.operators.ordered.SLICE_BITS", 2)
