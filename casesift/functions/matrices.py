@@ -32,3 +32,9 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 def from_bytes(cell: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
     """The numbers packed in a binary cell, without copying them."""
     return np.frombuffer(cell.as_buffer(), dtype)
+
+
+def runs(codes: np.ndarray) -> list[tuple[int, slice]]:
+    """Each run of equal non-negative codes, as the code and the slice that holds it."""
+    starts = np.flatnonzero(np.diff(codes, prepend=-1)).tolist()
+    return [(int(codes[start]), slice(start, end)) for start, end in zip(starts, [*starts[1:], len(codes)])]

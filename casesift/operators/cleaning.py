@@ -6,33 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casesift.functions.cells import any_junk, count_missing, junk_columns, parse_cell
-from casesift.functions.columns import is_finite
+from casesift.functions.columns import is_finite, quoted
 from casesift.roles import CaseLayout
 
 BLANK, WRONG_WIDTH, JUNK, ACCEPTED = LINE_STATUSES = ("blank", "wrong_width", "junk", "accepted")
 
 
-def parse_cases(raw: DataFrame, layout: CaseLayout) -> DataFrame:
-    """Turn the cells into doubles, and flag the cases with junk as ``rejected``.
+def parse_once(raw: DataFrame, layout: CaseLayout, key: str) -> DataFrame:
+    """One row per key, with the cells as ``parse_cell`` gives them. Rows that share a key must be copies.
 
-    Rejected cases keep their original text in ``raw_cells``, for the quarantine.
+    Parsing inside the aggregate skips the repeats, combines them before the shuffle, and shuffles only numbers.
     """
-    texts = {cell: f"_text_{cell}" for cell in layout.cells}
+    kept = {name: parse_cell(name) if name in layout.cells else quoted(name) for name in raw.columns if name != key}
+    return raw.groupBy(key).agg(*[F.first(column).alias(name) for name, column in kept.items()])
+
+
+def parse_cases(raw: DataFrame, layout: CaseLayout) -> DataFrame:
+    """Parse the cells of every row. Rows with junk also keep their text, in ``raw_cells``. Works on streams too."""
+    texts = {cell: f"_text_{place}" for place, cell in enumerate(layout.cells)}
     numbers = raw.withColumnsRenamed(texts).withColumns({cell: parse_cell(text) for cell, text in texts.items()})
-    flagged = numbers.withColumn("rejected", any_junk(layout.cells))
-    return flagged.withColumn("raw_cells", F.when(F.col("rejected"), F.array(*texts.values()))).drop(*texts.values())
+    kept_text = F.when(any_junk(layout.cells), F.array(*texts.values()))
+    return numbers.withColumn("raw_cells", kept_text).drop(*texts.values())
 
 
-def accepted_cases(parsed: DataFrame) -> DataFrame:
-    """The cases without junk, as numbers with nulls for gaps."""
-    return parsed.where(~F.col("rejected")).drop("rejected", "raw_cells")
+def accepted_cases(parsed: DataFrame, layout: CaseLayout) -> DataFrame:
+    """The parsed cases without junk, as numbers with nulls for gaps."""
+    return parsed.where(~any_junk(layout.cells)).drop("raw_cells")
 
 
 def rejected_cases(parsed: DataFrame, layout: CaseLayout) -> DataFrame:
-    """The cases with junk, as they were delivered, with the names of the offending cells."""
-    named = parsed.where("rejected").withColumn("junk_columns", junk_columns(layout.cells))
+    """The cases of ``parse_cases`` with junk, as they were delivered, with the names of the offending cells."""
+    named = parsed.where(F.col("raw_cells").isNotNull()).withColumn("junk_columns", junk_columns(layout.cells))
     restored = named.withColumns({cell: F.get("raw_cells", place) for place, cell in enumerate(layout.cells)})
-    return restored.drop("rejected", "raw_cells")
+    return restored.drop("raw_cells")
 
 
 def parse_lines(lines: DataFrame, layout: CaseLayout) -> DataFrame:

@@ -81,6 +81,7 @@ def pearson(vectors: DataFrame, width: int) -> DataFrame:
     centres = chunks.groupBy("a", "b").agg(centre("mean_a").alias("centre_a"), centre("mean_b").alias("centre_b"))
     offset = {side: F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab"}
     aa, bb, ab = (F.sum(F.col(x + y) + F.col("n") * offset[x] * offset[y]) for x, y in ("aa", "bb", "ab"))
+    # ``centres`` has one row per pair of positions.
     merged = (
         chunks.join(F.broadcast(centres), ["a", "b"])
         .groupBy("a", "b")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.columns import nan_to_null
+from casesift.operators.frames import broadcast_if_small
 from casesift.operators.metrics import METRICS, METRICS_SCHEMA, RATES
 from casesift.operators.ordered import in_order, row_number, with_running
 
@@ -16,11 +17,13 @@ SETTINGS_SCHEMA = "arch string, init double, alpha double, n_iter long, reg doub
 
 # One logged result: a configuration's metrics on one side of one fold.
 RESULT_COLUMNS = ("search_id", "grid", "fold", "dataset", *SETTINGS, *METRICS, "cost")
-RESULT_SCHEMA = f"search_id long, grid string, fold int, dataset string, {SETTINGS_SCHEMA}, {METRICS_SCHEMA}, cost double"
+RESULT_TAGS_SCHEMA = "search_id long, grid string, fold int, dataset string"
+RESULT_SCHEMA = f"{RESULT_TAGS_SCHEMA}, {SETTINGS_SCHEMA}, {METRICS_SCHEMA}, cost double"
 
 FIT_KEYS = ("search_id", "dataset", "fold", *SETTINGS)
 LATEST_SCHEMA = (
-    f"search_id long, dataset string, fold int, {SETTINGS_SCHEMA}, logged_at timestamp_ntz, {METRICS_SCHEMA}, cost double"
+    f"search_id long, dataset string, fold int, {SETTINGS_SCHEMA}, "
+    f"logged_at timestamp_ntz, {METRICS_SCHEMA}, cost double"
 )
 
 # No hidden layer, one or two, of 2, 4, 8 or 16 units, in order of complexity.
@@ -43,14 +46,19 @@ def has_settings() -> Column:
 
 
 def distinct_results(log: DataFrame) -> DataFrame:
-    """Each result once, whenever and however often it was logged. Works on streams too."""
+    """Each result once, whenever and however often it was logged."""
     return without_nan(log.select(*RESULT_COLUMNS)).distinct()
 
 
-def usable_results(log: DataFrame, datasets: Sequence[str] = ("train", "val")) -> DataFrame:
-    """The distinct results on these datasets that name a whole configuration. Works on streams too."""
+def usable_rows(log: DataFrame, datasets: Sequence[str] = ("train", "val")) -> DataFrame:
+    """The rows on these datasets that name a whole configuration, without their time. Works on streams too."""
     results = without_nan(log.select(*RESULT_COLUMNS))
-    return results.where(F.col("dataset").isin(*datasets) & has_settings() & (F.col("n_iter") > 0)).distinct()
+    return results.where(F.col("dataset").isin(*datasets) & has_settings() & (F.col("n_iter") > 0))
+
+
+def usable_results(log: DataFrame, datasets: Sequence[str] = ("train", "val")) -> DataFrame:
+    """Each of the ``usable_rows`` once. Reruns that gave other metrics all count."""
+    return usable_rows(log, datasets).distinct()
 
 
 def config_means(results: DataFrame) -> DataFrame:
@@ -114,6 +122,32 @@ def generalisation_gaps(results: DataFrame) -> DataFrame:
     return sides.where("has_both").select("search_id", *SETTINGS, "train_auc", "val_auc", gap, "train_cost", learned)
 
 
+def fold_spreads(results: DataFrame) -> DataFrame:
+    """The mean, sample deviation and range of each configuration's AUC over the folds of one dataset."""
+    return (
+        results.where(F.col("roc_auc").isNotNull())
+        .groupBy("search_id", *SETTINGS)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("roc_auc").alias("roc_auc"),
+            F.stddev_samp("roc_auc").alias("auc_std"),
+            F.min("roc_auc").alias("auc_lo"),
+            F.max("roc_auc").alias("auc_hi"),
+        )
+    )
+
+
+def flag_contenders(spreads: DataFrame) -> DataFrame:
+    """Add ``contends`` to ``fold_spreads``: whether the mean is within one standard error of its search's best.
+
+    Reads ``spreads`` twice.
+    """
+    error = F.zeroifnull(F.col("auc_std") / F.sqrt("n_rows"))
+    bars = spreads.groupBy("search_id").agg(F.min_by(F.col("roc_auc") - error, F.struct(*best_first())).alias("bar"))
+    contends = F.bround("roc_auc", _COMPARED_PLACES) >= F.bround("bar", _COMPARED_PLACES)
+    return spreads.join(broadcast_if_small(bars), "search_id").withColumn("contends", contends).drop("bar")
+
+
 def setting_effects(means: DataFrame, settings: Sequence[str] = ("arch", "alpha", "reg")) -> DataFrame:
     """How the configurations with each value of each setting fared over all searches. Reads ``means`` twice."""
     scored = means.where(F.col("roc_auc").isNotNull())

@@ -13,9 +13,10 @@ pairs of positions whose bound exceeds it.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import combinations
+from itertools import batched, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.functions.matrices import from_bytes, in_chunks, to_matrix
+from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
 from casesift.operators.correlation import all_pairs, require_width, value_ranks
 from casesift.sources.scratch import materialize
 
@@ -87,36 +88,37 @@ def _choose_bins(vectors: DataFrame, width: int, sizing: Sizing) -> list[_Bins]:
     return [_Bins(lows[position == at], mixed[position == at]) for at in range(width)]
 
 
-def _grid_cells(bins: Sequence[_Bins], height: int, rows: int, batches: Iterator[pa.RecordBatch]):
-    """The occupied cells of every grid, in bands of ``height`` bins of position a."""
-    for chunk in in_chunks(batches, rows):
-        codes = [own.of(column) for own, column in zip(bins, to_matrix(chunk["features"], len(bins)).T)]
-        for a in range(len(bins) - 1):
-            pieces = []
-            for b in range(a + 1, len(bins)):
-                breadth = len(bins[b].lows)
-                both = (codes[a] >= 0) & (codes[b] >= 0)
-                cells, counts = _occupancy((codes[a] * breadth + codes[b])[both], len(bins[a].lows) * breadth)
-                for band, run in _runs(cells // max(height * breadth, 1)):
-                    packed = np.array([cells[run] - band * height * breadth, counts[run]], dtype=np.int32)
-                    pieces.append({"a": a, "b": b, "band": band, "cells": packed.tobytes()})
-            if pieces:
-                yield pa.RecordBatch.from_pylist(pieces)
+def _grid_cells(
+    bins: Sequence[_Bins], height: int, sizing: Sizing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The occupied cells of every grid, in bands of ``height`` bins of position a.
 
-
-def _occupancy(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells and their counts; by counting where the grid is small, and else by sorting."""
-    if size > 2 * len(cells):
-        return np.unique(cells, return_counts=True)
-    counts = np.bincount(cells)
-    occupied = np.flatnonzero(counts)
-    return occupied, counts[occupied]
-
-
-def _runs(ascending: np.ndarray) -> list[tuple[int, slice]]:
-    """Each distinct value of a sorted array, with the slice that holds it."""
-    starts = np.flatnonzero(np.diff(ascending, prepend=-1))
-    return [(int(ascending[start]), slice(start, end)) for start, end in zip(starts, [*starts[1:], len(ascending)])]
+    If a task can hold all grids, it adds up its rows in them and sends each once. Otherwise it sends every chunk's.
+    """
+    breadths = [len(own.lows) for own in bins]
+    sizes = {(a, b): breadths[a] * breadths[b] for a, b in combinations(range(len(bins)), 2)}
+    can_hold, held = sum(sizes.values()) <= 2 * sizing.task_elements, defaultdict(int)
+
+    def in_bands(a: int, b: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
+        bands, places = np.divmod(cells, max(height * breadths[b], 1))
+        for band, run in runs(bands):
+            packed = {"cells": places[run].astype(np.int32).tobytes(), "counts": counts[run].tobytes()}
+            yield {"a": a, "b": b, "band": band} | packed
+
+    def pieces() -> Iterator[dict]:
+        for chunk in in_chunks(batches, max(1, sizing.task_elements // len(bins))):
+            codes = [own.of(column) for own, column in zip(bins, to_matrix(chunk["features"], len(bins)).T)]
+            present = [code >= 0 for code in codes]
+            for (a, b), size in sizes.items():
+                cells = (codes[a] * breadths[b] + codes[b])[present[a] & present[b]]
+                if can_hold:
+                    held[a, b] += np.bincount(cells, minlength=size)
+                else:
+                    yield from in_bands(a, b, *np.unique(cells, return_counts=True))
+        for (a, b), counts in held.items():
+            yield from in_bands(a, b, np.flatnonzero(counts), counts[counts > 0])
+
+    return (pa.RecordBatch.from_pylist(some) for some in batched(pieces(), 32))
 
 
 def _band_counts(grid: np.ndarray, a: int, b: int, band: int, **counts: float) -> pa.RecordBatch:
@@ -143,9 +145,9 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
         a, b, band = (part.as_py() for part in key)
         mixed_a = mixed[a][band * height : (band + 1) * height]
         grid = np.zeros((len(mixed_a), len(mixed[b])))
-        for piece in (cell for batch in pieces for cell in batch["cells"]):
-            cells, counts = from_bytes(piece, np.int32).reshape(2, -1)
-            grid.reshape(-1)[cells] += counts
+        for batch in pieces:
+            for cells, counts in zip(batch["cells"], batch["counts"]):
+                grid.reshape(-1)[from_bytes(cells, np.int32)] += from_bytes(counts, np.int64)
         found = whole_grid(b, grid) if lines <= height else {}
         found["mixed_a"] = _pairs_within(grid[mixed_a].sum(axis=1))
         found["twice"] = _pairs_within(grid[mixed_a[:, None] | mixed[b]])
@@ -157,8 +159,10 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
         return pa.table(_band_counts(grid, a, b, band, **(whole_grid(b, grid) if is_top else {})))
 
     schema = f"{_COUNTS_SCHEMA}, line long, totals binary"
-    to_cells = partial(_grid_cells, bins, height, max(1, sizing.task_elements // len(bins)))
-    cells = vectors.mapInArrow(to_cells, "a long, b long, band long, cells binary")
+    # With a few long tasks, the number of grids sent follows the size of the cluster and not that of the table.
+    cells = vectors.coalesce(4 * vectors.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        partial(_grid_cells, bins, height, sizing), "a long, b long, band long, cells binary, counts binary"
+    )
     levels, span = [cells.groupBy("a", "b", "band").applyInArrow(first_level, schema)], height
     while span < lines:
         levels[-1], span = materialize(levels[-1]), span * height
@@ -197,12 +201,8 @@ def _stripe_counts(
         partners[a].append(b)
         partners[b].append(a)
     room = max(1, sizing.task_elements // stripe_rows)
-    lanes = [
-        [own, *others[start : start + room]]
-        for own, others in enumerate(partners)
-        if bins[own].mixed.any()
-        for start in range(0, len(others), room)
-    ]
+    striped = [own for own in range(len(bins)) if bins[own].mixed.any()]
+    lanes = [[own, *some] for own in striped for some in batched(partners[own], room)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, max(1, sizing.task_elements // 8 // len(bins))):
@@ -213,7 +213,7 @@ def _stripe_counts(
                 rows = np.flatnonzero((codes >= 0) & own.mixed[codes])
                 rows = rows[np.argsort(codes[rows])]
                 taken = values[np.ix_(rows, positions)]
-                pieces = [{"lane": lane, "bin": code, "rows": taken[run].tobytes()} for code, run in _runs(codes[rows])]
+                pieces = [{"lane": lane, "bin": code, "rows": taken[run].tobytes()} for code, run in runs(codes[rows])]
                 if pieces:
                     yield pa.RecordBatch.from_pylist(pieces)
 

@@ -40,6 +40,13 @@ def evaluate(scored: DataFrame, keys: Sequence[str], threshold: float = DECISION
     return with_rates(scored.groupBy(*keys).agg(*confusion_counts(threshold))).select(*keys, *METRICS)
 
 
+def evaluate_with_loss(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The size ``n``, the ``METRICS`` and the mean ``log_loss`` of each group."""
+    loss = F.avg(log_loss(F.col("score"), F.col("label"))).alias("log_loss")
+    counts = scored.groupBy(*keys).agg(F.count("*").alias("n"), *confusion_counts(), loss)
+    return with_rates(counts).select(*keys, "n", *METRICS, "log_loss")
+
+
 def evaluate_with_auc(scored: DataFrame, keys: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The ``METRICS``, ``n_pos``, ``n_neg`` and the exact ``score_auc`` of each group, in one pass."""
     flagged = predicted(F.col("value"), threshold)
@@ -113,7 +120,9 @@ def best_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumns({"fp": F.col("fp") - F.col("n0"), "tp": F.col("tp") - F.col("n1")})
         .withColumns({"tn": F.col("negatives") - F.col("fp"), "fn": F.col("positives") - F.col("tp")})
     )
-    tp, tn, negatives, positives = (F.col(name).cast("decimal(18, 0)") for name in ("tp", "tn", "negatives", "positives"))
+    tp, tn, negatives, positives = (
+        F.col(name).cast("decimal(18, 0)") for name in ("tp", "tn", "negatives", "positives")
+    )
     merit = F.struct(tp * negatives + tn * positives, -F.col("value"))
     choice = F.max_by(F.struct(F.col("value").alias("threshold"), *CONFUSION), merit)
     chosen = candidates.groupBy(*keys).agg(choice.alias("choice")).select(*keys, "choice.*")

@@ -1,6 +1,6 @@
 """Applying trained networks to tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,14 @@ def score_vectors(vectors: DataFrame, network: Network, scaler: Scaler | None =
     return vectors.withColumn("score", scores_of([network], scaler)[0])
 
 
+def score_by_each(
+    vectors: DataFrame, networks: Mapping[str, Network], keep: Sequence[str], scaler: Scaler | None = None
+) -> DataFrame:
+    """One row per vector and named network: the ``keep`` columns, ``model`` and ``score``."""
+    by_name = F.map_from_arrays(F.lit(list(networks)), scores_of(list(networks.values()), scaler))
+    return vectors.select(*keep, F.explode(by_name).alias("model", "score"))
+
+
 def score_cases(cases: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, ``score`` and ``predicted`` of parsed cases. Learns nothing, so it works on streams."""
     score = scores_of([model.network], model.scaler, input_vector(model.inputs))[0]

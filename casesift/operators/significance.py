@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from casesift.functions.columns import half_even, quoted, zero_below
 from casesift.functions.distributions import chi_square_tail, two_sided_normal_tail
 from casesift.operators.corrections import bonferroni, significance_flag
-from casesift.operators.frames import join_groups, local_frame
+from casesift.operators.frames import join_groups
 from casesift.operators.imputation import fill_tally
 from casesift.operators.ordered import POSITION, SLICE, sliced
-from casesift.operators.tally import is_observed, tally_columns
+from casesift.operators.tally import is_observed, tally_columns, with_every_feature
 from casesift.roles import Roles
 from casesift.sources.scratch import materialize
 
@@ -57,28 +57,30 @@ def rank_sums(counts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ())
     return _join_runs(_join_runs(runs, [*keys, SLICE], POSITION, sums), keys, SLICE, sums)
 
 
-def mann_whitney(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mann_whitney(counts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """The two-sided Mann-Whitney test of each group: ``n0``, ``n1``, class 0's ``u``, and ``p``.
 
     ``p`` is the normal approximation with tie and continuity corrections. It is null if a class is empty
-    or all values are equal.
+    or all values are equal. The columns in ``sums`` are added up on the way.
     """
     n = (F.col("n0") + F.col("n1")).cast("double")
     pairs = F.col("n0").cast("double") * F.col("n1")
     variance = F.try_divide(pairs * F.col("spread"), 12 * n * (n - 1))
     z = F.try_divide(F.abs(F.col("u") - pairs / 2) - 0.5, F.sqrt(variance))
-    return rank_sums(counts, keys).select(*keys, "n0", "n1", "u", two_sided_normal_tail(z).alias("p"))
+    return rank_sums(counts, keys, sums).select(*keys, *sums, "n0", "n1", "u", two_sided_normal_tail(z).alias("p"))
 
 
-def chi_square(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def chi_square(counts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Pearson's independence test of each group, whose tally rows are its levels.
 
     Gives ``n0``, ``n1``, ``dof``, ``statistic`` and ``p``. With one degree of freedom, Yates' 0.5 comes off
-    every deviation, even one below 0.5. With none, the statistic is 0 and p is 1. Reads ``counts`` twice.
+    every deviation, even one below 0.5. With none, the statistic is 0 and p is 1. The columns in ``sums``
+    are added up on the way. Reads ``counts`` twice.
     """
     size = F.col("n0") + F.col("n1")
     has_both = (F.sum("n0") > 0) & (F.sum("n1") > 0)
     margins = counts.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in sums],
         F.sum("n0").alias("_all0"),
         F.sum("n1").alias("_all1"),
         F.when(has_both, F.count_if(size > 0) - 1).otherwise(0).cast("int").alias("dof"),
@@ -89,8 +91,8 @@ def chi_square(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     deviation = F.abs(F.col("n0") * all1 - F.col("n1") * all0) / total - F.when(F.col("dof") == 1, 0.5).otherwise(0)
     term = F.when((F.col("dof") > 0) & (size > 0), (deviation * total) ** 2 / (size * all0 * all1)).otherwise(0.0)
     tests = (
-        join_groups(counts, margins, keys)
-        .groupBy(*keys, "_all0", "_all1", "dof")
+        join_groups(counts.drop(*sums), margins, keys)
+        .groupBy(*keys, *sums, "_all0", "_all1", "dof")
         .agg(zero_below(F.sum(term), _SMALLEST_STATISTIC).alias("statistic"))
     )
     return tests.withColumnsRenamed({"_all0": "n0", "_all1": "n1"}).withColumn("p", chi_square_tail("statistic", "dof"))
@@ -99,30 +101,32 @@ def chi_square(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def screen(counts: DataFrame, roles: Roles, by: Sequence[str] = ()) -> DataFrame:
     """Test every feature of a column tally, treating each group of ``by`` as one Bonferroni family.
 
-    Quantitative features get the rank test and categorical ones the contingency test. ``n0`` and ``n1``
-    count the cases that have a value.
+    Quantitative features get the rank test and categorical ones the contingency test. Missing values are
+    left out of the tests, but not out of the class sizes ``n0`` and ``n1``.
     """
-    keys = [*by, "feature"]
-    counts = counts.withColumns({name: F.when(is_observed(), F.col(name)).otherwise(0) for name in ("n0", "n1")})
-    if not by:
-        # Every feature is reported, even if there are no cases.
-        blanks = [(feature, 0, 0) for feature in roles.features]
-        blank_rows = local_frame(counts.sparkSession, blanks, "feature string, n0 long, n1 long")
-        counts = counts.unionByName(blank_rows, allowMissingColumns=True)
-    ranked = mann_whitney(counts.where(F.col("feature").isin(*roles.quantitative)), keys)
-    tabled = chi_square(counts.where(F.col("feature").isin(*roles.categorical)), keys)
-    sized = [*keys, "n0", "n1"]
-    tests = ranked.select(*sized, F.lit(RANK_TEST).alias("test"), F.col("u").alias("statistic"), "p").unionByName(
-        tabled.select(*sized, F.lit(CONTINGENCY_TEST).alias("test"), "statistic", "p")
+    keys, sizes = [*by, "feature"], {"size0": "n0", "size1": "n1"}
+    tested = {name: F.when(is_observed(), F.col(name)).otherwise(0) for name in sizes.values()}
+    counts = counts if by else with_every_feature(counts, roles.features)
+    counts = counts.withColumns({size: F.col(name) for size, name in sizes.items()} | tested)
+    ranked = mann_whitney(counts.where(F.col("feature").isin(*roles.quantitative)), keys, list(sizes))
+    tabled = chi_square(counts.where(F.col("feature").isin(*roles.categorical)), keys, list(sizes))
+    tests = ranked.select(*keys, *sizes, F.lit(RANK_TEST).alias("test"), F.col("u").alias("statistic"), "p").union(
+        tabled.select(*keys, *sizes, F.lit(CONTINGENCY_TEST), "statistic", "p")
     )
-    corrected = tests.withColumn("p_bon", bonferroni(F.col("p"), len(roles.features)))
+    corrected = tests.withColumnsRenamed(sizes).withColumn("p_bon", bonferroni(F.col("p"), len(roles.features)))
     return corrected.withColumn("significant", significance_flag(F.col("p_bon")))
 
 
-def for_report(tests: DataFrame) -> DataFrame:
-    """The result of ``screen`` with rounded numbers, rank tests first."""
+def screening_report(counts: DataFrame, roles: Roles, notes: DataFrame | None = None) -> DataFrame:
+    """The ``screen`` of a whole table as it is printed: one row per feature, rounded, rank tests first.
+
+    ``notes`` adds each ``feature``'s ``description``; features that they don't name drop out.
+    """
+    tests = screen(counts, roles).drop("n0", "n1")
+    if notes is not None:
+        tests = notes.select("feature", "description").join(tests, "feature")
     rounded = tests.withColumns({name: half_even(F.col(name), REPORT_PLACES) for name in ("statistic", "p", "p_bon")})
-    return rounded.orderBy("test", "feature")
+    return rounded.repartition(1).sortWithinPartitions("test", "feature")
 
 
 def screen_table(cases: DataFrame, roles: Roles) -> DataFrame:
@@ -133,9 +137,4 @@ def screen_table(cases: DataFrame, roles: Roles) -> DataFrame:
     roles.require_in(cases.schema)
     label = F.col(quoted(roles.label))
     counts = materialize(tally_columns(cases.where(label.isNotNull()), roles.features, label))
-    return for_report(screen(fill_tally(counts), roles).drop("n0", "n1"))
-
-
-def describe_features(tests: DataFrame, notes: DataFrame) -> DataFrame:
-    """Put each feature's ``description`` after its name. Features that the notes don't name drop out."""
-    return notes.select("feature", "description").join(tests, "feature")
+    return screening_report(fill_tally(counts), roles)

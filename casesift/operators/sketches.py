@@ -1,67 +1,83 @@
-"""Rank statistics with bounded error, from one scan and no shuffle of the rows.
-
-Each group and class is summarised by a mergeable quantile sketch, whose size doesn't depend on the data.
-"""
+"""Rank statistics with bounded error, from one scan that shuffles sketches instead of rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A sketch misplaces a value by at most 1 / ACCURACY of the ranks.
-ACCURACY = 5_000
+# A sketch misplaces a value by at most 1 / ACCURACY of the ranks, and is read at POINTS evenly spaced ranks.
+# A distribution function is thus right to 0.0005, and an area between two classes to twice that.
+ACCURACY = 10_000
+POINTS = 2_500
+
+# So that no task merges the sketches of a whole table, runs of partitions are dealt to teams that each merge
+# their own. The number of teams bounds the size of a sketched tally.
+TEAM_PARTITIONS = 64
+MAX_TEAMS = 256
+
 
-# A class is stood in for by this many evenly spaced quantiles. Its distribution function is then right to
-# 1 / (2 * POINTS) + 1 / ACCURACY = 0.00045, and an area between two classes to twice that.
-POINTS = 2_000
+def sketch_tally(values: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """A stand-in for each group's tally, in at most MAX_TEAMS * POINTS rows that need not be distinct.
+
+    Its values are the group's own, and its counts ``n`` add up to the group's exact size.
+    """
+    team = F.pmod(F.floor(F.spark_partition_id() / TEAM_PARTITIONS), F.lit(MAX_TEAMS))
+    shares = F.split(F.lit(" ".join(str((point + 0.5) / POINTS) for point in range(POINTS))), " ")
+    quantiles = F.percentile_approx(value, shares.cast("array<double>"), ACCURACY)
+    points = (
+        values.withColumn("_team", team)
+        .groupBy(*keys, "_team")
+        .agg(F.count(value).alias("size"), quantiles.alias("quantiles"))
+        .select(*keys, "size", F.posexplode("quantiles").alias("point", "value"))
+    )
+    start, end = (F.rint((F.col("point") + step) * F.col("size") / POINTS) for step in (0, 1))
+    return points.select(*keys, "value", (end - start).cast("long").alias("n")).where("n > 0")
 
 
 def approx_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """For each group and share ``q``: the exact size ``n``, and one of its own values near that rank."""
-    shares = F.lit(list(shares))
-    sketches = values.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.percentile_approx("value", shares, ACCURACY).alias("value")
+    group = Window.partitionBy(*keys)
+    reached = sketch_tally(values, keys).select(
+        *keys, "value", F.sum("n").over(group.orderBy("value")).alias("through"), F.sum("n").over(group).alias("n")
     )
-    quantiles = sketches.withColumn("q", shares).select(*keys, "n", F.inline(F.arrays_zip("q", "value")))
-    return quantiles.select(*keys, "q", "n", "value")
+    beyond = reached.withColumn("q", F.explode(F.lit(list(shares)))).where("through >= q * n")
+    return beyond.groupBy(*keys, "q", "n").agg(F.min("value").alias("value"))
 
 
-def _stand_ins(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The quantiles of both classes, tallied by descending value; at most 2 * POINTS rows per group.
+def _descending(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The sketched tally by class of each group that has both, with its class sizes ``n0`` and ``n1``.
 
-    ``at0`` and ``at1`` count the quantiles equal to a value, and ``from0`` and ``from1`` those at or above
-    it. ``n0`` and ``n1`` are the exact class sizes. Groups that lack a class are left out.
+    ``at0`` and ``at1`` count the rows equal to a value, and ``from0`` and ``from1`` those at or above it.
+    ``auc`` is the share of (class 0, class 1) pairs that class 1 wins, ties as half.
     """
-    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / POINTS}D' for point in range(POINTS))})")
-    sketches = values.groupBy(*keys, "label").agg(
-        F.count(value).alias("n"), F.percentile_approx(value, shares, ACCURACY).alias("quantiles")
-    )
     group = Window.partitionBy(*keys)
-    stand_ins = (
-        sketches.withColumn("value", F.explode("quantiles"))
+
+    def in_class(side: int) -> Column:
+        return F.sum(F.when(F.col("label") == side, F.col("n")).otherwise(0)).alias(f"at{side}")
+
+    counts = (
+        sketch_tally(values, [*keys, "label"], value)
+        .repartition(*keys)
         .groupBy(*keys, "value")
-        .agg(
-            *[F.count_if(F.col("label") == side).alias(f"at{side}") for side in (0, 1)],
-            *[F.max(F.when(F.col("label") == side, F.col("n"))).alias(f"n{side}") for side in (0, 1)],
-        )
-        .withColumns({f"n{side}": F.max(f"n{side}").over(group) for side in (0, 1)})
+        .agg(in_class(0), in_class(1))
+        .withColumns({f"n{side}": F.sum(f"at{side}").over(group) for side in (0, 1)})
         .withColumns({f"from{side}": F.sum(f"at{side}").over(group.orderBy(F.desc("value"))) for side in (0, 1)})
     )
-    beaten = F.col("at0") * (F.col("from1") - F.col("at1") / 2)
-    return stand_ins.where("n0 > 0 AND n1 > 0").withColumn("auc", F.sum(beaten).over(group) / POINTS**2)
+    won = F.sum(F.col("at0") * (F.col("from1") - F.col("at1") / 2)).over(group)
+    return counts.where("n0 > 0 AND n1 > 0").withColumn("auc", won / (F.col("n0").cast("double") * F.col("n1")))
 
 
 def approx_effects(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's class sizes, and the share of (class 0, class 1) pairs won by class 0, within 0.001."""
-    return _stand_ins(values, keys, "value").select(*keys, "n0", "n1", (1 - F.col("auc")).alias("effect")).distinct()
+    return _descending(values, keys, "value").select(*keys, "n0", "n1", (1 - F.col("auc")).alias("effect")).distinct()
 
 
 def approx_roc(scored: DataFrame, keys: Sequence[str], steps: int = 100) -> DataFrame:
     """Each group's best true positive rate at ``steps`` + 1 even false positive rates, and its ``auc``."""
     reached = (
-        _stand_ins(scored, keys, "score")
-        .groupBy(*keys, "auc", F.ceil(F.col("from0") * steps / POINTS).alias("point"))
-        .agg((F.max("from1") / POINTS).alias("tpr"))
+        _descending(scored, keys, "score")
+        .groupBy(*keys, "auc", F.ceil(F.col("from0") * steps / F.col("n0")).alias("point"))
+        .agg(F.max(F.col("from1") / F.col("n1")).alias("tpr"))
         .groupBy(*keys, "auc")
         .agg(F.collect_list(F.struct("point", "tpr")).alias("reached"))
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(steps))))

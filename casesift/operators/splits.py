@@ -145,7 +145,9 @@ def listed_folds(lists: DataFrame) -> list[int]:
     return sorted(row.fold for row in collect_bounded(folds, MAX_FOLDS, "folds"))
 
 
-def hold_out_listed(cases: DataFrame, lists: DataFrame, fold: int, name: str = "val", key: str = "case_id") -> DataFrame:
+def hold_out_listed(
+    cases: DataFrame, lists: DataFrame, fold: int, name: str = "val", key: str = "case_id"
+) -> DataFrame:
     """Add ``dataset``: ``name`` for the cases listed under ``fold``, however often, and 'train' for the rest."""
     listed = lists.where(F.col("fold") == fold).select(key).distinct().withColumn("dataset", F.lit(name))
     return cases.join(listed, key, "left").fillna({"dataset": "train"})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, NumericType
 
 from casesift.functions.columns import is_finite, quoted
+from casesift.operators.frames import local_frame
 
 COUNTS = ("n0", "n1", "n")
 
@@ -57,6 +58,13 @@ def is_observed() -> Column:
     return F.col("value").isNotNull() | F.col("text").isNotNull()
 
 
+def with_every_feature(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add an empty row for each feature to a column tally, so that it is reported on even if there are no cases."""
+    blanks = [(feature, 0, 0, 0) for feature in features]
+    blank_rows = local_frame(counts.sparkSession, blanks, "feature string, n0 long, n1 long, n long")
+    return counts.unionByName(blank_rows, allowMissingColumns=True)
+
+
 def regroup(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up the tally rows that agree in ``keys``."""
     return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS])
@@ -64,5 +72,6 @@ def regroup(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def finite_elements(vectors: DataFrame, keep: Sequence[str] = (), vector: str = "features") -> DataFrame:
     """One row per finite element of each vector: the ``keep`` columns, ``position`` and ``value``."""
-    elements = vectors.select(*keep, F.posexplode(vector).alias("position", "value"))
+    # The plain explode adds a filter for empty vectors, which would build a computed vector twice.
+    elements = vectors.select(*keep, F.posexplode_outer(vector).alias("position", "value"))
     return elements.where(is_finite("value"))

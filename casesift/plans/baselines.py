@@ -4,13 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.functions.activations import log_loss
 from casesift.operators.corrections import SIGNIFICANCE_LEVEL, bonferroni
 from casesift.operators.encoding import inputs_table
 from casesift.operators.frames import local_frame
-from casesift.operators.metrics import METRICS, METRICS_SCHEMA, confusion_counts, with_rates
-from casesift.operators.scaling import Scaler, learn_scaler
-from casesift.operators.scoring import Model, score_vectors
+from casesift.operators.metrics import METRICS_SCHEMA, evaluate_with_loss
+from casesift.operators.scaling import Scaler
+from casesift.operators.scoring import Model, score_by_each, score_vectors
 from casesift.operators.significance import mann_whitney
 from casesift.operators.tally import tally
 from casesift.plans.inputs import Design, exam_design, training_side
@@ -34,10 +33,7 @@ def _split_exams(spark: SparkSession, data_dir: str, *keep: str) -> tuple[Design
 
 
 def _judge(cases: DataFrame, network: Network, scaler: Scaler) -> DataFrame:
-    """Each dataset's size, metrics and mean loss."""
-    loss = F.avg(log_loss(F.col("score"), F.col("label"))).alias("log_loss")
-    counts = score_vectors(cases, network, scaler).groupBy("dataset").agg(F.count("*").alias("n"), *confusion_counts(), loss)
-    return with_rates(counts).select("dataset", "n", *METRICS, "log_loss")
+    return evaluate_with_loss(score_vectors(cases, network, scaler), ["dataset"])
 
 
 def _save_exam_model(spark: SparkSession, design: Design, network: Network, scaler: Scaler, output: str) -> None:
@@ -49,11 +45,10 @@ def _save_exam_model(spark: SparkSession, design: Design, network: Network, scal
 def logreg_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpenalised logistic regression on the exams, fitted to convergence. Writes ``coefficients`` and ``model``."""
     design, cases = _split_exams(spark, data_dir)
-    scaler = learn_scaler(training_side(cases), design.width)
-    if not scaler:
-        return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, log_loss double")
     fit = LogisticFit(list(range(design.width)))
-    with TrainingSet(training_side(cases), design.width, scalers={0: scaler}) as data:
+    with TrainingSet(training_side(cases), design.width) as data:
+        if not (scaler := data.standardize().get(0)):
+            return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, log_loss double")
         fit_logistic(data, [fit])
     network = fit.network(design.width)
     _save_exam_model(spark, design, network, scaler, output_folder(spark, output, "logreg_report"))
@@ -65,17 +60,36 @@ def logreg_descent_report(
 ) -> DataFrame:
     """Logistic regression on the exams by a fixed number of gradient steps. Writes ``coefficients`` and ``model``."""
     design, cases = _split_exams(spark, data_dir)
-    scaler = learn_scaler(training_side(cases), design.width)
-    if not scaler:
-        return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, cost double")
     fit = Fit(Network.logistic(np.zeros(1 + design.width)), alpha, n_iter)
-    with TrainingSet(training_side(cases), design.width, scalers={0: scaler}) as data:
+    with TrainingSet(training_side(cases), design.width) as data:
+        if not (scaler := data.standardize().get(0)):
+            return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, cost double")
         descend(data, [fit], floored=False)
     _save_exam_model(spark, design, fit.network, scaler, output_folder(spark, output, "logreg_descent_report"))
     cost = F.when(F.col("dataset") == "train", fit.cost_before_update)
     return _judge(cases, fit.network, scaler).drop("log_loss").withColumn("cost", cost)
 
 
+def compare_baselines(spark: SparkSession, data_dir: str, alpha: float = 1.0, n_iter: int = 100) -> DataFrame:
+    """The three logistic baselines side by side on the same exams, with the number of inputs that each uses.
+
+    ``model`` is 'converged', 'descent' (a fixed number of gradient steps) or 'reduced' (after feature elimination).
+    """
+    design, cases = _split_exams(spark, data_dir)
+    converged = LogisticFit(list(range(design.width)))
+    stepped = Fit(Network.logistic(np.zeros(1 + design.width)), alpha, n_iter)
+    with TrainingSet(training_side(cases), design.width) as data:
+        if not (scaler := data.standardize().get(0)):
+            raise ValueError("There are too few cases to train on")
+        fit_logistic(data, [converged])
+        descend(data, [stepped], floored=False)
+    reduced = eliminate_features(training_side(cases), scaler)
+    models = {"converged": converged.network(design.width), "descent": stepped.network, "reduced": reduced.model}
+    n_inputs = F.when(F.col("model") == "reduced", reduced.n_selected).otherwise(design.width)
+    scored = score_by_each(cases, models, ["dataset", "label"], scaler).withColumn("n_inputs", n_inputs)
+    return evaluate_with_loss(scored, ["model", "n_inputs", "dataset"])
+
+
 def site_models(
     spark: SparkSession, data_dir: str, output: str | None = None, alpha: float = 1.0, n_iter: int = 100
 ) -> DataFrame:
@@ -116,7 +130,8 @@ def feature_elimination(spark: SparkSession, data_dir: str, output: str | None =
 
     ``cv_acc`` is the accuracy with ``rank`` markers left. Writes the reduced model's ``weights`` and ``metrics``.
     """
-    output, schema = output_folder(spark, output, "feature_elimination"), "marker int, rank int, cv_acc double, selected boolean"
+    output = output_folder(spark, output, "feature_elimination")
+    schema = "marker int, rank int, cv_acc double, selected boolean"
     cases, scaler = split_panels(spark, data_dir)
     if not scaler:
         return local_frame(spark, [], schema)
@@ -124,4 +139,8 @@ def feature_elimination(spark: SparkSession, data_dir: str, output: str | None =
     write_table(weights_table(spark, {"reduced": result.model}), f"{output}/weights")
     write_table(_judge(cases, result.model, scaler), f"{output}/metrics")
     ranked = enumerate(zip(result.ranking, result.cv_accuracies, strict=True), start=1)
-    return local_frame(spark, [(marker, rank, acc, rank <= result.n_selected) for rank, (marker, acc) in ranked], schema)
+    rows = [(marker, rank, accuracy, rank <= result.n_selected) for rank, (marker, accuracy) in ranked]
+    return local_frame(spark, rows, schema)
+
+
+JOBS = (logreg_report, logreg_descent_report, compare_baselines, site_models, screened_logreg, feature_elimination)

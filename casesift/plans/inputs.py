@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
 from casesift.functions.columns import is_finite
-from casesift.operators.cleaning import accepted_cases, parse_cases
+from casesift.operators.cleaning import accepted_cases, parse_cases, parse_once, rejected_cases
 from casesift.operators.encoding import Input, input_vector, learn_inputs
 from casesift.operators.frames import spread
 from casesift.operators.imputation import Modes, fill_tally, label_cases, learn_modes
@@ -17,19 +17,36 @@ from casesift.operators.tally import tally_columns
 from casesift.roles import EXAM, PANEL_WIDTH, CaseLayout
 from casesift.sources.catalog import load
 from casesift.sources.scratch import materialize
+from casesift.sources.tables import write_table
 
 # Jobs that need one held-out set take the cases on this list of ``fold_lists``.
 HELD_OUT_FOLD = 0
 
+SCORE_KEYS = ["case_id", "model"]
 
-def parsed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exam once, parsed. Parsing comes first so that repeats are combined before the shuffle."""
-    return parse_cases(spread(load(spark, data_dir, "exams"), "case_id"), EXAM).dropDuplicates(["case_id"])
+
+def _raw_exams(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
+    columns = dict.fromkeys(["case_id", *keep, *EXAM.cells])
+    return spread(load(spark, data_dir, "exams").select(*columns), "case_id")
+
+
+def parsed_exams(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",)) -> DataFrame:
+    """Each exam once, junk or not: the ``keep`` columns and the parsed cells."""
+    return parse_once(_raw_exams(spark, data_dir, keep), EXAM, "case_id").select(*keep, *EXAM.cells)
 
 
 def accepted_exams(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",)) -> DataFrame:
     """The exams without junk: the ``keep`` columns and the cells as numbers, with nulls for gaps."""
-    return accepted_cases(parsed_exams(spark, data_dir)).select(*keep, *EXAM.cells)
+    return accepted_cases(parsed_exams(spark, data_dir, keep), EXAM)
+
+
+def quarantine_junk(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write the exams with junk to ``quarantine``, and return the accepted ones with their site, stored."""
+    parsed = parse_cases(_raw_exams(spark, data_dir, ["site_id"]), EXAM)
+    # As a key rather than a value, the text lets Spark remove the repeats by hashing instead of sorting.
+    exams = materialize(parsed.dropDuplicates(["case_id", "raw_cells"]))
+    write_table(rejected_cases(exams, EXAM), f"{output}/quarantine")
+    return accepted_cases(exams, EXAM)
 
 
 def cell_tally(accepted: DataFrame, by: Sequence[str] = (), layout: CaseLayout = EXAM) -> DataFrame:
@@ -108,6 +125,6 @@ def training_side(cases: DataFrame) -> DataFrame:
 
 
 def usable_scores(delivered: DataFrame) -> DataFrame:
-    """Each delivered probability once, where the outcome is known, with its ``label``. Works on streams too."""
+    """The delivered probabilities whose outcome is known, with its ``label``. Repeats share their ``SCORE_KEYS``."""
     known = delivered.where(F.col("score").between(0, 1) & F.col("outcome").isNotNull())
-    return known.dropDuplicates(["case_id", "model"]).withColumn("label", binary_label("outcome"))
+    return known.withColumn("label", binary_label("outcome")).drop("outcome")

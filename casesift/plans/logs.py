@@ -7,6 +7,8 @@ from casesift.operators.experiments import (
     LATEST_SCHEMA,
     RESULT_COLUMNS,
     config_means,
+    flag_contenders,
+    fold_spreads,
     generalisation_gaps,
     has_settings,
     latest_results,
@@ -19,7 +21,7 @@ from casesift.operators.experiments import (
 )
 from casesift.operators.grids import pending_fits
 from casesift.sources.catalog import STREAM_SCHEMAS, load
-from casesift.sources.result_logs import read_results
+from casesift.sources.result_logs import read_results, read_single_search
 from casesift.sources.scratch import materialize
 from casesift.sources.tables import KeyedTable, output_folder, write_table
 
@@ -40,9 +42,18 @@ def search_report(spark: SparkSession, log: str, output: str | None = None) -> D
     return write_search_report(read_results(spark, log), output_folder(spark, output, "search_report"))
 
 
+def single_search_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """``search_report`` for loose CSV files of one search's results, as ``read_single_search`` describes them."""
+    return write_search_report(read_single_search(spark, path), output_folder(spark, output, "search_report"))
+
+
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_results(load(spark, data_dir, "fold_results"), ["val"])
+
+
 def top_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best configurations of each search by mean validation AUC."""
-    return leading_configs(config_means(usable_results(load(spark, data_dir, "fold_results"), ["val"])))
+    return leading_configs(config_means(_validated(spark, data_dir)))
 
 
 def auc_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +68,12 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each architecture, learning rate and penalty bears on validation AUC, over all searches."""
-    return setting_effects(materialize(config_means(usable_results(load(spark, data_dir, "fold_results"), ["val"]))))
+    return setting_effects(materialize(config_means(_validated(spark, data_dir))))
+
+
+def fold_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much validation AUC varies between folds, and which configurations the best one doesn't clearly beat."""
+    return flag_contenders(materialize(fold_spreads(_validated(spark, data_dir))))
 
 
 def search_pending_fits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +100,15 @@ def merge_results(batch: DataFrame, output: str) -> None:
     spark, rows = batch.sparkSession, without_nan(batch)
     quarantined_results(spark, output).merge(rows.where(~has_settings()), lambda both: both.distinct())
     current_results(spark, output).merge(rows.where(has_settings()), latest_results)
+
+
+JOBS = (
+    search_report,
+    single_search_report,
+    top_configs,
+    auc_pivot,
+    overfit_gap,
+    fold_variability,
+    hyperparameter_effects,
+    search_pending_fits,
+)

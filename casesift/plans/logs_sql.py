@@ -53,7 +53,19 @@ means AS (SELECT search_id, {SETTINGS}, dataset, avg(roc_auc) AS auc, avg(cost)
 SELECT search_id, {SETTINGS}, train.auc AS train_auc, val.auc AS val_auc,
     if(abs(train.auc - val.auc) < 1e-12, 0, train.auc - val.auc) AS gap, train.cost AS train_cost,
     round(train.auc, 10) > 0.5 AS learned
-FROM means AS train JOIN means AS val USING (search_id, {SETTINGS}) WHERE train.dataset = 'train' AND val.dataset = 'val'
+FROM means AS train JOIN means AS val USING (search_id, {SETTINGS})
+WHERE train.dataset = 'train' AND val.dataset = 'val'
+"""
+
+FOLD_SPREADS = f"""
+WITH {LOGGED}
+SELECT *, round(roc_auc, 10) >= first(round(roc_auc - coalesce(auc_std / sqrt(n_rows), 0), 10)) OVER (
+    PARTITION BY search_id ORDER BY round(roc_auc, 10) DESC, {SETTINGS}) AS contends
+FROM (
+    SELECT search_id, {SETTINGS}, count(*) AS n_rows, avg(auc) AS roc_auc, stddev_samp(auc) AS auc_std,
+        min(auc) AS auc_lo, max(auc) AS auc_hi
+    FROM (SELECT * RENAME (roc_auc AS auc) FROM results) WHERE dataset = 'val' AND auc IS NOT NULL GROUP BY ALL
+)
 """
 
 SETTING_EFFECTS = f"""
@@ -66,13 +78,15 @@ FROM ranking WHERE dataset = 'val' AND roc_auc IS NOT NULL GROUP BY GROUPING SET
 
 PENDING_FITS = f"""
 WITH planned AS (
-    SELECT DISTINCT search_id, grid, array_to_string(list_append(hidden, 1), '_') AS arch, init, alpha, n_iter, reg, fold
+    SELECT DISTINCT
+        search_id, grid, array_to_string(list_append(hidden, 1), '_') AS arch, init, alpha, n_iter, reg, fold
     FROM (SELECT DISTINCT search_id, grid FROM fold_results) JOIN search_grids USING (grid),
         unnest(hidden_layers) AS h(hidden), unnest(inits) AS i(init), unnest(alphas) AS a(alpha),
         unnest(n_iters) AS n(n_iter), unnest(regs) AS r(reg), unnest([0, 1, 2, 3]) AS f(fold)
 )
 SELECT search_id, grid, {SETTINGS}, fold,
     count(*) FILTER (dataset = 'train') > 0 AS has_train, count(*) FILTER (dataset = 'val') > 0 AS has_val
-FROM planned LEFT JOIN (SELECT * FROM fold_results WHERE {not_nan("acc")} IS NOT NULL) USING (search_id, grid, {SETTINGS}, fold)
+FROM planned
+LEFT JOIN (SELECT * FROM fold_results WHERE {not_nan("acc")} IS NOT NULL) USING (search_id, grid, {SETTINGS}, fold)
 GROUP BY ALL HAVING NOT (has_train AND has_val)
 """

@@ -72,3 +72,16 @@ def approx_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.struct((-F.abs(F.col("effect") - 0.5)).alias("closeness"), *effects.columns)
     ranked = effects.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(F.posexplode("entries"))
     return ranked.select("col.*", (F.col("pos") + 1).alias("rank")).drop("closeness")
+
+
+JOBS = (
+    column_moments,
+    marker_histogram,
+    mann_whitney_markers,
+    pearson_matrix,
+    spearman_matrix,
+    kendall_markers,
+    approx_kendall,
+    approx_class_quantiles,
+    approx_mann_whitney,
+)

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.activations import log_loss
-from casesift.operators.cleaning import accepted_cases, rejected_cases
 from casesift.operators.experiments import SETTINGS, SETTINGS_SCHEMA
 from casesift.operators.frames import local_frame
 from casesift.operators.metrics import METRICS, METRICS_SCHEMA, evaluate
 from casesift.operators.scaling import standardize_by
-from casesift.operators.scoring import Model, score_cases, score_vectors, scores_of, unit_states, with_prediction
+from casesift.operators.scoring import (
+    Model,
+    score_by_each,
+    score_cases,
+    score_vectors,
+    scores_of,
+    unit_states,
+    with_prediction,
+)
 from casesift.operators.splits import training_folds
-from casesift.plans.inputs import HELD_OUT_FOLD, panels, parsed_exams, training_side, usable_panels
+from casesift.plans.inputs import HELD_OUT_FOLD, panels, quarantine_junk, training_side, usable_panels
 from casesift.plans.splitting import listed_panels, split_panels, write_moments
-from casesift.roles import EXAM, PANEL_WIDTH
+from casesift.roles import PANEL_WIDTH
 from casesift.sources.catalog import load
 from casesift.sources.models import read_model, read_network, read_networks, weights_table
-from casesift.sources.scratch import materialize
 from casesift.sources.tables import output_folder, write_table
 from casesift.training.blocks import TrainingSet
-from casesift.training.descent import Fit, costs_and_gradients, descend, penalty, stalled
+from casesift.training.descent import Fit, StopRule, costs_and_gradients, descend, measured_slopes, penalty, stalled
 from casesift.training.minibatch import fit_minibatches
 from casesift.training.network import HIDDEN_ACTIVATIONS, Network
 from casesift.training.resumable import descend_resumably
@@ -60,19 +66,13 @@ def score_exams(spark: SparkSession, data_dir: str, output: str | None = None, m
     """Score raw exams with a saved model, by default the stored exam network. Writes ``scores`` and ``quarantine``."""
     output = output_folder(spark, output, "score_exams")
     model = model or stored_exam_model(spark, data_dir)
-    parsed = materialize(parsed_exams(spark, data_dir).drop("examined_at", "received_at"))
-    write_table(rejected_cases(parsed, EXAM), f"{output}/quarantine")
-    return write_table(score_cases(accepted_cases(parsed), model, ["case_id"]), f"{output}/scores")
-
-
-def _scored_by_each(cases: DataFrame, networks: dict[str, Network]) -> DataFrame:
-    by_name = F.map_from_arrays(F.lit(list(networks)), scores_of(list(networks.values())))
-    return cases.select("case_id", "label", F.explode(by_name).alias("model", "score"))
+    return write_table(score_cases(quarantine_junk(spark, data_dir, output), model, ["case_id"]), f"{output}/scores")
 
 
 def net_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and class that each stored panel network gives each complete panel."""
-    scored = _scored_by_each(panels(spark, data_dir, finite=True), _stored_of_kind(spark, data_dir, "panel"))
+    networks = _stored_of_kind(spark, data_dir, "panel")
+    scored = score_by_each(panels(spark, data_dir, finite=True), networks, ["case_id"])
     return with_prediction(scored.select("model", "case_id", "score"))
 
 
@@ -85,7 +85,7 @@ def net_cost(spark: SparkSession, data_dir: str, regs: Sequence[float] = (0.0, 0
     """The mean cross-entropy of each stored panel network, and its cost under several weight penalties."""
     networks = _stored_of_kind(spark, data_dir, "panel")
     losses = (
-        _scored_by_each(usable_panels(spark, data_dir), networks)
+        score_by_each(usable_panels(spark, data_dir), networks, ["label"])
         .groupBy("model")
         .agg(F.count("*").alias("m"), F.avg(log_loss(F.col("score"), F.col("label"))).alias("loss"))
     )
@@ -103,6 +103,20 @@ def net_gradient(spark: SparkSession, data_dir: str, reg: float = 2.0) -> DataFr
     return weights_table(spark, slopes).withColumnRenamed("value", "gradient")
 
 
+def gradient_check(
+    spark: SparkSession, data_dir: str, model: str = "panel_2_2_1", reg: float = 2.0, tolerance: float = 1e-6
+) -> DataFrame:
+    """A stored network's gradient beside the slope measured by nudging each weight, over all usable panels."""
+    network, rows = _stored(spark, data_dir, model), []
+    with TrainingSet(usable_panels(spark, data_dir), PANEL_WIDTH) as data:
+        if data.sizes:
+            ((_, gradient),) = costs_and_gradients(data, [(0, network, reg)])
+            slopes = zip(network.shape.coordinates(), gradient, measured_slopes(data, network, reg), strict=True)
+            rows = [(*place, derived, measured) for place, derived, measured in slopes]
+    compared = local_frame(spark, rows, "layer int, unit int, input int, gradient double, measured double")
+    return compared.withColumn("agrees", F.abs(F.col("gradient") - F.col("measured")) <= tolerance)
+
+
 def net_fit(
     spark: SparkSession,
     data_dir: str,
@@ -122,10 +136,11 @@ def net_fit(
         if data.sizes:
             descend_resumably(spark, data, fit, f"{output}/progress")
     write_costs(spark, fit, output)
-    return write_table(weights_table(spark, {start: fit.network} if fit.finished else {}), f"{output}/weights").drop("model")
+    weights = weights_table(spark, {start: fit.network} if fit.finished else {})
+    return write_table(weights, f"{output}/weights").drop("model")
 
 
-def _train_on_panels(spark: SparkSession, data_dir: str, fits: Sequence[Fit], stop=None) -> None:
+def _train_on_panels(spark: SparkSession, data_dir: str, fits: Sequence[Fit], stop: StopRule | None = None) -> None:
     with TrainingSet(usable_panels(spark, data_dir), PANEL_WIDTH) as data:
         if data.sizes:
             descend(data, fits, stop)
@@ -134,7 +149,7 @@ def _train_on_panels(spark: SparkSession, data_dir: str, fits: Sequence[Fit], st
 def compare_activations(spark: SparkSession, data_dir: str, alpha: float = 1.0, n_iter: int = 100) -> DataFrame:
     """The cost curves of every starting network when trained with tanh and with ReLU hidden units."""
     fits = {
-        (name, activation): Fit(network.with_activation(activation), alpha, n_iter)
+        (name, activation): Fit(Network(network.shape.with_activation(activation), network.weights), alpha, n_iter)
         for name, network in _stored_of_kind(spark, data_dir, "start").items()
         for activation in HIDDEN_ACTIVATIONS
     }
@@ -154,7 +169,9 @@ def net_fit_early_stop(
     return local_frame(spark, ends, "alpha double, n_steps int, first_cost double, cost double")
 
 
-def net_fit_minibatch(spark: SparkSession, data_dir: str, output: str | None = None, start: str = "start_8_1") -> DataFrame:
+def net_fit_minibatch(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: str = "start_8_1"
+) -> DataFrame:
     """Train a stored network from shuffled mini-batches in a few passes. Writes ``weights`` and ``costs``."""
     output = output_folder(spark, output, "net_fit_minibatch")
     network, costs = fit_minibatches(usable_panels(spark, data_dir), _stored(spark, data_dir, start))
@@ -163,7 +180,12 @@ def net_fit_minibatch(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def run_experiment(
-    spark: SparkSession, data_dir: str, output: str | None = None, alpha: float = 1.0, reg: float = 0.0, n_iter: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    alpha: float = 1.0,
+    reg: float = 0.0,
+    n_iter: int = 100,
 ) -> DataFrame:
     """Train the starting network on the scaled training panels, and judge it on these and the held-out ones.
 
@@ -196,3 +218,19 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, alpha: float = 1.1, n
     unseen = standardize_by(cases.withColumn("fold", F.explode("listed_in")), "fold", scalers)
     by_fold = F.map_from_arrays(F.lit(list(scalers)), scores_of([fit.network for fit in fits]))
     return with_prediction(unseen.select("fold", "case_id", "label", by_fold[F.col("fold")].alias("score")))
+
+
+JOBS = (
+    score_exams,
+    net_score,
+    net_activations,
+    net_cost,
+    net_gradient,
+    gradient_check,
+    net_fit,
+    compare_activations,
+    net_fit_early_stop,
+    net_fit_minibatch,
+    run_experiment,
+    out_of_fold_scores,
+)

@@ -7,8 +7,12 @@ def _forward(vectors: str, models: str) -> str:
     """``forward`` holds every layer's signals and activations for each vector and each chosen model."""
     return f"""
     layers AS (
-        SELECT model, layer, list(weights ORDER BY unit) AS units, layer = max(layer) OVER (PARTITION BY model) AS is_last
-        FROM (SELECT model, layer, unit, list(value ORDER BY input) AS weights FROM net_weights WHERE {models} GROUP BY ALL)
+        SELECT model, layer, list(weights ORDER BY unit) AS units,
+            layer = max(layer) OVER (PARTITION BY model) AS is_last
+        FROM (
+            SELECT model, layer, unit, list(value ORDER BY input) AS weights
+            FROM net_weights WHERE {models} GROUP BY ALL
+        )
         GROUP BY model, layer
     ),
     forward AS (
@@ -24,16 +28,20 @@ def _forward(vectors: str, models: str) -> str:
             FROM forward JOIN layers ON layers.model = forward.model AND layers.layer = forward.layer + 1
         )
     ),
-    scored AS (SELECT model, case_id, outputs[1] AS score, (score > 0.5)::INT AS predicted FROM forward WHERE is_last)"""
+    scored AS (
+        SELECT model, case_id, outputs[1] AS score, (score > 0.5)::INT AS predicted FROM forward WHERE is_last
+    )"""
 
 
 SCORED_EXAMS = f"""
 {ACCEPTED_EXAMS},
 encoded AS (
-    SELECT case_id, list((if(level IS NULL, filled, (filled = level)::INT) - mean) / (std + 1e-9) ORDER BY input) AS features
+    SELECT case_id,
+        list((if(level IS NULL, filled, (filled = level)::INT) - mean) / (std + 1e-9) ORDER BY input) AS features
     FROM (
         SELECT *, coalesce(value, fill) AS filled
-        FROM (SELECT * FROM accepted UNPIVOT INCLUDE NULLS (value FOR feature IN ({FEATURES}))) JOIN net_inputs USING (feature)
+        FROM (SELECT * FROM accepted UNPIVOT INCLUDE NULLS (value FOR feature IN ({FEATURES})))
+        JOIN net_inputs USING (feature)
     ) GROUP BY case_id
 ),
 {_forward("encoded", "model = 'exam_4_2_1'")}"""

@@ -7,18 +7,24 @@ from casesift.operators.cleaning import (
     ACCEPTED,
     JUNK,
     WRONG_WIDTH,
-    accepted_cases,
     audit_cells,
     collapse_alike,
-    rejected_cases,
     validate_lines,
 )
 from casesift.operators.encoding import encode, input_vector, inputs_table, learn_indicators
 from casesift.operators.frames import spread
 from casesift.operators.imputation import fill_gaps, label_cases, learn_modes, list_gaps, modes_table, most_frequent
 from casesift.operators.profiles import value_shares
-from casesift.operators.tally import tally_columns
-from casesift.plans.inputs import accepted_exams, cell_tally, exam_design, parsed_exams, training_side, with_held_out
+from casesift.operators.tally import tally_columns, with_every_feature
+from casesift.plans.inputs import (
+    accepted_exams,
+    cell_tally,
+    exam_design,
+    parsed_exams,
+    quarantine_junk,
+    training_side,
+    with_held_out,
+)
 from casesift.roles import EXAM, CaseLayout
 from casesift.sources.case_files import read_case_files
 from casesift.sources.catalog import load
@@ -42,7 +48,9 @@ def _write_cleaned(accepted: DataFrame, layout: CaseLayout, output: str) -> Data
     return write_table(label_cases(accepted, layout, modes), f"{output}/cases")
 
 
-def prepare_case_files(spark: SparkSession, path: str, output: str | None = None, layout: CaseLayout = EXAM) -> DataFrame:
+def prepare_case_files(
+    spark: SparkSession, path: str, output: str | None = None, layout: CaseLayout = EXAM
+) -> DataFrame:
     """Turn headerless CSV files into cleaned cases: repeats once, gaps filled with modes, a binary label first.
 
     Writes ``cases``, ``modes`` and ``quarantine``.
@@ -57,9 +65,7 @@ def prepare_cases(spark: SparkSession, data_dir: str, output: str | None = None)
     Writes ``cases``, ``modes`` and ``quarantine``.
     """
     output = output_folder(spark, output, "prepare_cases")
-    parsed = materialize(parsed_exams(spark, data_dir).drop("examined_at", "received_at"))
-    write_table(rejected_cases(parsed, EXAM), f"{output}/quarantine")
-    return _write_cleaned(accepted_cases(parsed), EXAM, output)
+    return _write_cleaned(quarantine_junk(spark, data_dir, output), EXAM, output)
 
 
 def prepare_encoded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,7 +88,7 @@ def validate_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site and raw column, its numbers, gaps and junk, and the range of the numbers."""
-    return audit_cells(parsed_exams(spark, data_dir), EXAM, by=["site_id"])
+    return audit_cells(parsed_exams(spark, data_dir, ["site_id"]), EXAM, by=["site_id"])
 
 
 def distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent number of every raw column, within each site and over all of them."""
     counts = cell_tally(accepted_exams(spark, data_dir, ["site_id"]), by=["site_id"])
     by_site = most_frequent(counts, ["site_id"]).withColumn("all_sites", F.lit(False))
-    overall = most_frequent(counts).withColumn("all_sites", F.lit(True))
+    overall = most_frequent(with_every_feature(counts, EXAM.cells)).withColumn("all_sites", F.lit(True))
     return by_site.unionByName(overall, allowMissingColumns=True).selectExpr(
         "all_sites", "site_id", "feature AS column_name", "value AS mode", "n", "n_tied"
     )
@@ -130,3 +136,17 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str, output: str | None =
     indicators = learn_indicators(tally_columns(training_side(exams), categorical), categorical, drop_first=True)
     write_table(inputs_table(spark, indicators), f"{output}/levels")
     return exams.select("case_id", "dataset", input_vector(indicators, "int").alias("indicators"))
+
+
+JOBS = (
+    prepare_case_files,
+    prepare_cases,
+    prepare_encoded,
+    validate_case_files,
+    cell_audit,
+    distinct_cases,
+    column_modes,
+    outcome_counts,
+    impute_holdout,
+    one_hot_drop_first,
+)

@@ -49,7 +49,9 @@ SELECT file_name, count(*) AS n_lines,
     count(*) FILTER (status = 'wrong_width') AS n_wrong_width,
     count(*) FILTER (status = 'junk') AS n_junk,
     count(*) FILTER (status = 'accepted') AS n_accepted,
-    sum(if(status = 'accepted', len(list_filter(cells, lambda cell: {is_missing("cell")})), 0))::BIGINT AS n_missing_cells,
+    sum(
+        if(status = 'accepted', len(list_filter(cells, lambda cell: {is_missing("cell")})), 0)
+    )::BIGINT AS n_missing_cells,
     min(line_id) FILTER (status IN ('wrong_width', 'junk')) AS first_bad_line_id
 FROM lines GROUP BY file_name
 """
@@ -93,7 +95,8 @@ modes AS (
     SELECT column_name, value FROM cells WHERE dataset = 'train' AND value IS NOT NULL GROUP BY column_name, value
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) = 1
 )
-SELECT case_id, column_name, dataset, modes.value FROM cells LEFT JOIN modes USING (column_name) WHERE cells.value IS NULL
+SELECT case_id, column_name, dataset, modes.value
+FROM cells LEFT JOIN modes USING (column_name) WHERE cells.value IS NULL
 """
 
 INDICATORS_WITHOUT_FIRST = f"""

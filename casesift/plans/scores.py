@@ -6,20 +6,20 @@ from casesift.functions.cells import binary_label
 from casesift.functions.columns import nan_to_null
 from casesift.operators.metrics import align, best_thresholds, evaluate, evaluate_with_auc, loss_summary, roc_points
 from casesift.operators.sketches import approx_roc
-from casesift.plans.inputs import accepted_exams, usable_scores
+from casesift.plans.inputs import SCORE_KEYS, accepted_exams, usable_scores
 from casesift.roles import EXAM
 from casesift.sources.catalog import load
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_scores(load(spark, data_dir, "case_scores"))
+    return usable_scores(load(spark, data_dir, "case_scores")).dropDuplicates(SCORE_KEYS)
 
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered score beside its case, and also the cases without a score and the scores without a case."""
     cases = accepted_exams(spark, data_dir).select("case_id", binary_label(EXAM.outcome).alias(EXAM.roles.label))
     delivered = load(spark, data_dir, "case_scores").select("case_id", "model", nan_to_null("score").alias("score"))
-    aligned = align(cases, delivered.dropDuplicates(["case_id", "model"]))
+    aligned = align(cases, delivered.dropDuplicates(SCORE_KEYS))
     return aligned.select("case_id", "model", "status", EXAM.roles.label, "score")
 
 
@@ -58,3 +58,15 @@ def metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = load(spark, data_dir, "exams").select("case_id", "site_id").dropDuplicates(["case_id"])
     located = _scores(spark, data_dir).join(sites, "case_id", "left")
     return evaluate_with_auc(located, ["model", "site_id"]).drop("n_pos", "n_neg")
+
+
+JOBS = (
+    align_scores,
+    classification_metrics,
+    score_auc,
+    roc_curve,
+    approx_roc_curve,
+    score_log_loss,
+    threshold_choice,
+    metrics_by_site,
+)

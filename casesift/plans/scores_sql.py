@@ -61,7 +61,8 @@ points AS (
     (
         SELECT * FROM thresholds WINDOW falling AS (PARTITION BY model ORDER BY score DESC)
         QUALIFY coalesce(
-            lag(fp) OVER falling + lead(fp) OVER falling <> 2 * fp OR lag(tp) OVER falling + lead(tp) OVER falling <> 2 * tp,
+            lag(fp) OVER falling + lead(fp) OVER falling <> 2 * fp
+            OR lag(tp) OVER falling + lead(tp) OVER falling <> 2 * tp,
             true)
     )
     UNION ALL
@@ -75,7 +76,8 @@ FROM points
 BEST_THRESHOLDS = f"""
 WITH {_THRESHOLDS},
 candidates AS (
-    SELECT model, score AS threshold, negatives, positives, lag(fp, 1, 0) OVER falling AS fp, lag(tp, 1, 0) OVER falling AS tp
+    SELECT model, score AS threshold, negatives, positives,
+        lag(fp, 1, 0) OVER falling AS fp, lag(tp, 1, 0) OVER falling AS tp
     FROM thresholds WHERE negatives > 0 AND positives > 0 WINDOW falling AS (PARTITION BY model ORDER BY score DESC)
 )
 SELECT model, threshold, {METRICS} FROM (SELECT *, negatives - fp AS tn, positives - tp AS fn FROM candidates)

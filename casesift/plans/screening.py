@@ -13,8 +13,8 @@ from casesift.operators.correlation import masked_matrix, pearson, spearman
 from casesift.operators.encoding import Input, input_vector
 from casesift.operators.imputation import fill_tally
 from casesift.operators.kendall import kendall
-from casesift.operators.profiles import class_histograms, class_shares, crosstab, one_sided_levels
-from casesift.operators.significance import describe_features, for_report, screen, screen_table
+from casesift.operators.profiles import BINS, class_histograms, class_shares, crosstab, histogram, one_sided_levels
+from casesift.operators.significance import screen, screen_table, screening_report
 from casesift.operators.tally import tally_columns
 from casesift.plans.inputs import Design, accepted_exams, cell_tally, cleaned_tally, exam_design
 from casesift.plans.preparation import take_in_case_files
@@ -34,11 +34,6 @@ ORDER_LINE_ROLES = Roles(
 )
 
 
-def _report(counts: DataFrame, roles: Roles, notes: DataFrame | None) -> DataFrame:
-    tests = screen(counts, roles).drop("n0", "n1")
-    return for_report(tests if notes is None else describe_features(tests, notes))
-
-
 def _correlations(design: Design, method: str) -> DataFrame:
     columns = [Input(design.label), *design.inputs]
     vectors = design.cleaned.withColumn("features", input_vector(columns))
@@ -52,7 +47,7 @@ def _as_levels(table: DataFrame) -> DataFrame:
 
 def screen_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test each feature of the cleaned exams against the label, with Bonferroni correction. Writes ``report``."""
-    report = _report(cleaned_tally(spark, data_dir), EXAM.roles, load(spark, data_dir, "feature_notes"))
+    report = screening_report(cleaned_tally(spark, data_dir), EXAM.roles, load(spark, data_dir, "feature_notes"))
     return write_table(report, f"{output_folder(spark, output, 'screen_features')}/report")
 
 
@@ -72,9 +67,22 @@ def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _correlations(exam_design(spark, data_dir, keep=()), "kendall").withColumnRenamed("corr", "tau")
 
 
-def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_correlations(spark: SparkSession, data_dir: str, method: str = "spearman") -> DataFrame:
+    """The heat map of ``kendall_matrix`` by any method: 'pearson', 'spearman' or 'kendall'."""
+    if method not in CORRELATIONS:
+        raise ValueError(f"The method must be one of {', '.join(CORRELATIONS)}, not {method}")
+    return _correlations(exam_design(spark, data_dir), method)
+
+
+def feature_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
+    """A density histogram of each quantitative feature, with both classes together."""
+    counts = cleaned_tally(spark, data_dir).where(F.col("feature").isin(*EXAM.roles.quantitative))
+    return histogram(counts, ["feature"], bins, weight="n")
+
+
+def histogram_by_class(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
     """A density histogram of each quantitative feature in each class."""
-    return class_histograms(cleaned_tally(spark, data_dir), EXAM.roles.quantitative, EXAM.roles.label)
+    return class_histograms(cleaned_tally(spark, data_dir), EXAM.roles.quantitative, EXAM.roles.label, bins)
 
 
 def class_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +98,8 @@ def crosstab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels that a site has seen in one class only, which would separate its classes perfectly."""
-    return _as_levels(one_sided_levels(cleaned_tally(spark, data_dir, ["site_id"]), EXAM.roles.categorical, ["site_id"]))
+    counts = cleaned_tally(spark, data_dir, ["site_id"])
+    return _as_levels(one_sided_levels(counts, EXAM.roles.categorical, ["site_id"]))
 
 
 def explore_case_files(
@@ -112,7 +121,7 @@ def explore_case_files(
         _log.warning("%d level(s) occur in one class only; see %s/one_sided_levels", found, output)
 
     reports = {
-        "screen_features": _report(counts, roles, notes),
+        "screen_features": screening_report(counts, roles, notes),
         "kendall_matrix": _correlations(design, "kendall").withColumnRenamed("corr", "tau"),
         "histogram_by_class": class_histograms(counts, roles.quantitative, roles.label),
         "class_frequencies": _as_levels(class_shares(counts, roles.categorical, roles.label)),
@@ -130,7 +139,8 @@ def explore_case_files(
 
 
 def _adjusted_studies(spark: SparkSession, data_dir: str, methods: Sequence[str]) -> DataFrame:
-    tests = load(spark, data_dir, "marker_tests").select("study_id", "feature", "p").dropDuplicates(["study_id", "feature"])
+    keys = ["study_id", "feature"]
+    tests = load(spark, data_dir, "marker_tests").select(*keys, "p").dropDuplicates(keys)
     adjusted = adjust_p_values(tests, ["study_id"], "feature", methods)
     return adjusted.select("study_id", "feature", "m", "p", *[f"p_{method}" for method in methods])
 
@@ -145,3 +155,20 @@ def adjust_p_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rounding keeps a product that should be exactly 0.05 from passing by floating-point error.
     flag = significance_flag(F.bround("p_bh", 12))
     return _adjusted_studies(spark, data_dir, FALSE_DISCOVERY).withColumn("significant", flag)
+
+
+JOBS = (
+    screen_features,
+    screen_by_site,
+    screen_labelled_table,
+    kendall_matrix,
+    exam_correlations,
+    feature_histogram,
+    histogram_by_class,
+    class_frequencies,
+    crosstab_margins,
+    level_mismatch,
+    adjust_p_familywise,
+    adjust_p_fdr,
+    explore_case_files,
+)

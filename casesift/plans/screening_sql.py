@@ -100,6 +100,7 @@ FROM (
 """
 
 SCREENING_REPORT = f"WITH {CLEANED_EXAMS} {REPORT_OF_OBSERVATIONS}"
+FEATURE_HISTOGRAMS = f"WITH {CLEANED_EXAMS} SELECT * FROM ({histograms(_MEASURED, 'feature')})"
 CLASS_HISTOGRAMS = f"WITH {CLEANED_EXAMS} {HISTOGRAMS_OF_OBSERVATIONS}"
 CLASS_SHARES = f"WITH {CLEANED_EXAMS} {SHARES_OF_OBSERVATIONS}"
 SITE_SCREENING = f"WITH {CLEANED_EXAMS} {_screening(_MEASURED, _CODED, 'site_id, feature', len(EXAM.features))}"
@@ -135,14 +136,15 @@ UNFILLED_CATEGORIES = f"""(
 
 CROSSTABS_WITH_MARGINS = f"""
 WITH {ACCEPTED_EXAMS}
-SELECT feature, value AS level, count(*) FILTER (disease = 0) AS n_0, count(*) FILTER (disease = 1) AS n_1, count(*) AS n_all
+SELECT feature, value AS level,
+    count(*) FILTER (disease = 0) AS n_0, count(*) FILTER (disease = 1) AS n_1, count(*) AS n_all
 FROM {UNFILLED_CATEGORIES} GROUP BY feature, ROLLUP (value)
 """
 
 ONE_SIDED_LEVELS = f"""
 WITH {CLEANED_EXAMS}
 SELECT site_id, feature, value AS level, min(disease) AS only_in, count(*) AS n
-FROM (SELECT * FROM {_CODED} QUALIFY min(disease) OVER (PARTITION BY site_id) < max(disease) OVER (PARTITION BY site_id))
+FROM (SELECT * FROM {_CODED} QUALIFY count(DISTINCT disease) OVER (PARTITION BY site_id) = 2)
 GROUP BY site_id, feature, value HAVING min(disease) = max(disease)
 """
 

@@ -8,7 +8,8 @@ def _sides(cases: str, folds: str) -> str:
     sides AS (
         SELECT each.*, if(listed.case_id IS NULL, 'train', 'val') AS dataset
         FROM (SELECT *, unnest({folds}) AS fold FROM {cases}) AS each
-        LEFT JOIN (SELECT DISTINCT * FROM fold_lists) AS listed ON (listed.case_id, listed.fold) = (each.case_id, each.fold)
+        LEFT JOIN (SELECT DISTINCT * FROM fold_lists) AS listed
+            ON listed.case_id = each.case_id AND listed.fold = each.fold
     )"""
 
 
@@ -24,7 +25,9 @@ scaled AS (
     FROM sides JOIN readings USING (case_id) JOIN moments USING (fold, marker) GROUP BY ALL
 )"""
 
-FOLD_ROWS = f"WITH {CLEANED_EXAMS}, {_sides('cleaned', _LISTED_FOLDS)} SELECT fold, case_id, dataset, disease FROM sides"
+FOLD_ROWS = f"""
+WITH {CLEANED_EXAMS}, {_sides("cleaned", _LISTED_FOLDS)} SELECT fold, case_id, dataset, disease FROM sides
+"""
 
 SCALED_HOLDOUT = f"WITH {PANELS}, {_sides('usable', '[0]')}, {_SCALED} SELECT * EXCLUDE (fold) FROM scaled"
 

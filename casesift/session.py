@@ -1,10 +1,16 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HotSpot won't compile a method of over 8,000 bytes. A stage that parses every cell of a case can exceed
+# that, and then runs three times faster if Spark generates its operators one by one.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **COMPILABLE_STAGES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner hasn't made."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

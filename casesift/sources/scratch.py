@@ -1,11 +1,11 @@
 """Intermediate tables, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.sources.paths import make_temporary_folder
 
 
@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="casesift-"))
     return context.getCheckpointDir()
@@ -34,5 +34,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
     make_temporary_folder(spark, folder)
-    frame.write.mode("append").parquet(folder)
+    with defaults(spark, COMPILABLE_STAGES):
+        frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

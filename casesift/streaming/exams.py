@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casesift.functions.cells import binary_label, count_missing
+from casesift.functions.cells import any_junk, binary_label, count_missing
 from casesift.operators.cleaning import accepted_cases, parse_cases, rejected_cases
 from casesift.operators.scoring import Model, score_cases
 from casesift.operators.significance import chi_square
@@ -17,13 +17,17 @@ from casesift.operators.tally import is_observed, tally_columns
 from casesift.plans.networks import stored_exam_model
 from casesift.roles import EXAM
 from casesift.sources.tables import KeyedTable, output_folder, read_table, write_table
-from casesift.streaming.runtime import arrivals, run
+from casesift.streaming.runtime import arrivals, first_arrivals, run
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def _new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_cases(arrivals(spark, data_dir, "exams"), EXAM).dropDuplicates(["case_id"])
+def _new_exams(spark: SparkSession, data_dir: str, *unneeded: str) -> DataFrame:
+    return first_arrivals(parse_cases(arrivals(spark, data_dir, "exams"), EXAM).drop(*unneeded), ["case_id"])
+
+
+def _new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_cases(_new_exams(spark, data_dir, "examined_at", "received_at", "raw_cells"), EXAM)
 
 
 def daily_intake(spark: SparkSession, output: str) -> KeyedTable:
@@ -34,16 +38,16 @@ def daily_intake(spark: SparkSession, output: str) -> KeyedTable:
 
 def stored_exams(spark: SparkSession, output: str) -> DataFrame:
     """The exams that ``take_in_exams`` accepted, as numbers with nulls for gaps."""
-    return accepted_cases(_taken_in(spark, output))
+    return accepted_cases(_taken_in(spark, output, "cases"), EXAM)
 
 
 def quarantined_exams(spark: SparkSession, output: str) -> DataFrame:
     """The exams that ``take_in_exams`` rejected, as delivered, with the names of their junk cells."""
-    return rejected_cases(_taken_in(spark, output), EXAM)
+    return rejected_cases(_taken_in(spark, output, "quarantine"), EXAM)
 
 
-def _taken_in(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/exams").withColumn("rejected", F.col("kept_in") == "quarantine").drop("kept_in")
+def _taken_in(spark: SparkSession, output: str, kept_in: str) -> DataFrame:
+    return spark.read.parquet(f"{output}/exams").where(F.col("kept_in") == kept_in).drop("kept_in")
 
 
 def take_in_exams(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> list[StreamingQuery]:
@@ -52,18 +56,19 @@ def take_in_exams(spark: SparkSession, data_dir: str, output: str, every: str |
     Both kinds go through one file sink, so a batch lands in both or in neither. The counts follow that sink,
     which spares them a second memory of every id.
     """
-    exams = _new_exams(spark, data_dir).withColumn("kept_in", F.when(F.col("rejected"), "quarantine").otherwise("cases"))
+    kept_in = F.when(any_junk(EXAM.cells), "quarantine").otherwise("cases")
+    exams = _new_exams(spark, data_dir).withColumn("kept_in", kept_in)
     to_files = exams.writeStream.format("parquet").partitionBy("kept_in").option("path", f"{output}/exams")
     filing = run(spark, to_files, f"{output}/checkpoints/exams", every)
 
-    accepted = ~F.col("rejected")
+    accepted = F.col("kept_in") == "cases"
     days = (
         spark.readStream.schema(exams.schema)
         .parquet(f"{output}/exams")
         .groupBy(F.to_date("examined_at").alias("day"))
         .agg(
             F.count_if(accepted).alias("n_accepted"),
-            F.count_if("rejected").alias("n_rejected"),
+            F.count_if(~accepted).alias("n_rejected"),
             F.count_if(accepted & (count_missing(EXAM.cells) > 0)).alias("n_with_gaps"),
             F.count_if(F.col("received_at") > F.col("examined_at") + F.expr(LATE_AFTER)).alias("n_late"),
         )
@@ -80,20 +85,22 @@ def score_arriving_exams(
     spark: SparkSession, data_dir: str, output: str, model: Model, every: str | None = None
 ) -> StreamingQuery:
     """Append each new accepted exam's score and class to ``scores``."""
-    scores = score_cases(accepted_cases(_new_exams(spark, data_dir)), model, ["case_id", "site_id"])
-    return run(spark, scores.writeStream.format("parquet").option("path", f"{output}/scores"), f"{output}/checkpoints/scores", every)
+    scores = score_cases(_new_cases(spark, data_dir), model, ["case_id", "site_id"])
+    writer = scores.writeStream.format("parquet").option("path", f"{output}/scores")
+    return run(spark, writer, f"{output}/checkpoints/scores", every)
 
 
 def retest_categories(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the level-by-class ``counts`` of the categorical features, and publish their ``tests`` after each batch."""
-    labelled = accepted_cases(_new_exams(spark, data_dir)).dropna(subset=[EXAM.outcome])
+    labelled = _new_cases(spark, data_dir).dropna(subset=[EXAM.outcome])
     counts = tally_columns(labelled, EXAM.roles.categorical, binary_label(EXAM.outcome))
 
     def publish(current: DataFrame, _: int) -> None:
         tests = chi_square(write_table(current.where(is_observed()), f"{output}/counts"), ["feature"])
         write_table(tests.selectExpr("feature", "n0 + n1 AS n", "dof", "statistic", "p"), f"{output}/tests")
 
-    return run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), f"{output}/checkpoints/tests", every)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return run(spark, writer, f"{output}/checkpoints/tests", every)
 
 
 def stream_exam_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,3 +122,6 @@ def stream_chi_square(spark: SparkSession, data_dir: str, output: str | None = N
     output = output_folder(spark, output, "stream_chi_square")
     retest_categories(spark, data_dir, output)
     return read_table(spark, f"{output}/tests")
+
+
+JOBS = (stream_exam_intake, stream_score_exams, stream_chi_square)

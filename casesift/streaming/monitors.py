@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casesift.functions.columns import nan_to_null
-from casesift.operators.experiments import SETTINGS, SETTINGS_SCHEMA, usable_results, winners
+from casesift.operators.experiments import RESULT_COLUMNS, SETTINGS, SETTINGS_SCHEMA, usable_rows, winners
 from casesift.operators.metrics import METRICS_SCHEMA, evaluate
-from casesift.plans.inputs import usable_scores
+from casesift.plans.inputs import SCORE_KEYS, usable_scores
 from casesift.sources.tables import KeyedTable, output_folder
-from casesift.streaming.runtime import arrivals, run
+from casesift.streaming.runtime import arrivals, first_arrivals, run
 
 _CONFIG_SCHEMA = f"{SETTINGS_SCHEMA}, n_rows long, roc_auc double"
 
@@ -30,7 +30,7 @@ def follow_searches(spark: SparkSession, data_dir: str, output: str, every: str
     """Keep every configuration's mean validation AUC in ``config_means``, and each search's best in ``leaderboard``."""
     keys = ["search_id", *SETTINGS]
     logged = arrivals(spark, data_dir, "fold_results").where(nan_to_null("roc_auc").isNotNull())
-    results = usable_results(logged, ["val"])
+    results = first_arrivals(usable_rows(logged, ["val"]), RESULT_COLUMNS)
     means = results.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("roc_auc").alias("roc_auc"))
 
     def update(changed: DataFrame, _: int) -> None:
@@ -39,12 +39,14 @@ def follow_searches(spark: SparkSession, data_dir: str, output: str, every: str
         # A leader can fall behind a configuration that didn't change, so whole searches are judged again.
         leaderboard(session, output).merge(winners(stored.read(stored.merge(changed))))
 
-    return run(spark, means.writeStream.outputMode("update").foreachBatch(update), f"{output}/checkpoints/leaderboard", every)
+    writer = means.writeStream.outputMode("update").foreachBatch(update)
+    return run(spark, writer, f"{output}/checkpoints/leaderboard", every)
 
 
 def follow_scores(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_metrics``. A late score revises its own day, however long ago that was."""
-    scores = usable_scores(arrivals(spark, data_dir, "case_scores")).withColumn("day", F.to_date("scored_at"))
+    delivered = first_arrivals(usable_scores(arrivals(spark, data_dir, "case_scores")), SCORE_KEYS)
+    scores = delivered.withColumn("day", F.to_date("scored_at"))
 
     def store(changed: DataFrame, _: int) -> None:
         daily_metrics(changed.sparkSession, output).merge(changed)
@@ -65,3 +67,6 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, output: str | None
     output = output_folder(spark, output, "stream_daily_metrics")
     follow_scores(spark, data_dir, output)
     return daily_metrics(spark, output).read()
+
+
+JOBS = (stream_leaderboard, stream_daily_metrics)

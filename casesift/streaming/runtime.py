@@ -5,12 +5,14 @@ no watermark and remember every key. That state lives in RocksDB, on disk and ou
 """
 
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.sources.catalog import STREAM_SCHEMAS, table_path
 from casesift.sources.paths import is_file, require_path
 
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,17 +38,21 @@ def arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session lacks for as long as it takes a query to copy them."""
-    lacking = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of one case would land on one task. Repeats
+    within each Arrow batch are therefore dropped before the shuffle.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -55,7 +62,8 @@ def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: s
     caught up with the files that are there, and stopped.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(spark):
+    # A query copies the session's settings when it starts.
+    with defaults(spark, _STATE_SETTINGS | COMPILABLE_STAGES):
         query = timed.option("checkpointLocation", checkpoint).start()
     if not every:
         try:

@@ -14,17 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from casesift.functions.matrices import from_bytes, in_chunks, to_matrix
+from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
 from casesift.operators.frames import collect_bounded
 from casesift.operators.scaling import Scaler
+from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.training.network import Network, Shape
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 4_096
 PARTITION_ELEMENTS = 16_000_000
 MAX_COHORTS = 100_000
 
@@ -32,9 +32,20 @@ MAX_COHORTS = 100_000
 # many at a time, so what is collected doesn't grow with the data.
 FAN_IN = 32
 
+# Up to this many cohorts are each scattered over all partitions. More are kept together, lest blocks get tiny.
+_SCATTERED_COHORTS = 64
 _LEAST_PARTITION_ROWS = 100
+
+_BLOCKS = "cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
 _PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).add("sums", BinaryType())
 
+# A row of the cache is a whole block, so Spark's usual batches would be hundreds of megabytes.
+_SCAN_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1MB",
+    **COMPILABLE_STAGES,
+}
+
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -48,6 +59,28 @@ class CohortSize(NamedTuple):
     positives: int
 
 
+def _block(cohorts: list[int], cases: np.ndarray, labels: np.ndarray) -> dict:
+    """Inputs that hold small whole numbers, as indicators do, take a quarter of the room."""
+    inputs = np.ascontiguousarray(cases.T)
+    shorts = inputs.clip(-(2**15), 2**15 - 1).astype(np.int16)
+    is_short = (shorts == inputs).all(axis=1)
+    parts = {
+        "labels": labels.astype(np.int8),
+        "is_short": is_short,
+        "shorts": shorts[is_short],
+        "doubles": inputs[~is_short],
+    }
+    return {"cohorts": cohorts} | {name: part.tobytes() for name, part in parts.items()}
+
+
+def _unpack(blocks: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    labels, is_short = from_bytes(blocks["labels"][row], np.int8), from_bytes(blocks["is_short"][row], bool)
+    inputs = np.empty((len(is_short), len(labels)))
+    inputs[is_short] = from_bytes(blocks["shorts"][row], np.int16).reshape(-1, len(labels))
+    inputs[~is_short] = from_bytes(blocks["doubles"][row]).reshape(-1, len(labels))
+    return inputs.T, labels.astype(float)
+
+
 def _pack(width: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each run of cases with the same cohorts into one row that holds them as a matrix."""
     for chunk in in_chunks(batches, rows):
@@ -55,42 +88,56 @@ def _pack(width: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         if not (np.isfinite(cases).all() and np.isin(labels, (0, 1)).all()):
             raise ValueError("Training needs finite inputs and labels of 0 or 1")
         membership = chunk["membership"].combine_chunks().dictionary_encode().indices.to_numpy()
-        starts = np.flatnonzero(np.diff(membership, prepend=-1))
-        runs = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(chunk)])]
-        yield pa.record_batch(
-            {
-                "cohorts": chunk["cohorts"].take(starts).combine_chunks(),
-                "cases": [cases[run].tobytes() for run in runs],
-                "labels": [labels[run].tobytes() for run in runs],
-            }
+        yield pa.RecordBatch.from_pylist(
+            [_block(chunk["cohorts"][run.start].as_py(), cases[run], labels[run]) for _, run in runs(membership)]
         )
 
 
-def _sum_blocks(work: Mapping[int, tuple], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_blocks(work: Mapping[int, tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's share of every request. ``work`` gives each cohort's scaler and numbered statistics."""
     # A reused worker collects garbage after each task. Exempting what it has imported saves 30 ms a step.
     if not gc.get_freeze_count():
         gc.freeze()
-    sums = defaultdict(float)
-    for batch in blocks:
-        task = batch["task"][0].as_py()
-        for cohorts, packed, labels in zip(batch["cohorts"].to_pylist(), batch["cases"], map(from_bytes, batch["labels"])):
-            cases = from_bytes(packed).reshape(len(labels), -1)
-            for scaler, statistics in (work[cohort] for cohort in cohorts if cohort in work):
-                scaled = scaler.apply(cases) if scaler else cases
-                for request, statistic in statistics:
-                    sums[request] += statistic(scaled, labels)
+    sums, task = defaultdict(float), None
+    for blocks in batches:
+        task = blocks["task"][0].as_py()
+        for row, cohorts in enumerate(blocks["cohorts"].to_pylist()):
+            if wanted := [work[cohort] for cohort in cohorts if cohort in work]:
+                cases, labels = _unpack(blocks, row)
+                for scaler, statistics in wanted:
+                    scaled = scaler.apply(cases) if scaler else cases
+                    for request, statistic in statistics:
+                        sums[request] += statistic(scaled, labels)
     if sums:
         yield pa.RecordBatch.from_pylist(
             [{"request": request, "task": task, "sums": total.tobytes()} for request, total in sums.items()]
         )
 
 
+def _deviation_sums(centre: np.ndarray | float, cases: np.ndarray, _: np.ndarray) -> np.ndarray:
+    deviations = cases - centre
+    return np.array([deviations.sum(axis=0), (deviations**2).sum(axis=0)])
+
+
 def _add_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     total = sum(map(from_bytes, partials.sort_by("task")["sums"]))
     return pa.table({"request": [key[0].as_py()], "task": [key[1].as_py()], "sums": [total.tobytes()]})
 
 
+def _census(rows: DataFrame, key: str) -> tuple[int, dict[int, CohortSize], int]:
+    """The number of cases, the size of each cohort, and a digest of the cases that doesn't depend on their order."""
+    counted = rows.groupBy("cohorts").agg(
+        F.count("*"), F.count_if(F.col("label") == 1), F.bit_xor(F.xxhash64(key, "features", "label"))
+    )
+    total, sizes, fingerprint = 0, {}, 0
+    for cohorts, n, positives, digest in collect_bounded(counted, MAX_COHORTS, "combinations of cohorts"):
+        total, fingerprint = total + n, fingerprint ^ digest
+        for cohort in cohorts:
+            known = sizes.get(cohort, CohortSize(0, 0))
+            sizes[cohort] = CohortSize(known.n + n, known.positives + positives)
+    return total, dict(sorted(sizes.items())), fingerprint
+
+
 class TrainingSet:
     """The ``features`` and ``label`` of a table, packed into matrices and cached. Use it in a ``with`` block.
 
@@ -110,34 +157,28 @@ class TrainingSet:
     ):
         self.width = width
         self.scalers = dict(scalers or {})
+        self._spark = cases.sparkSession
         cohorts = (F.array(F.lit(0)) if cohorts is None else cohorts).cast("array<long>")
         rows = cases.select(key, "features", F.col("label").cast("double"), cohorts.alias("cohorts"))
-
-        members = rows.select(F.xxhash64(key, "features", "label").alias("hash"), "label", "cohorts")
-        census = members.groupBy("cohorts").agg(F.count("*"), F.count_if(F.col("label") == 1), F.bit_xor("hash"))
-        self.sizes: dict[int, CohortSize] = {}
-        self.fingerprint, total = 0, 0
-        for together, n, positives, digest in collect_bounded(census, MAX_COHORTS, "combinations of cohorts"):
-            self.fingerprint ^= digest
-            total += n if together else 0
-            for cohort in together:
-                known = self.sizes.get(cohort, CohortSize(0, 0))
-                self.sizes[cohort] = CohortSize(known.n + n, known.positives + positives)
+        total, self.sizes, self.fingerprint = _census(rows, key)
 
         if partition_rows is None:
-            even_share = max(_LEAST_PARTITION_ROWS, math.ceil(total / cases.sparkSession.sparkContext.defaultParallelism))
-            partition_rows = min(even_share, PARTITION_ELEMENTS // width)
+            even_share = math.ceil(total / self._spark.sparkContext.defaultParallelism)
+            partition_rows = min(max(even_share, _LEAST_PARTITION_ROWS), PARTITION_ELEMENTS // width)
         self._partitions = max(2, math.ceil(total / partition_rows))
-        self._blocks = (
-            rows.where(F.size("cohorts") > 0)
-            .repartition(self._partitions, key)
-            .withColumn("membership", F.col("cohorts").cast("string"))
-            .sortWithinPartitions("membership", F.xxhash64(key))
+        members, order = rows.withColumn("membership", F.xxhash64("cohorts")), ["membership", F.xxhash64(key)]
+        if len(self.sizes) <= _SCATTERED_COHORTS:
+            placed = members.repartition(self._partitions, key)
+        else:
+            placed = members.repartitionByRange(self._partitions, *order)
+        blocks = (
+            placed.sortWithinPartitions(*order)
             .drop(key)
-            .mapInArrow(partial(_pack, width, BLOCK_ROWS), "cohorts array<long>, cases binary, labels binary")
+            .mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
             .withColumn("task", F.spark_partition_id())
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
         )
+        with defaults(self._spark, _SCAN_SETTINGS):
+            self._blocks = blocks.persist()
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -154,11 +195,30 @@ class TrainingSet:
         while tasks > FAN_IN:
             teams = partials.withColumn("team", F.floor(F.col("task") / FAN_IN)).groupBy("request", "team")
             partials, tasks = teams.applyInArrow(_add_partials, _PARTIAL_SUMS), math.ceil(tasks / FAN_IN)
+        with defaults(self._spark, _SCAN_SETTINGS):
+            collected = sorted(partials.collect())
         totals = defaultdict(float)
-        for request, _, packed in sorted(partials.collect()):
+        for request, _, packed in collected:
             totals[request] += np.frombuffer(packed)
         return [totals.get(request) for request in range(len(requests))]
 
+    def standardize(self) -> dict[int, Scaler]:
+        """Learn a scaler for each training cohort of two cases or more, and use it for its ``held_out`` cohort too.
+
+        The second scan corrects the means of the first, which gives a constant input exactly its value.
+        """
+        means = {cohort: 0.0 for cohort, size in self.sizes.items() if cohort >= 0 and size.n > 1}
+        self.scalers, learned = {}, {}
+        for _ in range(2):
+            totals = self.sums([(cohort, partial(_deviation_sums, mean)) for cohort, mean in means.items()])
+            for cohort, total in zip(means, totals, strict=True):
+                n = self.sizes[cohort].n
+                offset, square = total.reshape(2, -1) / n
+                means[cohort] = means[cohort] + offset
+                learned[cohort] = Scaler(means[cohort], np.sqrt((square - offset**2).clip(0) * n / (n - 1)))
+        self.scalers = learned | {held_out(cohort): scaler for cohort, scaler in learned.items()}
+        return learned
+
     def network_sums(self, statistic: Callable, networks: Sequence[tuple[int, Network]]) -> list[np.ndarray | None]:
         """``sums`` of a statistic from ``network`` for each (cohort, network), stacking those that can be."""
         stacks: dict[tuple[int, Shape], list[int]] = defaultdict(list)

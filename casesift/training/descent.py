@@ -8,18 +8,20 @@ from functools import partial
 import numpy as np
 
 from casesift.training.blocks import CohortSize, TrainingSet
-from casesift.training.network import Network, confusion_sums, gradient_sums
+from casesift.training.network import Network, confusion_sums, gradient_sums, loss_sums
 
 # Every so many steps, the cost is recorded and the stopping rule is asked.
 CHECK_EVERY = 10
 
+# Nudging each weight sends twice the square of their number along with a scan.
+MAX_NUDGED_WEIGHTS = 1_000
+
 
 @dataclass(eq=False)
 class Fit:
     """A network being trained on a cohort, with its progress.
 
-    ``history`` holds the cost after 0, 10, 20 ... updates and after the last one. With a ``decay``, the
-    learning rate at step k is ``alpha / (1 + decay * k)``.
+    ``history`` holds the cost after 0, 10, 20 ... updates and after the last one.
     """
 
     network: Network
@@ -27,7 +29,6 @@ class Fit:
     n_iter: int
     reg: float = 0.0
     cohort: int = 0
-    decay: float = 0.0
     step: int = 0
     history: dict[int, float] = field(default_factory=dict)
     cost_before_update: float | None = None
@@ -36,8 +37,8 @@ class Fit:
     def __post_init__(self):
         if self.n_iter < 1 or self.n_iter != int(self.n_iter):
             raise ValueError(f"The number of steps must be a positive whole number, not {self.n_iter}")
-        if not (self.alpha > 0 and self.reg >= 0 and self.decay >= 0):
-            raise ValueError("The learning rate must be positive, and the penalty and the decay not negative")
+        if not (self.alpha > 0 and self.reg >= 0):
+            raise ValueError("The learning rate must be positive, and the penalty not negative")
 
 
 StopRule = Callable[[Fit, CohortSize], bool]
@@ -58,9 +59,11 @@ def settled(fit: Fit, size: CohortSize, tolerance: float = 0.005, least_lead: fl
     From small weights a network first learns only the class shares, and a deep one can idle there for
     hundreds of steps. Progress is therefore measured from the cost of that constant guess.
     """
+    if size.positives in (0, size.n):
+        return stalled(fit, size)
     shares = (size.positives / size.n, 1 - size.positives / size.n)
     cost = fit.history[fit.step]
-    lead = -sum(share * math.log(share) for share in shares if share) - cost
+    lead = -sum(share * math.log(share) for share in shares) - cost
     slack = tolerance * min(fit.alpha, 1) * lead
     return lead > least_lead and abs(_recent_gain(fit)) < slack and cost < min(fit.history.values()) + slack
 
@@ -86,6 +89,18 @@ def costs_and_gradients(
     return results
 
 
+def measured_slopes(data: TrainingSet, network: Network, reg: float, nudge: float = 1e-5) -> np.ndarray:
+    """The central difference of the cost at each weight. All the nudged networks share one scan."""
+    count, n = len(network.weights), data.sizes[0].n
+    if count > MAX_NUDGED_WEIGHTS:
+        raise ValueError(f"Slopes can be measured for up to {MAX_NUDGED_WEIGHTS} weights, not {count}")
+    steps = nudge * np.vstack([np.eye(count), -np.eye(count)])
+    nudged = [Network(network.shape, network.weights + step) for step in steps]
+    losses = np.ravel(data.network_sums(loss_sums, [(0, each) for each in nudged])) / n
+    raised, lowered = np.split(losses + [penalty(each, reg, n)[0] for each in nudged], 2)
+    return (raised - lowered) / (2 * nudge)
+
+
 def descend(
     data: TrainingSet,
     fits: Sequence[Fit],
@@ -101,8 +116,7 @@ def descend(
                 fit.history[fit.step] = cost
                 fit.finished = fit.step == fit.n_iter or bool(stop and fit.step and stop(fit, data.sizes[fit.cohort]))
             if not fit.finished:
-                rate = fit.alpha / (1 + fit.decay * fit.step)
-                fit.network = fit.network._replace(weights=fit.network.weights - rate * gradient)
+                fit.network = fit.network._replace(weights=fit.network.weights - fit.alpha * gradient)
                 fit.step, fit.cost_before_update = fit.step + 1, cost
         if after_step:
             after_step()

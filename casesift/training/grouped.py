@@ -4,9 +4,9 @@ A group whose counted size fits a task is trained there, all steps at once. Larg
 across the cluster, many of them sharing each scan. The arithmetic is the same either way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from casesift.functions.matrices import to_matrix
 from casesift.operators.frames import broadcast_if_small, local_frame
 from casesift.operators.metrics import CONFUSION, CONFUSION_SCHEMA
-from casesift.operators.scaling import MAX_MOMENTS, Scaler, learn_scalers
-from casesift.training.blocks import MAX_COHORTS, TrainingSet, held_out
+from casesift.operators.scaling import Scaler
+from casesift.sources.scratch import materialize
+from casesift.training.blocks import TrainingSet, held_out
 from casesift.training.descent import Fit, confusions, descend
 from casesift.training.network import Network, confusion_sums, gradient_sums
 
 # The most vector elements that one task trains on by itself.
 TASK_ELEMENTS = 4_000_000
 
+# The most large groups that are trained together, which bounds the weights sent along with a scan.
+WAVE_GROUPS = 8_192
+
 _COLUMNS = ("group", "n_train", "n_val", "cost", *CONFUSION, "coefficients", "mean", "std")
 _SCHEMA = (
     f"group long, n_train long, n_val long, cost double, {CONFUSION_SCHEMA}, "
@@ -34,7 +38,8 @@ _SCHEMA = (
 def _fit_within_tasks(cases: DataFrame, width: int, alpha: float, n_iter: int) -> DataFrame:
     def fit_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        vectors, labels, trains = to_matrix(rows["features"], width), rows["label"].to_numpy(), rows["trains"].to_numpy()
+        vectors = to_matrix(rows["features"], width)
+        labels, trains = rows["label"].to_numpy(), rows["trains"].to_numpy()
         train, truth = vectors[trains], labels[trains].astype(float)
         if len(np.unique(truth)) < 2:
             return
@@ -53,14 +58,13 @@ def _fit_within_tasks(cases: DataFrame, width: int, alpha: float, n_iter: int) -
     return cases.drop("case_id").groupBy("group").applyInArrow(fit_group, _SCHEMA)
 
 
-def _fit_across_tasks(cases: DataFrame, groups: list[int], width: int, alpha: float, n_iter: int) -> DataFrame:
+def _fit_across_tasks(cases: DataFrame, groups: Sequence[int], width: int, alpha: float, n_iter: int) -> DataFrame:
     spark = cases.sparkSession
     numbered = local_frame(spark, enumerate(groups), "cohort long, group long")
     members = cases.join(F.broadcast(numbered), "group")
-    scalers = learn_scalers(members.where("trains"), "cohort", width)
     side = F.when(F.col("trains"), F.col("cohort")).otherwise(held_out(F.col("cohort")))
-    both_sides = scalers | {held_out(cohort): scaler for cohort, scaler in scalers.items()}
-    with TrainingSet(members, width, F.array(side), both_sides) as data:
+    with TrainingSet(members, width, F.array(side)) as data:
+        scalers = data.standardize()
         mixed = [cohort for cohort in scalers if 0 < data.sizes[cohort].positives < data.sizes[cohort].n]
         fits = [Fit(Network.logistic(np.zeros(1 + width)), alpha, n_iter, cohort=cohort) for cohort in mixed]
         descend(data, fits, floored=False)
@@ -83,11 +87,11 @@ def fit_per_group(
     group's own ``mean`` and ``std``. The cases are read several times.
     """
     rows = cases.where(F.col(by).isNotNull()).select(
-        F.col(by).cast("long").alias("group"), "case_id", "features", "label", (F.col("dataset") == "train").alias("trains")
+        F.col(by).cast("long").alias("group"), "case_id", "features", "label", F.expr("dataset = 'train' AS trains")
     )
-    large = broadcast_if_small(rows.groupBy("group").count().where(F.col("count") * width > task_elements).drop("count"))
+    sizes = rows.groupBy("group").count()
+    large = broadcast_if_small(sizes.where(F.col("count") * width > task_elements).select("group"))
     models = [_fit_within_tasks(rows.join(large, "group", "left_anti"), width, alpha, n_iter)]
-    waiting = (row.group for row in large.toLocalIterator())
-    while wave := list(islice(waiting, min(MAX_COHORTS // 10, MAX_MOMENTS // width))):
-        models.append(_fit_across_tasks(rows, wave, width, alpha, n_iter))
+    for wave in batched((row.group for row in large.toLocalIterator()), WAVE_GROUPS):
+        models.append(materialize(_fit_across_tasks(rows, wave, width, alpha, n_iter)))
     return reduce(DataFrame.union, models).withColumnRenamed("group", by)

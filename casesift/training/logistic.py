@@ -43,7 +43,8 @@ class LogisticFit:
         gone = 1 + self.positions.index(position)
         kept = np.delete(np.arange(len(self.coefficients)), gone)
         shift = _solve(self.hessian[np.ix_(kept, kept)], self.hessian[kept, gone] * self.coefficients[gone])
-        return LogisticFit([at for at in self.positions if at != position], self.cohort, self.coefficients[kept] + shift)
+        others = [at for at in self.positions if at != position]
+        return LogisticFit(others, self.cohort, self.coefficients[kept] + shift)
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:

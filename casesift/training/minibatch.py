@@ -25,7 +25,7 @@ _PARTITION_ROWS = 131_072
 _LEAST_BATCHES = 16
 
 
-def _pass_sums(network: Network, rate: float, seed: tuple[int, int], cases: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _pass_sums(network: Network, rate: float, seed: tuple, cases: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The weights after one pass over a block, times its size."""
     order = np.random.default_rng(seed).permutation(len(cases))
     batches = min(len(cases), max(_LEAST_BATCHES, math.ceil(len(cases) / BATCH_ROWS)))

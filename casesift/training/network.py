@@ -33,6 +33,11 @@ class Shape(NamedTuple):
     def arch(self) -> str:
         return "_".join(map(str, self.sizes[1:]))
 
+    def with_activation(self, activation: str) -> "Shape":
+        if activation not in HIDDEN_ACTIVATIONS:
+            raise ValueError(f"Hidden units can be {' or '.join(HIDDEN_ACTIVATIONS)}, not {activation}")
+        return self._replace(activation=activation)
+
     def coordinates(self) -> list[tuple[int, int, int]]:
         """The (layer, unit, input) of each weight in turn. Layers count from 1, and input -1 is the bias."""
         return [
@@ -71,11 +76,6 @@ class Network(NamedTuple):
         """Logistic regression, intercept first, as the network without a hidden layer."""
         return cls(Shape(len(coefficients) - 1), np.array(coefficients, dtype=float))
 
-    def with_activation(self, activation: str) -> "Network":
-        if activation not in HIDDEN_ACTIVATIONS:
-            raise ValueError(f"Hidden units can be {' or '.join(HIDDEN_ACTIVATIONS)}, not {activation}")
-        return self._replace(shape=self.shape._replace(activation=activation))
-
     def scores(self, cases: np.ndarray) -> np.ndarray:
         return _outputs(self.shape, self.shape.layers(self.weights[None]), cases)[-1][0, 0]
 

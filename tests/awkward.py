@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from casesift.roles import EXAM
 
-CELLS = [None, "", "  ", " ? ", "NaN", "nan", "-0", "+1", "1.", ".5", "1E0", "1e999", "1e", "1\n", "\t1", "1,0", "0x1", "1d"]
+CELLS = [None, "", "  ", " ? ", "1\n", "\t1", *"NaN nan -0 +1 1. .5 1E0 1e999 1e 1,0 0x1 1d".split()]
 
 
 def _exams(rows: list[dict], rng: random.Random) -> list[dict]:
@@ -26,7 +26,10 @@ def _exams(rows: list[dict], rng: random.Random) -> list[dict]:
 def _exam_lines(rows: list[dict], rng: random.Random) -> list[dict]:
     lines = ["", " ", "," * 13, "," * 14, '"1",' * 13 + "1", "-0," * 13 + "0", "0," * 13 + "0.0", "1," * 13 + "1e999"]
     names = ["_hidden.csv", "a b/c=d.csv", "Only blanks"]
-    return rows + [{"line_id": -n, "file_name": rng.choice(names), "raw_line": line} for n, line in enumerate(lines, start=1)]
+    return rows + [
+        {"line_id": -number, "file_name": rng.choice(names), "raw_line": line}
+        for number, line in enumerate(lines, start=1)
+    ]
 
 
 def _panels(rows: list[dict], rng: random.Random) -> list[dict]:

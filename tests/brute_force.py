@@ -20,6 +20,12 @@ def vector_frame(spark: SparkSession, vectors, labels=None, partitions: int = 3)
     return spark.createDataFrame(rows, "case_id long, label int, features array<double>").repartition(partitions)
 
 
+def noisy_classes(rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(rows, width))
+    return vectors, (vectors[:, 0] - vectors[:, 1] + rng.logistic(size=rows) > 0).astype(int)
+
+
 def kendall_rows(vectors: np.ndarray) -> list[tuple]:
     """(a, b, n, tau-b) for all pairs of columns, by comparing every row with every later one."""
     finite = np.isfinite(vectors)
@@ -115,12 +121,14 @@ def weight_rows(layers: Layers) -> list[tuple]:
     ]
 
 
+def as_layers(weights: pd.DataFrame) -> Layers:
+    by_layer = weights.groupby("layer")
+    return [rows.pivot(index="unit", columns="input", values="value").to_numpy() for _, rows in by_layer]
+
+
 def stored_layers(data_dir: str, kind: str) -> dict[str, Layers]:
     weights = run_sql(f"SELECT * FROM net_weights WHERE kind = '{kind}'", data_dir).to_pandas()
-    return {
-        model: [layer.pivot(index="unit", columns="input", values="value").to_numpy() for _, layer in rows.groupby("layer")]
-        for model, rows in weights.groupby("model")
-    }
+    return {model: as_layers(rows) for model, rows in weights.groupby("model")}
 
 
 class Cases:

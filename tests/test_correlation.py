@@ -60,7 +60,8 @@ def test_approximate_kendall_keeps_its_tolerance(spark, tolerance):
 @pytest.mark.parametrize("method", [kendall, pearson, spearman])
 @pytest.mark.parametrize("rows", [0, 1])
 def test_too_few_rows_give_null(spark, method, rows):
-    assert_rows(method(vector_frame(spark, np.ones((rows, 3))), 3), [(a, b, rows, None) for a, b in [(0, 1), (0, 2), (1, 2)]])
+    expected = [(a, b, rows, None) for a, b in combinations(range(3), 2)]
+    assert_rows(method(vector_frame(spark, np.ones((rows, 3))), 3), expected)
 
 
 def test_pearson_uses_the_rows_that_have_both_values(spark, monkeypatch):
@@ -90,11 +91,23 @@ def test_marker_correlations(spark, medium_tables):
 def test_the_exam_matrix_masks_mirrored_cells_and_siblings(spark, awkward_tables):
     cases = Cases.exams(awkward_tables)
     columns = [(name, name) for name in ("disease", *EXAM.roles.quantitative)]
-    columns += [(name, f"{name}_{level:g}") for name in EXAM.roles.categorical for level in sorted(set(cases.rows[name]))]
+    for name in EXAM.roles.categorical:
+        columns += [(name, f"{name}_{level:g}") for level in sorted(set(cases.rows[name]))]
     taus = {(a, b): tau for a, b, _, tau in kendall_rows(np.column_stack([cases.labels, cases.vectors]))}
     expected = [
-        (row_name, col_name, True, 0.0) if row <= col or row_parent == col_parent else (row_name, col_name, False, taus[col, row])
+        (row_name, col_name, *((True, 0.0) if row <= col or row_parent == col_parent else (False, taus[col, row])))
         for row, (row_parent, row_name) in enumerate(columns)
         for col, (col_parent, col_name) in enumerate(columns)
     ]
     assert_rows(screening.kendall_matrix(spark, awkward_tables), expected)
+
+
+@pytest.mark.parametrize("method", ["pearson", "spearman"])
+def test_the_exam_matrix_by_other_methods(spark, awkward_tables, method):
+    cases = Cases.exams(awkward_tables).rows[["disease", *EXAM.features]]
+    named = cases.assign(**{name: cases[name].map("{:g}".format) for name in EXAM.roles.categorical})
+    expected = pd.get_dummies(named).corr(method)
+    found = screening.exam_correlations(spark, awkward_tables, method).collect()
+    assert len(found) == expected.size
+    for row in found:
+        assert row.corr == (0 if row.masked else pytest.approx(expected[row.row_name][row.col_name], abs=1e-10))

@@ -30,7 +30,7 @@ def test_missing_cells_are_null(spark):
 
 def test_everything_else_is_junk(spark):
     # Corrupted cells made up for the test.
-    cells = ["2d", "1f", "1_0", "Infinity", "nan", "1e999", "１２０", ">200", "0x1A", "1 2", "1\n", "\t1", "3\xa0", ".", "-", "1e"]
+    cells = "2d 1f 1_0 Infinity nan 1e999 １２０ >200 0x1A . - 1e".split() + ["1 2", "1\n", "\t1", "3\xa0"]
     parsed = spark.createDataFrame([(cell,) for cell in cells], "cell string").withColumn("number", parse_cell("cell"))
     assert parsed.where(~any_junk(["number"])).collect() == []
 
@@ -67,7 +67,8 @@ def test_loss_is_finite_for_certain_scores(spark):
 
 
 def test_loss_slope(spark):
-    slopes = computed(spark, "score double, label int", [(0.2, 1), (0.2, 0)], log_loss_slope(F.col("score"), F.col("label")))
+    slope = log_loss_slope(F.col("score"), F.col("label"))
+    slopes = computed(spark, "score double, label int", [(0.2, 1), (0.2, 0)], slope)
     assert slopes == pytest.approx([-5, 1.25])
 
 
@@ -79,7 +80,8 @@ def test_a_score_on_the_threshold_is_negative(spark):
 def test_tails_at_tabulated_critical_values(spark):
     # The 5% points of the chi-square distribution, with their degrees of freedom.
     rows = [(3.841459, 1), (5.991465, 2), (7.814728, 3), (18.307038, 10), (124.342113, 100)]
-    assert computed(spark, "x double, dof int", rows, chi_square_tail("x", "dof")) == pytest.approx([0.05] * 5, abs=1e-7)
+    tails = computed(spark, "x double, dof int", rows, chi_square_tail("x", "dof"))
+    assert tails == pytest.approx([0.05] * 5, abs=1e-7)
 
 
 def test_far_tails_keep_their_precision(spark):

@@ -11,6 +11,7 @@ from casesift.plans.screening_sql import rank_tests
 from casesift.sources.tables import read_table
 from tests.brute_force import (
     Cases,
+    as_layers,
     best_logistic,
     cost,
     gradient,
@@ -67,7 +68,7 @@ def test_comparing_activations(spark, medium_tables):
         (name, activation, *point)
         for name, layers in stored_layers(medium_tables, "start").items()
         for activation in ("tanh", "relu")
-        for point in list(enumerate(train(layers, panels.vectors, panels.labels, 1, 100, activation=activation)[1]))[::10]
+        for point in list(enumerate(train(layers, panels.vectors, panels.labels, 1, 100, 0, activation)[1]))[::10]
     ]
     assert_rows(networks.compare_activations(spark, medium_tables), expected)
 
@@ -85,7 +86,7 @@ def test_stopping_early(spark, awkward_tables, panels, start):
 def test_minibatches_come_near_logistic_regression(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     panels, weights = Cases.panels(data_dir), networks.net_fit_minibatch(spark, data_dir, str(tmp_path)).toPandas()
-    layers = [rows.pivot(index="unit", columns="input", values="value").to_numpy() for _, rows in weights.groupby("layer")]
+    layers = as_layers(weights)
     reached = cost(layers, panels.vectors, panels.labels)
     assert reached <= cost(best_logistic(panels.vectors, panels.labels), panels.vectors, panels.labels) + 0.01
     passes, last_cost = max(read_table(spark, str(tmp_path / "costs")).collect())
@@ -140,13 +141,16 @@ def test_a_model_per_site(spark, awkward_tables, exams):
         if len(set(exams.labels[here & ~exams.listed(0)])) == 2:
             training, (vectors, labels) = split(exams, among=here)
             layers, costs = train([np.zeros((1, 1 + exams.vectors.shape[1]))], *training, alpha=1, steps=100)
-            expected.append((int(site), len(training[1]), len(labels), costs[99], *metrics(scores(layers, vectors), labels)[4:]))
+            counts = metrics(scores(layers, vectors), labels)[4:]
+            expected.append((int(site), len(training[1]), len(labels), costs[99], *counts))
     assert_rows(baselines.site_models(spark, awkward_tables), expected)
 
 
 def test_screening_before_logistic_regression(spark, medium_tables):
-    source = f"(SELECT *, label AS disease FROM readings SEMI JOIN usable USING (case_id) WHERE {dataset_of('val')} = 'train')"
-    kept = run_sql(f"WITH {PANELS} SELECT * FROM ({rank_tests(source, 'marker')}) WHERE p * 30 < 0.05 ORDER BY 1", medium_tables)
+    is_train = f"{dataset_of('val')} = 'train'"
+    source = f"(SELECT *, label AS disease FROM readings SEMI JOIN usable USING (case_id) WHERE {is_train})"
+    sql = f"WITH {PANELS} SELECT * FROM ({rank_tests(source, 'marker')}) WHERE p * 30 < 0.05 ORDER BY marker"
+    kept = run_sql(sql, medium_tables)
     found = baselines.screened_logreg(spark, medium_tables).orderBy("marker").collect()
     assert [row[:2] for row in found] == [(-1, None), *zip(kept["marker"].to_pylist(), kept["statistic"].to_pylist())]
     (vectors, labels), _ = split(Cases.panels(medium_tables))
@@ -166,3 +170,19 @@ def test_eliminating_features(spark, medium_tables, tmp_path):
     full_accuracy = metrics(scores(best_logistic(vectors, labels), vectors), labels)[3]
     assert best.cv_acc >= full_accuracy - 0.02 - 2 / math.sqrt(len(labels))
     assert {row.dataset for row in read_table(spark, str(tmp_path / "metrics")).collect()} == {"train", "val"}
+
+
+def test_the_gradient_agrees_with_measured_slopes(spark, awkward_tables):
+    found = networks.gradient_check(spark, awkward_tables).collect()
+    assert len(found) == 71 and all(row.agrees for row in found) and any(abs(row.measured) > 0.01 for row in found)
+
+
+def test_the_baselines_are_judged_on_the_same_exams(spark, awkward_tables, exams):
+    training, (_, test_labels) = split(exams)
+    found = baselines.compare_baselines(spark, awkward_tables, n_iter=20).toPandas().set_index(["dataset", "model"])
+    assert list(found.n["test"]) == [len(test_labels)] * 3 and found.acc["test"].min() > found.acc["test"].max() - 0.03
+    losses, (_, costs) = found.log_loss["train"], train([np.zeros((1, 1 + exams.vectors.shape[1]))], *training, 1, 20)
+    assert losses["converged"] == pytest.approx(cost(best_logistic(*training), *training), abs=1e-6)
+    assert losses["descent"] == pytest.approx(costs[20])
+    assert losses["reduced"] > losses["converged"] - 1e-6
+    assert found.n_inputs["train", "reduced"] < exams.vectors.shape[1]

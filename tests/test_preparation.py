@@ -73,8 +73,9 @@ def test_rejected_exams_are_quarantined_as_delivered(spark, awkward_tables, tmp_
 def test_encoded_columns_are_named_by_feature_and_level(spark, small_tables, tmp_path):
     preparation.prepare_encoded(spark, small_tables, str(tmp_path))
     inputs = read_table(spark, str(tmp_path / "inputs")).orderBy("input").collect()
-    assert read_table(spark, str(tmp_path / "encoded")).columns == ["case_id", "disease", *(row.input_name for row in inputs)]
-    assert [tuple(row) for row in inputs[5:8]] == [("ca", 5, "ca", None), ("sex_0", 6, "sex", 0), ("sex_1", 7, "sex", 1)]
+    names = [row.input_name for row in inputs]
+    assert read_table(spark, str(tmp_path / "encoded")).columns == ["case_id", "disease", *names]
+    assert inputs[5:8] == [("ca", 5, "ca", None), ("sex_0", 6, "sex", 0), ("sex_1", 7, "sex", 1)]
 
 
 def test_tied_modes_go_to_the_smallest_and_an_empty_column_has_none(spark):

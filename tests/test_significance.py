@@ -86,7 +86,7 @@ def test_screening_checks_the_roles_against_the_table(spark):
 
 def test_an_empty_table_still_reports_every_feature(spark):
     report = screen_table(spark.createDataFrame([], "label int, `x.y` long, z string"), Roles("label", ["x.y"], ["z"]))
-    assert [tuple(row) for row in report.collect()] == [("x.y", "MW-U", 0, None, None, "No"), ("z", "chi2", 0, 1, 1, "No")]
+    assert_rows(report, [("x.y", "MW-U", 0, None, None, "No"), ("z", "chi2", 0, 1, 1, "No")])
 
 
 def test_the_written_report_has_rank_tests_first(spark, small_tables):

@@ -53,10 +53,12 @@ def test_delivered_curves_are_close(spark, awkward_tables):
     assert_curves_are_close(scores.approx_roc_curve(spark, awkward_tables), scored)
 
 
-def test_curves_are_close_for_many_crowded_or_tied_scores(spark):
+@pytest.mark.parametrize("team_partitions", [2, 64])
+def test_curves_are_close_for_many_crowded_or_tied_scores(spark, monkeypatch, team_partitions):
+    monkeypatch.setattr("casesift.operators.sketches.TEAM_PARTITIONS", team_partitions)
     rng = np.random.default_rng(2)
     labels = rng.integers(0, 2, 120_000)
     signal = rng.normal(size=len(labels)) + labels
     variants = {"crowded": 0.5 + 1e-9 * signal, "tied": np.clip(np.round(signal), 0, 2) / 2}
-    scored = pd.concat(pd.DataFrame({"model": name, "label": labels, "score": score}) for name, score in variants.items())
+    scored = pd.DataFrame({"label": labels, **variants}).melt("label", var_name="model", value_name="score")
     assert_curves_are_close(approx_roc(spark.createDataFrame(scored).repartition(5), ["model"]), scored)

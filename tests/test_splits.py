@@ -13,7 +13,7 @@ from tests.comparing import run_sql
 
 
 def labelled(spark, negatives: int, positives: int):
-    return spark.range(negatives + positives).select(F.col("id").alias("case_id"), (F.col("id") >= negatives).cast("int").alias("label"))
+    return spark.range(negatives + positives).selectExpr("id AS case_id", f"int(id >= {negatives}) AS label")
 
 
 @pytest.mark.parametrize(("cases", "tested"), [(0, 0), (1, 1), (5, 1), (15, 3), (303, 61), (100_001, 20_001)])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.operators.frames import broadcast_if_small, collect_bounded
-from casesift.plans.logs import current_results, merge_results, quarantined_results, search_report
+from casesift.plans.logs import current_results, merge_results, quarantined_results, search_report, single_search_report
 from casesift.sources.catalog import load
 from casesift.sources.models import read_model, read_networks, weights_table
 from casesift.sources.result_logs import append_results, read_results
@@ -107,3 +107,17 @@ def test_a_network_with_a_weight_missing_is_refused(spark):
 def test_saved_inputs_must_match_the_first_layer(spark, small_tables):
     with pytest.raises(ValueError, match="takes inputs 0 to 2"):
         read_model(Network.random(Shape(3), scale=1, seed=0), load(spark, small_tables, "net_inputs"))
+
+
+def test_loose_result_files_of_one_search(spark, tmp_path):
+    # Results made up for the test: one file with a header, and one without that has costs.
+    header = "fold,dataset,layers,init,alpha,steps,reg,auc,sens,spec,acc,tn,fp,fn,tp"
+    val = [
+        "0,val/test,1,0.01,1,10000.0,0,0.75,,0.5,0.75,1,1,0,2",
+        "1.0,val/test,1,0.01,1,1e4,0,0.25,nan,0.5,0.25,1,1,2,0",
+    ]
+    (tmp_path / "val.csv").write_text("\n".join([header, *val, val[0]]))
+    (tmp_path / "train.csv").write_text("0,train,1,0.01,1,10000.0,0,1,1,1,1,2.0,0,0,2,0.1")
+    ranking = single_search_report(spark, str(tmp_path))
+    found = ranking.select("dataset", "arch", "log10_n_iter", "n_rows", "roc_auc", "sens")
+    assert_rows(found, [("val", "1", 4.0, 2, 0.5, None), ("train", "1", 4.0, 1, 1.0, 1.0)])

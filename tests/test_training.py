@@ -14,16 +14,10 @@ from casesift.training.logistic import LogisticFit, fit_logistic
 from casesift.training.network import Network, Shape
 from casesift.training.resumable import descend_resumably
 from tests import brute_force
-from tests.brute_force import vector_frame
+from tests.brute_force import noisy_classes, vector_frame
 from tests.comparing import assert_rows
 
 
-def noisy_classes(rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(3)
-    vectors = rng.normal(size=(rows, width))
-    return vectors, (vectors[:, 0] - vectors[:, 1] + rng.logistic(size=rows) > 0).astype(int)
-
-
 def test_a_forward_pass_worked_by_hand(spark):
     # Each weight is 1 over a prime; unit by unit, the bias first.
     primes = [23, 11, 13, 29, 17, 19, 47, 31, 37, 53, 41, 43, 67, 59, 61]
@@ -31,7 +25,8 @@ def test_a_forward_pass_worked_by_hand(spark):
     cases = vector_frame(spark, [[1 / 2, 1 / 3], [1 / 5, 1 / 7]], [1, 0])
     expected = [(0, 0.50394274), (1, 0.50392714)]
     assert_rows(score_vectors(cases, network).select("case_id", "score"), expected, absolute=1e-8)
-    assert_rows(unit_states(cases, network, ["case_id"]).where("layer = 3").select("case_id", "activation"), expected, 1e-8)
+    outputs = unit_states(cases, network, ["case_id"]).where("layer = 3")
+    assert_rows(outputs.select("case_id", "activation"), expected, absolute=1e-8)
     with TrainingSet(cases, 2) as data:
         assert costs_and_gradients(data, [(0, network, 10)])[0][0] == pytest.approx(0.7528493, abs=1e-6)
 
@@ -40,7 +35,8 @@ def test_a_forward_pass_worked_by_hand(spark):
 @pytest.mark.parametrize("shape", [Shape(30, (2, 2)), Shape(5), Shape(5, (1, 3)), Shape(5, (4,), "relu")], ids=str)
 def test_gradients_match_central_differences(spark, shape, scale):
     network = Network.random(shape, scale, seed=4)
-    nudged = [network._replace(weights=network.weights + sign * row) for row in 1e-6 * np.eye(len(network.weights)) for sign in (1, -1)]
+    steps = 1e-6 * np.eye(len(network.weights))
+    nudged = [Network(shape, network.weights + sign * step) for step in steps for sign in (1, -1)]
     with TrainingSet(vector_frame(spark, *noisy_classes(100, shape.width)), shape.width) as data:
         (_, gradient), *others = costs_and_gradients(data, [(0, each, 2.0) for each in (network, *nudged)])
     costs = np.array([cost for cost, _ in others])
@@ -56,7 +52,7 @@ def test_a_certain_but_wrong_score_has_a_finite_cost_and_no_slope(spark):
 def test_sums_dont_depend_on_how_cases_are_divided(spark, monkeypatch):
     vectors, labels = noisy_classes(300, 4)
     network = Network.random(Shape(4, (3,)), 1, seed=5)
-    expected = np.concatenate([part.ravel() for part in brute_force.gradient(network.shape.layers(network.weights), vectors, labels)])
+    expected = np.concatenate(brute_force.gradient(network.shape.layers(network.weights), vectors, labels), axis=None)
     monkeypatch.setattr("casesift.training.blocks.FAN_IN", 3)
     monkeypatch.setattr("casesift.training.blocks.BLOCK_ROWS", 7)
     for partition_rows in (300, 20):
@@ -71,7 +67,8 @@ def test_senseless_settings_are_refused(settings):
 
 
 def test_the_network_must_fit_the_vectors(spark):
-    with TrainingSet(vector_frame(spark, *noisy_classes(10, 3)), 3) as data, pytest.raises(ValueError, match="takes 2 inputs"):
+    cases = vector_frame(spark, *noisy_classes(10, 3))
+    with TrainingSet(cases, 3) as data, pytest.raises(ValueError, match="takes 2 inputs"):
         descend(data, [Fit(Network.logistic([0, 0, 0]), alpha=1, n_iter=1)])
 
 
@@ -97,6 +94,15 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
         assert other.step == 2
 
 
+def test_losing_the_cache_midway_changes_nothing(spark):
+    start = Network.random(Shape(3, (2,)), 0.5, seed=6)
+    undisturbed, disturbed = Fit(start, 1, 4), Fit(start, 1, 4)
+    with TrainingSet(vector_frame(spark, *noisy_classes(500, 3)), 3) as data:
+        descend(data, [undisturbed])
+        descend(data, [disturbed], after_step=spark.catalog.clearCache)
+    assert np.array_equal(disturbed.network.weights, undisturbed.network.weights)
+
+
 def test_newton_agrees_with_mllib(spark):
     cases = vector_frame(spark, *noisy_classes(600, 4))
     expected = LogisticRegression(tol=1e-12).fit(cases.withColumn("features", array_to_vector("features")))
@@ -120,13 +126,16 @@ def test_newton_copes_with_separable_collinear_and_empty_inputs(spark):
     assert blind.network(3).scores(vectors) == pytest.approx(np.full(50, labels.mean()), abs=1e-6)
 
 
-def test_large_groups_get_the_same_models_as_small_ones(spark):
+@pytest.mark.parametrize("limit", ["grouped.WAVE_GROUPS", "blocks._SCATTERED_COHORTS"])
+def test_large_groups_get_the_same_models_as_small_ones(spark, monkeypatch, limit):
+    monkeypatch.setattr(f"casesift.training.{limit}", 1)
     vectors, labels = noisy_classes(400, 3)
     vectors[:, 2] = 0.1
     case = F.col("case_id")
     site = F.when(case < 200, 1).when(F.col("label") == 0, 2).when(case < 390, 3)
     site = F.when(case % 8 == 1, 4).otherwise(site)
-    cases = vector_frame(spark, vectors, labels).withColumns({"site": site, "dataset": F.when(case % 5 == 0, "val").otherwise("train")})
-    within, across = (fit_per_group(cases, "site", 3, 1.0, 12, task_elements=limit).collect() for limit in (10**6, 180))
+    dataset = F.when(case % 5 == 0, "val").otherwise("train")
+    cases = vector_frame(spark, vectors, labels).withColumns({"site": site, "dataset": dataset})
+    within, across = (fit_per_group(cases, "site", 3, 1.0, 12, task_elements=room).collect() for room in (10**6, 180))
     assert {row.site for row in within} == {1, 4} and all(row.coefficients[3] == 0 for row in within + across)
     assert_rows(across, within)
