@@ -98,8 +98,8 @@ def value_ranks(vectors: DataFrame) -> DataFrame:
     return ranked.select("position", "value", "n", (F.col("through") - F.col("n")).alias("below"), "total")
 
 
-def rank_vectors(vectors: DataFrame, key: str) -> DataFrame:
-    """Replace each element of all-finite vectors by its rank in its position; equal values share their mean rank."""
+def rank_vectors(vectors: DataFrame, width: int, key: str) -> DataFrame:
+    """Replace each finite element by its rank in its position, and others by null. Ties share their mean rank."""
     mid_rank = F.col("below") + (F.col("n") + 1) / 2
     is_hot = F.col("n") >= F.col("total") * _HOT_SHARE
     ranks = materialize(value_ranks(vectors).select("position", "value", mid_rank.alias("rank"), is_hot.alias("hot")))
@@ -109,14 +109,15 @@ def rank_vectors(vectors: DataFrame, key: str) -> DataFrame:
     hot = F.broadcast(ranks.where("hot"))
     elements = finite_elements(vectors, [key])
     ranked = elements.join(hot, on).unionByName(elements.join(hot, on, "left_anti").join(ranks, on))
-    in_position = F.sort_array(F.collect_list(F.struct("position", "rank")))
-    return ranked.repartition(key).groupBy(key).agg(in_position["rank"].alias("features"))
+    in_position = ", ".join(f"max(rank) FILTER (WHERE position = {at})" for at in range(width))
+    # A vector's ranks are scattered, so combining them before the shuffle would only widen the rows.
+    return ranked.repartition(key).groupBy(key).agg(F.expr(f"array({in_position})").alias("features"))
 
 
 def spearman(vectors: DataFrame, width: int, key: str = "case_id") -> DataFrame:
-    """Rank correlation of all-finite vectors, from exact ranks over the whole table."""
+    """Rank correlation, from exact ranks. A position is ranked once over all its values, not again for each pair."""
     require_width(width)
-    return pearson(rank_vectors(vectors, key), width)
+    return pearson(rank_vectors(vectors, width, key), width)
 
 
 def masked_matrix(pairs: DataFrame, columns: Sequence[Input]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.functions.columns import half_even, quoted, zero_below
+from casesift.functions.columns import half_even, nan_to_null, quoted, zero_below
 from casesift.functions.distributions import chi_square_tail, two_sided_normal_tail
 from casesift.operators.corrections import bonferroni, significance_flag
 from casesift.operators.frames import join_groups
@@ -130,11 +130,12 @@ def screening_report(counts: DataFrame, roles: Roles, notes: DataFrame | None =
 
 
 def screen_table(cases: DataFrame, roles: Roles) -> DataFrame:
-    """The screening report of any table with a 0/1 label, from one scan.
+    """The screening report of any table, from one scan.
 
-    Rows without a label are left out, and a missing feature value counts as its column's mode.
+    A label of 0 or false is class 0 and any other is class 1. Rows without a label are left out, and a missing
+    feature value counts as its column's mode.
     """
     roles.require_in(cases.schema)
-    label = F.col(quoted(roles.label))
+    label = nan_to_null(F.col(quoted(roles.label)).cast("double")) != 0
     counts = materialize(tally_columns(cases.where(label.isNotNull()), roles.features, label))
     return screening_report(fill_tally(counts), roles)

@@ -85,7 +85,9 @@ class Design(NamedTuple):
         return len(self.inputs)
 
     def vectors(self, *keep: str) -> DataFrame:
-        """The ``keep`` columns, ``label`` and the unscaled ``features``."""
+        """The ``keep`` columns, ``label`` and the unscaled ``features``, to train on."""
+        if empty := [source.feature for source in self.inputs if self.modes[source.feature] is None]:
+            raise ValueError(f"Cannot train on features that have no values: {', '.join(empty)}")
         return self.cleaned.select(*keep, F.col(self.label).alias("label"), input_vector(self.inputs).alias("features"))
 
 

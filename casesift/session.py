@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs one short Python stage per step, and loopback TCP adds about 40 ms to each.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression makes wide plans slow to build.

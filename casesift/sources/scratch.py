@@ -37,3 +37,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     with defaults(spark, COMPILABLE_STAGES):
         frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a frame that must keep its partitions and the order within them."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    with defaults(spark, COMPILABLE_STAGES):
+        return frame.checkpoint()

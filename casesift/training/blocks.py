@@ -9,7 +9,7 @@ import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
 from casesift.operators.frames import collect_bounded
 from casesift.operators.scaling import Scaler
-from casesift.session import COMPILABLE_STAGES, defaults
+from casesift.session import defaults
+from casesift.sources.scratch import checkpointed
 from casesift.training.network import Network, Shape
 
 BLOCK_ROWS = 4_096
@@ -34,7 +35,7 @@ FAN_IN = 32
 
 # Up to this many cohorts are each scattered over all partitions. More are kept together, lest blocks get tiny.
 _SCATTERED_COHORTS = 64
-_LEAST_PARTITION_ROWS = 100
+_LEAST_PARTITION_ROWS = 1_000
 
 _BLOCKS = "cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
 _PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).add("sums", BinaryType())
@@ -43,7 +44,6 @@ _PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).
 _SCAN_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.batchSize": "1",
     "spark.sql.execution.arrow.maxBytesPerBatch": "1MB",
-    **COMPILABLE_STAGES,
 }
 
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -124,26 +124,25 @@ def _add_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     return pa.table({"request": [key[0].as_py()], "task": [key[1].as_py()], "sums": [total.tobytes()]})
 
 
-def _census(rows: DataFrame, key: str) -> tuple[int, dict[int, CohortSize], int]:
-    """The number of cases, the size of each cohort, and a digest of the cases that doesn't depend on their order."""
-    counted = rows.groupBy("cohorts").agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.bit_xor(F.xxhash64(key, "features", "label"))
-    )
-    total, sizes, fingerprint = 0, {}, 0
-    for cohorts, n, positives, digest in collect_bounded(counted, MAX_COHORTS, "combinations of cohorts"):
-        total, fingerprint = total + n, fingerprint ^ digest
+def _census(rows: DataFrame) -> tuple[int, dict[int, CohortSize]]:
+    """The number of cases, and the size of each cohort."""
+    counted = rows.groupBy("cohorts").agg(F.count("*"), F.count_if(F.col("label") == 1))
+    total, sizes = 0, {}
+    for cohorts, n, positives in collect_bounded(counted, MAX_COHORTS, "combinations of cohorts"):
+        total += n
         for cohort in cohorts:
             known = sizes.get(cohort, CohortSize(0, 0))
             sizes[cohort] = CohortSize(known.n + n, known.positives + positives)
-    return total, dict(sorted(sizes.items())), fingerprint
+    return total, dict(sorted(sizes.items()))
 
 
 class TrainingSet:
     """The ``features`` and ``label`` of a table, packed into matrices and cached. Use it in a ``with`` block.
 
     ``cohorts`` gives each case's cohort numbers as an array; by default all cases are in cohort 0. A cohort
-    that has a scaler sees its cases through it. Cases are placed and ordered by ``key``, so blocks lost with
-    an executor are rebuilt as they were. Fixing ``partition_rows`` makes sums equal to the last bit on any cluster.
+    that has a scaler sees its cases through it. Blocks lost with an executor are read again from a checkpoint.
+    Cases are placed and ordered by ``key``, so fixing ``partition_rows`` gives the same blocks on any cluster.
+    ``precision`` is that of the networks' arithmetic; scaling and totals are always in doubles.
     """
 
     def __init__(
@@ -154,13 +153,15 @@ class TrainingSet:
         scalers: Mapping[int, Scaler] | None = None,
         key: str = "case_id",
         partition_rows: int | None = None,
+        precision: type = np.float64,
     ):
         self.width = width
         self.scalers = dict(scalers or {})
-        self._spark = cases.sparkSession
+        self._spark, self._precision = cases.sparkSession, precision
         cohorts = (F.array(F.lit(0)) if cohorts is None else cohorts).cast("array<long>")
         rows = cases.select(key, "features", F.col("label").cast("double"), cohorts.alias("cohorts"))
-        total, self.sizes, self.fingerprint = _census(rows, key)
+        self._hashes = rows.select(F.xxhash64(key, "features", "label").alias("hash"))
+        total, self.sizes = _census(rows)
 
         if partition_rows is None:
             even_share = math.ceil(total / self._spark.sparkContext.defaultParallelism)
@@ -177,8 +178,9 @@ class TrainingSet:
             .mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
             .withColumn("task", F.spark_partition_id())
         )
+        stored = checkpointed(blocks)
         with defaults(self._spark, _SCAN_SETTINGS):
-            self._blocks = blocks.persist()
+            self._blocks = stored.persist()
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -186,12 +188,18 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    @cached_property
+    def fingerprint(self) -> int | None:
+        """A digest of the cases that doesn't depend on their order."""
+        return self._hashes.agg(F.bit_xor("hash")).first()[0]
+
     def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
         """In one scan, each (cohort, statistic) summed over the cohort: flat, or None if it has no cases."""
         work = {}
         for request, (cohort, statistic) in enumerate(requests):
             work.setdefault(cohort, (self.scalers.get(cohort), []))[1].append((request, statistic))
-        partials, tasks = self._blocks.mapInArrow(partial(_sum_blocks, work), _PARTIAL_SUMS), self._partitions
+        partials = self._blocks.mapInArrow(partial(_sum_blocks, work), _PARTIAL_SUMS)
+        tasks = self._partitions
         while tasks > FAN_IN:
             teams = partials.withColumn("team", F.floor(F.col("task") / FAN_IN)).groupBy("request", "team")
             partials, tasks = teams.applyInArrow(_add_partials, _PARTIAL_SUMS), math.ceil(tasks / FAN_IN)
@@ -226,10 +234,10 @@ class TrainingSet:
             if network.shape.width != self.width:
                 raise ValueError(f"The network takes {network.shape.width} inputs, but the vectors have {self.width}")
             stacks[cohort, network.shape].append(place)
-        requests = [
-            (cohort, partial(statistic, shape, np.array([networks[place][1].weights for place in places])))
-            for (cohort, shape), places in stacks.items()
-        ]
+        requests = []
+        for (cohort, shape), places in stacks.items():
+            stack = np.array([networks[place][1].weights for place in places], self._precision)
+            requests.append((cohort, partial(statistic, shape, stack)))
         found = {}
         for places, total in zip(stacks.values(), self.sums(requests), strict=True):
             if total is not None:

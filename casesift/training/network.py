@@ -98,6 +98,8 @@ def _outputs(shape: Shape, layers: list[np.ndarray], cases: np.ndarray) -> list[
 
 
 def _tiles(shape: Shape, stack: np.ndarray, cases: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+    """The cases and labels in cache-sized pieces, in the precision of the weights."""
+    cases, labels = cases.astype(stack.dtype, copy=False), labels.astype(stack.dtype, copy=False)
     rows = max(128, _TILE_VALUES // (len(stack) * sum(shape.sizes[1:])))
     for start in range(0, len(cases), rows):
         yield cases[start : start + rows], labels[start : start + rows]

@@ -94,6 +94,16 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
         assert other.step == 2
 
 
+def test_single_precision_stays_close_even_for_inputs_far_from_zero(spark):
+    vectors, labels = noisy_classes(3000, 3)
+    fits = {precision: Fit(Network.random(Shape(3, (2, 2)), 0.3, seed=6), 1, 20) for precision in (float, np.float32)}
+    for precision, fit in fits.items():
+        with TrainingSet(vector_frame(spark, vectors + 1e7, labels), 3, precision=precision) as data:
+            assert data.standardize()[0].std == pytest.approx(vectors.std(axis=0, ddof=1))
+            descend(data, [fit])
+    assert fits[np.float32].network.weights == pytest.approx(fits[float].network.weights, abs=1e-5)
+
+
 def test_losing_the_cache_midway_changes_nothing(spark):
     start = Network.random(Shape(3, (2,)), 0.5, seed=6)
     undisturbed, disturbed = Fit(start, 1, 4), Fit(start, 1, 4)
