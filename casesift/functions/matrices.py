@@ -15,6 +15,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with an array for each row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup batches into tables of exactly ``rows`` rows, but for the last."""
     waiting, count = [], 0

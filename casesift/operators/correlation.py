@@ -10,10 +10,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from casesift.functions.matrices import in_chunks, to_matrix
+from casesift.functions.matrices import in_chunks, to_matrix, to_vectors
 from casesift.operators.encoding import Input
 from casesift.operators.frames import local_frame
 from casesift.operators.ordered import group_sum, in_order, sum_so_far, with_running
@@ -26,8 +27,8 @@ MAX_WIDTH = 1_000
 # Vector elements that a task summarises at a time.
 CHUNK_ELEMENTS = 4_000_000
 
-# A value held by this share of the vectors or more gets its rank by broadcast, not by shuffle.
-_HOT_SHARE = 1 / 1024
+# The most ranks that are sent to every task to be looked up.
+LOOKUP_VALUES = 1_000_000
 
 
 def all_pairs(found: DataFrame, width: int) -> DataFrame:
@@ -91,27 +92,56 @@ def pearson(vectors: DataFrame, width: int) -> DataFrame:
 
 
 def value_ranks(vectors: DataFrame) -> DataFrame:
-    """Each position's distinct finite values, with their count ``n``, the count ``below`` and the ``total``."""
+    """Each position's distinct finite values, with their count ``n`` and the count ``below`` them.
+
+    ``total`` and ``distinct`` count all the position's values, with and without repeats.
+    """
     counts = finite_elements(vectors).groupBy("position", "value").agg(F.count("*").alias("n"))
-    ordered = in_order(counts, ["position"], ["value"])
-    ranked = with_running(ordered, ["position"], through=sum_so_far("n"), total=group_sum("n"))
-    return ranked.select("position", "value", "n", (F.col("through") - F.col("n")).alias("below"), "total")
+    running = {"through": sum_so_far("n"), "total": group_sum("n"), "distinct": group_sum(F.lit(1))}
+    ranked = with_running(in_order(counts, ["position"], ["value"]), ["position"], **running)
+    return ranked.select("position", "value", "n", (F.col("through") - F.col("n")).alias("below"), "total", "distinct")
+
+
+def _looked_up(ranks: DataFrame, width: int) -> Column:
+    """The ranks of the elements of ``features``, as far as a small table of ranks has them; else NaN."""
+    table = ranks.select("position", "value", "rank").toArrow().sort_by("value")
+    position, value, rank = (column.to_numpy() for column in table.columns)
+    known = [(np.append(value[position == at], np.nan), np.append(rank[position == at], np.nan)) for at in range(width)]
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def look_up(vectors: pa.Array) -> pa.Array:
+        found = []
+        for column, (values, their_ranks) in zip(to_matrix(vectors, width).T, known):
+            places = np.searchsorted(values, column)
+            found.append(np.where(values[places] == column, their_ranks[places], np.nan))
+        return to_vectors(np.column_stack(found))
+
+    return look_up("features")
 
 
 def rank_vectors(vectors: DataFrame, width: int, key: str) -> DataFrame:
-    """Replace each finite element by its rank in its position, and others by null. Ties share their mean rank."""
-    mid_rank = F.col("below") + (F.col("n") + 1) / 2
-    is_hot = F.col("n") >= F.col("total") * _HOT_SHARE
-    ranks = materialize(value_ranks(vectors).select("position", "value", mid_rank.alias("rank"), is_hot.alias("hot")))
-
-    # A position has at most 1 / _HOT_SHARE hot values, and no other value is common enough to skew a shuffle.
-    on = ["position", "value"]
-    hot = F.broadcast(ranks.where("hot"))
-    elements = finite_elements(vectors, [key])
-    ranked = elements.join(hot, on).unionByName(elements.join(hot, on, "left_anti").join(ranks, on))
-    in_position = ", ".join(f"max(rank) FILTER (WHERE position = {at})" for at in range(width))
-    # A vector's ranks are scattered, so combining them before the shuffle would only widen the rows.
-    return ranked.repartition(key).groupBy(key).agg(F.expr(f"array({in_position})").alias("features"))
+    """Replace each finite element by its rank in its position, and others by NaN. Ties share their mean rank.
+
+    Tasks look up the ranks of common values, and of all values of a position that has few. The rest come by a
+    shuffle, in which no value is common enough to be a hot key.
+    """
+    # Either condition holds for at most ``room`` values of a position.
+    room = LOOKUP_VALUES // width
+    is_listed = (F.col("distinct") <= room) | (F.col("n") * room >= F.col("total"))
+    mid_rank = (F.col("below") + (F.col("n") + 1) / 2).alias("rank")
+    ranks = materialize(value_ranks(vectors).select("position", "value", mid_rank, is_listed.alias("listed")))
+    ranked, rare = vectors.withColumn("ranks", _looked_up(ranks.where("listed"), width)), ranks.where("NOT listed")
+    if rare.isEmpty():
+        return ranked.select(F.col("ranks").alias("features"))
+    joined = (
+        finite_elements(ranked, [key, "ranks"])
+        .where(F.isnan(F.get("ranks", "position")))
+        .join(rare, ["position", "value"])
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "rank"))).alias("joined"))
+    )
+    merged = F.transform("ranks", lambda rank, at: F.coalesce(F.try_element_at("joined", at), rank))
+    return ranked.join(joined, key, "left").select(merged.alias("features"))
 
 
 def spearman(vectors: DataFrame, width: int, key: str = "case_id") -> DataFrame:

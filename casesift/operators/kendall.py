@@ -20,6 +20,7 @@ from itertools import batched, combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,9 +109,11 @@ def _grid_cells(
     def pieces() -> Iterator[dict]:
         for chunk in in_chunks(batches, max(1, sizing.task_elements // len(bins))):
             codes = [own.of(column) for own, column in zip(bins, to_matrix(chunk["features"], len(bins)).T)]
-            present = [code >= 0 for code in codes]
+            has_gaps = [code.min() < 0 for code in codes]
             for (a, b), size in sizes.items():
-                cells = (codes[a] * breadths[b] + codes[b])[present[a] & present[b]]
+                cells = codes[a] * breadths[b] + codes[b]
+                if has_gaps[a] or has_gaps[b]:
+                    cells = cells[(codes[a] >= 0) & (codes[b] >= 0)]
                 if can_hold:
                     held[a, b] += np.bincount(cells, minlength=size)
                 else:
@@ -121,13 +124,17 @@ def _grid_cells(
     return (pa.RecordBatch.from_pylist(some) for some in batched(pieces(), 32))
 
 
-def _band_counts(grid: np.ndarray, a: int, b: int, band: int, **counts: float) -> pa.RecordBatch:
-    """Count the pairs of rows that lie in different lines of a band, and pass on its column totals."""
+def _grid_balance(grid: np.ndarray) -> float:
+    """Concordant minus discordant pairs of the rows counted in a grid."""
     above = np.cumsum(grid, axis=0) - grid
     through = np.cumsum(above, axis=1)
     above_left, above_right = through - above, through[:, -1:] - through
-    balance = (grid * (above_left - above_right)).sum()
-    row = _counts_row(a, b, balance=balance, apart_a=_pairs_across(grid.sum(axis=1)), **counts)
+    return float((grid * (above_left - above_right)).sum())
+
+
+def _band_counts(grid: np.ndarray, a: int, b: int, band: int, **counts: float) -> pa.RecordBatch:
+    """Count the pairs of rows that lie in different lines of a band, and pass on its column totals."""
+    row = _counts_row(a, b, balance=_grid_balance(grid), apart_a=_pairs_across(grid.sum(axis=1)), **counts)
     return pa.RecordBatch.from_pylist([row | {"line": band, "totals": grid.sum(axis=0).tobytes()}])
 
 
@@ -182,7 +189,10 @@ def _inversions(ranks: np.ndarray) -> int:
 
 def _balance(x: np.ndarray, y: np.ndarray) -> float:
     """Concordant minus discordant pairs of two arrays of ranks."""
-    levels = int(x.max()) + 1
+    x, y = sorted((x, y), key=np.max)
+    levels, lines = int(x.max()) + 1, int(y.max()) + 1
+    if levels * lines <= 8 * len(x):
+        return _grid_balance(np.bincount(y * levels + x, minlength=lines * levels).reshape(lines, levels))
     joint = np.sort(y * levels + x)
     ends = np.flatnonzero(np.diff(joint, append=-1))
     untied = _pairs_across(np.bincount(x)) - _pairs_within(np.bincount(y)) + _pairs_within(np.diff(ends, prepend=-1))
@@ -220,12 +230,13 @@ def _stripe_counts(
     def count(key: tuple[pa.Scalar, ...], stripe: pa.Table) -> pa.Table:
         own, *others = lanes[key[0].as_py()]
         columns = np.concatenate([from_bytes(cell) for cell in stripe["rows"]]).reshape(-1, len(others) + 1).T
-        ranks, found = np.unique(columns[0], return_inverse=True)[1], []
+        ranks, found = pd.factorize(columns[0], sort=True)[0], []
         for other, values in zip(others, columns[1:]):
             present = np.isfinite(values)
-            x = ranks[present]
-            # Rows that share a bin in both positions are counted in the lower position's stripe only.
-            y = np.unique(values[present], return_inverse=True)[1] if own < other else bins[other].of(values[present])
+            x, (y, distinct) = ranks[present], pd.factorize(values[present], sort=True)
+            if other < own:
+                # Rows that share a bin in both positions are counted in the lower position's stripe only.
+                y = bins[other].of(distinct)[y]
             apart = {"apart_a" if own < other else "apart_b": _pairs_across(np.bincount(x))}
             found.append(_counts_row(*sorted((own, other)), balance=_balance(x, y) if len(x) else 0, **apart))
         return pa.Table.from_pylist(found)

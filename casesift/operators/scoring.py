@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from casesift.functions.activations import ACTIVATIONS, DECISION_THRESHOLD, predicted
 from casesift.functions.columns import sql_double
-from casesift.functions.matrices import to_matrix
+from casesift.functions.matrices import to_matrix, to_vectors
 from casesift.operators.encoding import Input, input_vector
 from casesift.operators.imputation import Modes, fill_gaps
 from casesift.operators.scaling import Scaler
@@ -38,8 +38,7 @@ def scores_of(networks: Sequence[Network], scaler: Scaler | None = None, vector:
     def network_scores(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors, width)
         matrix = scaler.apply(matrix) if scaler else matrix
-        scores = np.column_stack([network.scores(matrix) for network in networks])
-        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(networks), dtype=np.int32), scores.ravel())
+        return to_vectors(np.column_stack([network.scores(matrix) for network in networks]))
 
     return network_scores(vector)
 

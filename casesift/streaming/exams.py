@@ -17,13 +17,14 @@ from casesift.operators.tally import is_observed, tally_columns
 from casesift.plans.networks import stored_exam_model
 from casesift.roles import EXAM
 from casesift.sources.tables import KeyedTable, output_folder, read_table, write_table
-from casesift.streaming.runtime import arrivals, first_arrivals, run
+from casesift.streaming.runtime import arrivals, run, thin_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def _new_exams(spark: SparkSession, data_dir: str, *unneeded: str) -> DataFrame:
-    return first_arrivals(parse_cases(arrivals(spark, data_dir, "exams"), EXAM).drop(*unneeded), ["case_id"])
+    raw = thin_repeats(arrivals(spark, data_dir, "exams"), ["case_id"])
+    return parse_cases(raw, EXAM).drop(*unneeded).dropDuplicates(["case_id"])
 
 
 def _new_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,10 @@ def arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key.
+def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
 
-    A stream's ``dropDuplicates`` shuffles every row, so a flood of one case would land on one task. Repeats
-    within each Arrow batch are therefore dropped before the shuffle.
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of one case would land on one task.
     """
     keys = list(keys)
 
@@ -52,7 +51,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key."""
+    return thin_repeats(stream, keys).dropDuplicates(list(keys))
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -74,7 +74,9 @@ def test_pearson_uses_the_rows_that_have_both_values(spark, monkeypatch):
     assert_rows(pearson(vector_frame(spark, vectors), vectors.shape[1]), expected, absolute=1e-9)
 
 
-def test_spearman_gives_ties_their_mean_rank(spark):
+@pytest.mark.parametrize("lookup_values", [0, 200, 1_000_000])
+def test_spearman_gives_ties_their_mean_rank(spark, monkeypatch, lookup_values):
+    monkeypatch.setattr("casesift.operators.correlation.LOOKUP_VALUES", lookup_values)
     vectors = np.nan_to_num(awkward_vectors(2500)[:, :5])
     matrix = pd.DataFrame(vectors).rank().corr()
     expected = [(a, b, len(vectors), matrix[a][b]) for a, b in combinations(range(5), 2)]
