@@ -25,13 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casesift.functions.concordance import grid_balance, pairs_across, pairs_within, rank_balance
 from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
 from casesift.operators.correlation import all_pairs, require_width, value_ranks
 from casesift.sources.scratch import materialize
 
 
 class Sizing(NamedTuple):
-    """How the work is cut up. It affects memory and balance, not an exact result."""
+    """How the work is cut up. It affects memory and balance, not an exact result.
+
+    A position aims at bins of ``bin_rows`` rows, within the limits on their number. ``edges`` limits the bins of
+    all positions together, which every task is sent, and ``task_elements`` the numbers that a task works on at once.
+    """
 
     bin_rows: int = 32_768
     least_bins: int = 16
@@ -62,21 +67,11 @@ def _counts_row(a: int, b: int, **counts: float) -> dict:
     return {"a": a, "b": b} | {name: float(counts.get(name, 0)) for name in _COUNTS}
 
 
-def _pairs_within(sizes) -> float:
-    sizes = np.asarray(sizes, dtype=float)
-    return float((sizes * (sizes - 1)).sum() / 2)
-
-
-def _pairs_across(sizes: np.ndarray) -> float:
-    return float(sizes[1:] @ np.cumsum(sizes[:-1], dtype=float))
-
-
 def _choose_bins(vectors: DataFrame, width: int, sizing: Sizing) -> list[_Bins]:
     """Bins from exact ranks, so they are the same for the same rows and their size is known."""
-    most = min(sizing.most_bins, sizing.edges // width)
-    wanted = F.least(F.greatest(F.col("total") / sizing.bin_rows, F.lit(sizing.least_bins)), F.lit(most))
+    wanted = F.least(F.greatest(F.col("total") / sizing.bin_rows, F.lit(sizing.least_bins)), F.lit(sizing.most_bins))
     step = F.ceil(F.col("total") / wanted)
-    # Each of the at most ``most`` steps of a position gives two bins or fewer.
+    # Each of the at most ``most_bins`` steps of a position gives two bins or fewer.
     found = (
         value_ranks(vectors)
         .groupBy("position", F.floor(F.col("below") / step), F.col("n") >= step)
@@ -124,17 +119,9 @@ def _grid_cells(
     return (pa.RecordBatch.from_pylist(some) for some in batched(pieces(), 32))
 
 
-def _grid_balance(grid: np.ndarray) -> float:
-    """Concordant minus discordant pairs of the rows counted in a grid."""
-    above = np.cumsum(grid, axis=0) - grid
-    through = np.cumsum(above, axis=1)
-    above_left, above_right = through - above, through[:, -1:] - through
-    return float((grid * (above_left - above_right)).sum())
-
-
 def _band_counts(grid: np.ndarray, a: int, b: int, band: int, **counts: float) -> pa.RecordBatch:
     """Count the pairs of rows that lie in different lines of a band, and pass on its column totals."""
-    row = _counts_row(a, b, balance=_grid_balance(grid), apart_a=_pairs_across(grid.sum(axis=1)), **counts)
+    row = _counts_row(a, b, balance=grid_balance(grid), apart_a=pairs_across(grid.sum(axis=1)), **counts)
     return pa.RecordBatch.from_pylist([row | {"line": band, "totals": grid.sum(axis=0).tobytes()}])
 
 
@@ -146,7 +133,7 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
 
     def whole_grid(b: int, grid: np.ndarray) -> dict:
         totals = grid.sum(axis=0)
-        return {"n": totals.sum(), "apart_b": _pairs_across(totals), "mixed_b": _pairs_within(totals[mixed[b]])}
+        return {"n": totals.sum(), "apart_b": pairs_across(totals), "mixed_b": pairs_within(totals[mixed[b]])}
 
     def first_level(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, band = (part.as_py() for part in key)
@@ -156,8 +143,8 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
             for cells, counts in zip(batch["cells"], batch["counts"]):
                 grid.reshape(-1)[from_bytes(cells, np.int32)] += from_bytes(counts, np.int64)
         found = whole_grid(b, grid) if lines <= height else {}
-        found["mixed_a"] = _pairs_within(grid[mixed_a].sum(axis=1))
-        found["twice"] = _pairs_within(grid[mixed_a[:, None] | mixed[b]])
+        found["mixed_a"] = pairs_within(grid[mixed_a].sum(axis=1))
+        found["twice"] = pairs_within(grid[mixed_a[:, None] | mixed[b]])
         yield _band_counts(grid, a, b, band, **found)
 
     def next_level(key: tuple[pa.Scalar, ...], below: pa.Table) -> pa.Table:
@@ -178,27 +165,6 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
     return reduce(DataFrame.union, levels).drop("line", "totals")
 
 
-def _inversions(ranks: np.ndarray) -> int:
-    """The pairs that are out of order, found as the distance that a radix sort moves them, bit by bit."""
-    places, ordered, total = np.arange(len(ranks)), np.sort(ranks), 0
-    for bit in reversed(range(int(ordered[-1]).bit_length())):
-        total += int(places @ (ordered >> bit & 1)) - int(places @ (ranks >> bit & 1))
-        ranks = ranks[np.argsort(ranks >> bit, kind="stable")]
-    return total
-
-
-def _balance(x: np.ndarray, y: np.ndarray) -> float:
-    """Concordant minus discordant pairs of two arrays of ranks."""
-    x, y = sorted((x, y), key=np.max)
-    levels, lines = int(x.max()) + 1, int(y.max()) + 1
-    if levels * lines <= 8 * len(x):
-        return _grid_balance(np.bincount(y * levels + x, minlength=lines * levels).reshape(lines, levels))
-    joint = np.sort(y * levels + x)
-    ends = np.flatnonzero(np.diff(joint, append=-1))
-    untied = _pairs_across(np.bincount(x)) - _pairs_within(np.bincount(y)) + _pairs_within(np.diff(ends, prepend=-1))
-    return untied - 2 * _inversions((joint % levels).astype(np.min_scalar_type(levels)))
-
-
 def _stripe_counts(
     vectors: DataFrame, bins: Sequence[_Bins], pairs: Sequence[tuple[int, int]], stripe_rows: int, sizing: Sizing
 ) -> DataFrame:
@@ -237,8 +203,8 @@ def _stripe_counts(
             if other < own:
                 # Rows that share a bin in both positions are counted in the lower position's stripe only.
                 y = bins[other].of(distinct)[y]
-            apart = {"apart_a" if own < other else "apart_b": _pairs_across(np.bincount(x))}
-            found.append(_counts_row(*sorted((own, other)), balance=_balance(x, y) if len(x) else 0, **apart))
+            apart = {"apart_a" if own < other else "apart_b": pairs_across(np.bincount(x))}
+            found.append(_counts_row(*sorted((own, other)), balance=rank_balance(x, y), **apart))
         return pa.Table.from_pylist(found)
 
     dealt = vectors.mapInArrow(deal, "lane long, bin long, rows binary")
@@ -265,12 +231,14 @@ def _is_unsettled(tolerance: float) -> Column:
 def kendall(vectors: DataFrame, width: int, tolerance: float = 0.0, sizing: Sizing = Sizing()) -> DataFrame:
     """Tau-b of every pair of positions, exactly or within ``tolerance``, laid out as in ``correlation``.
 
-    The vectors are read up to three times.
+    The vectors are read several times, so they should be stored or cheap to compute.
     """
     require_width(width)
+    sizing = sizing._replace(most_bins=min(sizing.most_bins, sizing.edges // width))
     if tolerance > 0:
         # With k even bins on either side, the bound is at most about 3 / k.
-        sizing = sizing._replace(least_bins=math.ceil(3 / tolerance), most_bins=math.ceil(3 / tolerance))
+        enough = min(math.ceil(3 / tolerance), sizing.most_bins)
+        sizing = sizing._replace(least_bins=enough, most_bins=enough)
     vectors = vectors.select("features")
     bins = _choose_bins(vectors, width, sizing)
     counts = materialize(_add_up(_grid_counts(vectors, bins, sizing)))
