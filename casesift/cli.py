@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         command.add_argument("input", metavar=list(inspect.signature(job).parameters)[1].upper())
         command.add_argument("--output", help="the folder for the job's tables and for its result")
+        command.add_argument("--master", help="the Spark master, such as local[*]; default: the configured one")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to print")
         for option, default in _options(job).items():
             flag = "--" + option.replace("_", "-")
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "config" in accepted:
         arguments["config"] = Config(*(given[setting] for setting in Config._fields))
     try:
-        result = job(build_session(), given["input"], **arguments)
+        result = job(build_session(given["master"]), given["input"], **arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"casesift: {problem}\n")
     if given["output"] and "output" not in accepted:

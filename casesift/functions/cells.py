@@ -21,13 +21,13 @@ _DECIMAL_CHARACTERS = "0.123456789 e+-E"
 def parse_cell(name: str) -> Column:
     """The cell as a double: null if it is missing, and not finite if it is junk.
 
-    Checking the characters and casting takes about half the time of a regular expression.
-    Adding zero turns -0 into 0.
+    Checking the characters and casting takes about half the time of a regular expression, and ``find_in_set``
+    generates less code than ``IN``. Adding zero turns -0 into 0.
     """
     cell = quoted(name)
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    is_present = f"find_in_set(trim({cell}), '{','.join(MISSING_MARKERS)}') = 0"
     number = f"if(trim(LEADING '{_DECIMAL_CHARACTERS}' FROM {cell}) = '', try_cast({cell} AS DOUBLE) + 0D, NULL)"
-    return F.expr(f"if(trim({cell}) NOT IN ({markers}), coalesce({number}, double('NaN')), NULL)")
+    return F.expr(f"if({is_present}, coalesce({number}, double('NaN')), NULL)")
 
 
 def any_junk(parsed: Sequence[str]) -> Column:

@@ -32,12 +32,15 @@ def _upper_tail(statistic: float | None, dof: int) -> float | None:
     return 0.0 if tail < SMALLEST_P else min(tail, 1.0)
 
 
-@F.arrow_udf(DoubleType())
-def chi_square_tail(statistic: pa.Array, dof: pa.Array) -> pa.Array:
-    """The chance that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``."""
+def _upper_tails(statistic: pa.Array, dof: pa.Array) -> pa.Array:
     return pa.array(map(_upper_tail, statistic.to_pylist(), dof.to_pylist()), pa.float64())
 
 
+def chi_square_tail(statistic: Column | str, dof: Column | str) -> Column:
+    """The chance that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``."""
+    return F.arrow_udf(_upper_tails, DoubleType())(statistic, dof)
+
+
 def two_sided_normal_tail(z: Column) -> Column:
     """The chance that a standard normal variable exceeds ``z`` in size."""
     return chi_square_tail(z * z, F.lit(1))

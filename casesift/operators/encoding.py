@@ -63,5 +63,6 @@ def input_vector(inputs: Sequence[Input], element_type: str = "double") -> Colum
 
 
 def inputs_table(spark: SparkSession, inputs: Sequence[Input]) -> DataFrame:
+    """Each input's name, position, feature and numeric level."""
     rows = [(source.name, position, *source) for position, source in enumerate(inputs)]
     return local_frame(spark, rows, "input_name string, input int, feature string, level double")

@@ -27,9 +27,8 @@ LATEST_SCHEMA = (
 )
 
 # No hidden layer, one or two, of 2, 4, 8 or 16 units, in order of complexity.
-STANDARD_ARCHITECTURES = tuple(
-    "_".join(map(str, (*hidden, 1))) for depth in range(3) for hidden in product((2, 4, 8, 16), repeat=depth)
-)
+STANDARD_HIDDEN_LAYERS = [list(hidden) for depth in range(3) for hidden in product((2, 4, 8, 16), repeat=depth)]
+STANDARD_ARCHITECTURES = tuple("_".join(map(str, (*hidden, 1))) for hidden in STANDARD_HIDDEN_LAYERS)
 
 REPORT_PLACES = 4
 

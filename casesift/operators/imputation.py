@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
+from casesift.functions.columns import quoted
 from casesift.operators.frames import local_frame
 from casesift.operators.tally import is_observed, regroup
 from casesift.roles import CaseLayout
@@ -48,7 +49,7 @@ def modes_table(spark: SparkSession, modes: Modes) -> DataFrame:
 
 
 def fill_gaps(cases: DataFrame, modes: Modes) -> DataFrame:
-    known = {name: mode for name, mode in modes.items() if mode is not None}
+    known = {quoted(name): mode for name, mode in modes.items() if mode is not None}
     return cases.fillna(known) if known else cases
 
 

@@ -27,7 +27,7 @@ SCORE_KEYS = ["case_id", "model"]
 
 def _raw_exams(spark: SparkSession, data_dir: str, keep: Sequence[str]) -> DataFrame:
     columns = dict.fromkeys(["case_id", *keep, *EXAM.cells])
-    return spread(load(spark, data_dir, "exams").select(*columns), "case_id")
+    return spread(load(spark, data_dir, "exams").select(*columns))
 
 
 def parsed_exams(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",)) -> DataFrame:
@@ -109,7 +109,7 @@ def panels(spark: SparkSession, data_dir: str, finite: bool = False, labelled: b
         chosen = chosen.where(has_no_nulls & is_finite(F.array_min("features")) & is_finite(F.array_max("features")))
     if labelled:
         chosen = chosen.where(F.col("label").isin(0, 1))
-    return spread(chosen, "case_id")
+    return spread(chosen)
 
 
 def usable_panels(spark: SparkSession, data_dir: str) -> DataFrame:

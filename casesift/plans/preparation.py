@@ -83,7 +83,7 @@ def prepare_encoded(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def validate_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many lines are blank, of the wrong width, junk or fine."""
-    return validate_lines(spread(load(spark, data_dir, "exam_lines"), "line_id"), EXAM)
+    return validate_lines(spread(load(spark, data_dir, "exam_lines")), EXAM)
 
 
 def cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,12 +58,27 @@ class CaseLayout:
 
 # The cells of a heart exam in file order, and their roles.
 EXAM = CaseLayout(
-    cells="age sex cp trestbps chol fbs restecg thalach exang oldpeak slope ca thal num".split(),
+    cells=(
+        "age",
+        "sex",
+        "cp",
+        "trestbps",
+        "chol",
+        "fbs",
+        "restecg",
+        "thalach",
+        "exang",
+        "oldpeak",
+        "slope",
+        "ca",
+        "thal",
+        "num",
+    ),
     outcome="num",
     roles=Roles(
         label="disease",
-        quantitative="age trestbps chol thalach oldpeak ca".split(),
-        categorical="sex cp fbs restecg exang slope thal".split(),
+        quantitative=("age", "trestbps", "chol", "thalach", "oldpeak", "ca"),
+        categorical=("sex", "cp", "fbs", "restecg", "exang", "slope", "thal"),
     ),
 )
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,19 +17,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs one short Python stage per step, and loopback TCP adds about 40 ms to each.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # Training runs one short Python stage per step, and loopback TCP adds about 40 ms to each.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("casesift").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("casesift").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=ONE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -10,8 +10,8 @@ from casesift.plans import markers, markers_sql, scores, scores_sql, screening,
 from casesift.roles import Roles
 from tests.comparing import assert_matches_sql, assert_rows
 
-# Class counts by level in a public study of 303 heart exams, with the statistics published for them.
-PUBLISHED_CONTINGENCY = {
+# Class counts by level for 303 cases, with their known statistics and p-values.
+KNOWN_CONTINGENCY = {
     "sex": ([(72, 25), (92, 114)], 22.0426, 0.0),
     "cp": ([(16, 7), (41, 9), (68, 18), (39, 105)], 81.8158, 0.0),
     "fbs": ([(141, 117), (23, 22)], 0.0771, 0.78127),
@@ -20,7 +20,7 @@ PUBLISHED_CONTINGENCY = {
     "slope": ([(106, 36), (49, 91), (9, 12)], 45.7846, 0.0),
     "thal": ([(130, 38), (6, 12), (28, 89)], 82.6846, 0.0),
 }
-PUBLISHED_VESSELS, PUBLISHED_U = [(133, 47), (21, 44), (7, 31), (3, 17)], 5711.5
+KNOWN_VESSELS, KNOWN_U = [(133, 47), (21, 44), (7, 31), (3, 17)], 5711.5
 
 
 def tally_of(spark, **features):
@@ -28,17 +28,17 @@ def tally_of(spark, **features):
     return spark.createDataFrame(rows, "feature string, value double, n0 long, n1 long")
 
 
-def test_contingency_tests_give_the_published_figures(spark):
-    counts = tally_of(spark, **{name: table for name, (table, _, _) in PUBLISHED_CONTINGENCY.items()})
+def test_contingency_tests_give_the_known_figures(spark):
+    counts = tally_of(spark, **{name: table for name, (table, _, _) in KNOWN_CONTINGENCY.items()})
     found = {row.feature: row for row in chi_square(counts, ["feature"]).collect()}
-    for name, (_, statistic, p) in PUBLISHED_CONTINGENCY.items():
+    for name, (_, statistic, p) in KNOWN_CONTINGENCY.items():
         assert (found[name].statistic, round(found[name].p, 5)) == (pytest.approx(statistic, abs=1e-4), p)
 
 
 def test_the_rank_test_reports_the_u_of_class_zero(spark):
-    counts = tally_of(spark, ca=PUBLISHED_VESSELS, swapped=[pair[::-1] for pair in PUBLISHED_VESSELS])
+    counts = tally_of(spark, ca=KNOWN_VESSELS, swapped=[pair[::-1] for pair in KNOWN_VESSELS])
     found = mann_whitney(counts, ["feature"]).select("feature", "u")
-    assert_rows(found, [("ca", PUBLISHED_U), ("swapped", 164 * 139 - PUBLISHED_U)])
+    assert_rows(found, [("ca", KNOWN_U), ("swapped", 164 * 139 - KNOWN_U)])
 
 
 def test_the_continuity_correction_is_not_clamped(spark):
