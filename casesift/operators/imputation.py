@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
@@ -31,16 +31,16 @@ def most_frequent(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best.select(*keys, "best.level.value", "best.level.text", "best.n", "best.n_tied")
 
 
-def _mode_levels(counts: DataFrame) -> DataFrame:
-    """One row for each feature that has values, holding its mode over all groups."""
-    overall = regroup(counts.where(is_observed()), ["feature", "value", "text"])
-    best = overall.groupBy("feature").agg(F.min(F.struct(-F.col("n"), "value", "text")).alias("best"))
-    return best.select("feature", "best.value", "best.text")
+def _mode_levels(counts: DataFrame) -> list[Row]:
+    """One row for each feature of an ungrouped tally that has values, holding its mode."""
+    best = F.min(F.struct(-F.col("n"), "value", "text")).alias("best")
+    modes = counts.where(is_observed()).groupBy("feature").agg(best)
+    return modes.select("feature", "best.value", "best.text").collect()
 
 
 def learn_modes(counts: DataFrame, columns: Sequence[str]) -> Modes:
-    """The most frequent number of each column of a tally; None for a column without numbers."""
-    found = {row.feature: row.value for row in _mode_levels(counts).collect()}
+    """The most frequent number of each column of an ungrouped tally; None for a column without numbers."""
+    found = {row.feature: row.value for row in _mode_levels(counts)}
     return {name: found.get(name) for name in columns}
 
 
@@ -74,8 +74,8 @@ def fill_tally(counts: DataFrame, by: Sequence[str] = (), outcome: str | None =
     Counts of missing values move to the feature's overall mode. If the tally includes the ``outcome``
     column, unlabelled cases join the class of its mode, and its own rows are dropped.
     """
-    # One row per tallied column.
-    modes = _mode_levels(counts).collect()
+    level = ["feature", "value", "text"]
+    modes = _mode_levels(regroup(counts, level) if by else counts)
     names = F.lit([mode.feature for mode in modes]).cast("array<string>")
     changes = {}
     for part, kind in (("value", "double"), ("text", "string")):
@@ -86,4 +86,4 @@ def fill_tally(counts: DataFrame, by: Sequence[str] = (), outcome: str | None =
         grown, other = ("n0", "n1") if mostly_negative else ("n1", "n0")
         changes[grown] = F.col("n") - F.col(other)
         counts = counts.where(F.col("feature") != outcome)
-    return regroup(counts.withColumns(changes), [*by, "feature", "value", "text"])
+    return regroup(counts.withColumns(changes), [*by, *level])

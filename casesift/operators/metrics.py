@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.functions.activations import DECISION_THRESHOLD, log_loss, predicted
+from casesift.functions.activations import DECISION_THRESHOLD, log_loss, log_loss_slope, predicted
 from casesift.operators.ordered import group_sum, in_order, next_value, row_number, sum_so_far, with_running
 from casesift.operators.significance import rank_sums
 from casesift.operators.tally import tally
@@ -74,6 +74,17 @@ def loss_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def highest_losses(scored: DataFrame, keys: Sequence[str], count: int, key: str = "case_id") -> DataFrame:
+    """The ``count`` cases of each group with the highest ``loss``, and its ``slope`` with respect to the score.
+
+    Spark applies a limit on ``row_number`` before the shuffle as well, so a large group is no hot spot.
+    """
+    score, label = F.col("score"), F.col("label")
+    losses = scored.withColumns({"loss": log_loss(score, label), "slope": log_loss_slope(score, label)})
+    ranked = losses.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("loss"), key)))
+    return ranked.where(F.col("rank") <= count).select(*keys, "rank", key, "label", "score", "loss", "slope")
+
+
 def _thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct score ``value``, descending, where ``fp`` and ``tp`` count the scores at or above it."""
     return with_running(

@@ -15,7 +15,7 @@ from casesift.functions.matrices import to_matrix, to_vectors
 from casesift.operators.encoding import Input, input_vector
 from casesift.operators.imputation import Modes, fill_gaps
 from casesift.operators.scaling import Scaler
-from casesift.training.network import Network
+from casesift.training.network import Network, common_width
 
 
 class Model(NamedTuple):
@@ -29,10 +29,7 @@ class Model(NamedTuple):
 
 def scores_of(networks: Sequence[Network], scaler: Scaler | None = None, vector: Column | str = "features") -> Column:
     """An array with each network's score of a vector. The vectors cross to Python once for all networks."""
-    widths = {network.shape.width for network in networks}
-    if len(widths) != 1:
-        raise ValueError("Give one or more networks that all take the same number of inputs")
-    width = widths.pop()
+    width = common_width(networks)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def network_scores(vectors: pa.Array) -> pa.Array:

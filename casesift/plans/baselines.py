@@ -12,9 +12,9 @@ from casesift.operators.scaling import Scaler
 from casesift.operators.scoring import Model, score_by_each, score_vectors
 from casesift.operators.significance import mann_whitney
 from casesift.operators.tally import tally
-from casesift.plans.inputs import Design, exam_design, training_side
+from casesift.plans.inputs import HELD_OUT_FOLD, Design, exam_design, training_side
 from casesift.plans.markers import marker_values
-from casesift.plans.splitting import split_panels
+from casesift.plans.splitting import split_panels, write_moments
 from casesift.roles import PANEL_WIDTH
 from casesift.sources.models import save_model, weights_table
 from casesift.sources.tables import output_folder, write_table
@@ -113,6 +113,7 @@ def screened_logreg(spark: SparkSession, data_dir: str, output: str | None = Non
     cases, scaler = split_panels(spark, data_dir)
     if not scaler:
         return local_frame(spark, [], schema)
+    # Scaling keeps the order of a marker's values, so the ranks can be taken without it.
     tests = mann_whitney(tally(marker_values(training_side(cases)), ["marker"]), ["marker"])
     passed = tests.where(bonferroni(F.col("p"), PANEL_WIDTH) < SIGNIFICANCE_LEVEL)
     # At most one row per marker.
@@ -137,6 +138,7 @@ def feature_elimination(spark: SparkSession, data_dir: str, output: str | None =
         return local_frame(spark, [], schema)
     result = eliminate_features(training_side(cases), scaler)
     write_table(weights_table(spark, {"reduced": result.model}), f"{output}/weights")
+    write_moments(spark, {HELD_OUT_FOLD: scaler}, output)
     write_table(_judge(cases, result.model, scaler), f"{output}/metrics")
     ranked = enumerate(zip(result.ranking, result.cv_accuracies, strict=True), start=1)
     rows = [(marker, rank, accuracy, rank <= result.n_selected) for rank, (marker, accuracy) in ranked]

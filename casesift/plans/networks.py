@@ -27,14 +27,18 @@ from casesift.sources.catalog import load
 from casesift.sources.models import read_model, read_network, read_networks, weights_table
 from casesift.sources.tables import output_folder, write_table
 from casesift.training.blocks import TrainingSet
-from casesift.training.descent import Fit, StopRule, costs_and_gradients, descend, measured_slopes, penalty, stalled
+from casesift.training.descent import Fit, StopRule, descend, penalty, stalled
+from casesift.training.gradients import checked_gradient, gradients
 from casesift.training.minibatch import fit_minibatches
 from casesift.training.network import HIDDEN_ACTIVATIONS, Network
 from casesift.training.resumable import descend_resumably
 from casesift.training.search import Config
 
 EXAM_NETWORK = "exam_4_2_1"
+
+# The untrained network that fits start from, and the deviation that its weights were drawn with.
 START_NETWORK = "start_2_1"
+START_SCALE = 0.01
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> Network:
@@ -57,9 +61,9 @@ def write_costs(spark: SparkSession, fit: Fit, output: str) -> None:
 
 def tag_with_fit(metrics: DataFrame, config: Config, fit: Fit) -> DataFrame:
     """Add the settings to rows of metrics, and to the training row the cost before the last update."""
-    settings = {name: F.lit(value) for name, value in config._asdict().items()}
-    settings["n_iter"] = settings["n_iter"].cast("long")
-    return metrics.withColumns(settings).withColumn("cost", F.when(F.col("dataset") == "train", fit.cost_before_update))
+    settings = F.struct(*map(F.lit, config)).cast(f"struct<{SETTINGS_SCHEMA}>")
+    cost = F.when(F.col("dataset") == "train", fit.cost_before_update)
+    return metrics.withColumns({name: settings[name] for name in SETTINGS}).withColumn("cost", cost)
 
 
 def score_exams(spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None) -> DataFrame:
@@ -96,24 +100,14 @@ def net_cost(spark: SparkSession, data_dir: str, regs: Sequence[float] = (0.0, 0
 
 def net_gradient(spark: SparkSession, data_dir: str, reg: float = 2.0) -> DataFrame:
     """The derivative of each stored panel network's penalised cost by every weight and bias."""
-    with TrainingSet(usable_panels(spark, data_dir), PANEL_WIDTH) as data:
-        networks = _stored_of_kind(spark, data_dir, "panel") if data.sizes else {}
-        measured = costs_and_gradients(data, [(0, network, reg) for network in networks.values()])
-    slopes = {name: networks[name]._replace(weights=gradient) for name, (_, gradient) in zip(networks, measured)}
-    return weights_table(spark, slopes).withColumnRenamed("value", "gradient")
+    return gradients(usable_panels(spark, data_dir), _stored_of_kind(spark, data_dir, "panel"), reg)
 
 
 def gradient_check(
     spark: SparkSession, data_dir: str, model: str = "panel_2_2_1", reg: float = 2.0, tolerance: float = 1e-6
 ) -> DataFrame:
     """A stored network's gradient beside the slope measured by nudging each weight, over all usable panels."""
-    network, rows = _stored(spark, data_dir, model), []
-    with TrainingSet(usable_panels(spark, data_dir), PANEL_WIDTH) as data:
-        if data.sizes:
-            ((_, gradient),) = costs_and_gradients(data, [(0, network, reg)])
-            slopes = zip(network.shape.coordinates(), gradient, measured_slopes(data, network, reg), strict=True)
-            rows = [(*place, derived, measured) for place, derived, measured in slopes]
-    compared = local_frame(spark, rows, "layer int, unit int, input int, gradient double, measured double")
+    compared = checked_gradient(usable_panels(spark, data_dir), _stored(spark, data_dir, model), reg)
     return compared.withColumn("agrees", F.abs(F.col("gradient") - F.col("measured")) <= tolerance)
 
 
@@ -201,7 +195,7 @@ def run_experiment(
     write_table(weights_table(spark, {START_NETWORK: fit.network}), f"{output}/weights")
     write_moments(spark, {HELD_OUT_FOLD: scaler}, output)
     write_costs(spark, fit, output)
-    config = Config(fit.network.shape.arch, alpha=float(alpha), n_iter=n_iter, reg=float(reg))
+    config = Config(fit.network.shape.arch, START_SCALE, alpha, n_iter, reg)
     metrics = evaluate(score_vectors(cases, fit.network, scaler), ["dataset"])
     return tag_with_fit(metrics, config, fit).select("dataset", *SETTINGS, *METRICS, "cost")
 

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casesift.functions.cells import binary_label
 from casesift.functions.columns import nan_to_null
-from casesift.operators.metrics import align, best_thresholds, evaluate, evaluate_with_auc, loss_summary, roc_points
+from casesift.operators.metrics import (
+    align,
+    best_thresholds,
+    evaluate,
+    evaluate_with_auc,
+    highest_losses,
+    loss_summary,
+    roc_points,
+)
 from casesift.operators.sketches import approx_roc
 from casesift.plans.inputs import SCORE_KEYS, accepted_exams, usable_scores
 from casesift.roles import EXAM
@@ -48,6 +56,11 @@ def score_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_summary(_scores(spark, data_dir), ["model", "label"])
 
 
+def costliest_scores(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Each model's most costly mistakes, with their loss and its slope: the cases to look at first."""
+    return highest_losses(_scores(spark, data_dir), ["model"], count)
+
+
 def threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each model, the decision threshold that best balances sensitivity and specificity."""
     return best_thresholds(_scores(spark, data_dir), ["model"])
@@ -67,6 +80,7 @@ JOBS = (
     roc_curve,
     approx_roc_curve,
     score_log_loss,
+    costliest_scores,
     threshold_choice,
     metrics_by_site,
 )

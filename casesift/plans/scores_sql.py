@@ -47,6 +47,13 @@ SELECT model, label, count(*) AS n, avg(-ln(chance + 1e-20)) AS log_loss, max(0
 FROM (SELECT *, if(label = 1, score, 1 - score) AS chance FROM scores) GROUP BY model, label
 """
 
+HIGHEST_LOSSES = f"""
+WITH {USABLE_SCORES}
+SELECT model, row_number() OVER (PARTITION BY model ORDER BY ln(chance), case_id)::INT AS rank, case_id, label, score,
+    0 - ln(chance) AS loss, if(label = 1, -1, 1) / chance AS slope
+FROM (SELECT *, if(label = 1, score, 1 - score) + 1e-20 AS chance FROM scores) QUALIFY rank <= 20
+"""
+
 _THRESHOLDS = f"""
 {USABLE_SCORES},
 thresholds AS (

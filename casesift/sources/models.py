@@ -51,11 +51,7 @@ def read_network(weights: DataFrame, name: str) -> Network:
 
 
 def weights_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
-    rows = [
-        (name, *place, value)
-        for name, network in networks.items()
-        for place, value in zip(network.shape.coordinates(), network.weights, strict=True)
-    ]
+    rows = [(name, *row) for name, network in networks.items() for row in network.rows()]
     return local_frame(spark, rows, "model string, layer int, unit int, input int, value double")
 
 

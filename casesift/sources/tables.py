@@ -8,11 +8,12 @@ A table has one writer at a time.
 
 import logging
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casesift.sources.paths import matching
 from casesift.sources.scratch import fresh_folder, materialize
@@ -75,16 +76,25 @@ class KeyedTable:
     shard_by: Sequence[str]
     shards: int = 16
 
-    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all shards or of the given ones."""
-        wanted = {f"shard={shard}" for shard in (range(self.shards) if shards is None else shards)}
-        newest = {}
+    def _current_folders(self, shards: Iterable[int]) -> list[str]:
+        wanted, newest = {f"shard={shard}" for shard in shards}, {}
         for version in reversed(_versions(self.spark, self.path)):
             if wanted <= newest.keys():
                 break
             for folder in matching(self.spark, f"{version}/shard=*"):
                 newest.setdefault(posixpath.basename(folder), folder)
-        return self.spark.read.schema(self.schema).parquet(*[newest[name] for name in wanted & newest.keys()])
+        return [folder for name, folder in newest.items() if name in wanted]
+
+    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all shards or of the given ones."""
+        folders = self._current_folders(range(self.shards) if shards is None else shards)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def superseded(self) -> list[str]:
+        """The versions that no longer hold a current shard, and so are safe for the owner to remove."""
+        versions = _versions(self.spark, self.path)
+        in_use = set(map(posixpath.dirname, self._current_folders(range(self.shards))))
+        return [version for version in versions if version not in in_use]
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
         """Merge a batch in one atomic step, and return the shards that it touched.
@@ -93,7 +103,7 @@ class KeyedTable:
         replaces the stored one.
         """
         shard = F.pmod(F.xxhash64(*self.shard_by), F.lit(self.shards)).alias("shard")
-        batch = materialize(batch.to(self.read([]).schema))
+        batch = materialize(batch.to(StructType.fromDDL(self.schema)))
         touched = [row.shard for row in batch.select(shard).distinct().collect()]
         if not touched:
             return touched

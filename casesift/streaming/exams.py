@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casesift.functions.cells import any_junk, binary_label, count_missing
 from casesift.operators.cleaning import accepted_cases, parse_cases, rejected_cases
+from casesift.operators.frames import local_frame
 from casesift.operators.scoring import Model, score_cases
 from casesift.operators.significance import chi_square
 from casesift.operators.tally import is_observed, tally_columns
 from casesift.plans.networks import stored_exam_model
 from casesift.roles import EXAM
-from casesift.sources.tables import KeyedTable, output_folder, read_table, write_table
+from casesift.sources.tables import KeyedTable, output_folder, read_table, table_exists, write_table
 from casesift.streaming.runtime import arrivals, run, thin_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -122,6 +123,8 @@ def stream_chi_square(spark: SparkSession, data_dir: str, output: str | None = N
     """Bring the contingency tests up to date with the exams that have arrived, leaving gaps unfilled."""
     output = output_folder(spark, output, "stream_chi_square")
     retest_categories(spark, data_dir, output)
+    if not table_exists(spark, f"{output}/tests"):
+        return local_frame(spark, [], "feature string, n long, dof int, statistic double, p double")
     return read_table(spark, f"{output}/tests")
 
 

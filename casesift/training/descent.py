@@ -1,5 +1,6 @@
 """Full-batch gradient descent. A step is one Spark job, however many fits take it."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -8,14 +9,13 @@ from functools import partial
 import numpy as np
 
 from casesift.training.blocks import CohortSize, TrainingSet
-from casesift.training.network import Network, confusion_sums, gradient_sums, loss_sums
+from casesift.training.network import Network, confusion_sums, gradient_sums
+
+_log = logging.getLogger(__name__)
 
 # Every so many steps, the cost is recorded and the stopping rule is asked.
 CHECK_EVERY = 10
 
-# Nudging each weight sends twice the square of their number along with a scan.
-MAX_NUDGED_WEIGHTS = 1_000
-
 
 @dataclass(eq=False)
 class Fit:
@@ -89,18 +89,6 @@ def costs_and_gradients(
     return results
 
 
-def measured_slopes(data: TrainingSet, network: Network, reg: float, nudge: float = 1e-5) -> np.ndarray:
-    """The central difference of the cost at each weight. All the nudged networks share one scan."""
-    count, n = len(network.weights), data.sizes[0].n
-    if count > MAX_NUDGED_WEIGHTS:
-        raise ValueError(f"Slopes can be measured for up to {MAX_NUDGED_WEIGHTS} weights, not {count}")
-    steps = nudge * np.vstack([np.eye(count), -np.eye(count)])
-    nudged = [Network(network.shape, network.weights + step) for step in steps]
-    losses = np.ravel(data.network_sums(loss_sums, [(0, each) for each in nudged])) / n
-    raised, lowered = np.split(losses + [penalty(each, reg, n)[0] for each in nudged], 2)
-    return (raised - lowered) / (2 * nudge)
-
-
 def descend(
     data: TrainingSet,
     fits: Sequence[Fit],
@@ -111,6 +99,9 @@ def descend(
     """Advance the fits in place until each has taken ``n_iter`` steps or meets the stopping rule."""
     while running := [fit for fit in fits if not fit.finished]:
         measured = costs_and_gradients(data, [(fit.cohort, fit.network, fit.reg) for fit in running], floored)
+        if running[0].step % CHECK_EVERY == 0:
+            lowest = min(cost for cost, _ in measured)
+            _log.info("Step %d: %d fit(s) running, lowest cost %.6f", running[0].step, len(running), lowest)
         for fit, (cost, gradient) in zip(running, measured, strict=True):
             if fit.step % CHECK_EVERY == 0 or fit.step == fit.n_iter:
                 fit.history[fit.step] = cost

@@ -4,7 +4,7 @@ Weights are flat vectors. Networks of one shape are stacked into a matrix with a
 a task advances a whole search with a few matrix products.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -76,10 +76,21 @@ class Network(NamedTuple):
         """Logistic regression, intercept first, as the network without a hidden layer."""
         return cls(Shape(len(coefficients) - 1), np.array(coefficients, dtype=float))
 
+    def rows(self) -> list[tuple[int, int, int, float]]:
+        """The (layer, unit, input, value) of each weight in turn."""
+        return [(*place, value) for place, value in zip(self.shape.coordinates(), self.weights, strict=True)]
+
     def scores(self, cases: np.ndarray) -> np.ndarray:
         return _outputs(self.shape, self.shape.layers(self.weights[None]), cases)[-1][0, 0]
 
 
+def common_width(networks: Iterable[Network]) -> int:
+    widths = {network.shape.width for network in networks}
+    if len(widths) != 1:
+        raise ValueError("Give one or more networks that all take the same number of inputs")
+    return widths.pop()
+
+
 def _outputs(shape: Shape, layers: list[np.ndarray], cases: np.ndarray) -> list[np.ndarray]:
     """Each layer's activations, indexed by network, unit and case."""
     outputs = []

@@ -63,6 +63,13 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     assert_rows(table.read(), rows.items())
 
 
+def test_only_versions_without_a_current_shard_are_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"], shard_by=["id"], shards=4)
+    for rows in (40, 1, 1):
+        table.merge(spark.range(rows))
+    assert [Path(version).name for version in table.superseded()] == ["v00000002"]
+
+
 def test_merged_results_dont_depend_on_batching(spark, awkward_tables, tmp_path):
     log = load(spark, awkward_tables, "fold_results")
     merge_results(log, str(tmp_path / "whole"))

@@ -25,7 +25,7 @@ def deliveries(source: str, table: str, data_dir: Path, count: int = 3):
     for fixed in ("net_inputs", "net_weights"):
         shutil.copy(f"{source}/{fixed}.parquet", data_dir)
     rows = pq.read_table(f"{source}/{table}.parquet")
-    size = rows.num_rows // count + 1
+    size = rows.num_rows // max(count, 1) + 1
     for number in range(count):
         # A file must appear whole, so it is written under a name that Spark ignores.
         hidden = data_dir / f"{table}.parquet" / "_arriving"
@@ -49,6 +49,12 @@ def test_restarts_neither_lose_nor_double_rows(spark, awkward_tables, tmp_path,
             stopped_before_commit(output, number)
 
 
+@pytest.mark.parametrize(("job", "table"), [job[:2] for job in JOBS], ids=[job.__name__ for job, _, _ in JOBS])
+def test_a_job_may_start_before_anything_has_arrived(spark, small_tables, tmp_path, job, table):
+    list(deliveries(small_tables, table, tmp_path, count=0))
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_a_running_intake_stores_cases_and_quarantines_the_rest(spark, awkward_tables, tmp_path):
     data_dir, output, queries = tmp_path / "data", str(tmp_path / "output"), []
     try:
