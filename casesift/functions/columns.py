@@ -21,6 +21,13 @@ def is_finite(column: Column | str) -> Column:
     return F.abs(column) < math.inf
 
 
+def all_finite(vector: Column | str) -> Column:
+    """True for an array of finite numbers without nulls. Unlike ``forall``, this stays in generated code."""
+    # The extremes skip nulls, but a search that finds nothing gives null instead of false if it met one.
+    has_no_nulls = ~F.array_contains(vector, math.inf)
+    return has_no_nulls & is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+
+
 def nan_to_null(column: Column | str) -> Column:
     return F.nanvl(column, F.lit(None).cast("double"))
 

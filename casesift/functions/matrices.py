@@ -15,6 +15,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def labelled_matrix(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and ``label`` of rows to train on."""
+    vectors, labels = to_matrix(rows["features"], width), rows["label"].to_numpy(zero_copy_only=False)
+    if not (np.isfinite(vectors).all() and np.isin(labels, (0, 1)).all()):
+        raise ValueError("Training needs finite inputs and labels of 0 or 1")
+    return vectors, labels
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with an array for each row."""
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

@@ -24,6 +24,12 @@ class Scaler(NamedTuple):
     mean: np.ndarray
     std: np.ndarray
 
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Scaler":
+        """The scaler of rows that one task holds. Measuring from the first row keeps a constant exact."""
+        offsets = matrix - matrix[0]
+        return cls(matrix[0] + offsets.mean(axis=0), offsets.std(axis=0, ddof=1))
+
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         return (matrix - self.mean) / (self.std + DEVIATION_FLOOR)
 

@@ -8,9 +8,10 @@ or shuffled, and the result doesn't depend on row order, file layout or cluster
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,30 @@ _MAX_BUCKETS = 5_000_000
 
 Sizes = dict[Hashable, int]
 Quotas = dict[Hashable, list[int]]
+Buckets = list[tuple[int, int]]
 
 
-def _count_buckets(draws: DataFrame, shift: int) -> dict[Hashable, list[tuple[int, int]]]:
-    """For each stratum, its (leading bits of the draw, number of cases) in ascending order."""
+class _Cut(NamedTuple):
+    """Where a part begins, as far as is known: ``rank`` cases into the ``among`` whose draws start at ``low``."""
+
+    stratum: Hashable
+    low: int
+    rank: int
+    among: int
+
+    def narrowed(self, buckets: Buckets) -> "_Cut":
+        lows, counts = zip(*(bucket for bucket in buckets if bucket[0] >= self.low))
+        ends = list(accumulate(counts))
+        found = bisect_right(ends, self.rank)
+        return _Cut(self.stratum, lows[found], self.rank - (ends[found] - counts[found]), counts[found])
+
+
+def _count_buckets(draws: DataFrame, shift: int) -> dict[Hashable, Buckets]:
+    """Each stratum's buckets of 2 ** ``shift`` draws, ascending, as (lowest draw, number of cases)."""
     counts = draws.groupBy("stratum", F.shiftright("draw", shift).alias("bucket")).count()
     buckets = defaultdict(list)
     for stratum, bucket, count in collect_bounded(counts, _MAX_BUCKETS, "buckets of draws; use fewer strata"):
-        buckets[stratum].append((bucket, count))
+        buckets[stratum].append((bucket << shift, count))
     return {stratum: sorted(counted) for stratum, counted in buckets.items()}
 
 
@@ -46,30 +63,24 @@ def _find_cuts(draws: DataFrame, quotas: Callable[[Sizes], Quotas]) -> dict[Hash
     shift = 64 - _BITS_PER_SCAN
     buckets = _count_buckets(draws, shift)
     sizes = {stratum: sum(count for _, count in counted) for stratum, counted in buckets.items()}
-    # A search is for the case that has ``rank`` cases before it, among those whose draw is at least ``low``.
-    searches = [
-        (stratum, -(2**63), rank)
+    cuts = [
+        _Cut(stratum, -(2**63), rank, sizes[stratum]).narrowed(buckets[stratum])
         for stratum, parts in quotas(sizes).items()
         for rank in accumulate(parts[:-1])
         if rank < sizes[stratum]
     ]
-    while True:
-        narrowed, largest = [], 0
-        for stratum, low, rank in searches:
-            candidates = [(bucket, count) for bucket, count in buckets[stratum] if bucket << shift >= low]
-            ends = list(accumulate(count for _, count in candidates))
-            found = bisect_right(ends, rank)
-            bucket, count = candidates[found]
-            narrowed.append((stratum, bucket << shift, rank - (ends[found] - count)))
-            largest = max(largest, count)
-        searches = narrowed
-        if all(rank == 0 for _, _, rank in searches):
-            return {stratum: [low for owner, low, _ in searches if owner == stratum] for stratum in sizes}
+    while any(cut.rank for cut in cuts):
         if shift == 0:
             raise ValueError("Cases must have distinct keys to be split exactly")
-        remaining = draws.where(F.shiftright("draw", shift).isin([low >> shift for _, low, _ in searches]))
-        shift = 0 if largest <= _FEW_DRAWS else max(shift - _BITS_PER_SCAN, 0)
-        buckets = _count_buckets(remaining, shift)
+        nearby = draws.where(F.shiftright("draw", shift).isin([cut.low >> shift for cut in cuts]))
+        shift = 0 if all(cut.among <= _FEW_DRAWS for cut in cuts) else max(shift - _BITS_PER_SCAN, 0)
+        buckets = _count_buckets(nearby, shift)
+        cuts = [cut.narrowed(buckets[cut.stratum]) for cut in cuts]
+    return {stratum: [cut.low for cut in cuts if cut.stratum == stratum] for stratum in sizes}
+
+
+def _ascending(sizes: Sizes) -> list[Hashable]:
+    return sorted(sizes, key=lambda value: (value is None, value))
 
 
 def _deal(cases: DataFrame, draw: Column, stratify: str | None, quotas: Callable[[Sizes], Quotas]) -> Column:
@@ -133,40 +144,3 @@ def balanced_folds(
         return dealt
 
     return cases.withColumn("fold", _deal(cases, _draw(key, seed, "folds"), stratify, quotas))
-
-
-def _ascending(sizes: Sizes) -> list[Hashable]:
-    return sorted(sizes, key=lambda value: (value is None, value))
-
-
-def listed_folds(lists: DataFrame) -> list[int]:
-    """The folds that a table of (key, ``fold``) names."""
-    folds = lists.select("fold").dropna().distinct()
-    return sorted(row.fold for row in collect_bounded(folds, MAX_FOLDS, "folds"))
-
-
-def hold_out_listed(
-    cases: DataFrame, lists: DataFrame, fold: int, name: str = "val", key: str = "case_id"
-) -> DataFrame:
-    """Add ``dataset``: ``name`` for the cases listed under ``fold``, however often, and 'train' for the rest."""
-    listed = lists.where(F.col("fold") == fold).select(key).distinct().withColumn("dataset", F.lit(name))
-    return cases.join(listed, key, "left").fillna({"dataset": "train"})
-
-
-def with_listings(cases: DataFrame, lists: DataFrame, key: str = "case_id") -> DataFrame:
-    """Add ``listed_in``, the folds whose list names the case: none, one or several."""
-    listings = lists.groupBy(key).agg(F.collect_set("fold").alias("listed_in"))
-    joined = cases.join(listings, key, "left")
-    return joined.withColumn("listed_in", F.coalesce("listed_in", F.array().cast("array<int>")))
-
-
-def training_folds(folds: Sequence[int]) -> Column:
-    """The folds in which a case of ``with_listings`` is on the training side."""
-    return F.array_except(F.lit(list(folds)).cast("array<int>"), "listed_in")
-
-
-def fold_sides(listed: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """One row per fold and case of ``with_listings``, with ``dataset`` 'val' or 'train'."""
-    rows = listed.withColumn("fold", F.explode(F.lit(list(folds)).cast("array<int>")))
-    side = F.when(F.array_contains("listed_in", F.col("fold")), "val").otherwise("train")
-    return rows.withColumn("dataset", side).drop("listed_in")

@@ -1,6 +1,5 @@
 """Jobs that fit logistic regression: the baseline that a network has to beat, and a way to choose features."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ def logreg_descent_report(
 ) -> DataFrame:
     """Logistic regression on the exams by a fixed number of gradient steps. Writes ``coefficients`` and ``model``."""
     design, cases = _split_exams(spark, data_dir)
-    fit = Fit(Network.logistic(np.zeros(1 + design.width)), alpha, n_iter)
+    fit = Fit(Network.blank(design.width), alpha, n_iter)
     with TrainingSet(training_side(cases), design.width) as data:
         if not (scaler := data.standardize().get(0)):
             return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, cost double")
@@ -77,7 +76,7 @@ def compare_baselines(spark: SparkSession, data_dir: str, alpha: float = 1.0, n_
     """
     design, cases = _split_exams(spark, data_dir)
     converged = LogisticFit(list(range(design.width)))
-    stepped = Fit(Network.logistic(np.zeros(1 + design.width)), alpha, n_iter)
+    stepped = Fit(Network.blank(design.width), alpha, n_iter)
     with TrainingSet(training_side(cases), design.width) as data:
         if not (scaler := data.standardize().get(0)):
             raise ValueError("There are too few cases to train on")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
-from casesift.functions.columns import is_finite
+from casesift.functions.columns import all_finite
 from casesift.operators.cleaning import accepted_cases, parse_cases, parse_once, rejected_cases
 from casesift.operators.encoding import Input, input_vector, learn_inputs
+from casesift.operators.fold_lists import hold_out_listed
 from casesift.operators.frames import spread
 from casesift.operators.imputation import Modes, fill_tally, label_cases, learn_modes
-from casesift.operators.splits import hold_out_listed
 from casesift.operators.tally import tally_columns
 from casesift.roles import EXAM, PANEL_WIDTH, CaseLayout
 from casesift.sources.catalog import load
@@ -104,9 +104,7 @@ def panels(spark: SparkSession, data_dir: str, finite: bool = False, labelled: b
     """The panels of the right length; if asked, only those with all markers finite, or with a label of 0 or 1."""
     chosen = load(spark, data_dir, "panels").where(F.size("features") == PANEL_WIDTH)
     if finite:
-        # The extremes skip nulls, and ``array_contains`` is null, not false, if it meets one.
-        has_no_nulls = ~F.array_contains("features", float("inf"))
-        chosen = chosen.where(has_no_nulls & is_finite(F.array_min("features")) & is_finite(F.array_max("features")))
+        chosen = chosen.where(all_finite("features"))
     if labelled:
         chosen = chosen.where(F.col("label").isin(0, 1))
     return spread(chosen)

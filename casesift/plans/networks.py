@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casesift.functions.activations import log_loss
 from casesift.operators.experiments import SETTINGS, SETTINGS_SCHEMA
+from casesift.operators.fold_lists import training_folds
 from casesift.operators.frames import local_frame
 from casesift.operators.metrics import METRICS, METRICS_SCHEMA, evaluate
 from casesift.operators.scaling import standardize_by
@@ -19,7 +20,6 @@ from casesift.operators.scoring import (
     unit_states,
     with_prediction,
 )
-from casesift.operators.splits import training_folds
 from casesift.plans.inputs import HELD_OUT_FOLD, panels, quarantine_junk, training_side, usable_panels
 from casesift.plans.splitting import listed_panels, split_panels, write_moments
 from casesift.roles import PANEL_WIDTH

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casesift.operators.experiments import RESULT_SCHEMA
 from casesift.roles import EXAM
+from casesift.sources.paths import require_path
 
 # The schemas of the tables that keep growing, which a stream must know before any file has arrived.
 STREAM_SCHEMAS = {
@@ -14,9 +15,11 @@ STREAM_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    require_path(spark, path, f"table {name}")
+    return path
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(find_table(spark, data_dir, name))

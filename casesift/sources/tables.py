@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job keeps its tables: the folder asked for, or else a new one in the shared folder."""
-    return output or fresh_folder(spark, job)
+    return output.rstrip("/") if output else fresh_folder(spark, job)
 
 
 @dataclass(frozen=True)

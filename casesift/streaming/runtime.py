@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casesift.session import COMPILABLE_STAGES, defaults
-from casesift.sources.catalog import STREAM_SCHEMAS, table_path
-from casesift.sources.paths import is_file, require_path
+from casesift.sources.catalog import STREAM_SCHEMAS, find_table
+from casesift.sources.paths import is_file
 
 # Bounds the work of one batch when a job starts on a backlog.
 FILES_PER_BATCH = 10_000
@@ -28,14 +28,13 @@ _STATE_SETTINGS = {
 }
 
 
-def arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's Parquet files as a stream, under its declared schema."""
-    path = table_path(data_dir, table)
-    require_path(spark, path, f"table {table}")
+    path = find_table(spark, data_dir, table)
     if is_file(spark, path):
         # A file source takes a folder or a pattern, but not the name of a file.
         path = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
-    return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
+from casesift.functions.matrices import from_bytes, in_chunks, labelled_matrix, runs
 from casesift.operators.frames import collect_bounded
 from casesift.operators.scaling import Scaler
 from casesift.session import defaults
@@ -84,9 +84,7 @@ def _unpack(blocks: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
 def _pack(width: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each run of cases with the same cohorts into one row that holds them as a matrix."""
     for chunk in in_chunks(batches, rows):
-        cases, labels = to_matrix(chunk["features"], width), chunk["label"].to_numpy()
-        if not (np.isfinite(cases).all() and np.isin(labels, (0, 1)).all()):
-            raise ValueError("Training needs finite inputs and labels of 0 or 1")
+        cases, labels = labelled_matrix(chunk, width)
         membership = chunk["membership"].combine_chunks().dictionary_encode().indices.to_numpy()
         yield pa.RecordBatch.from_pylist(
             [_block(chunk["cohorts"][run.start].as_py(), cases[run], labels[run]) for _, run in runs(membership)]

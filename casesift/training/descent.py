@@ -40,6 +40,12 @@ class Fit:
         if not (self.alpha > 0 and self.reg >= 0):
             raise ValueError("The learning rate must be positive, and the penalty not negative")
 
+    def update(self, cost: float, gradient: np.ndarray) -> None:
+        """Take one step, given the cost and its gradient at the present weights."""
+        self.network = Network(self.network.shape, self.network.weights - self.alpha * gradient)
+        self.cost_before_update = cost
+        self.step += 1
+
 
 StopRule = Callable[[Fit, CohortSize], bool]
 
@@ -107,8 +113,7 @@ def descend(
                 fit.history[fit.step] = cost
                 fit.finished = fit.step == fit.n_iter or bool(stop and fit.step and stop(fit, data.sizes[fit.cohort]))
             if not fit.finished:
-                fit.network = fit.network._replace(weights=fit.network.weights - fit.alpha * gradient)
-                fit.step, fit.cost_before_update = fit.step + 1, cost
+                fit.update(cost, gradient)
         if after_step:
             after_step()
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.functions.matrices import to_matrix
+from casesift.functions.matrices import labelled_matrix
 from casesift.operators.frames import local_frame
 from casesift.training.blocks import Statistic
 from casesift.training.network import Network, common_width, gradient_sums, loss_sums
@@ -26,7 +26,7 @@ def _means_by_weight(cases: DataFrame, networks: Mapping[str, Network], **statis
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, sums = 0, dict.fromkeys(statistics, 0.0)
         for batch in batches:
-            vectors, labels = to_matrix(batch["features"], width), batch["label"].to_numpy()
+            vectors, labels = labelled_matrix(batch, width)
             count += len(labels)
             sums = {name: sums[name] + statistic(vectors, labels) for name, statistic in statistics.items()}
         if count:

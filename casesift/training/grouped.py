@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.functions.matrices import to_matrix
+from casesift.functions.matrices import labelled_matrix
 from casesift.operators.frames import broadcast_if_small, local_frame
 from casesift.operators.metrics import CONFUSION, CONFUSION_SCHEMA
 from casesift.operators.scaling import Scaler
@@ -28,37 +28,47 @@ TASK_ELEMENTS = 4_000_000
 # The most large groups that are trained together, which bounds the weights sent along with a scan.
 WAVE_GROUPS = 8_192
 
-_COLUMNS = ("group", "n_train", "n_val", "cost", *CONFUSION, "coefficients", "mean", "std")
 _SCHEMA = (
     f"group long, n_train long, n_val long, cost double, {CONFUSION_SCHEMA}, "
     "coefficients array<double>, mean array<double>, std array<double>"
 )
 
 
+def _model_row(group: int, n_train: int, fit: Fit, scaler: Scaler, counts: Sequence[int]) -> dict:
+    return {
+        "group": group,
+        "n_train": n_train,
+        "n_val": sum(counts),
+        "cost": fit.cost_before_update,
+        **dict(zip(CONFUSION, counts, strict=True)),
+        "coefficients": fit.network.weights,
+        "mean": scaler.mean,
+        "std": scaler.std,
+    }
+
+
 def _fit_within_tasks(cases: DataFrame, width: int, alpha: float, n_iter: int) -> DataFrame:
     def fit_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        vectors = to_matrix(rows["features"], width)
-        labels, trains = rows["label"].to_numpy(), rows["trains"].to_numpy()
-        train, truth = vectors[trains], labels[trains].astype(float)
-        if len(np.unique(truth)) < 2:
+        vectors, labels = labelled_matrix(rows, width)
+        trains = rows["trains"].to_numpy()
+        if len(np.unique(labels[trains])) < 2:
             return
-        if not np.isfinite(vectors).all():
-            raise ValueError("Training needs finite inputs")
-        # Measuring from the first case gives a constant input exactly itself as mean, and no deviation.
-        scaler = Scaler(train[0] + (train - train[0]).mean(axis=0), (train - train[0]).std(axis=0, ddof=1))
-        train, (shape, weights) = scaler.apply(train), Network.logistic(np.zeros(1 + width))
+        scaler = Scaler.of(vectors[trains])
+        train, val = ((scaler.apply(vectors[side]), labels[side]) for side in (trains, ~trains))
+        fit, n_train = Fit(Network.blank(width), alpha, n_iter), int(trains.sum())
+        shape = fit.network.shape
         for _ in range(n_iter):
-            means = gradient_sums(shape, weights[None], train, truth, floored=False)[0] / len(train)
-            weights -= alpha * means[1:]
-        counts = confusion_sums(shape, weights[None], scaler.apply(vectors[~trains]), labels[~trains])[0]
-        model = (key[0].as_py(), len(train), len(rows) - len(train), means[0], *map(int, counts), weights, *scaler)
-        yield pa.RecordBatch.from_pylist([dict(zip(_COLUMNS, model, strict=True))])
+            means = gradient_sums(shape, fit.network.weights[None], *train, floored=False)[0] / n_train
+            fit.update(cost=means[0], gradient=means[1:])
+        counts = confusion_sums(shape, fit.network.weights[None], *val)[0].astype(int).tolist()
+        yield pa.RecordBatch.from_pylist([_model_row(key[0].as_py(), n_train, fit, scaler, counts)])
 
     return cases.drop("case_id").groupBy("group").applyInArrow(fit_group, _SCHEMA)
 
 
 def _fit_across_tasks(cases: DataFrame, groups: Sequence[int], width: int, alpha: float, n_iter: int) -> DataFrame:
+    """The models of a wave of at most WAVE_GROUPS groups."""
     spark = cases.sparkSession
     numbered = local_frame(spark, enumerate(groups), "cohort long, group long")
     members = cases.join(F.broadcast(numbered), "group")
@@ -66,12 +76,11 @@ def _fit_across_tasks(cases: DataFrame, groups: Sequence[int], width: int, alpha
     with TrainingSet(members, width, F.array(side)) as data:
         scalers = data.standardize()
         mixed = [cohort for cohort in scalers if 0 < data.sizes[cohort].positives < data.sizes[cohort].n]
-        fits = [Fit(Network.logistic(np.zeros(1 + width)), alpha, n_iter, cohort=cohort) for cohort in mixed]
+        fits = [Fit(Network.blank(width), alpha, n_iter, cohort=cohort) for cohort in mixed]
         descend(data, fits, floored=False)
         judged = confusions(data, [(held_out(fit.cohort), fit.network) for fit in fits])
     models = [
-        (groups[fit.cohort], data.sizes[fit.cohort].n, sum(counts), fit.cost_before_update, *counts)
-        + (fit.network.weights, *scalers[fit.cohort])
+        _model_row(groups[fit.cohort], data.sizes[fit.cohort].n, fit, scalers[fit.cohort], counts).values()
         for fit, counts in zip(fits, judged, strict=True)
     ]
     return local_frame(spark, models, _SCHEMA)

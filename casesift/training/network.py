@@ -76,6 +76,11 @@ class Network(NamedTuple):
         """Logistic regression, intercept first, as the network without a hidden layer."""
         return cls(Shape(len(coefficients) - 1), np.array(coefficients, dtype=float))
 
+    @classmethod
+    def blank(cls, width: int) -> "Network":
+        """Logistic regression with all coefficients at 0."""
+        return cls.logistic(np.zeros(1 + width))
+
     def rows(self) -> list[tuple[int, int, int, float]]:
         """The (layer, unit, input, value) of each weight in turn."""
         return [(*place, value) for place, value in zip(self.shape.coordinates(), self.weights, strict=True)]
