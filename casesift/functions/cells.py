@@ -4,7 +4,7 @@ With spaces trimmed, a cell is *missing* if it is null or one of ``MISSING_MARKE
 it is a finite ASCII decimal with optional sign, fraction and exponent, and otherwise *junk*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,22 +18,35 @@ MISSING_MARKERS = ("", "?", "NaN")
 _DECIMAL_CHARACTERS = "0.123456789 e+-E"
 
 
-def parse_cell(name: str) -> Column:
-    """The cell as a double: null if it is missing, and not finite if it is junk.
+def _parse_sql(name: str) -> str:
+    """Checking the characters and casting takes half the time of a regular expression.
 
-    Checking the characters and casting takes about half the time of a regular expression, and ``find_in_set``
-    generates less code than ``IN``. Adding zero turns -0 into 0.
+    ``find_in_set`` generates less code than ``IN``, and adding zero turns -0 into 0.
     """
     cell = quoted(name)
     is_present = f"find_in_set(trim({cell}), '{','.join(MISSING_MARKERS)}') = 0"
     number = f"if(trim(LEADING '{_DECIMAL_CHARACTERS}' FROM {cell}) = '', try_cast({cell} AS DOUBLE) + 0D, NULL)"
-    return F.expr(f"if({is_present}, coalesce({number}, double('NaN')), NULL)")
+    return f"if({is_present}, coalesce({number}, double('NaN')), NULL)"
+
+
+def _any_not_finite(numbers: Iterable[str]) -> Column:
+    sizes = [f"abs({number})" for number in numbers]
+    return F.expr(f"greatest(0D, {', '.join(sizes)}) >= double('Infinity')") if sizes else F.lit(False)
+
+
+def parse_cell(name: str) -> Column:
+    """The cell as a double: null if it is missing, and not finite if it is junk."""
+    return F.expr(_parse_sql(name))
 
 
 def any_junk(parsed: Sequence[str]) -> Column:
     """Whether any of these parsed cells was junk."""
-    sizes = ", ".join(f"abs({quoted(name)})" for name in parsed)
-    return F.expr(f"greatest(0D, {sizes}) >= double('Infinity')")
+    return _any_not_finite(map(quoted, parsed))
+
+
+def any_raw_junk(cells: Sequence[str]) -> Column:
+    """Whether any of these text cells is junk."""
+    return _any_not_finite(map(_parse_sql, cells))
 
 
 def junk_columns(parsed: Sequence[str]) -> Column:

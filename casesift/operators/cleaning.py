@@ -1,24 +1,36 @@
 """From raw text cases to numbers: parsing, rejecting junk, removing repeats and auditing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.functions.cells import any_junk, count_missing, junk_columns, parse_cell
+from casesift.functions.cells import any_junk, any_raw_junk, count_missing, junk_columns, parse_cell
 from casesift.functions.columns import is_finite, quoted
 from casesift.roles import CaseLayout
 
 BLANK, WRONG_WIDTH, JUNK, ACCEPTED = LINE_STATUSES = ("blank", "wrong_width", "junk", "accepted")
 
 
-def parse_once(raw: DataFrame, layout: CaseLayout, key: str) -> DataFrame:
-    """One row per key, with the cells as ``parse_cell`` gives them. Rows that share a key must be copies.
+def _once(raw: DataFrame, layout: CaseLayout, key: str, computed: Mapping[str, Column]) -> DataFrame:
+    """One row per key: the columns that aren't cells, then the computed ones. Rows that share a key must be copies.
 
-    Parsing inside the aggregate skips the repeats, combines them before the shuffle, and shuffles only numbers.
+    Computing inside the aggregate skips the repeats, combines them before the shuffle, and shuffles no text.
     """
-    kept = {name: parse_cell(name) if name in layout.cells else quoted(name) for name in raw.columns if name != key}
-    return raw.groupBy(key).agg(*[F.first(column).alias(name) for name, column in kept.items()])
+    others = {name: quoted(name) for name in raw.columns if name != key and name not in layout.cells}
+    return raw.groupBy(key).agg(*[F.first(column).alias(name) for name, column in {**others, **computed}.items()])
+
+
+def parse_once(raw: DataFrame, layout: CaseLayout, key: str) -> DataFrame:
+    """One row per key, with the cells as ``parse_cell`` gives them."""
+    return _once(raw, layout, key, {cell: parse_cell(cell) for cell in layout.cells})
+
+
+def accept_once(raw: DataFrame, layout: CaseLayout, key: str, cells: Sequence[str]) -> DataFrame:
+    """One row per key that has no junk in any cell. Only the given ``cells`` are kept, as numbers."""
+    unwanted = [cell for cell in layout.cells if cell not in cells]
+    parsed = _once(raw, layout, key, {cell: parse_cell(cell) for cell in cells} | {"_junk": any_raw_junk(unwanted)})
+    return parsed.where(~(F.col("_junk") | any_junk(cells))).drop("_junk")
 
 
 def parse_cases(raw: DataFrame, layout: CaseLayout) -> DataFrame:

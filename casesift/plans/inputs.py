@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
 from casesift.functions.columns import all_finite
-from casesift.operators.cleaning import accepted_cases, parse_cases, parse_once, rejected_cases
+from casesift.operators.cleaning import accept_once, accepted_cases, parse_cases, parse_once, rejected_cases
 from casesift.operators.encoding import Input, input_vector, learn_inputs
 from casesift.operators.fold_lists import hold_out_listed
 from casesift.operators.frames import spread
@@ -35,9 +35,11 @@ def parsed_exams(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("cas
     return parse_once(_raw_exams(spark, data_dir, keep), EXAM, "case_id").select(*keep, *EXAM.cells)
 
 
-def accepted_exams(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",)) -> DataFrame:
-    """The exams without junk: the ``keep`` columns and the cells as numbers, with nulls for gaps."""
-    return accepted_cases(parsed_exams(spark, data_dir, keep), EXAM)
+def accepted_exams(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",), cells: Sequence[str] = EXAM.cells
+) -> DataFrame:
+    """Each exam without junk once: the ``keep`` columns, and the ``cells`` as numbers with nulls for gaps."""
+    return accept_once(_raw_exams(spark, data_dir, keep), EXAM, "case_id", cells).select(*keep, *cells)
 
 
 def quarantine_junk(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -61,7 +63,7 @@ def cleaned_tally(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) ->
 
 def labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and the label of every cleaned exam, stored."""
-    outcomes = materialize(accepted_exams(spark, data_dir).select("case_id", EXAM.outcome))
+    outcomes = materialize(accepted_exams(spark, data_dir, cells=[EXAM.outcome]))
     modes = learn_modes(tally_columns(outcomes, [EXAM.outcome]), [EXAM.outcome])
     return label_cases(outcomes, EXAM, modes)
 

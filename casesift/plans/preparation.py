@@ -108,7 +108,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each raw diagnosis code occurs, a missing one included."""
-    counts = materialize(tally_columns(accepted_exams(spark, data_dir), [EXAM.outcome]))
+    counts = materialize(tally_columns(accepted_exams(spark, data_dir, cells=[EXAM.outcome]), [EXAM.outcome]))
     return value_shares(counts).select(F.col("value").alias(EXAM.outcome), "n", "share")
 
 
@@ -132,7 +132,7 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output_folder(spark, output, "one_hot_drop_first")
     categorical = EXAM.roles.categorical
-    exams = with_held_out(spark, data_dir, accepted_exams(spark, data_dir).select("case_id", *categorical))
+    exams = with_held_out(spark, data_dir, accepted_exams(spark, data_dir, cells=categorical))
     indicators = learn_indicators(tally_columns(training_side(exams), categorical), categorical, drop_first=True)
     write_table(inputs_table(spark, indicators), f"{output}/levels")
     return exams.select("case_id", "dataset", input_vector(indicators, "int").alias("indicators"))

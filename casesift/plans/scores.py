@@ -25,7 +25,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered score beside its case, and also the cases without a score and the scores without a case."""
-    cases = accepted_exams(spark, data_dir).select("case_id", binary_label(EXAM.outcome).alias(EXAM.roles.label))
+    outcomes = accepted_exams(spark, data_dir, cells=[EXAM.outcome])
+    cases = outcomes.select("case_id", binary_label(EXAM.outcome).alias(EXAM.roles.label))
     delivered = load(spark, data_dir, "case_scores").select("case_id", "model", nan_to_null("score").alias("score"))
     aligned = align(cases, delivered.dropDuplicates(SCORE_KEYS))
     return aligned.select("case_id", "model", "status", EXAM.roles.label, "score")

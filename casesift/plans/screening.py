@@ -92,7 +92,8 @@ def class_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level-by-class counts of the categorical features with their totals, leaving gaps unfilled."""
-    counts = tally_columns(accepted_exams(spark, data_dir), EXAM.roles.categorical, binary_label(EXAM.outcome))
+    exams = accepted_exams(spark, data_dir, cells=[*EXAM.roles.categorical, EXAM.outcome])
+    counts = tally_columns(exams, EXAM.roles.categorical, binary_label(EXAM.outcome))
     return _as_levels(crosstab(counts, margins=True))
 
 

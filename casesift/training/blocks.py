@@ -134,6 +134,12 @@ def _census(rows: DataFrame) -> tuple[int, dict[int, CohortSize]]:
     return total, dict(sorted(sizes.items()))
 
 
+def _count_partitions(cases: int, width: int, cores: int) -> int:
+    """Enough to bound their size. A step waits for its last task, so they come in whole waves of the cores."""
+    waves = math.ceil(cases * width / PARTITION_ELEMENTS / cores)
+    return min(waves * cores, math.ceil(cases / _LEAST_PARTITION_ROWS))
+
+
 class TrainingSet:
     """The ``features`` and ``label`` of a table, packed into matrices and cached. Use it in a ``with`` block.
 
@@ -161,10 +167,9 @@ class TrainingSet:
         self._hashes = rows.select(F.xxhash64(key, "features", "label").alias("hash"))
         total, self.sizes = _census(rows)
 
-        if partition_rows is None:
-            even_share = math.ceil(total / self._spark.sparkContext.defaultParallelism)
-            partition_rows = min(max(even_share, _LEAST_PARTITION_ROWS), PARTITION_ELEMENTS // width)
-        self._partitions = max(2, math.ceil(total / partition_rows))
+        cores = self._spark.sparkContext.defaultParallelism
+        wanted = math.ceil(total / partition_rows) if partition_rows else _count_partitions(total, width, cores)
+        self._partitions = max(2, wanted)
         members, order = rows.withColumn("membership", F.xxhash64("cohorts")), ["membership", F.xxhash64(key)]
         if len(self.sizes) <= _SCATTERED_COHORTS:
             placed = members.repartition(self._partitions, key)
