@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.columns import nan_to_null
-from casesift.operators.frames import broadcast_if_small
+from casesift.operators.frames import broadcast_if_small, collect_bounded
 from casesift.operators.metrics import METRICS, METRICS_SCHEMA, RATES
 from casesift.operators.ordered import in_order, row_number, with_running
 
@@ -31,6 +31,7 @@ STANDARD_HIDDEN_LAYERS = [list(hidden) for depth in range(3) for hidden in produ
 STANDARD_ARCHITECTURES = tuple("_".join(map(str, (*hidden, 1))) for hidden in STANDARD_HIDDEN_LAYERS)
 
 REPORT_PLACES = 4
+MAX_PIVOT_COLUMNS = 1_000
 
 # Means are compared at this many places, so that the order of a sum can't break a tie.
 _COMPARED_PLACES = 10
@@ -97,6 +98,13 @@ def winners(means: DataFrame) -> DataFrame:
     return searches.select("search_id", "n_configs", "best.*")
 
 
+def logged_architectures(means: DataFrame) -> list[str]:
+    """The architectures that occur, in order of complexity: by depth, then by the size of each layer."""
+    rows = collect_bounded(means.select("arch").distinct(), MAX_PIVOT_COLUMNS, "architectures to give a column each")
+    # Numbers that are padded to one length sort as text just as they do by value.
+    return sorted((row.arch for row in rows), key=lambda arch: (arch.count("_"), [n.zfill(9) for n in arch.split("_")]))
+
+
 def pivot_auc(means: DataFrame, architectures: Sequence[str] = STANDARD_ARCHITECTURES) -> DataFrame:
     """Mean AUC with a row per combination of the other settings and a column per architecture."""
     cells = [F.max(F.when(F.col("arch") == arch, F.col("roc_auc"))).alias(f"auc_{arch}") for arch in architectures]

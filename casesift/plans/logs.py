@@ -1,11 +1,14 @@
 """Jobs over the experiment log, where searches record each fitted configuration and fold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casesift.operators.experiments import (
     FIT_KEYS,
     LATEST_SCHEMA,
     RESULT_COLUMNS,
+    STANDARD_ARCHITECTURES,
     config_means,
     flag_contenders,
     fold_spreads,
@@ -13,6 +16,7 @@ from casesift.operators.experiments import (
     has_settings,
     latest_results,
     leading_configs,
+    logged_architectures,
     pivot_auc,
     rank_configs,
     setting_effects,
@@ -26,11 +30,15 @@ from casesift.sources.scratch import materialize
 from casesift.sources.tables import KeyedTable, output_folder, write_table
 
 
-def write_search_report(log: DataFrame, output: str) -> DataFrame:
-    """Write ``ranking``, ``top_configs`` and ``auc_pivot`` for a log's rows, and return the ranking."""
+def write_search_report(log: DataFrame, output: str, architectures: Sequence[str] = ()) -> DataFrame:
+    """Write ``ranking``, ``top_configs`` and ``auc_pivot`` for a log's rows, and return the ranking.
+
+    The pivot has a column for each of the ``architectures``; by default, for those in the log.
+    """
     ranking = write_table(rank_configs(config_means(usable_results(log))), f"{output}/ranking")
     write_table(leading_configs(ranking), f"{output}/top_configs")
-    write_table(pivot_auc(ranking), f"{output}/auc_pivot")
+    columns = architectures or logged_architectures(ranking) or STANDARD_ARCHITECTURES
+    write_table(pivot_auc(ranking, columns), f"{output}/auc_pivot")
     return ranking
 
 
@@ -39,7 +47,8 @@ def search_report(spark: SparkSession, log: str, output: str | None = None) -> D
 
     Writes ``ranking``, ``top_configs`` and ``auc_pivot``.
     """
-    return write_search_report(read_results(spark, log), output_folder(spark, output, "search_report"))
+    output = output_folder(spark, output, "search_report")
+    return write_search_report(read_results(spark, log), output, STANDARD_ARCHITECTURES)
 
 
 def single_search_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

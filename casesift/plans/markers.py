@@ -56,7 +56,7 @@ def kendall_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_kendall(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
-    """Kendall's tau-b within a guaranteed tolerance, to spot redundant markers without shuffling the panels."""
+    """Kendall's tau-b within a guaranteed tolerance, to spot redundant markers at a fraction of the exact cost."""
     return _marker_pairs(kendall(panels(spark, data_dir), PANEL_WIDTH, tolerance), "tau")
 
 

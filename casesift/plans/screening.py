@@ -11,6 +11,7 @@ from casesift.functions.cells import binary_label
 from casesift.operators.corrections import FALSE_DISCOVERY, FAMILYWISE, adjust_p_values, significance_flag
 from casesift.operators.correlation import masked_matrix, pearson, spearman
 from casesift.operators.encoding import Input, input_vector
+from casesift.operators.frames import local_frame
 from casesift.operators.imputation import fill_tally
 from casesift.operators.kendall import kendall
 from casesift.operators.profiles import BINS, class_histograms, class_shares, crosstab, histogram, one_sided_levels
@@ -109,8 +110,12 @@ def explore_case_files(
     """The whole exploration of headerless CSV files, returned as one long table of the reports' numbers.
 
     Writes ``screen_features``, ``kendall_matrix``, ``histogram_by_class`` and ``class_frequencies`` in full,
-    as well as ``one_sided_levels`` and ``quarantine``. ``notes`` gives each ``feature`` a ``description``.
+    as well as ``one_sided_levels`` and ``quarantine``. ``notes`` gives each ``feature`` a ``description``,
+    in place of the layout's own.
     """
+    if notes is None:
+        described = [(feature, layout.descriptions.get(feature)) for feature in layout.features]
+        notes = local_frame(spark, described, "feature string, description string")
     output, roles = output_folder(spark, output, "explore_case_files"), layout.roles
     accepted = take_in_case_files(spark, path, output, layout)
     raw_counts = cell_tally(accepted, layout=layout)

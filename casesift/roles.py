@@ -1,8 +1,8 @@
 """What each column of a case table is for."""
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import NumericType, StructType
 
@@ -43,6 +43,7 @@ class CaseLayout:
     cells: Sequence[str]
     outcome: str
     roles: Roles
+    descriptions: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if self.outcome not in self.cells:
@@ -56,7 +57,7 @@ class CaseLayout:
         return [cell for cell in self.cells if cell != self.outcome]
 
 
-# The cells of a heart exam in file order, and their roles.
+# The cells of a heart exam in file order, their roles and their meanings.
 EXAM = CaseLayout(
     cells=(
         "age",
@@ -80,6 +81,21 @@ EXAM = CaseLayout(
         quantitative=("age", "trestbps", "chol", "thalach", "oldpeak", "ca"),
         categorical=("sex", "cp", "fbs", "restecg", "exang", "slope", "thal"),
     ),
+    descriptions={
+        "age": "Age, years",
+        "sex": "Sex",
+        "cp": "Kind of chest pain",
+        "trestbps": "Blood pressure at rest",
+        "chol": "Cholesterol",
+        "fbs": "High fasting glucose",
+        "restecg": "Heart trace at rest",
+        "thalach": "Top pulse",
+        "exang": "Pain on effort",
+        "oldpeak": "Drop of the trace under effort",
+        "slope": "Slope of the trace under effort",
+        "ca": "Vessels marked",
+        "thal": "Scan finding",
+    },
 )
 
 # The number of lab markers in a panel.

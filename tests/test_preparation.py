@@ -8,7 +8,7 @@ from casesift.operators.encoding import encode, learn_indicators
 from casesift.operators.imputation import fill_tally, label_cases, learn_modes, most_frequent
 from casesift.operators.scaling import learn_scaler, standardize, vector_moments
 from casesift.operators.tally import tally_columns
-from casesift.plans import preparation
+from casesift.plans import preparation, screening
 from casesift.plans.inputs import cell_tally
 from casesift.plans.inputs_sql import HAS_JUNK
 from casesift.roles import EXAM, CaseLayout, Roles
@@ -16,7 +16,7 @@ from casesift.sources.tables import read_table
 from tests.brute_force import vector_frame
 from tests.comparing import assert_matches_sql, assert_rows
 
-LAYOUT = CaseLayout(["size", "kind", "grade"], "grade", Roles("ill", ["size"], ["kind"]))
+LAYOUT = CaseLayout(["size", "kind", "grade"], "grade", Roles("ill", ["size"], ["kind"]), {"size": "How large"})
 
 
 def test_a_column_has_one_role():
@@ -56,6 +56,21 @@ def test_a_rerun_replaces_the_cleaned_table(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path / "out" / "cases")), [(0, 2.0, 2.0)])
 
 
+def test_exploring_case_files_writes_every_report(spark, tmp_path):
+    (tmp_path / "cases.csv").write_text("1,1,0\n2,1,0\n3,1,2\n4,2,1\n")
+    screening.explore_case_files(spark, str(tmp_path / "cases.csv"), str(tmp_path), layout=LAYOUT)
+
+    def written(name: str, *columns: str):
+        return read_table(spark, str(tmp_path / name)).select(*columns)
+
+    assert_rows(written("screen_features", "description", "test"), [("How large", "MW-U"), (None, "chi2")])
+    assert_rows(written("one_sided_levels", "feature", "level", "only_in"), [("kind", 2.0, 1)])
+    assert_rows(written("class_frequencies", "ill", "share"), [(0, 1.0), (0, 0.0), (1, 0.5), (1, 0.5)])
+    assert_rows(written("histogram_by_class", "bin", "n").where("n > 0"), [(0, 1), (19, 1)] * 2)
+    taus = written("kendall_matrix", "row_name", "tau").where("row_name = 'size' AND tau <> 0")
+    assert_rows(taus, [("size", 4 / 24**0.5)])
+
+
 def test_absent_case_files_are_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Cannot find the case files"):
         preparation.prepare_case_files(spark, str(tmp_path / "nothing"))

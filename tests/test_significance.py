@@ -104,7 +104,9 @@ def test_a_whole_table_can_be_one_family(spark):
     assert_rows(adjusted, [("a", 0.03, 0.03), ("b", 0.06, 0.04), ("c", 0.06, 0.04)])
 
 
-def test_the_maximum_is_in_the_last_bin_and_a_constant_gets_a_range(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_maximum_is_in_the_last_bin_and_a_constant_gets_a_range(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("casesift.operators.frames.BROADCAST_ROWS", broadcast_rows)
     values = spark.createDataFrame([(None, 0.0), (None, 4.0), ("flat", 7.0)], "name string, value double")
     expected = [(None, bin, 0.0, 4.0, n, n / 2) for bin, n in enumerate([1, 0, 0, 1])]
     expected += [("flat", bin, 6.5, 7.5, n, n * 4.0) for bin, n in enumerate([0, 0, 1, 0])]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casesift.operators.experiments import STANDARD_ARCHITECTURES, logged_architectures
 from casesift.operators.frames import broadcast_if_small, collect_bounded
 from casesift.plans.logs import current_results, merge_results, quarantined_results, search_report, single_search_report
 from casesift.sources.catalog import load
@@ -63,6 +64,16 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
     assert_rows(table.read(), rows.items())
 
 
+def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"], shard_by=["id"], shards=4)
+    table.merge(spark.range(10))
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(spark.range(10, 20), resolve=lambda rows: rows.where("assert_true(id < 19, 'stopped') IS NULL"))
+    assert table.read().count() == 10
+    table.merge(spark.range(5, 20))
+    assert table.read().count() == 20
+
+
 def test_only_versions_without_a_current_shard_are_superseded(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"], shard_by=["id"], shards=4)
     for rows in (40, 1, 1):
@@ -99,6 +110,11 @@ def test_a_search_report_writes_its_three_tables(spark, small_tables, tmp_path):
     assert read_table(spark, str(tmp_path / "auc_pivot")).count() > 0
 
 
+def test_logged_architectures_come_in_order_of_complexity(spark):
+    logged = spark.createDataFrame([(arch,) for arch in sorted(STANDARD_ARCHITECTURES * 2)], "arch string")
+    assert tuple(logged_architectures(logged)) == STANDARD_ARCHITECTURES
+
+
 def test_a_network_survives_the_trip_through_its_table(spark):
     network = Network.random(Shape(3, (4, 2)), scale=1, seed=0)
     restored = read_networks(weights_table(spark, {"net": network}))["net"]
@@ -125,6 +141,7 @@ def test_loose_result_files_of_one_search(spark, tmp_path):
     ]
     (tmp_path / "val.csv").write_text("\n".join([header, *val, val[0]]))
     (tmp_path / "train.csv").write_text("0,train,1,0.01,1,10000.0,0,1,1,1,1,2.0,0,0,2,0.1")
-    ranking = single_search_report(spark, str(tmp_path))
+    ranking = single_search_report(spark, str(tmp_path / "*.csv"), str(tmp_path / "report"))
+    assert read_table(spark, str(tmp_path / "report" / "auc_pivot")).columns[-2:] == ["reg", "auc_1"]
     found = ranking.select("dataset", "arch", "log10_n_iter", "n_rows", "roc_auc", "sens")
     assert_rows(found, [("val", "1", 4.0, 2, 0.5, None), ("train", "1", 4.0, 1, 1.0, 1.0)])
