@@ -38,7 +38,8 @@ _COMPARED_PLACES = 10
 
 
 def without_nan(results: DataFrame) -> DataFrame:
-    return results.withColumns({name: nan_to_null(name) for name, kind in results.dtypes if kind == "double"})
+    """NaN as null, and -0 as 0, so that equal results have equal bytes."""
+    return results.withColumns({name: nan_to_null(name) + 0.0 for name, kind in results.dtypes if kind == "double"})
 
 
 def has_settings() -> Column:

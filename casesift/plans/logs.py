@@ -10,6 +10,7 @@ from casesift.operators.experiments import (
     RESULT_COLUMNS,
     STANDARD_ARCHITECTURES,
     config_means,
+    distinct_results,
     flag_contenders,
     fold_spreads,
     generalisation_gaps,
@@ -42,6 +43,11 @@ def write_search_report(log: DataFrame, output: str, architectures: Sequence[str
     return ranking
 
 
+def logged_results(spark: SparkSession, log: str) -> DataFrame:
+    """Every result in a CSV log once, however often it was appended."""
+    return distinct_results(read_results(spark, log))
+
+
 def search_report(spark: SparkSession, log: str, output: str | None = None) -> DataFrame:
     """Average a CSV log over folds, and rank every configuration of each search by its mean AUC.
 
@@ -112,6 +118,7 @@ def merge_results(batch: DataFrame, output: str) -> None:
 
 
 JOBS = (
+    logged_results,
     search_report,
     single_search_report,
     top_configs,

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # HotSpot won't compile a method of over 8,000 bytes. A stage that parses every cell of a case can exceed
-# that, and then runs three times faster if Spark generates its operators one by one.
+# that, and then runs about twice as fast if Spark generates its operators one by one.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SETTINGS = {

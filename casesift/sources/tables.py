@@ -1,4 +1,4 @@
-"""Job outputs as Parquet tables that are replaced without a moment of being broken.
+"""Job outputs as Parquet tables that a rerun replaces atomically.
 
 Each write goes to a new numbered folder inside the table's folder, and counts once Spark has put its
 ``_SUCCESS`` marker there. Readers take the newest such version, so a stopped write leaves the earlier
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casesift.sources.paths import matching
-from casesift.sources.scratch import fresh_folder, materialize
+from casesift.sources.scratch import fresh_folder
 
 _log = logging.getLogger(__name__)
 
@@ -103,16 +103,19 @@ class KeyedTable:
         replaces the stored one.
         """
         shard = F.pmod(F.xxhash64(*self.shard_by), F.lit(self.shards)).alias("shard")
-        batch = materialize(batch.to(StructType.fromDDL(self.schema)))
-        touched = [row.shard for row in batch.select(shard).distinct().collect()]
-        if not touched:
+        batch = batch.to(StructType.fromDDL(self.schema)).persist()
+        try:
+            # At most ``shards`` rows.
+            touched = [row.shard for row in batch.select(shard).distinct().collect()]
+            if touched:
+                stored = self.read(touched)
+                merged = resolve(stored.unionByName(batch)) if resolve else self._replace(stored, batch)
+                sharded = merged.select("*", shard).hint("rebalance", "shard")
+                _write_version(self.spark, sharded.write.partitionBy("shard"), self.path)
             return touched
-        stored = self.read(touched)
-        if resolve:
-            merged = resolve(stored.unionByName(batch))
-        else:
-            same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
-            merged = stored.join(batch, same_key, "left_anti").unionByName(batch)
-        sharded = merged.select("*", shard).hint("rebalance", "shard")
-        _write_version(self.spark, sharded.write.partitionBy("shard"), self.path)
-        return touched
+        finally:
+            batch.unpersist()
+
+    def _replace(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
+        return stored.join(batch, same_key, "left_anti").unionByName(batch)

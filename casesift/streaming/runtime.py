@@ -16,8 +16,12 @@ from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.sources.catalog import STREAM_SCHEMAS, find_table
 from casesift.sources.paths import is_file
 
-# Bounds the work of one batch when a job starts on a backlog.
-FILES_PER_BATCH = 10_000
+_SOURCE_OPTIONS = {
+    # Bounds the work of one batch when a job starts on a backlog.
+    "maxFilesPerTrigger": 10_000,
+    # By default, a file dated more than a week before the newest is skipped.
+    "maxFileAge": "36500d",
+}
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +38,7 @@ def arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if is_file(spark, path):
         # A file source takes a folder or a pattern, but not the name of a file.
         path = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
-    return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(STREAM_SCHEMAS[table]).options(**_SOURCE_OPTIONS).parquet(path)
 
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

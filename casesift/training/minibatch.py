@@ -1,7 +1,7 @@
 """Mini-batch training by parameter averaging (McDonald, Hall and Mann, 2010).
 
 In a pass, every block of cases trains its own copy of the network from shuffled mini-batches, and the
-copies are averaged. A pass is thus one scan, yet makes hundreds of updates.
+copies are averaged. A pass is thus one scan, yet makes many updates.
 """
 
 import math

@@ -1,6 +1,8 @@
 """Streaming jobs give the same result however their input arrives, and wherever they are stopped."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,6 +32,8 @@ def deliveries(source: str, table: str, data_dir: Path, count: int = 3):
         # A file must appear whole, so it is written under a name that Spark ignores.
         hidden = data_dir / f"{table}.parquet" / "_arriving"
         pq.write_table(rows.slice(number * size, size), hidden)
+        # Each file claims to be a year older than the last, as one restored from an archive might.
+        os.utime(hidden, (time.time() - number * 365 * 86_400,) * 2)
         hidden.rename(hidden.with_name(f"{number}.parquet"))
         yield number
 
