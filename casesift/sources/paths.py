@@ -1,5 +1,7 @@
 """Looking at paths on whatever file system Spark is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet, and have it removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        if file_system.cancelDeleteOnExit(location):
+            file_system.delete(location, True)
+
+    return remove

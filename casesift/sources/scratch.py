@@ -1,23 +1,31 @@
 """Intermediate tables, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.sources.paths import make_temporary_folder
 
+# Once a table is written, nothing can need the shuffle files behind it.
+_WRITE_SETTINGS = {**COMPILABLE_STAGES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may go without the setting."""
+    """The folder that all executors can reach. Only a one-process session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casesift-"))
+    folder = f"{tempfile.gettempdir()}/casesift-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -26,17 +34,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write(frame: DataFrame, options: Mapping[str, object]) -> tuple[DataFrame, Callable[[], None]]:
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    remove = make_temporary_folder(spark, folder)
+    with defaults(spark, _WRITE_SETTINGS):
+        frame.write.mode("append").options(**options).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder), remove
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a written table, which lasts until the application ends.
 
     Unlike a cache, it outlives lost executors, cuts the lineage, and lets readers skip columns.
     """
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    make_temporary_folder(spark, folder)
-    with defaults(spark, COMPILABLE_STAGES):
-        frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _write(frame, {})[0]
+
+
+class Workspace(ExitStack):
+    """Holds the tables that a job needs only while it works, and removes them when its ``with`` block ends."""
+
+    def materialize(self, frame: DataFrame, parquet_options: Mapping[str, object] | None = None) -> DataFrame:
+        table, remove = _write(frame, parquet_options or {})
+        self.callback(remove)
+        return table
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
