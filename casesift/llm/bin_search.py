@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,10 +11,10 @@ Bin = list[int]
 
 
 def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
-    """Put each length, longest first, into the bin where it leaves the least room."""
+    """Put each length in turn into the bin where it leaves the least room."""
     bins, by_room = [], [[] for _ in range(capacity + 1)]
     rooms_on_hand = 0
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         if spare := rooms_on_hand >> length:
             room = length + (spare & -spare).bit_length() - 1
             chosen = by_room[room].pop()
@@ -99,3 +99,15 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
             while number in exchange.offers and exchange.top_up(number):
                 improved = True
     return [lengths for lengths in bins if lengths]
+
+
+def pack_lengths(lengths: Sequence[int], capacity: int) -> list[Bin]:
+    """The fewest bins that ``improve`` reaches from best fit by length, best fit by arrival, or a bin per item.
+
+    A full bin never changes again, so the start matters, and no one start suits all distributions of lengths.
+    """
+    best = improve(best_fit(sorted(lengths, reverse=True), capacity), capacity)
+    for start in (best_fit(lengths, capacity), [[length] for length in lengths]):
+        if (len(best) - 1) * capacity >= sum(lengths):
+            best = min(best, improve(start, capacity), key=len)
+    return best

@@ -1,42 +1,39 @@
 """Best-fit packing of token pieces into training sequences, tightened by swap-based local search."""
 
 from collections import defaultdict
+from itertools import accumulate, repeat
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casesift.llm.batches import column
-from casesift.llm.bin_search import best_fit, improve
+from casesift.llm.bin_search import pack_lengths
 from casesift.sources.scratch import materialize
 
-# Pieces are packed in random groups of about this many. Each group wastes a few sequences, about 0.03%.
+# Pieces are packed in random groups of about this many, each of which wastes a sequence or two.
 GROUP_PIECES = 32_768
 
 
-def _place_group(group: pa.Table, capacity: int) -> pa.Table:
+def _place_group(pieces: pa.Table, capacity: int) -> pa.Table:
     """Pack one group. A sequence takes the number of its first piece, so ids are unique across groups."""
-    group = group.sort_by("number")
-    numbers, lengths = group["number"].to_numpy(), group["length"].to_pylist()
-    rows_of_length = defaultdict(list)
-    for row, length in enumerate(lengths):
-        rows_of_length[length].append(row)
+    pieces = pieces.sort_by("number").to_pydict()
+    numbers_of_length = defaultdict(list)
+    for number, length in zip(pieces["number"], pieces["length"]):
+        numbers_of_length[length].append(number)
 
-    sequence_ids, offsets = np.zeros((2, len(group)), np.int64)
-    for contents in improve(best_fit(lengths, capacity), capacity):
-        rows = [rows_of_length[length].pop() for length in contents]
-        sequence_ids[rows] = numbers[rows[0]]
-        offsets[rows[1:]] = np.cumsum(contents[:-1])
-    return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
+    places = []
+    for lengths in pack_lengths(pieces["length"], capacity):
+        numbers = [numbers_of_length[length].pop() for length in lengths]
+        places += zip(numbers, repeat(numbers[0]), accumulate(lengths, initial=0))
+    return pa.table(list(zip(*places)), ["number", "sequence_id", "offset"])
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, which place the pieces without gaps in few sequences of ``capacity``.
 
-    A full piece is a sequence by itself and isn't shuffled. The others are dealt by row number into groups of
-    bounded size, so equal lengths and repeated rows spread like any others; each row is placed once. Which of
+    A full piece is a sequence by itself and isn't shuffled. The others' lengths are dealt by row number into groups
+    of bounded size, so equal lengths and repeated rows spread like any others; each row is placed once. Which of
     several equally long pieces goes where depends on the input's order. A piece with a null or non-positive length
     gets nulls, and one longer than ``capacity`` is an error. All columns stay, unless they have a result's name.
     An empty table gives an empty table.
@@ -55,15 +52,13 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_pie
         F.when(length == capacity, F.col("number")).alias("sequence_id"),
         F.when(length == capacity, 0).cast("long").alias("offset"),
     )
-    n_groups = max(1, -(-n_short // group_pieces))
-    schema = StructType([stored.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
-    together = (
-        stored.where(is_short)
-        .withColumn("group", F.pmod(F.xxhash64("number"), F.lit(n_groups)))
-        .groupBy("group")
-        .applyInArrow(lambda group: _place_group(group, capacity), schema)
+    short = stored.where(is_short)
+    groups = short.select("number", "length", F.pmod(F.xxhash64("number"), n_short // group_pieces + 1).alias("group"))
+    places = groups.groupBy("group").applyInArrow(
+        lambda group: _place_group(group, capacity), "number long, sequence_id long, offset long"
     )
-    return alone.unionByName(together).select("row.*", "sequence_id", "offset")
+    together = short.join(places, "number").select(*alone.columns)
+    return alone.union(together).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
