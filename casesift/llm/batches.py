@@ -58,7 +58,8 @@ def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], S
             computed = map(pa.array, compute(part.column(source_place)), new_types)
             yield pa.record_batch([*map(part.column, carried), *computed], schema.names)
 
-    return frame.mapInArrow(extend, schema)
+    # Columns are passed by place, since Spark would misread a name with a dot in it.
+    return frame.toDF(*[f"_{place}" for place in range(len(names))]).mapInArrow(extend, schema)
 
 
 def with_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:

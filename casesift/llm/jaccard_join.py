@@ -95,7 +95,7 @@ def _prefix_postings(sets: pa.RecordBatch, threshold: Fraction) -> list:
     return [shingles[chosen], positions[chosen], sets["doc_id"].take(owners), sizes[owners], *parities]
 
 
-class _Index:
+class PrefixIndex:
     """The stored tables of one join: every row's profile, the distinct sets, and their prefix postings."""
 
     def __init__(self, docs: DataFrame, n: int, threshold: float, id_col: str, text_col: str, workspace: Workspace):
@@ -194,20 +194,28 @@ class _Index:
 
 
 def similar_pairs(
-    docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    n: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> Similarities:
     """Every link ``(a, b, similarity)`` between different sets, each named by the smallest id that has it.
 
     ``members`` lists at least all documents that have a link or an equal set.
     """
     with Workspace() as workspace:
-        index = _Index(docs, n, threshold, id_col, text_col, workspace)
+        index = PrefixIndex(docs, n, threshold, id_col, text_col, workspace)
         pairs = index.pairs_across(index.postings.withColumn("group", F.col("posting.doc_id")))
         return Similarities(materialize(index.members), materialize(index.verify(pairs)))
 
 
 def similarity_components(
-    docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    n: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -215,7 +223,7 @@ def similarity_components(
     each group first, and the full join then runs only between documents that aren't connected yet.
     """
     with Workspace() as workspace:
-        index = _Index(docs, n, threshold, id_col, text_col, workspace)
+        index = PrefixIndex(docs, n, threshold, id_col, text_col, workspace)
         tried = workspace.materialize(index.anchor_pairs())
         links = workspace.materialize(index.verify(tried).select("a", "b").union(index.members))
         groups = connected_components(links, workspace)
@@ -228,11 +236,16 @@ def similarity_components(
             groups = connected_components(links.union(groups), workspace)
 
         labelled = index.profiles.join(groups, F.col("doc_id") == F.col("node"), "left")
-        return materialize(labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        component_id = F.coalesce("component", "doc_id").alias("component_id")
+        return materialize(labelled.select("doc_id", "n_shingles", component_id))
 
 
 def drop_near_copies(
-    docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    n: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, of the document with the smallest id in each component, and the rows without an id."""
     components = similarity_components(docs, n, threshold, id_col, text_col)

@@ -42,13 +42,16 @@ def _letter_words(strings: pa.Array) -> Words:
 
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' features, and the word that each belongs to. N-grams include a space at either end."""
+    """The hashes of the words' features, and the word that each belongs to.
+
+    A word has a space at either end, which counts in all n-grams but the single characters.
+    """
     if level == _WORDS:
         return hash_strings(words).view(np.int64), np.arange(len(words))
     padded = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
     offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
     keys = trailing_keys(np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64), offsets, level)
-    is_whole = places_of(offsets) >= level - 1
+    is_whole = places_of(offsets) >= level - 1 if level > 1 else keys != ord(" ")
     return keys[is_whole].view(np.int64), owners_of(offsets)[is_whole]
 
 
@@ -154,5 +157,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     model without languages get ``und`` and score 0. Nothing is shuffled. Every row stays, repeated ones too, and so
     does every column, except that one with the name of a result is replaced. An empty table gives an empty table.
     """
-    shared = PerWorker(docs.sparkSession, LanguageModel, *model)
-    return with_text_columns(docs, text_col, lambda texts: _predict(shared.get(), texts), "lang_pred string, score double")
+    shared, added = PerWorker(docs.sparkSession, LanguageModel, *model), "lang_pred string, score double"
+    return with_text_columns(docs, text_col, lambda texts: _predict(shared.get(), texts), added)

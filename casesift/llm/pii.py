@@ -32,7 +32,7 @@ _SHORTEST_SPAN = 3
 
 
 class PiiModel(NamedTuple):
-    """Label ``i`` is ``kinds[i - 1]``. ``features`` numbers the known ones from 1; any other is 0 and weighs nothing."""
+    """Label ``i`` is ``kinds[i - 1]``. ``features`` numbers the known ones from 1; others are 0, without weight."""
 
     kinds: tuple[str, ...]
     triggers: str

@@ -23,7 +23,7 @@ _SPANS_CHUNKS = re.compile(rf"\S[{SEPARATORS}]")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 # Normalising, trimming, a missing leading space, no byte fallback or another model type would change its ids.
-_PROBE = "  The ﬁnest ＡＢＣ\tof 2,048 unbelievabilities \U000e0001\n é  "
+_PROBE = "  The ﬁnest ＡＢＣ\tof 2,048 unbelievabilities \U000e0001\n e\u0301  "
 
 
 class PieceModel(NamedTuple):
@@ -46,6 +46,7 @@ class _Codec:
             opening[number] = piece.removeprefix(" ").encode()
         self._surfaces = pa.array(model.surfaces + opening, pa.binary())
         self._is_visible = np.array([bool(surface) for surface in model.surfaces])
+        self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in model.surfaces])
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         ids, byte_ids = self._model.ids, self._model.byte_ids
@@ -70,7 +71,8 @@ class _Codec:
             raise ValueError("A token id lies outside the model's vocabulary")
         visible = self._is_visible[ids]
         offsets = offsets_of(visible)[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
-        ids = ids[visible]
+        # A control id ends a run of bytes, so a byte after it can't continue a character.
+        ids = np.where(self._continues[ids] & ~np.roll(visible, 1), self._model.byte_ids[0xFF], ids)[visible]
         # The second half of the surfaces lacks the space that encoding puts before a text.
         ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._is_visible)
         return [_read_utf8(raw) for raw in pc.binary_join(list_array(offsets, self._surfaces.take(ids)), b"").tolist()]
@@ -80,7 +82,7 @@ def _read_utf8(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))
 
 
 def load_piece_model(path: str) -> PieceModel:

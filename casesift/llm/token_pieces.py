@@ -24,9 +24,8 @@ def _splits_at_words(config: dict) -> bool:
     """Whether a tokenizer gives a text the ids of its chunks, one after the other."""
     splitter = config["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    takes_spaces = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in config["added_tokens"]
-    )
+    added = config["added_tokens"]
+    takes_spaces = any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
     return is_plain and not config["normalizer"] and not takes_spaces
 
 

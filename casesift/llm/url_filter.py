@@ -58,7 +58,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def listed_rule(host: Column, path: Column, rules: Iterable[ListRule]) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, or null. Ties go to the longer host, then to block."""
+    """The ``rule`` and ``verdict`` of the longest rule that fits, or null. Longer hosts, then blocks, win ties."""
 
     def fitting(rule: ListRule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
@@ -127,7 +127,8 @@ def mine_rules(
         baskets = workspace.materialize(_baskets(urls, least_count, n_blocked / n_urls, max_tokens))
         partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # FP-growth multiplies its support back into a count and rounds up, so the support errs on the low side.
-        growth = FPGrowth(minSupport=(least_count - 1e-6) / n_urls, minConfidence=min_confidence, numPartitions=partitions)
+        support = (least_count - 1e-6) / n_urls
+        growth = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions)
         associations = growth.fit(baskets).associationRules
         verdict = F.col("consequent")[0]
         verdicts = associations.where(verdict.isin(ALLOW, BLOCK)).select("antecedent", verdict, "confidence", "support")
@@ -142,7 +143,7 @@ def mine_rules(
 def judge_urls(
     pages: DataFrame, listed: Iterable[ListRule], mined: Sequence[MinedRule], url_col: str = "url", default: str = ALLOW
 ) -> DataFrame:
-    """Add each URL's ``host``, ``path``, listed ``rule``, ``verdict``, and first ``mined_rule`` with its ``confidence``.
+    """Add each URL's ``host``, ``path``, listed ``rule``, ``verdict``, first ``mined_rule`` and its ``confidence``.
 
     The verdict is the listed rule's, else the mined rule's, else ``default``. A null URL, or one without ``://``, has
     an empty host and path and no tokens. Nothing is shuffled. Every row stays, repeated ones too, and so does every
@@ -169,4 +170,5 @@ def judge_urls(
         pages.withColumns(parts), "mined_rule", match, "mined_rule string, confidence double, verdict string"
     )
     fitting = listed_rule(F.col("host"), F.col("path"), listed)
-    return matched.withColumns({"rule": fitting.rule, "verdict": F.coalesce(fitting.verdict, "verdict", F.lit(default))})
+    verdict = F.coalesce(fitting.verdict, "verdict", F.lit(default))
+    return matched.withColumns({"rule": fitting.rule, "verdict": verdict})
