@@ -33,8 +33,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that similarity connects, keep the smallest id. Rows without words or without an id all stay."""
-    return drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.SIMILARITY)
+    """Of documents that similar shingles connect, keep the smallest id. Rows without words or an id all stay."""
+    return drop_near_copies(docs, n=5, threshold=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
