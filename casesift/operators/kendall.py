@@ -14,7 +14,7 @@ pairs of positions whose bound exceeds it.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched, combinations
 from typing import NamedTuple
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from casesift.functions.concordance import grid_balance, pairs_across, pairs_within, rank_balance
 from casesift.functions.matrices import from_bytes, in_chunks, runs, to_matrix
-from casesift.operators.correlation import all_pairs, require_width, value_ranks
+from casesift.operators.binning import Bins, even_bins
+from casesift.operators.correlation import all_pairs, require_width
 from casesift.sources.scratch import materialize
 
 
@@ -36,30 +37,22 @@ class Sizing(NamedTuple):
 
     A position aims at bins of ``bin_rows`` rows, within the limits on their number. ``edges`` limits the bins of
     all positions together, which every task is sent, and ``task_elements`` the numbers that a task works on at once.
+    A task adds up the grids of at most ``fan_in`` others.
     """
 
     bin_rows: int = 32_768
     least_bins: int = 16
-    most_bins: int = 65_536
-    edges: int = 2_000_000
+    most_bins: int = 32_000
+    edges: int = 1_000_000
     task_elements: int = 8_000_000
-
-
-class _Bins(NamedTuple):
-    """One position's bins: the lowest value of each, and whether it holds others too."""
-
-    lows: np.ndarray
-    mixed: np.ndarray
-
-    def of(self, values: np.ndarray) -> np.ndarray:
-        """The bin of each value, and -1 where it isn't finite."""
-        return np.where(np.isfinite(values), np.searchsorted(self.lows, values, side="right") - 1, -1)
+    fan_in: int = 256
 
 
 # Counts that add up over grid bands and stripes. ``balance`` is concordant minus discordant pairs of rows,
 # ``apart_*`` the pairs known to differ in one position, ``mixed_*`` those that share one of its mixed bins,
 # and ``twice`` what to take off the sum of both ``mixed_*`` to get the pairs that the grid leaves open.
 _COUNTS = ("n", "balance", "apart_a", "apart_b", "mixed_a", "mixed_b", "twice")
+_CELLS_SCHEMA = "a long, b long, band long, cells binary, counts binary"
 _COUNTS_SCHEMA = "a long, b long, " + ", ".join(f"{name} double" for name in _COUNTS)
 
 
@@ -67,25 +60,8 @@ def _counts_row(a: int, b: int, **counts: float) -> dict:
     return {"a": a, "b": b} | {name: float(counts.get(name, 0)) for name in _COUNTS}
 
 
-def _choose_bins(vectors: DataFrame, width: int, sizing: Sizing) -> list[_Bins]:
-    """Bins from exact ranks, so they are the same for the same rows and their size is known."""
-    wanted = F.least(F.greatest(F.col("total") / sizing.bin_rows, F.lit(sizing.least_bins)), F.lit(sizing.most_bins))
-    step = F.ceil(F.col("total") / wanted)
-    # Each of the at most ``most_bins`` steps of a position gives two bins or fewer.
-    found = (
-        value_ranks(vectors)
-        .groupBy("position", F.floor(F.col("below") / step), F.col("n") >= step)
-        .agg(F.min("value").alias("low"), (F.count("*") > 1).alias("mixed"))
-        .select("position", "low", "mixed")
-        .toArrow()
-        .sort_by("low")
-    )
-    position, lows, mixed = (column.to_numpy() for column in found.columns)
-    return [_Bins(lows[position == at], mixed[position == at]) for at in range(width)]
-
-
 def _grid_cells(
-    bins: Sequence[_Bins], height: int, sizing: Sizing, batches: Iterator[pa.RecordBatch]
+    bins: Sequence[Bins], height: int, sizing: Sizing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The occupied cells of every grid, in bands of ``height`` bins of position a.
 
@@ -119,13 +95,39 @@ def _grid_cells(
     return (pa.RecordBatch.from_pylist(some) for some in batched(pieces(), 32))
 
 
+def _add_cells(pieces: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
+    """One band, flat, from the occupied cells that several tasks sent."""
+    grid = np.zeros(size, np.int64)
+    for batch in pieces:
+        for cells, counts in zip(batch["cells"], batch["counts"]):
+            grid[from_bytes(cells, np.int32)] += from_bytes(counts, np.int64)
+    return grid
+
+
+def _gathered_cells(vectors: DataFrame, bins: Sequence[Bins], height: int, sizing: Sizing) -> DataFrame:
+    """The cells of every partition, added up in a tree until a band has at most ``fan_in`` rows."""
+    cells = vectors.mapInArrow(partial(_grid_cells, bins, height, sizing), _CELLS_SCHEMA)
+    cells, senders = cells.withColumn("team", F.spark_partition_id()), vectors.rdd.getNumPartitions()
+
+    def add_up(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b, band, team = (part.as_py() for part in key)
+        grid = _add_cells(pieces, min(height, len(bins[a].lows)) * len(bins[b].lows))
+        packed = {"cells": np.flatnonzero(grid).astype(np.int32).tobytes(), "counts": grid[grid > 0].tobytes()}
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b, "band": band} | packed | {"team": team}])
+
+    while senders > sizing.fan_in:
+        teams = cells.withColumn("team", F.floor(F.col("team") / sizing.fan_in)).groupBy("a", "b", "band", "team")
+        cells, senders = teams.applyInArrow(add_up, f"{_CELLS_SCHEMA}, team long"), math.ceil(senders / sizing.fan_in)
+    return cells
+
+
 def _band_counts(grid: np.ndarray, a: int, b: int, band: int, **counts: float) -> pa.RecordBatch:
     """Count the pairs of rows that lie in different lines of a band, and pass on its column totals."""
     row = _counts_row(a, b, balance=grid_balance(grid), apart_a=pairs_across(grid.sum(axis=1)), **counts)
     return pa.RecordBatch.from_pylist([row | {"line": band, "totals": grid.sum(axis=0).tobytes()}])
 
 
-def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> DataFrame:
+def _grid_counts(vectors: DataFrame, bins: Sequence[Bins], sizing: Sizing) -> DataFrame:
     """What the grids tell. A grid too large for a task is taken in bands, then in bands of those, and so on."""
     mixed = [own.mixed for own in bins]
     lines = max(1, *map(len, mixed))
@@ -138,10 +140,7 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
     def first_level(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, band = (part.as_py() for part in key)
         mixed_a = mixed[a][band * height : (band + 1) * height]
-        grid = np.zeros((len(mixed_a), len(mixed[b])))
-        for batch in pieces:
-            for cells, counts in zip(batch["cells"], batch["counts"]):
-                grid.reshape(-1)[from_bytes(cells, np.int32)] += from_bytes(counts, np.int64)
+        grid = _add_cells(pieces, len(mixed_a) * len(mixed[b])).reshape(len(mixed_a), -1).astype(float)
         found = whole_grid(b, grid) if lines <= height else {}
         found["mixed_a"] = pairs_within(grid[mixed_a].sum(axis=1))
         found["twice"] = pairs_within(grid[mixed_a[:, None] | mixed[b]])
@@ -153,10 +152,7 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
         return pa.table(_band_counts(grid, a, b, band, **(whole_grid(b, grid) if is_top else {})))
 
     schema = f"{_COUNTS_SCHEMA}, line long, totals binary"
-    # With a few long tasks, the number of grids sent follows the size of the cluster and not that of the table.
-    cells = vectors.coalesce(4 * vectors.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        partial(_grid_cells, bins, height, sizing), "a long, b long, band long, cells binary, counts binary"
-    )
+    cells = _gathered_cells(vectors, bins, height, sizing)
     levels, span = [cells.groupBy("a", "b", "band").applyInArrow(first_level, schema)], height
     while span < lines:
         levels[-1], span = materialize(levels[-1]), span * height
@@ -166,12 +162,14 @@ def _grid_counts(vectors: DataFrame, bins: Sequence[_Bins], sizing: Sizing) -> D
 
 
 def _stripe_counts(
-    vectors: DataFrame, bins: Sequence[_Bins], pairs: Sequence[tuple[int, int]], stripe_rows: int, sizing: Sizing
+    vectors: DataFrame, bins: Sequence[Bins], pairs: Sequence[tuple[int, int]], stripe_rows: int, sizing: Sizing
 ) -> DataFrame:
     """What the grids leave open for these pairs of positions.
 
-    A lane is a position with as many of its partners as a task can hold for one stripe.
+    A lane is a position with as many of its partners as a task can hold for one stripe. Rows that share a bin in
+    both positions are counted in the lower position's stripe only, so lower partners travel as bin codes.
     """
+    code_type = np.min_scalar_type(-1 - max(len(own.lows) for own in bins))
     partners = [[] for _ in bins]
     for a, b in pairs:
         partners[a].append(b)
@@ -180,34 +178,40 @@ def _stripe_counts(
     striped = [own for own in range(len(bins)) if bins[own].mixed.any()]
     lanes = [[own, *some] for own in striped for some in batched(partners[own], room)]
 
+    def lower_and_higher(lane: int) -> tuple[list[int], list[int]]:
+        own, *others = lanes[lane]
+        return [other for other in others if other < own], [own, *(other for other in others if other > own)]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, max(1, sizing.task_elements // 8 // len(bins))):
             values = to_matrix(chunk["features"], len(bins))
-            for lane, positions in enumerate(lanes):
-                own = bins[positions[0]]
-                codes = own.of(values[:, positions[0]])
-                rows = np.flatnonzero((codes >= 0) & own.mixed[codes])
+            binned = np.column_stack([own.of(column) for own, column in zip(bins, values.T)]).astype(code_type)
+            for lane, (own, *_) in enumerate(lanes):
+                codes, (lower, higher) = binned[:, own], lower_and_higher(lane)
+                rows = np.flatnonzero((codes >= 0) & bins[own].mixed[codes])
                 rows = rows[np.argsort(codes[rows])]
-                taken = values[np.ix_(rows, positions)]
-                pieces = [{"lane": lane, "bin": code, "rows": taken[run].tobytes()} for code, run in runs(codes[rows])]
+                taken = {"codes": binned[np.ix_(rows, lower)], "values": values[np.ix_(rows, higher)]}
+                pieces = [
+                    {"lane": lane, "bin": code} | {name: part[run].tobytes() for name, part in taken.items()}
+                    for code, run in runs(codes[rows])
+                ]
                 if pieces:
                     yield pa.RecordBatch.from_pylist(pieces)
 
     def count(key: tuple[pa.Scalar, ...], stripe: pa.Table) -> pa.Table:
-        own, *others = lanes[key[0].as_py()]
-        columns = np.concatenate([from_bytes(cell) for cell in stripe["rows"]]).reshape(-1, len(others) + 1).T
-        ranks, found = pd.factorize(columns[0], sort=True)[0], []
-        for other, values in zip(others, columns[1:]):
-            present = np.isfinite(values)
-            x, (y, distinct) = ranks[present], pd.factorize(values[present], sort=True)
-            if other < own:
-                # Rows that share a bin in both positions are counted in the lower position's stripe only.
-                y = bins[other].of(distinct)[y]
+        lower, (own, *higher) = lower_and_higher(key[0].as_py())
+        values = np.concatenate([from_bytes(cell) for cell in stripe["values"]]).reshape(-1, 1 + len(higher))
+        codes = np.concatenate([from_bytes(cell, code_type) for cell in stripe["codes"]]).reshape(len(values), -1)
+        columns = [*np.where(codes < 0, np.nan, codes).T, *values[:, 1:].T]
+        ranks, found = pd.factorize(values[:, 0], sort=True)[0], []
+        for other, column in zip([*lower, *higher], columns, strict=True):
+            present = np.isfinite(column)
+            x, y = ranks[present], pd.factorize(column[present], sort=True)[0]
             apart = {"apart_a" if own < other else "apart_b": pairs_across(np.bincount(x))}
             found.append(_counts_row(*sorted((own, other)), balance=rank_balance(x, y), **apart))
         return pa.Table.from_pylist(found)
 
-    dealt = vectors.mapInArrow(deal, "lane long, bin long, rows binary")
+    dealt = vectors.mapInArrow(deal, "lane long, bin long, codes binary, values binary")
     return dealt.groupBy("lane", "bin").applyInArrow(count, _COUNTS_SCHEMA)
 
 
@@ -228,10 +232,17 @@ def _is_unsettled(tolerance: float) -> Column:
     return F.when(known > 0, error > tolerance).otherwise(possible > 0)
 
 
-def kendall(vectors: DataFrame, width: int, tolerance: float = 0.0, sizing: Sizing = Sizing()) -> DataFrame:
+def kendall(
+    vectors: DataFrame,
+    width: int,
+    tolerance: float = 0.0,
+    sizing: Sizing = Sizing(),
+    levels: Mapping[int, Sequence[float]] | None = None,
+) -> DataFrame:
     """Tau-b of every pair of positions, exactly or within ``tolerance``, laid out as in ``correlation``.
 
-    The vectors are read several times, so they should be stored or cheap to compute.
+    The vectors are read several times, so they should be stored or cheap to compute. ``levels`` may list all values
+    of the positions that have few. Each value then gets its own bin, and with all positions listed one scan is enough.
     """
     require_width(width)
     sizing = sizing._replace(most_bins=min(sizing.most_bins, sizing.edges // width))
@@ -240,7 +251,13 @@ def kendall(vectors: DataFrame, width: int, tolerance: float = 0.0, sizing: Sizi
         enough = min(math.ceil(3 / tolerance), sizing.most_bins)
         sizing = sizing._replace(least_bins=enough, most_bins=enough)
     vectors = vectors.select("features")
-    bins = _choose_bins(vectors, width, sizing)
+
+    def n_bins(n_values: int) -> float:
+        return min(max(n_values / sizing.bin_rows, sizing.least_bins), sizing.most_bins)
+
+    chosen = {position: Bins.of_levels(values) for position, values in (levels or {}).items()}
+    chosen |= even_bins(vectors, width, [position for position in range(width) if position not in chosen], n_bins)
+    bins = [chosen[position] for position in range(width)]
     counts = materialize(_add_up(_grid_counts(vectors, bins, sizing)))
     # At most one row per pair of positions.
     unsettled = sorted(counts.where(_is_unsettled(tolerance)).select("a", "b").collect())
