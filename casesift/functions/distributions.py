@@ -5,6 +5,7 @@ It sees one row per test, never the cases.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +16,38 @@ from pyspark.sql.types import DoubleType
 # Smaller probabilities are near the end of the double range, and are reported as 0.
 SMALLEST_P = 1e-300
 
+# The most terms that are held at once.
+_TERMS_AT_ONCE = 1_000_000
 
-def _upper_tail(statistic: float | None, dof: int) -> float | None:
-    """The finite series for whole degrees of freedom (Abramowitz and Stegun 26.4.4 and 26.4.5).
 
-    Every term is positive, so tiny probabilities keep their relative precision.
+def _elementwise(function: Callable[[float], float], values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(function, values.tolist()), float, len(values))
+
+
+def _tails_of_one_dof(halves: np.ndarray, dof: int) -> np.ndarray:
+    """The finite series for whole degrees of freedom (Abramowitz and Stegun 26.4.4 and 26.4.5), at half the statistic.
+
+    Every term is positive, so tiny probabilities keep their relative precision. The terms peak where their power is
+    ``halves`` and vanish within ``reach`` of it, so a long series needs only its end, or else sums to 1.
     """
-    if statistic is None:
-        return None
-    if statistic <= 0 or dof <= 0:
-        return 1.0
-    half = statistic / 2
-    powers = np.arange(dof // 2) + dof % 2 / 2
-    log_terms = powers * math.log(half) - half - np.array([math.lgamma(power + 1) for power in powers])
-    tail = float(np.exp(log_terms).sum()) + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0)
-    return 0.0 if tail < SMALLEST_P else min(tail, 1.0)
+    n_terms = dof // 2
+    reach = 40 * math.isqrt(n_terms)
+    powers = np.arange(max(n_terms - 2 * reach, 0), n_terms) + dof % 2 / 2
+    log_factorials = _elementwise(math.lgamma, powers + 1)
+    parts = np.array_split(halves[:, None], len(halves) * len(powers) // _TERMS_AT_ONCE + 1)
+    tails = np.concatenate([np.exp(powers * np.log(part) - part - log_factorials).sum(axis=1) for part in parts])
+    if dof % 2:
+        tails += _elementwise(math.erfc, np.sqrt(halves))
+    return np.where(halves < n_terms - reach, 1.0, tails)
 
 
 def _upper_tails(statistic: pa.Array, dof: pa.Array) -> pa.Array:
-    return pa.array(map(_upper_tail, statistic.to_pylist(), dof.to_pylist()), pa.float64())
+    halves, dofs = statistic.to_numpy(zero_copy_only=False) / 2, dof.fill_null(0).to_numpy()
+    tails = np.ones(len(halves))
+    for degrees in np.unique(dofs[dofs > 0]).tolist():
+        rows = np.flatnonzero((dofs == degrees) & (halves > 0))
+        tails[rows] = _tails_of_one_dof(halves[rows], degrees)
+    return pa.array(np.where(tails < SMALLEST_P, 0.0, np.minimum(tails, 1.0)), mask=np.isnan(halves))
 
 
 def chi_square_tail(statistic: Column | str, dof: Column | str) -> Column:

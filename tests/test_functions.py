@@ -84,6 +84,13 @@ def test_tails_at_tabulated_critical_values(spark):
     assert tails == pytest.approx([0.05] * 5, abs=1e-7)
 
 
+def test_tails_with_very_many_degrees_of_freedom(spark):
+    dof = 10**8
+    rows = [(dof * (1 - 2 / (9 * dof) + z * (2 / (9 * dof)) ** 0.5) ** 3, dof) for z in (-100.0, 0.0, 1.959964, 100.0)]
+    tails = computed(spark, "x double, dof long", rows, chi_square_tail("x", "dof"))
+    assert tails == pytest.approx([1, 0.5, 0.025, 0], abs=1e-6)
+
+
 def test_far_tails_keep_their_precision(spark):
     far, beyond, unknown = computed(spark, "z double", [-10.0, 40.0, None], two_sided_normal_tail(F.col("z")))
     assert (far, beyond, unknown) == (pytest.approx(1.5239706048321e-23, rel=1e-10, abs=0), 0, None)
