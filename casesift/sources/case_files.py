@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casesift.operators.cleaning import parse_lines
 from casesift.roles import CaseLayout
-from casesift.sources.paths import require_path
+from casesift.sources.deliveries import delivered_name, require_delivery
 
 
 def read_case_files(spark: SparkSession, path: str, layout: CaseLayout) -> DataFrame:
@@ -14,7 +14,7 @@ def read_case_files(spark: SparkSession, path: str, layout: CaseLayout) -> DataF
     Lines are read as text and split here. Spark's CSV reader would honour quotes, drop blank lines, and not
     tell a line of the wrong width from one with junk.
     """
-    require_path(spark, path, "case files")
+    require_delivery(spark, path, "case files")
     lines = spark.read.text(path, recursiveFileLookup=True)
-    named = lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
+    named = lines.select(delivered_name(), F.col("value").alias("raw_line"))
     return parse_lines(named, layout)

@@ -16,8 +16,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def require_path(spark: SparkSession, pattern: str, what: str) -> None:
-    if not matching(spark, pattern):
+    if not has_match(spark, pattern):
         raise FileNotFoundError(f"Cannot find the {what}: {pattern}")
 
 
