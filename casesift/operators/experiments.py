@@ -20,6 +20,9 @@ RESULT_COLUMNS = ("search_id", "grid", "fold", "dataset", *SETTINGS, *METRICS, "
 RESULT_TAGS_SCHEMA = "search_id long, grid string, fold int, dataset string"
 RESULT_SCHEMA = f"{RESULT_TAGS_SCHEMA}, {SETTINGS_SCHEMA}, {METRICS_SCHEMA}, cost double"
 
+# Configurations are compared within one side of one search.
+SEARCH_SIDE = ("search_id", "dataset")
+
 FIT_KEYS = ("search_id", "dataset", "fold", *SETTINGS)
 LATEST_SCHEMA = (
     f"search_id long, dataset string, fold int, {SETTINGS_SCHEMA}, "
@@ -62,10 +65,10 @@ def usable_results(log: DataFrame, datasets: Sequence[str] = ("train", "val")) -
     return usable_rows(log, datasets).distinct()
 
 
-def config_means(results: DataFrame) -> DataFrame:
-    """The unweighted means over folds of each search, dataset and configuration."""
+def config_means(results: DataFrame, within: Sequence[str] = SEARCH_SIDE) -> DataFrame:
+    """The unweighted means over folds of each configuration."""
     means = [F.avg(name).alias(name) for name in (*METRICS, "cost")]
-    return results.groupBy("search_id", "dataset", *SETTINGS).agg(F.count("*").alias("n_rows"), *means)
+    return results.groupBy(*within, *SETTINGS).agg(F.count("*").alias("n_rows"), *means)
 
 
 def best_first() -> list[Column]:
@@ -74,22 +77,22 @@ def best_first() -> list[Column]:
     return [auc.isNull(), -auc, *map(F.col, SETTINGS)]
 
 
-def rank_configs(means: DataFrame, within: Sequence[str] = ("search_id", "dataset")) -> DataFrame:
+def rank_configs(means: DataFrame, within: Sequence[str] = SEARCH_SIDE) -> DataFrame:
     """``config_means`` with a ``rank`` from 1, without gaps or ties, and with the steps on a log scale."""
     ranked = with_running(in_order(means.drop("cost"), within, best_first()), within, rank=row_number())
     steps = F.log10("n_iter").alias("log10_n_iter")
     return ranked.select(*within, *SETTINGS, steps, "n_rows", *METRICS, F.col("rank").cast("int"))
 
 
-def leading_configs(means: DataFrame, count: int = 5) -> DataFrame:
-    """Each search's best configurations on validation data, with rates rounded for a report.
+def leading_configs(means: DataFrame, within: str = "search_id", count: int = 5) -> DataFrame:
+    """Each search's best configurations by the means of one dataset, with rates rounded for a report.
 
     Spark applies a limit on ``row_number`` before the shuffle as well, so a large search is no hot spot.
     """
-    rank = F.row_number().over(Window.partitionBy("search_id").orderBy(*best_first()))
-    leaders = means.where(F.col("dataset") == "val").withColumn("rank", rank).where(F.col("rank") <= count)
+    rank = F.row_number().over(Window.partitionBy(within).orderBy(*best_first()))
+    leaders = means.withColumn("rank", rank).where(F.col("rank") <= count)
     rates = [F.bround(F.bround(name, _COMPARED_PLACES), REPORT_PLACES).alias(name) for name in RATES]
-    return leaders.select("search_id", "rank", "arch", "alpha", "reg", *rates)
+    return leaders.select(within, "rank", "arch", "alpha", "reg", *rates)
 
 
 def winners(means: DataFrame) -> DataFrame:
@@ -106,10 +109,12 @@ def logged_architectures(means: DataFrame) -> list[str]:
     return sorted((row.arch for row in rows), key=lambda arch: (arch.count("_"), [n.zfill(9) for n in arch.split("_")]))
 
 
-def pivot_auc(means: DataFrame, architectures: Sequence[str] = STANDARD_ARCHITECTURES) -> DataFrame:
+def pivot_auc(
+    means: DataFrame, architectures: Sequence[str] = STANDARD_ARCHITECTURES, within: Sequence[str] = SEARCH_SIDE
+) -> DataFrame:
     """Mean AUC with a row per combination of the other settings and a column per architecture."""
     cells = [F.max(F.when(F.col("arch") == arch, F.col("roc_auc"))).alias(f"auc_{arch}") for arch in architectures]
-    return means.groupBy("search_id", "dataset", "init", "n_iter", "alpha", "reg").agg(*cells)
+    return means.groupBy(*within, "init", "n_iter", "alpha", "reg").agg(*cells)
 
 
 def generalisation_gaps(results: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casesift.operators.experiments import (
     FIT_KEYS,
@@ -26,9 +27,10 @@ from casesift.operators.experiments import (
 )
 from casesift.operators.grids import pending_fits
 from casesift.sources.catalog import STREAM_SCHEMAS, load
-from casesift.sources.result_logs import read_results, read_single_search
+from casesift.sources.keyed import KeyedTable
+from casesift.sources.result_logs import read_result_files, read_results
 from casesift.sources.scratch import materialize
-from casesift.sources.tables import KeyedTable, output_folder, write_table
+from casesift.sources.tables import output_folder, write_table
 
 
 def write_search_report(log: DataFrame, output: str, architectures: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +39,7 @@ def write_search_report(log: DataFrame, output: str, architectures: Sequence[str
     The pivot has a column for each of the ``architectures``; by default, for those in the log.
     """
     ranking = write_table(rank_configs(config_means(usable_results(log))), f"{output}/ranking")
-    write_table(leading_configs(ranking), f"{output}/top_configs")
+    write_table(leading_configs(ranking.where("dataset = 'val'")), f"{output}/top_configs")
     columns = architectures or logged_architectures(ranking) or STANDARD_ARCHITECTURES
     write_table(pivot_auc(ranking, columns), f"{output}/auc_pivot")
     return ranking
@@ -58,8 +60,19 @@ def search_report(spark: SparkSession, log: str, output: str | None = None) -> D
 
 
 def single_search_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """``search_report`` for loose CSV files of one search's results, as ``read_single_search`` describes them."""
-    return write_search_report(read_single_search(spark, path), output_folder(spark, output, "search_report"))
+    """Rank the configurations of each loose result file, which holds one search's training or validation log.
+
+    ``path`` is a file or a folder of them. Equal lines of a file count once, and lines without a whole configuration
+    are left out. Writes each file's ``ranking``, ``top_configs`` and ``auc_pivot``.
+    """
+    output, by_file = output_folder(spark, output, "single_search_report"), ["file_name"]
+    results = without_nan(read_result_files(spark, path)).where(has_settings() & (F.col("n_iter") > 0)).distinct()
+    ranked = rank_configs(config_means(results, by_file), by_file).drop("log10_n_iter")
+    ranking = write_table(ranked, f"{output}/ranking")
+    write_table(leading_configs(ranking, "file_name"), f"{output}/top_configs")
+    columns = logged_architectures(ranking) or STANDARD_ARCHITECTURES
+    write_table(pivot_auc(ranking, columns, by_file), f"{output}/auc_pivot")
+    return ranking
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +111,13 @@ def search_pending_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_results(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``merge_results`` keeps: the latest result of each fit."""
-    return KeyedTable(spark, f"{output}/current_results", LATEST_SCHEMA, FIT_KEYS, shard_by=["search_id"])
+    return KeyedTable(spark, f"{output}/current_results", LATEST_SCHEMA, FIT_KEYS, latest_results)
 
 
 def quarantined_results(spark: SparkSession, output: str) -> KeyedTable:
     """The distinct rows that ``merge_results`` turned down for lacking a setting."""
     keys = [*RESULT_COLUMNS, "logged_at"]
-    return KeyedTable(spark, f"{output}/quarantine", STREAM_SCHEMAS["fold_results"], keys, shard_by=["search_id"])
+    return KeyedTable(spark, f"{output}/quarantine", STREAM_SCHEMAS["fold_results"], keys)
 
 
 def merge_results(batch: DataFrame, output: str) -> None:
@@ -113,8 +126,8 @@ def merge_results(batch: DataFrame, output: str) -> None:
     Batches may come in any order and more than once. A merge that is stopped leaves the table as it was.
     """
     spark, rows = batch.sparkSession, without_nan(batch)
-    quarantined_results(spark, output).merge(rows.where(~has_settings()), lambda both: both.distinct())
-    current_results(spark, output).merge(rows.where(has_settings()), latest_results)
+    quarantined_results(spark, output).merge(rows.where(~has_settings()))
+    current_results(spark, output).merge(rows.where(has_settings()))
 
 
 JOBS = (

@@ -8,12 +8,8 @@ A table has one writer at a time.
 
 import logging
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from casesift.sources.paths import matching
 from casesift.sources.scratch import fresh_folder
@@ -23,99 +19,34 @@ _log = logging.getLogger(__name__)
 _VERSION = "v" + "[0-9]" * 8
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the finished versions, oldest first."""
-    return [posixpath.dirname(marker) for marker in matching(spark, f"{path}/{_VERSION}/_SUCCESS")]
-
-
-def _write_version(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
-    started = matching(spark, f"{path}/{_VERSION}")
-    number = int(posixpath.basename(started[-1])[1:]) + 1 if started else 1
-    folder = f"{path}/v{number:08d}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-    _log.info("Wrote %s", folder)
-    return folder
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version, which any Parquet reader can open."""
+    markers = matching(spark, f"{path}/{_VERSION}/_SUCCESS")
+    return posixpath.dirname(markers[-1]) if markers else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_versions(spark, path))
+    return current_version(spark, path) is not None
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Make ``frame`` the content of the table at ``path``, and return it as stored."""
     spark = frame.sparkSession
-    return spark.read.schema(frame.schema).parquet(_write_version(spark, frame.write, path))
+    started = matching(spark, f"{path}/{_VERSION}")
+    number = int(posixpath.basename(started[-1])[1:]) + 1 if started else 1
+    folder = f"{path}/v{number:08d}"
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    _log.info("Wrote %s", folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table made by ``write_table``."""
-    versions = _versions(spark, path)
-    if not versions:
+    if not (folder := current_version(spark, path)):
         raise FileNotFoundError(f"Cannot find a finished table in {path}")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job keeps its tables: the folder asked for, or else a new one in the shared folder."""
     return output.rstrip("/") if output else fresh_folder(spark, job)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, updated in batches.
-
-    Rows are spread over ``shards`` by the ``shard_by`` columns, which must be keys. A version holds only
-    the shards that its batch touched, so a small batch doesn't rewrite a large table. Keep both settings
-    the same for the life of a table.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    shard_by: Sequence[str]
-    shards: int = 16
-
-    def _current_folders(self, shards: Iterable[int]) -> list[str]:
-        wanted, newest = {f"shard={shard}" for shard in shards}, {}
-        for version in reversed(_versions(self.spark, self.path)):
-            if wanted <= newest.keys():
-                break
-            for folder in matching(self.spark, f"{version}/shard=*"):
-                newest.setdefault(posixpath.basename(folder), folder)
-        return [folder for name, folder in newest.items() if name in wanted]
-
-    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all shards or of the given ones."""
-        folders = self._current_folders(range(self.shards) if shards is None else shards)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def superseded(self) -> list[str]:
-        """The versions that no longer hold a current shard, and so are safe for the owner to remove."""
-        versions = _versions(self.spark, self.path)
-        in_use = set(map(posixpath.dirname, self._current_folders(range(self.shards))))
-        return [version for version in versions if version not in in_use]
-
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
-        """Merge a batch in one atomic step, and return the shards that it touched.
-
-        ``resolve`` reduces stored and new rows together to one row per key. Without it, a new row
-        replaces the stored one.
-        """
-        shard = F.pmod(F.xxhash64(*self.shard_by), F.lit(self.shards)).alias("shard")
-        batch = batch.to(StructType.fromDDL(self.schema)).persist()
-        try:
-            # At most ``shards`` rows.
-            touched = [row.shard for row in batch.select(shard).distinct().collect()]
-            if touched:
-                stored = self.read(touched)
-                merged = resolve(stored.unionByName(batch)) if resolve else self._replace(stored, batch)
-                sharded = merged.select("*", shard).hint("rebalance", "shard")
-                _write_version(self.spark, sharded.write.partitionBy("shard"), self.path)
-            return touched
-        finally:
-            batch.unpersist()
-
-    def _replace(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
-        return stored.join(batch, same_key, "left_anti").unionByName(batch)

@@ -17,14 +17,15 @@ from casesift.operators.significance import chi_square
 from casesift.operators.tally import is_observed, tally_columns
 from casesift.plans.networks import stored_exam_model
 from casesift.roles import EXAM
-from casesift.sources.tables import KeyedTable, output_folder, read_table, table_exists, write_table
+from casesift.sources.keyed import KeyedTable
+from casesift.sources.tables import output_folder, read_table, table_exists, write_table
 from casesift.streaming.runtime import arrivals, run, thin_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def _new_exams(spark: SparkSession, data_dir: str, *unneeded: str) -> DataFrame:
-    raw = thin_repeats(arrivals(spark, data_dir, "exams"), ["case_id"])
+    raw = thin_repeats(arrivals(spark, data_dir, "exams").drop(*unneeded), ["case_id"])
     return parse_cases(raw, EXAM).drop(*unneeded).dropDuplicates(["case_id"])
 
 
@@ -35,7 +36,7 @@ def _new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_intake(spark: SparkSession, output: str) -> KeyedTable:
     """The counts that ``take_in_exams`` keeps for each day of examination."""
     schema = "day date, n_accepted long, n_rejected long, n_with_gaps long, n_late long"
-    return KeyedTable(spark, f"{output}/daily_counts", schema, keys=["day"], shard_by=["day"], shards=1)
+    return KeyedTable(spark, f"{output}/daily_counts", schema, keys=["day"])
 
 
 def stored_exams(spark: SparkSession, output: str) -> DataFrame:

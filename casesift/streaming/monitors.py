@@ -8,7 +8,9 @@ from casesift.functions.columns import nan_to_null
 from casesift.operators.experiments import RESULT_COLUMNS, SETTINGS, SETTINGS_SCHEMA, usable_rows, winners
 from casesift.operators.metrics import METRICS_SCHEMA, evaluate
 from casesift.plans.inputs import SCORE_KEYS, usable_scores
-from casesift.sources.tables import KeyedTable, output_folder
+from casesift.sources.keyed import KeyedTable
+from casesift.sources.scratch import Workspace
+from casesift.sources.tables import output_folder
 from casesift.streaming.runtime import arrivals, first_arrivals, run
 
 _CONFIG_SCHEMA = f"{SETTINGS_SCHEMA}, n_rows long, roc_auc double"
@@ -17,13 +19,13 @@ _CONFIG_SCHEMA = f"{SETTINGS_SCHEMA}, n_rows long, roc_auc double"
 def leaderboard(spark: SparkSession, output: str) -> KeyedTable:
     """The best configuration so far of each search, as ``follow_searches`` keeps it."""
     schema = f"search_id long, n_configs long, {_CONFIG_SCHEMA}"
-    return KeyedTable(spark, f"{output}/leaderboard", schema, keys=["search_id"], shard_by=["search_id"])
+    return KeyedTable(spark, f"{output}/leaderboard", schema, keys=["search_id"])
 
 
 def daily_metrics(spark: SparkSession, output: str) -> KeyedTable:
-    """The metrics of each model and day, as ``follow_scores`` keeps them. Recent days touch few shards."""
+    """The metrics of each model and day, as ``follow_scores`` keeps them."""
     schema = f"model string, day date, {METRICS_SCHEMA}"
-    return KeyedTable(spark, f"{output}/daily_metrics", schema, keys=["model", "day"], shard_by=["day"])
+    return KeyedTable(spark, f"{output}/daily_metrics", schema, keys=["model", "day"])
 
 
 def follow_searches(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -35,9 +37,12 @@ def follow_searches(spark: SparkSession, data_dir: str, output: str, every: str
 
     def update(changed: DataFrame, _: int) -> None:
         session = changed.sparkSession
-        stored = KeyedTable(session, f"{output}/config_means", f"search_id long, {_CONFIG_SCHEMA}", keys, ["search_id"])
-        # A leader can fall behind a configuration that didn't change, so whole searches are judged again.
-        leaderboard(session, output).merge(winners(stored.read(stored.merge(changed))))
+        stored = KeyedTable(session, f"{output}/config_means", f"search_id long, {_CONFIG_SCHEMA}", keys)
+        with Workspace() as workspace:
+            changed = workspace.materialize(changed)
+            stored.merge(changed)
+            # A leader can fall behind a configuration that didn't change, so changed searches are judged whole.
+            leaderboard(session, output).merge(winners(stored.read(among=changed.select("search_id"))))
 
     writer = means.writeStream.outputMode("update").foreachBatch(update)
     return run(spark, writer, f"{output}/checkpoints/leaderboard", every)

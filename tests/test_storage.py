@@ -1,20 +1,24 @@
 """Stored tables, logs and models, and the guards on collecting and broadcasting."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casesift.operators.experiments import STANDARD_ARCHITECTURES, logged_architectures
-from casesift.operators.frames import broadcast_if_small, collect_bounded
+from casesift.operators.frames import broadcast_if_small, collect_bounded, local_frame
 from casesift.plans.logs import current_results, merge_results, quarantined_results, search_report, single_search_report
 from casesift.sources.catalog import load
+from casesift.sources.keyed import KeyedTable
 from casesift.sources.models import read_model, read_networks, weights_table
+from casesift.sources.paths import matching
 from casesift.sources.result_logs import append_results, read_results
-from casesift.sources.scratch import shared_folder
-from casesift.sources.tables import KeyedTable, read_table, write_table
+from casesift.sources.scratch import Workspace, shared_folder
+from casesift.sources.tables import read_table, write_table
 from casesift.training.network import Network, Shape
 from tests.comparing import assert_rows
 
@@ -53,34 +57,56 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 5
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, value string", keys=["id"], shard_by=["id"], shards=4)
+def test_a_workspace_removes_its_own_tables(spark):
+    with Workspace() as workspace:
+        (file,) = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert matching(spark, file)
+    assert not matching(spark, file)
+
+
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, medium_tables, tmp_path):
+    log = load(spark, medium_tables, "fold_results").withColumn("search_id", F.pmod(F.xxhash64("logged_at"), F.lit(50)))
+    merge_results(log, str(tmp_path))
+    before = rows_on_disk(tmp_path)
+    merge_results(log.dropna().dropDuplicates(["search_id"]), str(tmp_path))
+    assert before > 5_000 and rows_on_disk(tmp_path) == before + 50
+
+
+def test_later_batches_win_and_reading_stays_cheap_as_they_pile_up(spark, tmp_path, monkeypatch):
+    table, rows, listed = KeyedTable(spark, str(tmp_path), "id long, value int", keys=["id"]), {}, []
     assert table.read().collect() == []
-    rows = dict.fromkeys([None, *range(40)], "old")
-    assert len(table.merge(spark.createDataFrame(rows.items(), table.schema))) == 4
-    for key in (None, 7, 99):
-        assert len(table.merge(spark.createDataFrame([(key, "new")], table.schema))) == 1
-        rows[key] = "new"
-    assert_rows(table.read(), rows.items())
+    for number in range(1, 35):
+        batch = dict.fromkeys([None, number % 5, 100 + number], -number)
+        table.merge(local_frame(spark, batch.items(), table.schema))
+        rows |= batch
+    assert len(table.superseded()) == 30
+
+    def counted(session, pattern: str) -> list[str]:
+        listed.extend(matching(session, pattern))
+        return matching(session, pattern)
+
+    monkeypatch.setattr("casesift.sources.keyed.matching", counted)
+    current = table.read()
+    assert_rows(current, rows.items())
+    assert len({Path(file).parent for file in current.inputFiles()}) == 4 and len(listed) < 16
+    assert_rows(table.read(among=spark.range(2)), [(0, rows[0]), (1, rows[1])])
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"], shard_by=["id"], shards=4)
+    table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"])
     table.merge(spark.range(10))
+    failing = replace(table, resolve=lambda rows: rows.where("assert_true(id < 19, 'stopped') IS NULL"))
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(10, 20), resolve=lambda rows: rows.where("assert_true(id < 19, 'stopped') IS NULL"))
+        failing.merge(spark.range(10, 20))
     assert table.read().count() == 10
     table.merge(spark.range(5, 20))
     assert table.read().count() == 20
 
 
-def test_only_versions_without_a_current_shard_are_superseded(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long", keys=["id"], shard_by=["id"], shards=4)
-    for rows in (40, 1, 1):
-        table.merge(spark.range(rows))
-    assert [Path(version).name for version in table.superseded()] == ["v00000002"]
-
-
 def test_merged_results_dont_depend_on_batching(spark, awkward_tables, tmp_path):
     log = load(spark, awkward_tables, "fold_results")
     merge_results(log, str(tmp_path / "whole"))
@@ -143,5 +169,7 @@ def test_loose_result_files_of_one_search(spark, tmp_path):
     (tmp_path / "train.csv").write_text("0,train,1,0.01,1,10000.0,0,1,1,1,1,2.0,0,0,2,0.1")
     ranking = single_search_report(spark, str(tmp_path / "*.csv"), str(tmp_path / "report"))
     assert read_table(spark, str(tmp_path / "report" / "auc_pivot")).columns[-2:] == ["reg", "auc_1"]
-    found = ranking.select("dataset", "arch", "log10_n_iter", "n_rows", "roc_auc", "sens")
-    assert_rows(found, [("val", "1", 4.0, 2, 0.5, None), ("train", "1", 4.0, 1, 1.0, 1.0)])
+    found = ranking.select("file_name", "arch", "n_iter", "n_rows", "roc_auc", "sens")
+    assert_rows(found, [("val.csv", "1", 10_000, 2, 0.5, None), ("train.csv", "1", 10_000, 1, 1.0, 1.0)])
+    leaders = read_table(spark, str(tmp_path / "report" / "top_configs")).select("file_name", "rank")
+    assert_rows(leaders, [("val.csv", 1), ("train.csv", 1)])

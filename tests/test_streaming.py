@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from casesift.operators.experiments import SETTINGS
 from casesift.plans.inputs_sql import ACCEPTED_EXAMS, HAS_JUNK
 from casesift.streaming import exams, monitors, results_sql
 from tests.comparing import assert_matches_sql
@@ -74,3 +76,16 @@ def test_a_running_intake_stores_cases_and_quarantines_the_rest(spark, awkward_t
     assert_matches_sql(stored, f"WITH {ACCEPTED_EXAMS} SELECT * FROM accepted", awkward_tables)
     quarantined = exams.quarantined_exams(spark, output).drop("junk_columns")
     assert_matches_sql(quarantined, f"SELECT DISTINCT * FROM exams WHERE {HAS_JUNK}", awkward_tables)
+
+
+def test_only_changed_searches_are_ranked_again(spark, medium_tables, tmp_path):
+    log, output = tmp_path / "fold_results.parquet", tmp_path / "output"
+    list(deliveries(medium_tables, "fold_results", tmp_path, count=1))
+    n_searches = monitors.stream_leaderboard(spark, str(tmp_path), str(output)).count()
+    rerun = spark.read.parquet(str(log)).where("dataset = 'val'").dropna(subset=list(SETTINGS)).limit(1)
+    pq.write_table(rerun.withColumn("roc_auc", F.lit(0.123)).toArrow(), log / "rerun.parquet")
+
+    leaders = monitors.stream_leaderboard(spark, str(tmp_path), str(output))
+    assert_matches_sql(leaders, results_sql.LEADERBOARD, str(tmp_path))
+    written = sum(pq.read_metadata(file).num_rows for file in output.glob("leaderboard/**/*.parquet"))
+    assert n_searches > 1 and written == n_searches + 1
