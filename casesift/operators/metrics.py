@@ -14,7 +14,8 @@ RATES = ("roc_auc", "sens", "spec", "acc")
 CONFUSION = ("tn", "fp", "fn", "tp")
 METRICS = (*RATES, *CONFUSION)
 CONFUSION_SCHEMA = "tn long, fp long, fn long, tp long"
-METRICS_SCHEMA = f"roc_auc double, sens double, spec double, acc double, {CONFUSION_SCHEMA}"
+RATES_SCHEMA = "roc_auc double, sens double, spec double, acc double"
+METRICS_SCHEMA = f"{RATES_SCHEMA}, {CONFUSION_SCHEMA}"
 
 
 def confusion_counts(threshold: float = DECISION_THRESHOLD) -> list[Column]:

@@ -19,12 +19,22 @@ from casesift.training.network import Network, common_width
 
 
 class Model(NamedTuple):
-    """A network with all that it takes to score a case that has been parsed and nothing more."""
+    """A network with all that it takes to score and classify a case that has been parsed and nothing more."""
 
     network: Network
     inputs: Sequence[Input]
     modes: Modes
     scaler: Scaler
+    threshold: float = DECISION_THRESHOLD
+
+    def without(self, feature: str) -> Network:
+        """The network as it behaves when a feature is missing, so that all its inputs take their saved fill."""
+        fill = self.modes.get(feature)
+        own = {position: source for position, source in enumerate(self.inputs) if source.feature == feature}
+        filled = np.zeros(len(self.inputs))
+        filled[list(own)] = [fill if source.level is None else fill == source.level for source in own.values()]
+        scaled = self.scaler.apply(filled)
+        return self.network.with_fixed_inputs({position: scaled[position] for position in own})
 
 
 def scores_of(networks: Sequence[Network], scaler: Scaler | None = None, vector: Column | str = "features") -> Column:
@@ -60,7 +70,7 @@ def score_by_each(
 def score_cases(cases: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, ``score`` and ``predicted`` of parsed cases. Learns nothing, so it works on streams."""
     score = scores_of([model.network], model.scaler, input_vector(model.inputs))[0]
-    return with_prediction(fill_gaps(cases, model.modes).select(*keep, score.alias("score")))
+    return with_prediction(fill_gaps(cases, model.modes).select(*keep, score.alias("score")), model.threshold)
 
 
 def unit_states(vectors: DataFrame, network: Network, keep: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that fit logistic regression: the baseline that a network has to beat, and a way to choose features."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ from casesift.training.grouped import fit_per_group
 from casesift.training.logistic import LogisticFit, fit_logistic
 from casesift.training.network import Network
 
+_log = logging.getLogger(__name__)
+
 
 def _split_exams(spark: SparkSession, data_dir: str, *keep: str) -> tuple[Design, DataFrame]:
-    """The design of all exams, and their vectors as 'train' and 'test'."""
+    """The design of all exams, and their vectors as 'train' and 'test'. If an input is null, no exam has a vector."""
     design = exam_design(spark, data_dir, ["case_id", *keep], held_out="test")
+    if design.valueless:
+        _log.warning("No exam has a value for %s, so there is nothing to train on", ", ".join(design.valueless))
+        design = design._replace(cleaned=design.cleaned.limit(0), modes=dict.fromkeys(design.modes, 0.0))
     return design, design.vectors("case_id", "dataset", *keep)
 
 

@@ -16,7 +16,7 @@ from casesift.operators.imputation import Modes, fill_tally, label_cases, learn_
 from casesift.operators.tally import tally_columns
 from casesift.roles import EXAM, PANEL_WIDTH, CaseLayout
 from casesift.sources.catalog import load
-from casesift.sources.scratch import materialize
+from casesift.sources.scratch import Workspace, materialize
 from casesift.sources.tables import write_table
 
 # Jobs that need one held-out set take the cases on this list of ``fold_lists``.
@@ -42,11 +42,11 @@ def accepted_exams(
     return accept_once(_raw_exams(spark, data_dir, keep), EXAM, "case_id", cells).select(*keep, *cells)
 
 
-def quarantine_junk(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def quarantine_junk(spark: SparkSession, data_dir: str, output: str, workspace: Workspace) -> DataFrame:
     """Write the exams with junk to ``quarantine``, and return the accepted ones with their site, stored."""
     parsed = parse_cases(_raw_exams(spark, data_dir, ["site_id"]), EXAM)
     # As a key rather than a value, the text lets Spark remove the repeats by hashing instead of sorting.
-    exams = materialize(parsed.dropDuplicates(["case_id", "raw_cells"]))
+    exams = workspace.materialize(parsed.dropDuplicates(["case_id", "raw_cells"]))
     write_table(rejected_cases(exams, EXAM), f"{output}/quarantine")
     return accepted_cases(exams, EXAM)
 
@@ -69,18 +69,26 @@ def labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Design(NamedTuple):
-    """Cleaned cases, with the modes that filled them and the inputs that encode them."""
+    """Cleaned cases, with the modes that filled them, the inputs that encode them, and the tally behind both."""
 
     cleaned: DataFrame
     label: str
     modes: Modes
     inputs: list[Input]
+    counts: DataFrame
 
     @classmethod
-    def learn(cls, accepted: DataFrame, counts: DataFrame, layout: CaseLayout = EXAM) -> "Design":
-        """From stored cases and their ``cell_tally``."""
-        modes = learn_modes(counts, layout.cells)
-        return cls(label_cases(accepted, layout, modes), layout.roles.label, modes, learn_inputs(counts, layout.roles))
+    def learn(
+        cls, accepted: DataFrame, counts: DataFrame, layout: CaseLayout = EXAM, drop_first: bool = False
+    ) -> "Design":
+        """From stored cases and their ``cell_tally``, optionally without each category's lowest level."""
+        modes, inputs = learn_modes(counts, layout.cells), learn_inputs(counts, layout.roles, drop_first)
+        return cls(label_cases(accepted, layout, modes), layout.roles.label, modes, inputs, counts)
+
+    @property
+    def valueless(self) -> list[str]:
+        """The inputs that stay null, because no case has a value for them."""
+        return [source.feature for source in self.inputs if self.modes[source.feature] is None]
 
     @property
     def width(self) -> int:
@@ -88,18 +96,22 @@ class Design(NamedTuple):
 
     def vectors(self, *keep: str) -> DataFrame:
         """The ``keep`` columns, ``label`` and the unscaled ``features``, to train on."""
-        if empty := [source.feature for source in self.inputs if self.modes[source.feature] is None]:
-            raise ValueError(f"Cannot train on features that have no values: {', '.join(empty)}")
+        if self.valueless:
+            raise ValueError(f"Cannot train on features that have no values: {', '.join(self.valueless)}")
         return self.cleaned.select(*keep, F.col(self.label).alias("label"), input_vector(self.inputs).alias("features"))
 
 
 def exam_design(
-    spark: SparkSession, data_dir: str, keep: Sequence[str] = ("case_id",), held_out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keep: Sequence[str] = ("case_id",),
+    held_out: str | None = None,
+    drop_first: bool = False,
 ) -> Design:
     """The design of all accepted exams. Given a name for the ``held_out`` ones, they also get a ``dataset``."""
     exams = accepted_exams(spark, data_dir, keep)
     accepted = with_held_out(spark, data_dir, exams, held_out) if held_out else materialize(exams)
-    return Design.learn(accepted, cell_tally(accepted))
+    return Design.learn(accepted, cell_tally(accepted), drop_first=drop_first)
 
 
 def panels(spark: SparkSession, data_dir: str, finite: bool = False, labelled: bool = False) -> DataFrame:

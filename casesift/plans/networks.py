@@ -25,6 +25,7 @@ from casesift.plans.splitting import listed_panels, split_panels, write_moments
 from casesift.roles import PANEL_WIDTH
 from casesift.sources.catalog import load
 from casesift.sources.models import read_model, read_network, read_networks, weights_table
+from casesift.sources.scratch import Workspace
 from casesift.sources.tables import output_folder, write_table
 from casesift.training.blocks import TrainingSet
 from casesift.training.descent import Fit, StopRule, descend, penalty, stalled
@@ -55,8 +56,8 @@ def stored_exam_model(spark: SparkSession, data_dir: str, name: str = EXAM_NETWO
 
 
 def write_costs(spark: SparkSession, fit: Fit, output: str) -> None:
-    """Write ``costs``: the cost of a fit at every tenth step."""
-    write_table(local_frame(spark, sorted(fit.history.items()), "step int, cost double"), f"{output}/costs")
+    """Write ``costs``: the recorded costs of a fit, of which the last tells how many steps it took."""
+    write_table(local_frame(spark, fit.recorded_costs(), "step int, cost double"), f"{output}/costs")
 
 
 def tag_with_fit(metrics: DataFrame, config: Config, fit: Fit) -> DataFrame:
@@ -70,7 +71,9 @@ def score_exams(spark: SparkSession, data_dir: str, output: str | None = None, m
     """Score raw exams with a saved model, by default the stored exam network. Writes ``scores`` and ``quarantine``."""
     output = output_folder(spark, output, "score_exams")
     model = model or stored_exam_model(spark, data_dir)
-    return write_table(score_cases(quarantine_junk(spark, data_dir, output), model, ["case_id"]), f"{output}/scores")
+    with Workspace() as workspace:
+        accepted = quarantine_junk(spark, data_dir, output, workspace)
+        return write_table(score_cases(accepted, model, ["case_id"]), f"{output}/scores")
 
 
 def net_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that check raw exams and case files and turn them into tables of numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from casesift.operators.imputation import fill_gaps, label_cases, learn_modes, l
 from casesift.operators.profiles import value_shares
 from casesift.operators.tally import tally_columns, with_every_feature
 from casesift.plans.inputs import (
+    Design,
     accepted_exams,
     cell_tally,
-    exam_design,
     parsed_exams,
     quarantine_junk,
     training_side,
@@ -28,18 +30,25 @@ from casesift.plans.inputs import (
 from casesift.roles import EXAM, CaseLayout
 from casesift.sources.case_files import read_case_files
 from casesift.sources.catalog import load
-from casesift.sources.scratch import materialize
+from casesift.sources.scratch import Workspace, materialize
 from casesift.sources.tables import output_folder, write_table
 
 
-def take_in_case_files(spark: SparkSession, path: str, output: str, layout: CaseLayout = EXAM) -> DataFrame:
-    """The distinct accepted lines of the files under ``path``, stored. Bad lines go to ``quarantine``."""
+def quarantine_lines(parsed: DataFrame, output: str, keep: Sequence[str], workspace: Workspace) -> DataFrame:
+    """Write the bad parsed lines to ``quarantine``, and return the ``keep`` columns of the accepted ones."""
     status = F.col("status")
     is_bad = status.isin(WRONG_WIDTH, JUNK)
-    origin = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_line")]
-    lines = materialize(read_case_files(spark, path, layout).select(*origin, status, *layout.cells))
+    origin = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_line") if name not in keep]
+    lines = workspace.materialize(parsed.select(*origin, status, *keep))
     write_table(lines.where(is_bad).select("file_name", status.alias("reason"), "raw_line"), f"{output}/quarantine")
-    return materialize(lines.where(status == ACCEPTED).select(*layout.cells).distinct())
+    return lines.where(status == ACCEPTED).select(*keep)
+
+
+def take_in_case_files(spark: SparkSession, path: str, output: str, layout: CaseLayout = EXAM) -> DataFrame:
+    """The distinct accepted lines of the files under ``path``, stored. Bad lines go to ``quarantine``."""
+    with Workspace() as workspace:
+        accepted = quarantine_lines(read_case_files(spark, path, layout), output, layout.cells, workspace)
+        return materialize(accepted.distinct())
 
 
 def _write_cleaned(accepted: DataFrame, layout: CaseLayout, output: str) -> DataFrame:
@@ -65,7 +74,8 @@ def prepare_cases(spark: SparkSession, data_dir: str, output: str | None = None)
     Writes ``cases``, ``modes`` and ``quarantine``.
     """
     output = output_folder(spark, output, "prepare_cases")
-    return _write_cleaned(quarantine_junk(spark, data_dir, output), EXAM, output)
+    with Workspace() as workspace:
+        return _write_cleaned(quarantine_junk(spark, data_dir, output, workspace), EXAM, output)
 
 
 def prepare_encoded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,10 +84,12 @@ def prepare_encoded(spark: SparkSession, data_dir: str, output: str | None = Non
     Writes ``encoded``, with a named column per input, and ``inputs``, which says what each position holds.
     """
     output = output_folder(spark, output, "prepare_encoded")
-    design = exam_design(spark, data_dir)
-    write_table(inputs_table(spark, design.inputs), f"{output}/inputs")
-    keep = ["case_id", design.label]
-    encoded = write_table(encode(design.cleaned, design.inputs, keep), f"{output}/encoded")
+    with Workspace() as workspace:
+        accepted = workspace.materialize(accepted_exams(spark, data_dir))
+        design = Design.learn(accepted, cell_tally(accepted))
+        write_table(inputs_table(spark, design.inputs), f"{output}/inputs")
+        keep = ["case_id", design.label]
+        encoded = write_table(encode(design.cleaned, design.inputs, keep), f"{output}/encoded")
     return encoded.select(*keep, input_vector([source.encoded() for source in design.inputs]).alias("features"))
 
 

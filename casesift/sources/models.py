@@ -69,15 +69,22 @@ def read_model(network: Network, inputs: DataFrame) -> Model:
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Write the tables ``weights`` and ``inputs``, from which ``load_model`` can score new cases."""
+    """Write the tables ``weights`` and ``inputs``, from which ``load_model`` can classify new cases.
+
+    Every row of ``weights`` also names the hidden units' ``activation`` and the decision ``threshold``.
+    """
     rows = [
         (source.name, place, *source, model.modes[source.feature], mean, std)
         for place, (source, mean, std) in enumerate(zip(model.inputs, *model.scaler, strict=True))
     ]
     write_table(local_frame(spark, rows, _INPUTS_SCHEMA), f"{folder}/inputs")
-    write_table(weights_table(spark, {model.network.shape.arch: model.network}), f"{folder}/weights")
+    shape = model.network.shape
+    rule = {"activation": F.lit(shape.activation), "threshold": F.lit(float(model.threshold))}
+    write_table(weights_table(spark, {shape.arch: model.network}).withColumns(rule), f"{folder}/weights")
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    (network,) = read_networks(read_table(spark, f"{folder}/weights")).values()
-    return read_model(network, read_table(spark, f"{folder}/inputs"))
+    weights = read_table(spark, f"{folder}/weights")
+    ((shape, values),), rule = read_networks(weights).values(), weights.first()
+    network = Network(shape.with_activation(rule.activation), values)
+    return read_model(network, read_table(spark, f"{folder}/inputs"))._replace(threshold=rule.threshold)

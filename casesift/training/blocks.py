@@ -5,11 +5,10 @@ table. One scan computes such sums for any number of models, each over its own *
 the training side of a fold. The cases are stored once however many cohorts they belong to.
 """
 
-import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,8 @@ FAN_IN = 32
 _SCATTERED_COHORTS = 64
 _LEAST_PARTITION_ROWS = 1_000
 
-_BLOCKS = "cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
+_CENSUS = "n long, positives long, digest long"
+_BLOCKS = f"{_CENSUS}, cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
 _PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).add("sums", BinaryType())
 
 # A row of the cache is a whole block, so Spark's usual batches would be hundreds of megabytes.
@@ -59,7 +59,7 @@ class CohortSize(NamedTuple):
     positives: int
 
 
-def _block(cohorts: list[int], cases: np.ndarray, labels: np.ndarray) -> dict:
+def _block(cohorts: list[int], cases: np.ndarray, labels: np.ndarray, digests: np.ndarray) -> dict:
     """Inputs that hold small whole numbers, as indicators do, take a quarter of the room."""
     inputs = np.ascontiguousarray(cases.T)
     shorts = inputs.clip(-(2**15), 2**15 - 1).astype(np.int16)
@@ -70,7 +70,8 @@ def _block(cohorts: list[int], cases: np.ndarray, labels: np.ndarray) -> dict:
         "shorts": shorts[is_short],
         "doubles": inputs[~is_short],
     }
-    return {"cohorts": cohorts} | {name: part.tobytes() for name, part in parts.items()}
+    census = {"n": len(labels), "positives": int(labels.sum()), "digest": int(np.bitwise_xor.reduce(digests))}
+    return census | {"cohorts": cohorts} | {name: part.tobytes() for name, part in parts.items()}
 
 
 def _unpack(blocks: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +87,14 @@ def _pack(width: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for chunk in in_chunks(batches, rows):
         cases, labels = labelled_matrix(chunk, width)
         membership = chunk["membership"].combine_chunks().dictionary_encode().indices.to_numpy()
+        cohorts, digests = chunk["cohorts"], chunk["digest"].to_numpy()
         yield pa.RecordBatch.from_pylist(
-            [_block(chunk["cohorts"][run.start].as_py(), cases[run], labels[run]) for _, run in runs(membership)]
+            [_block(cohorts[run.start].as_py(), cases[run], labels[run], digests[run]) for _, run in runs(membership)]
         )
 
 
 def _sum_blocks(work: Mapping[int, tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's share of every request. ``work`` gives each cohort's scaler and numbered statistics."""
-    # A reused worker collects garbage after each task. Exempting what it has imported saves 30 ms a step.
-    if not gc.get_freeze_count():
-        gc.freeze()
     sums, task = defaultdict(float), None
     for blocks in batches:
         task = blocks["task"][0].as_py()
@@ -122,16 +121,16 @@ def _add_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     return pa.table({"request": [key[0].as_py()], "task": [key[1].as_py()], "sums": [total.tobytes()]})
 
 
-def _census(rows: DataFrame) -> tuple[int, dict[int, CohortSize]]:
-    """The number of cases, and the size of each cohort."""
-    counted = rows.groupBy("cohorts").agg(F.count("*"), F.count_if(F.col("label") == 1))
-    total, sizes = 0, {}
-    for cohorts, n, positives in collect_bounded(counted, MAX_COHORTS, "combinations of cohorts"):
-        total += n
+def _census(rows: DataFrame) -> tuple[int, dict[int, CohortSize], int]:
+    """From cases or blocks: the number of cases, the size of each cohort, and a digest that ignores their order."""
+    counted = rows.groupBy("cohorts").agg(F.sum("n"), F.sum("positives"), F.bit_xor("digest"))
+    total, sizes, fingerprint = 0, {}, 0
+    for cohorts, n, positives, digest in collect_bounded(counted, MAX_COHORTS, "combinations of cohorts"):
+        total, fingerprint = total + n, fingerprint ^ digest
         for cohort in cohorts:
             known = sizes.get(cohort, CohortSize(0, 0))
             sizes[cohort] = CohortSize(known.n + n, known.positives + positives)
-    return total, dict(sorted(sizes.items()))
+    return total, dict(sorted(sizes.items())), fingerprint
 
 
 def _count_partitions(cases: int, width: int, cores: int) -> int:
@@ -140,13 +139,24 @@ def _count_partitions(cases: int, width: int, cores: int) -> int:
     return min(waves * cores, math.ceil(cases / _LEAST_PARTITION_ROWS))
 
 
+def _rearranged(rows: DataFrame, width: int, key: str, partition_rows: int | None) -> DataFrame:
+    """The cases in partitions of bounded size, within which those of the same cohorts lie together."""
+    total, sizes, _ = _census(rows.withColumns({"n": F.lit(1), "positives": F.col("label").eqNullSafe(1).cast("int")}))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = math.ceil(total / partition_rows) if partition_rows else _count_partitions(total, width, cores)
+    order = ["membership", F.xxhash64(key)]
+    if len(sizes) <= _SCATTERED_COHORTS:
+        return rows.repartition(max(2, wanted), key).sortWithinPartitions(*order)
+    return rows.repartitionByRange(max(2, wanted), *order).sortWithinPartitions(*order)
+
+
 class TrainingSet:
     """The ``features`` and ``label`` of a table, packed into matrices and cached. Use it in a ``with`` block.
 
     ``cohorts`` gives each case's cohort numbers as an array; by default all cases are in cohort 0. A cohort
     that has a scaler sees its cases through it. Blocks lost with an executor are read again from a checkpoint.
-    Cases are placed and ordered by ``key``, so fixing ``partition_rows`` gives the same blocks on any cluster.
-    ``precision`` is that of the networks' arithmetic; scaling and totals are always in doubles.
+    A single cohort is packed where it lies, in one scan. With ``cohorts`` or ``partition_rows`` the cases are first
+    placed and ordered by ``key``, so fixing ``partition_rows`` gives the same blocks on any cluster.
     """
 
     def __init__(
@@ -157,33 +167,21 @@ class TrainingSet:
         scalers: Mapping[int, Scaler] | None = None,
         key: str = "case_id",
         partition_rows: int | None = None,
-        precision: type = np.float64,
     ):
         self.width = width
         self.scalers = dict(scalers or {})
-        self._spark, self._precision = cases.sparkSession, precision
-        cohorts = (F.array(F.lit(0)) if cohorts is None else cohorts).cast("array<long>")
-        rows = cases.select(key, "features", F.col("label").cast("double"), cohorts.alias("cohorts"))
-        self._hashes = rows.select(F.xxhash64(key, "features", "label").alias("hash"))
-        total, self.sizes = _census(rows)
-
-        cores = self._spark.sparkContext.defaultParallelism
-        wanted = math.ceil(total / partition_rows) if partition_rows else _count_partitions(total, width, cores)
-        self._partitions = max(2, wanted)
-        members, order = rows.withColumn("membership", F.xxhash64("cohorts")), ["membership", F.xxhash64(key)]
-        if len(self.sizes) <= _SCATTERED_COHORTS:
-            placed = members.repartition(self._partitions, key)
-        else:
-            placed = members.repartitionByRange(self._partitions, *order)
-        blocks = (
-            placed.sortWithinPartitions(*order)
-            .drop(key)
-            .mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
-            .withColumn("task", F.spark_partition_id())
-        )
-        stored = checkpointed(blocks)
+        self._spark = cases.sparkSession
+        members = (F.array(F.lit(0)) if cohorts is None else cohorts).cast("array<long>")
+        rows = cases.select(key, "features", F.col("label").cast("double"), members.alias("cohorts"))
+        rows = rows.withColumns({"membership": F.xxhash64("cohorts"), "digest": F.xxhash64(key, "features", "label")})
+        if cohorts is not None or partition_rows:
+            rows = _rearranged(rows, width, key, partition_rows)
+        blocks = rows.drop(key).mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
+        stored = checkpointed(blocks.withColumn("task", F.spark_partition_id()))
+        self._partitions = stored.rdd.getNumPartitions()
         with defaults(self._spark, _SCAN_SETTINGS):
             self._blocks = stored.persist()
+        _, self.sizes, self.fingerprint = _census(self._blocks)
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -191,11 +189,6 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    @cached_property
-    def fingerprint(self) -> int | None:
-        """A digest of the cases that doesn't depend on their order."""
-        return self._hashes.agg(F.bit_xor("hash")).first()[0]
-
     def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
         """In one scan, each (cohort, statistic) summed over the cohort: flat, or None if it has no cases."""
         work = {}
@@ -239,7 +232,7 @@ class TrainingSet:
             stacks[cohort, network.shape].append(place)
         requests = []
         for (cohort, shape), places in stacks.items():
-            stack = np.array([networks[place][1].weights for place in places], self._precision)
+            stack = np.array([networks[place][1].weights for place in places])
             requests.append((cohort, partial(statistic, shape, stack)))
         found = {}
         for places, total in zip(stacks.values(), self.sums(requests), strict=True):

@@ -13,7 +13,7 @@ from casesift.training.network import Network, confusion_sums, gradient_sums
 
 _log = logging.getLogger(__name__)
 
-# Every so many steps, the cost is recorded and the stopping rule is asked.
+# Every so many steps, the stopping rule is asked.
 CHECK_EVERY = 10
 
 
@@ -21,7 +21,7 @@ CHECK_EVERY = 10
 class Fit:
     """A network being trained on a cohort, with its progress.
 
-    ``history`` holds the cost after 0, 10, 20 ... updates and after the last one.
+    ``history`` holds the cost after 0, 10, 20 ... updates, after each multiple of ``record_every``, and after the last.
     """
 
     network: Network
@@ -29,6 +29,7 @@ class Fit:
     n_iter: int
     reg: float = 0.0
     cohort: int = 0
+    record_every: int = CHECK_EVERY
     step: int = 0
     history: dict[int, float] = field(default_factory=dict)
     cost_before_update: float | None = None
@@ -39,6 +40,13 @@ class Fit:
             raise ValueError(f"The number of steps must be a positive whole number, not {self.n_iter}")
         if not (self.alpha > 0 and self.reg >= 0):
             raise ValueError("The learning rate must be positive, and the penalty not negative")
+        if self.record_every < 1:
+            raise ValueError(f"The cost can't be recorded every {self.record_every} steps")
+
+    def recorded_costs(self) -> list[tuple[int, float]]:
+        """The (step, cost) at every ``record_every`` steps, and at the last."""
+        steps = sorted(step for step in self.history if step % self.record_every == 0 or step == self.step)
+        return [(step, self.history[step]) for step in steps]
 
     def update(self, cost: float, gradient: np.ndarray) -> None:
         """Take one step, given the cost and its gradient at the present weights."""
@@ -50,28 +58,27 @@ class Fit:
 StopRule = Callable[[Fit, CohortSize], bool]
 
 
-def _recent_gain(fit: Fit) -> float:
-    return fit.history[fit.step - CHECK_EVERY] - fit.history[fit.step]
+def _gain(fit: Fit, spans_ago: int = 0) -> float:
+    end = fit.step - spans_ago * CHECK_EVERY
+    return fit.history[end - CHECK_EVERY] - fit.history[end]
 
 
 def stalled(fit: Fit, _: CohortSize, least_gain: float = 1e-3) -> bool:
     """Stop as soon as the cost falls by less than ``least_gain`` between checks, even on the flat start."""
-    return not _recent_gain(fit) >= least_gain
+    return not _gain(fit) >= least_gain
 
 
-def settled(fit: Fit, size: CohortSize, tolerance: float = 0.005, least_lead: float = 1e-3) -> bool:
-    """Stop once the cost has left its flat start and has levelled off at its lowest value yet.
+def settled(fit: Fit, size: CohortSize, tolerance: float = 1e-3, spans: int = 3, least_lead: float = 0.01) -> bool:
+    """Stop once the cost has left its flat start, and has moved less than ``tolerance`` in each of the last ``spans``.
 
-    From small weights a network first learns only the class shares, and a deep one can idle there for
-    hundreds of steps. Progress is therefore measured from the cost of that constant guess.
+    From small weights a network first learns only the class shares, and a deep one can idle there for hundreds of
+    steps, so the cost must lie ``least_lead`` below that of the best constant score. A learning rate below 1 narrows
+    the tolerance in proportion. With one class there is nothing more to learn, and no lead is asked for.
     """
-    if size.positives in (0, size.n):
-        return stalled(fit, size)
     shares = (size.positives / size.n, 1 - size.positives / size.n)
-    cost = fit.history[fit.step]
-    lead = -sum(share * math.log(share) for share in shares) - cost
-    slack = tolerance * min(fit.alpha, 1) * lead
-    return lead > least_lead and abs(_recent_gain(fit)) < slack and cost < min(fit.history.values()) + slack
+    has_lead = 0 in shares or -sum(share * math.log(share) for share in shares) - fit.history[fit.step] >= least_lead
+    is_still = (abs(_gain(fit, ago)) < tolerance * min(fit.alpha, 1) for ago in range(spans))
+    return has_lead and fit.step >= spans * CHECK_EVERY and all(is_still)
 
 
 def penalty(network: Network, reg: float, n: int) -> tuple[float, np.ndarray]:
@@ -109,6 +116,8 @@ def descend(
             lowest = min(cost for cost, _ in measured)
             _log.info("Step %d: %d fit(s) running, lowest cost %.6f", running[0].step, len(running), lowest)
         for fit, (cost, gradient) in zip(running, measured, strict=True):
+            if fit.step % fit.record_every == 0:
+                fit.history[fit.step] = cost
             if fit.step % CHECK_EVERY == 0 or fit.step == fit.n_iter:
                 fit.history[fit.step] = cost
                 fit.finished = fit.step == fit.n_iter or bool(stop and fit.step and stop(fit, data.sizes[fit.cohort]))

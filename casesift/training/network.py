@@ -4,7 +4,7 @@ Weights are flat vectors. Networks of one shape are stacked into a matrix with a
 a task advances a whole search with a few matrix products.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -81,6 +81,20 @@ class Network(NamedTuple):
         """Logistic regression with all coefficients at 0."""
         return cls.logistic(np.zeros(1 + width))
 
+    def with_width(self, width: int) -> "Network":
+        """The same network for another number of inputs: surplus weights are dropped, and absent ones are 0."""
+        first, *others = self.shape.layers(self.weights)
+        first = np.pad(first, ((0, 0), (0, width)))[:, : 1 + width]
+        return Network(self.shape._replace(width=width), np.concatenate([first, *others], axis=None))
+
+    def with_fixed_inputs(self, values: Mapping[int, float]) -> "Network":
+        """The network that takes the inputs at these positions to have these values, whatever it is given."""
+        weights, columns = self.weights.copy(), [1 + position for position in values]
+        first = self.shape.layers(weights)[0]
+        first[:, 0] += first[:, columns] @ list(values.values())
+        first[:, columns] = 0
+        return Network(self.shape, weights)
+
     def rows(self) -> list[tuple[int, int, int, float]]:
         """The (layer, unit, input, value) of each weight in turn."""
         return [(*place, value) for place, value in zip(self.shape.coordinates(), self.weights, strict=True)]
@@ -114,8 +128,7 @@ def _outputs(shape: Shape, layers: list[np.ndarray], cases: np.ndarray) -> list[
 
 
 def _tiles(shape: Shape, stack: np.ndarray, cases: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-    """The cases and labels in cache-sized pieces, in the precision of the weights."""
-    cases, labels = cases.astype(stack.dtype, copy=False), labels.astype(stack.dtype, copy=False)
+    """The cases and labels in cache-sized pieces."""
     rows = max(128, _TILE_VALUES // (len(stack) * sum(shape.sizes[1:])))
     for start in range(0, len(cases), rows):
         yield cases[start : start + rows], labels[start : start + rows]

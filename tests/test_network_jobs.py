@@ -1,14 +1,20 @@
 """The training jobs against the same steps taken on one machine."""
 
 import math
+import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from casesift.operators.scaling import Scaler
+from casesift.operators.splits import balanced_folds
 from casesift.plans import baselines, networks
 from casesift.plans.inputs_sql import PANELS, dataset_of
 from casesift.plans.screening_sql import rank_tests
+from casesift.sources.catalog import load
 from casesift.sources.tables import read_table
+from casesift.training.elimination import eliminate_features
 from tests.brute_force import (
     Cases,
     as_layers,
@@ -16,10 +22,12 @@ from tests.brute_force import (
     cost,
     gradient,
     metrics,
+    noisy_classes,
     scale_by,
     scores,
     stored_layers,
     train,
+    vector_frame,
     weight_rows,
 )
 from tests.comparing import assert_rows, run_sql
@@ -134,8 +142,8 @@ def test_logistic_regression_by_descent(spark, awkward_tables, exams):
     assert_rows(baselines.logreg_descent_report(spark, awkward_tables), expected)
 
 
-def test_a_model_per_site(spark, awkward_tables, exams):
-    expected = []
+def test_a_model_per_site(spark, awkward_tables, exams, tmp_path):
+    expected, coefficients = [], []
     for site in exams.rows.site_id.dropna().unique():
         here = (exams.rows.site_id == site).to_numpy()
         if len(set(exams.labels[here & ~exams.listed(0)])) == 2:
@@ -143,7 +151,19 @@ def test_a_model_per_site(spark, awkward_tables, exams):
             layers, costs = train([np.zeros((1, 1 + exams.vectors.shape[1]))], *training, alpha=1, steps=100)
             counts = metrics(scores(layers, vectors), labels)[4:]
             expected.append((int(site), len(training[1]), len(labels), costs[99], *counts))
-    assert_rows(baselines.site_models(spark, awkward_tables), expected)
+            coefficients.append((int(site), layers[0][0].tolist()))
+    assert_rows(baselines.site_models(spark, awkward_tables, str(tmp_path)), expected)
+    assert_rows(read_table(spark, str(tmp_path / "models")).select("site_id", "coefficients"), coefficients, 1e-9)
+
+
+@pytest.mark.parametrize(("n_exams", "cell"), [(0, "0"), (5, "junk"), (1, "?")], ids=["none", "junk only", "one gap"])
+@pytest.mark.parametrize("job", [baselines.logreg_report, baselines.logreg_descent_report, baselines.site_models])
+def test_too_few_exams_give_no_rows(spark, small_tables, tmp_path, job, n_exams, cell):
+    shutil.copy(f"{small_tables}/fold_lists.parquet", tmp_path)
+    few = load(spark, small_tables, "exams").limit(n_exams).withColumn("ca", F.lit(cell))
+    few.write.parquet(str(tmp_path / "exams.parquet"))
+    nothing = job(spark, str(tmp_path))
+    assert nothing.collect() == [] and ("tp", "bigint") in nothing.dtypes
 
 
 def test_screening_before_logistic_regression(spark, medium_tables):
@@ -172,6 +192,21 @@ def test_eliminating_features(spark, medium_tables, tmp_path):
     assert {row.dataset for row in read_table(spark, str(tmp_path / "metrics")).collect()} == {"train", "val"}
 
 
+def test_cross_validated_accuracies_match_eliminations_within_each_fold(spark):
+    vectors, labels = noisy_classes(400, 4)
+    cases = vector_frame(spark, vectors, labels)
+    fold_of = balanced_folds(cases, "label", folds=5).orderBy("case_id").toPandas().fold.to_numpy()
+    accuracies = np.zeros((5, 4))
+    for fold in range(5):
+        left, trains = [0, 1, 2, 3], fold_of != fold
+        while left:
+            layers = best_logistic(vectors[trains][:, left], labels[trains])
+            accuracies[fold, len(left) - 1] = metrics(scores(layers, vectors[~trains][:, left]), labels[~trains])[3]
+            del left[np.abs(layers[0][0, 1:]).argmin()]
+    found = eliminate_features(cases, Scaler(np.zeros(4), np.ones(4)))
+    assert found.cv_accuracies == pytest.approx(accuracies.mean(axis=0))
+
+
 def test_the_gradient_agrees_with_measured_slopes(spark, awkward_tables):
     found = networks.gradient_check(spark, awkward_tables).collect()
     assert len(found) == 71 and all(row.agrees for row in found) and any(abs(row.measured) > 0.01 for row in found)

@@ -8,13 +8,13 @@ from casesift.operators.encoding import encode, learn_indicators
 from casesift.operators.imputation import fill_tally, label_cases, learn_modes, most_frequent
 from casesift.operators.scaling import learn_scaler, standardize, vector_moments
 from casesift.operators.tally import tally_columns
-from casesift.plans import preparation, screening
+from casesift.plans import preparation, screening, splitting
 from casesift.plans.inputs import cell_tally
-from casesift.plans.inputs_sql import HAS_JUNK
+from casesift.plans.inputs_sql import ACCEPTED_EXAMS, HAS_JUNK, dataset_of
 from casesift.roles import EXAM, CaseLayout, Roles
 from casesift.sources.tables import read_table
-from tests.brute_force import vector_frame
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.brute_force import Cases, vector_frame
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 LAYOUT = CaseLayout(["size", "kind", "grade"], "grade", Roles("ill", ["size"], ["kind"]), {"size": "How large"})
 
@@ -39,7 +39,7 @@ def test_case_files_are_cleaned_and_bad_lines_quarantined(spark, tmp_path):
     assert cases.columns == ["ill", "size", "kind"]
     assert_rows(cases, [(0, 5.0, 1.0), (0, 5.0, 1.0), (1, 7.0, 2.0), (1, 7.0, 2.0), (0, 5.0, 2.0)])
     assert_rows(
-        read_table(spark, str(tmp_path / "out" / "quarantine")).selectExpr("right(file_name, 5)", "reason", "raw_line"),
+        read_table(spark, str(tmp_path / "out" / "quarantine")),
         [
             ("a.csv", "junk", "size,kind,grade"),
             ("a.csv", "junk", '"7",2,3'),
@@ -49,6 +49,51 @@ def test_case_files_are_cleaned_and_bad_lines_quarantined(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv", "week/_b.csv", "_week/b.csv"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    for delivered in ("a.csv", name):
+        (tmp_path / delivered).write_text("5,1,0")
+    with pytest.raises(ValueError, match="Rename these 1"):
+        preparation.prepare_case_files(spark, str(tmp_path), layout=LAYOUT)
+
+
+def test_markers_are_ignored_and_the_quarantine_names_files_as_delivered(spark, tmp_path):
+    (tmp_path / "in" / "file_name=large 1%2F2.csv").mkdir(parents=True)
+    for name in ("_SUCCESS", ".other.crc", "é 5%+1.csv", "file_name=large 1%2F2.csv/part-0"):
+        (tmp_path / "in" / name).write_text("too,short")
+    preparation.prepare_case_files(spark, str(tmp_path / "in"), str(tmp_path), LAYOUT)
+    quarantine = read_table(spark, str(tmp_path / "quarantine"))
+    assert_rows(quarantine.select("file_name"), [("é 5%+1.csv",), ("large 1/2.csv",)])
+
+
+def test_the_saved_fills_and_levels_are_those_of_the_training_exams(spark, small_tables, tmp_path):
+    sql = f"WITH {ACCEPTED_EXAMS} SELECT *, {dataset_of('val')} AS dataset FROM accepted"
+    exams = run_sql(sql, small_tables).to_pandas()
+    training, cells = exams[exams.dataset == "train"], list(EXAM.cells)
+    preparation.impute_holdout(spark, small_tables, str(tmp_path))
+    filled = exams[["case_id", *cells]].fillna(training[cells].mode().iloc[0])
+    assert_rows(read_table(spark, str(tmp_path / "filled")).select(*filled), filled.itertuples(index=False))
+
+    preparation.one_hot_drop_first(spark, small_tables, str(tmp_path))
+    levels = [(name, level) for name in EXAM.roles.categorical for level in sorted(set(training[name].dropna()))[1:]]
+    assert read_table(spark, str(tmp_path / "levels")).orderBy("input").select("feature", "level").collect() == levels
+
+
+@pytest.mark.parametrize(
+    ("job", "folds"), [(splitting.standardize_holdout, [0]), (splitting.fold_standardize, range(4))]
+)
+def test_the_saved_moments_are_those_of_each_training_side(spark, small_tables, tmp_path, job, folds):
+    panels = Cases.panels(small_tables)
+    job(spark, small_tables, str(tmp_path))
+    expected = [
+        (fold, marker, values.mean(), values.std(ddof=1))
+        for fold in folds
+        for marker, values in enumerate(panels.vectors[~panels.listed(fold)].T)
+    ]
+    assert_rows(read_table(spark, str(tmp_path / "moments")), expected)
+
+
 def test_a_rerun_replaces_the_cleaned_table(spark, tmp_path):
     for line in ("1,1,1", "2,2,0"):
         (tmp_path / "cases.csv").write_text(line)

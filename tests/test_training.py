@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from casesift.operators.scoring import score_vectors, unit_states
-from casesift.training.blocks import TrainingSet
-from casesift.training.descent import Fit, costs_and_gradients, descend
+from casesift.training.blocks import CohortSize, TrainingSet
+from casesift.training.descent import Fit, costs_and_gradients, descend, settled
 from casesift.training.grouped import fit_per_group
 from casesift.training.logistic import LogisticFit, fit_logistic
 from casesift.training.network import Network, Shape
@@ -94,14 +94,39 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
         assert other.step == 2
 
 
-def test_single_precision_stays_close_even_for_inputs_far_from_zero(spark):
+def test_inputs_far_from_zero_train_like_those_near_it(spark):
     vectors, labels = noisy_classes(3000, 3)
-    fits = {precision: Fit(Network.random(Shape(3, (2, 2)), 0.3, seed=6), 1, 20) for precision in (float, np.float32)}
-    for precision, fit in fits.items():
-        with TrainingSet(vector_frame(spark, vectors + 1e7, labels), 3, precision=precision) as data:
+    fits = {offset: Fit(Network.random(Shape(3, (2, 2)), 0.3, seed=6), 1, 20) for offset in (0, 1e7)}
+    for offset, fit in fits.items():
+        with TrainingSet(vector_frame(spark, vectors + offset, labels), 3) as data:
             assert data.standardize()[0].std == pytest.approx(vectors.std(axis=0, ddof=1))
             descend(data, [fit])
-    assert fits[np.float32].network.weights == pytest.approx(fits[float].network.weights, abs=1e-5)
+    assert fits[1e7].network.weights == pytest.approx(fits[0].network.weights, abs=1e-7)
+
+
+def test_a_confident_mistake_keeps_its_loss_and_slope(spark):
+    with TrainingSet(vector_frame(spark, [[1.0]], [0]), 1) as data:
+        ((cost, gradient),) = costs_and_gradients(data, [(0, Network.logistic([0, 18]), 0)])
+    assert [cost, *gradient] == pytest.approx([18, 1, 1], abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("costs", "alpha", "stops"),
+    [
+        pytest.param([0.6931, 0.6931, 0.6931, 0.6931], 1, False, id="flat start"),
+        pytest.param([0.6850, 0.6850, 0.6850, 0.6850], 1, False, id="barely ahead of a constant score"),
+        pytest.param([0.4156, 0.4144, 0.4132, 0.4120], 2, False, id="slow decline"),
+        pytest.param([0.4000, 0.4020, 0.4000, 0.4020], 1, False, id="oscillating"),
+        pytest.param([0.4100, 0.4010, 0.4005, 0.4000], 1, False, id="still for two spans only"),
+        pytest.param([0.4000, 0.4000, 0.4000], 1, False, id="too early to tell"),
+        pytest.param([0.4015, 0.4010, 0.4005, 0.4000], 0.1, False, id="a low rate asks for less movement"),
+        pytest.param([0.6931, 0.4015, 0.4010, 0.4005, 0.4000], 1, True, id="settled"),
+    ],
+)
+def test_when_a_cost_counts_as_settled(costs, alpha, stops):
+    history = {10 * span: cost for span, cost in enumerate(costs)}
+    fit = Fit(Network.blank(1), alpha, 1000, step=max(history), history=history)
+    assert settled(fit, CohortSize(n=100, positives=50)) == stops
 
 
 def test_losing_the_cache_midway_changes_nothing(spark):
