@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from casesift.functions.columns import half_even, nan_to_null, quoted, zero_below
 from casesift.functions.distributions import chi_square_tail, two_sided_normal_tail
 from casesift.operators.corrections import bonferroni, significance_flag
-from casesift.operators.frames import join_groups
+from casesift.operators.frames import collect_bounded, join_groups
 from casesift.operators.imputation import fill_tally
 from casesift.operators.ordered import POSITION, SLICE, sliced
 from casesift.operators.tally import is_observed, tally_columns, with_every_feature
@@ -21,7 +22,7 @@ RANK_TEST, CONTINGENCY_TEST = "MW-U", "chi2"
 REPORT_PLACES = 5
 
 # A smaller chi-square statistic is floating-point noise around 0.
-_SMALLEST_STATISTIC = 1e-12
+SMALLEST_STATISTIC = 1e-12
 
 
 def _join_runs(runs: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
@@ -93,7 +94,7 @@ def chi_square(counts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ())
     tests = (
         join_groups(counts.drop(*sums), margins, keys)
         .groupBy(*keys, *sums, "_all0", "_all1", "dof")
-        .agg(zero_below(F.sum(term), _SMALLEST_STATISTIC).alias("statistic"))
+        .agg(zero_below(F.sum(term), SMALLEST_STATISTIC).alias("statistic"))
     )
     return tests.withColumnsRenamed({"_all0": "n0", "_all1": "n1"}).withColumn("p", chi_square_tail("statistic", "dof"))
 
@@ -129,13 +130,23 @@ def screening_report(counts: DataFrame, roles: Roles, notes: DataFrame | None =
     return rounded.repartition(1).sortWithinPartitions("test", "feature")
 
 
-def screen_table(cases: DataFrame, roles: Roles) -> DataFrame:
+def _is_positive(cases: DataFrame, name: str, positive: object) -> Column:
+    label = F.col(quoted(name))
+    if positive is not None:
+        return label == positive
+    if not isinstance(cases.schema[name].dataType, StringType):
+        return nan_to_null(label.cast("double")) != 0
+    classes = collect_bounded(cases.select(label).dropna().distinct(), 2, f"classes in {name}; name the positive one")
+    return label == max((text for (text,) in classes), default="")
+
+
+def screen_table(cases: DataFrame, roles: Roles, positive: object = None) -> DataFrame:
     """The screening report of any table, from one scan.
 
-    A label of 0 or false is class 0 and any other is class 1. Rows without a label are left out, and a missing
-    feature value counts as its column's mode.
+    Rows whose label is ``positive`` are class 1. By default, these are the rows with the greater of two texts, or with
+    any label but 0 or false. Rows without a label are left out, and a missing value counts as its column's mode.
     """
     roles.require_in(cases.schema)
-    label = nan_to_null(F.col(quoted(roles.label)).cast("double")) != 0
+    label = _is_positive(cases, roles.label, positive)
     counts = materialize(tally_columns(cases.where(label.isNotNull()), roles.features, label))
     return screening_report(fill_tally(counts), roles)

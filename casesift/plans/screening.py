@@ -4,10 +4,11 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
+from casesift.operators.contingency import independence_tests
 from casesift.operators.corrections import FALSE_DISCOVERY, FAMILYWISE, adjust_p_values, significance_flag
 from casesift.operators.correlation import masked_matrix, pearson, spearman
 from casesift.operators.encoding import Input, input_vector
@@ -20,7 +21,8 @@ from casesift.operators.tally import tally_columns
 from casesift.plans.inputs import Design, accepted_exams, cell_tally, cleaned_tally, exam_design
 from casesift.plans.preparation import take_in_case_files
 from casesift.roles import EXAM, CaseLayout, Roles
-from casesift.sources.catalog import load
+from casesift.sources.catalog import find_table, load
+from casesift.sources.paths import require_path
 from casesift.sources.scratch import materialize
 from casesift.sources.tables import output_folder, write_table
 
@@ -28,17 +30,33 @@ _log = logging.getLogger(__name__)
 
 CORRELATIONS = {"kendall": kendall, "pearson": pearson, "spearman": spearman}
 
+# For Kendall's tau, each value of a feature with at most this many gets its own bin.
+_FEW_VALUES = 1_500
+
 ORDER_LINE_ROLES = Roles(
-    label="returned",
+    label="l_returnflag",
     quantitative=("l_quantity", "l_extendedprice", "l_discount", "l_tax"),
     categorical=("l_linestatus", "l_linenumber"),
 )
 
 
+def _known_levels(design: Design, columns: Sequence[Input]) -> dict[int, list[float]]:
+    """By position, all values of the label, of the indicators, and of the tallied features that have few."""
+    measured = [source.feature for source in design.inputs if source.level is None]
+    values = design.counts.where(F.col("feature").isin(measured) & F.col("value").isNotNull())
+    place = F.row_number().over(Window.partitionBy("feature").orderBy("value"))
+    lowest = {feature: [] for feature in measured}
+    for row in values.withColumn("place", place).where(F.col("place") <= _FEW_VALUES + 1).collect():
+        lowest[row.feature].append(row.value)
+    levels = {position: lowest.get(source.feature, [0.0, 1.0]) for position, source in enumerate(columns)}
+    return {position: values for position, values in levels.items() if len(values) <= _FEW_VALUES}
+
+
 def _correlations(design: Design, method: str) -> DataFrame:
     columns = [Input(design.label), *design.inputs]
     vectors = design.cleaned.withColumn("features", input_vector(columns))
-    return masked_matrix(CORRELATIONS[method](vectors, len(columns)), columns)
+    hints = {"levels": _known_levels(design, columns)} if method == "kendall" else {}
+    return masked_matrix(CORRELATIONS[method](vectors, len(columns), **hints), columns)
 
 
 def _as_levels(table: DataFrame) -> DataFrame:
@@ -57,10 +75,35 @@ def screen_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(cleaned_tally(spark, data_dir, ["site_id"]), EXAM.roles, ["site_id"])
 
 
+def screen_any_table(
+    spark: SparkSession,
+    path: str,
+    label: str,
+    quantitative: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+    positive: str = "",
+) -> DataFrame:
+    """The screening of the distinct rows of any Parquet table. For a text label, ``positive`` names class 1."""
+    require_path(spark, path, "table")
+    return screen_table(spark.read.parquet(path).distinct(), Roles(label, quantitative, categorical), positive or None)
+
+
 def screen_labelled_table(spark: SparkSession, data_dir: str, roles: Roles = ORDER_LINE_ROLES) -> DataFrame:
     """The screening of a table that has text categories and no key: which order lines are returned."""
-    lines = load(spark, data_dir, "lineitem").distinct()
-    return screen_table(lines.withColumn("returned", (F.col("l_returnflag") == "R").cast("int")), roles)
+    path = find_table(spark, data_dir, "lineitem")
+    return screen_any_table(spark, path, roles.label, roles.quantitative, roles.categorical, positive="R")
+
+
+def screen_categories(spark: SparkSession, path: str, label: str, features: Sequence[str] = ()) -> DataFrame:
+    """Test categorical features of a Parquet table's distinct rows against a label with any number of classes."""
+    require_path(spark, path, "table")
+    return independence_tests(spark.read.parquet(path).distinct(), Roles(label, categorical=features))
+
+
+def screen_text_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the status, number and supplier of an order line bear on its return flag."""
+    features = ("l_linestatus", "l_linenumber", "l_suppkey")
+    return screen_categories(spark, find_table(spark, data_dir, "lineitem"), "l_returnflag", features)
 
 
 def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +209,10 @@ def adjust_p_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     screen_features,
     screen_by_site,
+    screen_any_table,
     screen_labelled_table,
+    screen_categories,
+    screen_text_label,
     kendall_matrix,
     exam_correlations,
     feature_histogram,

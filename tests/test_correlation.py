@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from casesift.operators.binning import even_bins
 from casesift.operators.correlation import pearson, spearman
 from casesift.operators.kendall import Sizing, kendall
 from casesift.plans import markers, screening
@@ -38,14 +39,33 @@ def awkward_vectors(rows: int) -> np.ndarray:
 
 @pytest.mark.parametrize(
     "sizing",
-    [Sizing(), Sizing(least_bins=1), Sizing(bin_rows=16, task_elements=400)],
-    ids=["usual", "one bin", "bands of bands"],
+    [Sizing(), Sizing(least_bins=1), Sizing(bin_rows=16, task_elements=400), Sizing(fan_in=2)],
+    ids=["usual", "one bin", "bands of bands", "a tree of tasks"],
 )
 def test_kendall_is_exact_however_the_work_is_cut(spark, sizing):
     vectors = awkward_vectors(500)
     assert_rows(kendall(vector_frame(spark, vectors), vectors.shape[1], sizing=sizing), kendall_rows(vectors))
 
 
+def test_counted_bins_are_bounded_whatever_the_spread_of_values(spark):
+    rng = np.random.default_rng(2)
+    wild = [10.0 ** rng.uniform(-300, 300, 2000) * rng.choice([-1, 1], 2000), 1 + rng.integers(0, 90, 2000) * 2.0**-52]
+    vectors = np.column_stack([awkward_vectors(2000), *wild, rng.choice([-0.0, 0.0], 2000)])
+    positions = range(vectors.shape[1])
+    for position, bins in even_bins(vector_frame(spark, vectors), len(positions), positions, lambda _: 20).items():
+        values = vectors[np.isfinite(vectors[:, position]), position]
+        held = [values[bins.of(values) == number] for number in range(len(bins.lows))]
+        assert sum(map(len, held)) == len(values) and len(held) <= 2 * 20
+        assert [len(set(own)) > 1 for own in held] == bins.mixed.tolist()
+        assert all(len(own) < 2 * -(-len(values) // 20) for own, is_mixed in zip(held, bins.mixed) if is_mixed)
+
+
+def test_the_exam_matrix_takes_its_bins_from_the_tally(spark, small_tables, monkeypatch):
+    monkeypatch.delattr("casesift.operators.binning._scan")
+    monkeypatch.delattr("casesift.operators.kendall._stripe_counts")
+    assert screening.kendall_matrix(spark, small_tables).where("tau != 0").count() > 0
+
+
 @pytest.mark.parametrize("tolerance", [0.02, 0.2])
 def test_approximate_kendall_keeps_its_tolerance(spark, tolerance):
     vectors = awkward_vectors(3000)

@@ -1,14 +1,19 @@
 """Rank tests, contingency tests, corrections and profiles."""
 
+import math
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from casesift.operators.contingency import independence_tests
 from casesift.operators.corrections import adjust_p_values
 from casesift.operators.profiles import histogram
 from casesift.operators.significance import chi_square, mann_whitney, screen_table
 from casesift.plans import markers, markers_sql, scores, scores_sql, screening, screening_sql
 from casesift.roles import Roles
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 # Class counts by level for 303 cases, with their known statistics and p-values.
 KNOWN_CONTINGENCY = {
@@ -111,3 +116,52 @@ def test_the_maximum_is_in_the_last_bin_and_a_constant_gets_a_range(spark, monke
     expected = [(None, bin, 0.0, 4.0, n, n / 2) for bin, n in enumerate([1, 0, 0, 1])]
     expected += [("flat", bin, 6.5, 7.5, n, n * 4.0) for bin, n in enumerate([0, 0, 1, 0])]
     assert_rows(histogram(values, ["name"], bins=4), expected)
+
+
+def test_corrections_worked_by_hand(spark):
+    tests = spark.createDataFrame(zip([0] * 4, "abcd", [0.01, 0.03, 0.04, 0.5]), "study int, test string, p double")
+    expected = {
+        "sidak": [0.03940399, 0.11470719, 0.15065344, 0.9375],
+        "holm_sidak": [0.03940399, 0.087327, 0.087327, 0.5],
+        "hochberg": [0.04, 0.08, 0.08, 0.5],
+        "by": [1 / 12, 1 / 9, 1 / 9, 1],
+    }
+    adjusted = adjust_p_values(tests, ["study"], "test", list(expected)).orderBy("test").toPandas()
+    for method, values in expected.items():
+        assert list(adjusted[f"p_{method}"]) == pytest.approx(values)
+
+
+def test_a_text_label_screens_like_its_indicator(spark):
+    rows = [("no", 1, "x"), ("no", 2, "x"), ("no", 4, "y"), ("yes", 3, "y"), ("yes", 5, "z"), (None, 9, "z")]
+    cases = spark.createDataFrame(rows, "answer string, size int, kind string")
+    roles = Roles("answer", ["size"], ["kind"])
+    for positive, named in (("yes", None), ("no", "no")):
+        expected = screen_table(cases.withColumn("answer", F.col("answer") == positive), roles).collect()
+        assert_rows(screen_table(cases, roles, named), expected)
+    with pytest.raises(ValueError, match="name the positive one"):
+        screen_table(cases, Roles("kind", ["size"]))
+
+
+def plain_independence(cases: pd.DataFrame, label: str, feature: str) -> tuple:
+    observed = pd.crosstab(cases[feature], cases[label]).to_numpy()
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    dof = (observed.shape[0] - 1) * (observed.shape[1] - 1)
+    statistic = ((np.abs(observed - expected) - 0.5 * (dof == 1)) ** 2 / expected).sum()
+    return feature, observed.sum(), *observed.shape, dof, statistic
+
+
+def test_many_classes_match_full_contingency_tables(spark, medium_tables):
+    lines = run_sql("SELECT DISTINCT * FROM lineitem", medium_tables).to_pandas()
+    features = "l_linestatus", "l_linenumber", "l_suppkey"
+    expected = [plain_independence(lines, "l_returnflag", name) for name in features]
+    assert_rows(screening.screen_text_label(spark, medium_tables).drop("p", "p_bon", "significant"), expected)
+
+
+def test_empty_cells_constant_features_and_gaps_in_an_independence_test(spark):
+    rows = [("a", "x", 0.0, None)] * 9 + [("a", "y", -0.0, None), ("A", "y", 0.0, None), (None, "z", 1.0, None)] * 6
+    rows.append(("a ", None, math.nan, None))
+    cases = spark.createDataFrame(rows, "label string, sparse string, same double, none int")
+    tests = independence_tests(cases, Roles("label", categorical=["sparse", "same", "none"]))
+    *sparse, statistic = plain_independence(cases.dropna(subset=["label", "sparse"]).toPandas(), "label", "sparse")
+    p = math.erfc(math.sqrt(statistic / 2))
+    assert_rows(tests, [(*sparse, statistic, p, 3 * p, "No"), ("same", 21, 1, 2, 0, 0.0, 1.0, 1.0, "No")])
