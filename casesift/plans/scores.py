@@ -13,6 +13,7 @@ from casesift.operators.metrics import (
     loss_summary,
     roc_points,
 )
+from casesift.operators.paired_areas import compare_areas
 from casesift.operators.sketches import approx_roc
 from casesift.plans.inputs import SCORE_KEYS, accepted_exams, usable_scores
 from casesift.roles import EXAM
@@ -42,6 +43,11 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_with_auc(_scores(spark, data_dir), ["model"]).select("model", "n_pos", "n_neg", "score_auc")
 
 
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of models, whether their areas differ on the cases that both scored, Bonferroni-corrected."""
+    return compare_areas(_scores(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC curve, without the points that add nothing to the line."""
     return roc_points(_scores(spark, data_dir), ["model"])
@@ -78,6 +84,7 @@ JOBS = (
     align_scores,
     classification_metrics,
     score_auc,
+    paired_auc_test,
     roc_curve,
     approx_roc_curve,
     score_log_loss,
