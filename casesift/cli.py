@@ -1,7 +1,7 @@
 """The command line: ``python -m casesift JOB INPUT [options]``.
 
-Every public job is a command. Its first argument after the session is the input, and those of its other
-arguments that are plain values become options.
+Every public job is a command. Its required arguments after the session, starting with the input, are typed in
+order, and those of its other arguments that are plain values become options.
 """
 
 import argparse
@@ -12,41 +12,55 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from casesift.plans import baselines, logs, markers, networks, preparation, scores, screening, splitting, study
+from casesift.plans import baselines, logs, markers, networks, preparation, scores, screening, serving, splitting, study
 from casesift.session import build_session
 from casesift.sources.tables import write_table
 from casesift.streaming import exams, monitors
-from casesift.training.search import Config
 
-_MODULES = (preparation, splitting, screening, markers, networks, baselines, study, logs, scores, exams, monitors)
+_BATCH = (preparation, splitting, screening, markers, networks, baselines, study, serving, logs, scores)
+_MODULES = (*_BATCH, exams, monitors)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 
+def _is_record(value: object) -> bool:
+    return hasattr(value, "_fields")
+
+
 def _options(job: Callable) -> dict[str, object]:
-    """The job's arguments that can be typed, with their defaults. A configuration is typed setting by setting."""
+    """The job's arguments that can be typed, with their defaults. A record, such as a configuration, gives several."""
     found = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if isinstance(parameter.default, Config):
+        if _is_record(parameter.default):
             found |= parameter.default._asdict()
-        elif isinstance(parameter.default, (int, float, str)):
+        elif isinstance(parameter.default, (int, float, str, tuple)):
             found[name] = parameter.default
     return found
 
 
+def _how_to_type(default: object) -> dict:
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, tuple):
+        return {"nargs": "*", "type": type(default[0]) if default else str}
+    return {"type": type(default)}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casesift", description="Screen features and classify cases on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
-        command.add_argument("input", metavar=list(inspect.signature(job).parameters)[1].upper())
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, metavar=parameter.name.upper())
         command.add_argument("--output", help="the folder for the job's tables and for its result")
         command.add_argument("--master", help="the Spark master, such as local[*]; default: the configured one")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to print")
         for option, default in _options(job).items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            command.add_argument(flag, default=default, help=f"default: {default}", **_how_to_type(default))
     return parser
 
 
@@ -59,10 +73,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[given["job"]]
     accepted = inspect.signature(job).parameters
     arguments = {name: value for name, value in given.items() if name in accepted}
-    if "config" in accepted:
-        arguments["config"] = Config(*(given[setting] for setting in Config._fields))
+    for name, parameter in accepted.items():
+        if _is_record(parameter.default):
+            arguments[name] = parameter.default._make(given[field] for field in parameter.default._fields)
     try:
-        result = job(build_session(given["master"]), given["input"], **arguments)
+        result = job(build_session(given["master"]), **arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"casesift: {problem}\n")
     if given["output"] and "output" not in accepted:

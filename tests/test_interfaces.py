@@ -24,6 +24,15 @@ def test_a_configuration_is_given_setting_by_setting(spark, small_tables, tmp_pa
     assert {(row.arch, row.n_iter) for row in read_table(spark, str(tmp_path / "report")).collect()} == {("1", 3)}
 
 
+def test_switches_lists_and_further_required_arguments(spark, small_tables, tmp_path):
+    output = ["--output", str(tmp_path)]
+    main(["holdout_report", small_tables, "--n-iter", "3", "--drop-first", "--no-early-stop", *output])
+    assert read_table(spark, str(tmp_path / "model" / "inputs")).where("input_name = 'sex_0'").isEmpty()
+    table, options = f"{small_tables}/lineitem.parquet", ["--features", "l_tax", "l_discount", *output]
+    main(["screen_categories", table, "l_returnflag", *options])
+    assert read_table(spark, str(tmp_path / "screen_categories")).count() == 2
+
+
 def test_an_absent_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["explore_case_files", str(tmp_path / "nothing")])
