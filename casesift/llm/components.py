@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """
     edges = _pointing_down(links.withColumn("moved", F.lit(True)))
     while True:
-        parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
+        # Spark splits a skewed join only if neither side comes straight from an aggregate.
+        parents = workspace.materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
         is_in_tree = F.col("other") == F.col("parent")
         stepped = (
             edges.join(parents, "node")
