@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from casesift.functions.columns import quoted
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -35,12 +37,28 @@ def slices(batches: Iterable[pa.RecordBatch], source: str | int) -> Iterator[pa.
     """Cut batches evenly, between rows, so that each part holds about ``SLICE_BYTES`` of a text or array column."""
     for batch in filter(len, batches):
         ends = np.cumsum(_row_bytes(batch.column(source)))
-        n_parts = ends[-1] // SLICE_BYTES + 1
+        n_parts = max(round(ends[-1] / SLICE_BYTES), 1)
         cuts = np.searchsorted(ends, ends[-1] * np.arange(1, n_parts) / n_parts)
         for start, stop in pairwise(sorted({0, *cuts.tolist(), len(batch)})):
             yield batch.slice(start, stop - start)
 
 
+def map_batches(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over texts. Unless the session has its own limit, its Arrow batches are limited to a slice.
+
+    Spark's usual batches of texts take hundreds of megabytes per executor, outside the heap and in Python.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES)
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(tidily, schema)
+
+
 def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
     """Add the columns of the schema ``added``, which ``compute`` makes from slices of the column ``source``.
 
@@ -59,7 +77,7 @@ def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], S
             yield pa.record_batch([*map(part.column, carried), *computed], schema.names)
 
     # Columns are passed by place, since Spark would misread a name with a dot in it.
-    return frame.toDF(*[f"_{place}" for place in range(len(names))]).mapInArrow(extend, schema)
+    return map_batches(frame.toDF(*[f"_{place}" for place in range(len(names))]), extend, schema)
 
 
 def with_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:

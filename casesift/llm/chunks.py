@@ -12,6 +12,9 @@ from casesift.llm.words import Words, list_array
 SEPARATORS = " \n"
 MEMO_BYTES = 64 << 20
 
+_MEMO_PARTS = 500
+_CHUNKS_PER_CALL = 512
+
 
 def _white_space_endings() -> np.ndarray:
     """For every two bytes, whether they can be the last two of a text that ends in white space."""
@@ -40,31 +43,30 @@ def split_chunks(texts: pa.Array) -> Words:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk, and remembers the ids of recent chunks, up to ``MEMO_BYTES``."""
+    """Encodes texts chunk by chunk, and remembers the ids of the last encoded chunks, up to ``MEMO_BYTES``."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray]):
         self._encode_chunks = encode_chunks
-        self._chunks = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         chunks = split_chunks(texts)
-        ids = self._look_up(chunks.vocabulary).take(chunks.codes)
+        ids = self._look_up(chunks.vocabulary.cast(pa.string())).take(chunks.codes)
         return list_array(ids.offsets.to_numpy()[chunks.offsets], ids.values)
 
     def _look_up(self, wanted: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._chunks, wanted)
-        known = places.drop_null().to_numpy()
+        places = pc.index_in(self._memo["chunk"], wanted)
+        known, found = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid()).chunks
         unknown = np.delete(np.arange(len(wanted)), known)
-        encoded = self._encode_chunks(wanted.take(unknown).to_numpy(zero_copy_only=False).tolist())
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), encoded])
-        found = found.take(np.argsort(np.concatenate([known, unknown])))
-
-        chunks = pa.concat_arrays([wanted, self._chunks.filter(places.is_null())])
-        ids = pa.concat_arrays([found, self._ids.filter(places.is_null())])
-        n_kept = len(chunks) * MEMO_BYTES // max(chunks.nbytes + ids.nbytes, MEMO_BYTES)
-        self._chunks, self._ids = chunks[:n_kept], ids[:n_kept]
-        return found
+        new = wanted.take(unknown)
+        calls = (new.slice(start, _CHUNKS_PER_CALL) for start in range(0, len(new), _CHUNKS_PER_CALL))
+        encoded = [self._encode_chunks(some.to_numpy(zero_copy_only=False).tolist()) for some in calls]
+        encoded = pa.chunked_array(encoded, self._memo["ids"].type).combine_chunks()
+
+        self._memo = pa.concat_tables([self._memo, pa.table({"chunk": new, "ids": encoded})])
+        while self._memo.nbytes > MEMO_BYTES or self._memo["ids"].num_chunks > _MEMO_PARTS:
+            self._memo = pa.Table.from_batches(self._memo.to_batches()[1:], self._memo.schema)
+        return pa.concat_arrays([*found, encoded]).take(np.argsort(np.concatenate([known, unknown])))
 
 
 def with_end_id(ids: pa.ListArray, end_id: int) -> pa.ListArray:

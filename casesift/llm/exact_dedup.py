@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from casesift.llm.batches import column
+from casesift.llm.batches import column, map_batches
 from casesift.llm.words import list_array, offsets_of
 from casesift.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _merge_locally(rows: DataFrame) -> DataFrame:
     """The winning row of each text in each batch, with the ids of its ``members``, its own first."""
     schema = StructType([*rows.schema, StructField("members", ArrayType(rows.schema["keep_id"].dataType))])
-    return rows.mapInArrow(_merge_batches, schema).withColumn("group_size", F.size("members").cast("long"))
+    return map_batches(rows, _merge_batches, schema).withColumn("group_size", F.size("members").cast("long"))
 
 
 def _merge(contenders: DataFrame, *keys: str) -> DataFrame:

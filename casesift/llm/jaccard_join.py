@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casesift.llm.batches import column, slices
+from casesift.llm.batches import column, map_batches, slices
 from casesift.llm.components import connected_components
 from casesift.llm.ngram_counts import Block, Grams, per_document, store_blocks
 from casesift.llm.words import list_array, offsets_of, owners_of, places_of, sorted_distinct
@@ -124,7 +124,7 @@ class PrefixIndex:
             for part in slices(batches, "shared"):
                 yield pa.record_batch(_prefix_postings(part, exact), schema.names)
 
-        postings = sets.mapInArrow(post, schema).select("shingle", F.struct(*_POSTING).alias("posting"))
+        postings = map_batches(sets, post, schema).select("shingle", F.struct(*_POSTING).alias("posting"))
         self.postings = workspace.materialize(postings)
 
     def _may_link(self, x: Column, y: Column) -> Column:

@@ -4,6 +4,7 @@ The method is that of Jauhiainen et al. (2016). A word is a lower-cased run of l
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.llm.batches import PerWorker, slices, valid_text, with_text_columns
+from casesift.llm.batches import PerWorker, map_batches, slices, valid_text, with_text_columns
 from casesift.llm.words import Words, hash_strings, offsets_of, owners_of, places_of, split_words, trailing_keys
 from casesift.operators.frames import collect_bounded, local_frame
 from casesift.sources.scratch import Workspace
@@ -69,7 +70,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "word": words.vocabulary, "n": counts})
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], max_ngram: int) -> Iterator[pa.RecordBatch]:
+def _count_features(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, part in _by_language(batches, "word"):
         for level in range(max_ngram + 1):
             keys, owners = _features(part["word"], level)
@@ -91,10 +92,8 @@ def fit_languages(
     labelled = docs.select(valid_text(lang_col).alias("lang"), valid_text(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull()).fillna("")
     total = F.sum("n").alias("n")
-    words = labelled.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(total)
-    features = words.mapInArrow(
-        lambda batches: _count_features(batches, max_ngram), "lang string, level int, key long, n long"
-    )
+    words = map_batches(labelled, _count_words, "lang string, word string, n long").groupBy("lang", "word").agg(total)
+    features = map_batches(words, partial(_count_features, max_ngram), "lang string, level int, key long, n long")
     with Workspace() as workspace:
         counts = workspace.materialize(features.groupBy("lang", "level", "key").agg(total))
         most_totals = MAX_LANGUAGES * (max_ngram + 1)

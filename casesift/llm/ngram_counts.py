@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from casesift.llm.batches import slices
+from casesift.llm.batches import map_batches, slices
 from casesift.llm.words import (
     count_words,
     hash_strings,
@@ -103,7 +103,7 @@ def store_blocks(docs: DataFrame, doc_id: Column, text: Column, workspace: Works
             lists = [list_array(np.array([0, len(part)]), values) for values in part.columns]
             yield pa.record_batch([*lists, [count_words(part["text"])]], schema.names)
 
-    blocks = texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = map_batches(texts, gather, schema).withColumn("block", F.monotonically_increasing_id())
     table = workspace.materialize(blocks, _BLOCK_FILES)
     return Blocks(table.drop("n_words"), table.agg(F.sum("n_words")).first()[0] or 0)
 
@@ -126,7 +126,7 @@ def explode_ngrams(blocks: Blocks, grams: Grams, n_shards: int) -> DataFrame:
                 lists = [list_array(offsets_of(sizes), values) for values in (keys, counts.astype(np.int32))]
                 yield pa.record_batch([pa.repeat(block, len(shards)), shards, *lists], schema.names)
 
-    return blocks.table.select("block", "texts").mapInArrow(explode, schema)
+    return map_batches(blocks.table.select("block", "texts"), explode, schema)
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:

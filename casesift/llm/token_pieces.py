@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from casesift.llm.batches import PerWorker, column, slices, valid_text
+from casesift.llm.batches import PerWorker, column, map_batches, slices, valid_text
 from casesift.llm.chunks import ChunkEncoder, with_end_id
 from casesift.llm.words import list_array, offsets_of, owners_of, places_of
 
 ID_BYTES = 4
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-_CHUNKS_PER_CALL = 512
 
 
 def _splits_at_words(config: dict) -> bool:
@@ -39,12 +37,9 @@ def _build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            encoding = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-        return list_array(offsets_of(lengths), np.array(ids, np.int32))
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(encoding.word_ids, minlength=len(chunks))
+        return list_array(offsets_of(lengths), np.array(encoding.ids, np.int32))
 
     return ChunkEncoder(encode_chunks) if _splits_at_words(json.loads(tokenizer.to_str())) else encode_texts
 
@@ -81,4 +76,4 @@ def token_pieces(
             ids = with_end_id(encoder.get()(part["text"].fill_null("")), end_id)
             yield pa.record_batch(_cut(part["doc_id"], ids, capacity), schema.names)
 
-    return texts.mapInArrow(tokenise, schema)
+    return map_batches(texts, tokenise, schema)
