@@ -1,7 +1,9 @@
 """Filtering URLs by a list of host and path rules, and by association rules mined from labelled URLs."""
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,13 +11,16 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.llm.batches import PerWorker, column, valid_text, with_computed
-from casesift.operators.frames import broadcast_if_small, collect_bounded
+from casesift.llm.batches import PerWorker, column, map_batches, valid_text, with_computed
+from casesift.operators.frames import collect_bounded
 from casesift.sources.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 MAX_MINED_RULES = 200_000
 
+# FP-growth lists every frequent subset of a basket, and these double with each token.
+_BASKET_TOKENS = 10
+
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -77,24 +82,64 @@ class _RuleIndex:
         for number, tokens in enumerate(token_sets):
             self._filed[min(tokens, key=n_rules.get)].append((number, tokens))
 
-    def first_match(self, tokens: Iterable[str]) -> int | None:
+    def matches(self, tokens: Iterable[str]) -> list[int]:
+        """The numbers of the rules whose tokens are all among these."""
         present = set(tokens)
-        filed = (entry for token in present for entry in self._filed.get(token, ()))
-        return min((number for number, needed in filed if needed <= present), default=None)
-
-
-def _baskets(urls: DataFrame, least_count: float, blocked_share: float, max_tokens: int) -> DataFrame:
-    """Each URL's verdict and frequent tokens; of too many, those whose share of blocked URLs is most unusual."""
-    occurrences = urls.select("number", "blocked", F.explode("tokens").alias("token"))
-    bias = F.abs(F.count_if("blocked") / F.count("*") - blocked_share)
-    frequent = occurrences.groupBy("token").agg(F.count("*").alias("n"), bias.alias("bias"))
-    ranked = F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("bias", "token"))), asc=False)
-    return (
-        occurrences.join(broadcast_if_small(frequent.where(F.col("n") >= least_count)), "token", "left")
-        .groupBy("number", "blocked")
-        .agg(F.slice(ranked.token, 1, max_tokens).alias("tokens"))
-        .select(F.array_append("tokens", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("items"))
-    )
+        return [number for token in present for number, needed in self._filed.get(token, ()) if needed <= present]
+
+
+def _baskets(tokens: Sequence[str], rule_tokens: int) -> Iterable[Sequence[str]]:
+    """The tokens as one basket or, if there are many, as small baskets that hold every ``rule_tokens`` of them."""
+    if len(tokens) <= _BASKET_TOKENS:
+        return [tokens]
+    parts = batched(sorted(tokens), _BASKET_TOKENS // rule_tokens)
+    return (sum(some, ()) for some in combinations(parts, rule_tokens))
+
+
+def _frequent_sets(urls: DataFrame, least_count: int, rule_tokens: int, workspace: Workspace) -> list[frozenset]:
+    """By FP-growth, at least all combinations of tokens that ``least_count`` URLs with the same verdict have."""
+    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    rows = collect_bounded(counts.where(F.col("count") >= least_count), MAX_MINED_RULES, "frequent URL tokens")
+    frequent = {row.token for row in rows}
+
+    def to_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        baskets = (
+            [*basket, url["verdict"]]
+            for batch in batches
+            for url in batch.to_pylist()
+            for basket in _baskets([token for token in url["tokens"] if token in frequent], rule_tokens)
+        )
+        return (pa.record_batch({"items": some}) for some in batched(baskets, 10_000))
+
+    baskets = workspace.materialize(map_batches(urls, to_baskets, "items array<string>"))
+    partitions = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # FP-growth multiplies the support back into a count and rounds that up.
+    growth = FPGrowth(minSupport=(least_count - 0.5) / baskets.count(), numPartitions=partitions)
+    itemsets = growth.fit(baskets).freqItemsets.withColumn("tokens", F.array_except("items", F.lit([ALLOW, BLOCK])))
+    with_verdict = itemsets.where(F.size("tokens").between(1, F.least(F.size("items") - 1, F.lit(rule_tokens))))
+    found = collect_bounded(with_verdict.select("tokens"), MAX_MINED_RULES, "token combinations; raise the support")
+    return list({frozenset(row.tokens) for row in found})
+
+
+def _verdict_counts(urls: DataFrame, token_sets: Sequence[frozenset]) -> list[Counter]:
+    """For each combination, the verdicts of all URLs that have it."""
+    index = PerWorker(urls.sparkSession, _RuleIndex, token_sets)
+    matched = with_computed(urls, "tokens", lambda lists: [map(index.get().matches, lists.tolist())], "sets array<int>")
+    counts = [Counter() for _ in token_sets]
+    # At most two rows per combination.
+    for number, verdict, n in matched.select(F.explode("sets"), "verdict").groupBy("col", "verdict").count().collect():
+        counts[number][verdict] = n
+    return counts
+
+
+def _without_shadowed(rules: Sequence[MinedRule]) -> list[MinedRule]:
+    """Drop the rules that can never come first, because an earlier one needs only some of their tokens."""
+    kept = {}
+    for rule in rules:
+        subsets = (some for size in range(len(rule.tokens) + 1) for some in combinations(rule.tokens, size))
+        if not any(frozenset(some) in kept for some in subsets):
+            kept[rule.tokens] = rule
+    return list(kept.values())
 
 
 def mine_rules(
@@ -104,40 +149,37 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    max_tokens: int = 10,
+    rule_tokens: int = 3,
 ) -> list[MinedRule]:
-    """Find by FP-growth the token combinations that tell blocked URLs from allowed ones, most confident first.
+    """All combinations of up to ``rule_tokens`` tokens that tell blocked URLs from allowed ones, most confident first.
 
     A rule must hold for ``min_support`` of the distinct URLs, for ``min_count`` of them, and for ``min_confidence`` of
-    those with its tokens. A rule that an earlier one would always precede is dropped. Each URL brings its
-    ``max_tokens`` most telling tokens, since the combinations double with every token.
-
-    A repeated URL counts once, as blocked if any of its rows is. Rows without a label or without tokens are
-    ignored, as are other columns. An empty table gives no rules.
+    those with its tokens. Every token of every URL counts, however long it is. A repeated URL counts once, as blocked
+    if any of its rows is. Rows without a label or without tokens are ignored, as are other columns. An empty table
+    gives no rules.
     """
+    if not 1 <= rule_tokens <= _BASKET_TOKENS:
+        raise ValueError(f"A rule can have from 1 to {_BASKET_TOKENS} tokens")
     rows = labelled.select(valid_text(url_col).alias("url"), column(blocked_col).cast("boolean").alias("blocked"))
-    distinct = rows.dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
-    number, tokens = F.monotonically_increasing_id().alias("number"), url_tokens(F.col("url")).alias("tokens")
+    distinct = rows.dropna().groupBy("url").agg(F.when(F.max("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"))
     with Workspace() as workspace:
-        urls = workspace.materialize(distinct.select(number, tokens, "blocked")).where(F.size("tokens") > 0)
-        n_urls, n_blocked = urls.agg(F.count("*"), F.count_if("blocked")).first()
-        least_count = max(min_count, min_support * n_urls, 1)
+        urls = workspace.materialize(distinct.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
+        urls = urls.where(F.size("tokens") > 0)
+        n_urls = urls.count()
+        least_count = max(min_count, math.ceil(min_support * n_urls), 1)
         if n_urls < least_count:
             return []
-        baskets = workspace.materialize(_baskets(urls, least_count, n_blocked / n_urls, max_tokens))
-        partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # FP-growth multiplies its support back into a count and rounds up, so the support errs on the low side.
-        support = (least_count - 1e-6) / n_urls
-        growth = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=partitions)
-        associations = growth.fit(baskets).associationRules
-        verdict = F.col("consequent")[0]
-        verdicts = associations.where(verdict.isin(ALLOW, BLOCK)).select("antecedent", verdict, "confidence", "support")
-        found = collect_bounded(verdicts, MAX_MINED_RULES, "URL rules; raise the support or the confidence")
-
-    rules = [MinedRule(frozenset(tokens), *rest) for tokens, *rest in found]
+        token_sets = _frequent_sets(urls, least_count, rule_tokens, workspace)
+        counts = _verdict_counts(urls, token_sets)
+
+    rules = [
+        MinedRule(tokens, verdict, n / verdicts.total(), n / n_urls)
+        for tokens, verdicts in zip(token_sets, counts)
+        for verdict, n in verdicts.items()
+        if n >= least_count and n / verdicts.total() >= min_confidence
+    ]
     rules.sort(key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), sorted(rule.tokens), rule.verdict))
-    index = _RuleIndex([rule.tokens for rule in rules])
-    return [rule for number, rule in enumerate(rules) if index.first_match(rule.tokens) == number]
+    return _without_shadowed(rules)
 
 
 def judge_urls(
@@ -162,7 +204,8 @@ def judge_urls(
 
     def match(token_lists: pa.Array) -> list[pa.Array]:
         index, outcomes = shared.get()
-        return outcomes.take(pa.array(map(index.first_match, token_lists.to_pylist()), pa.int32())).flatten()
+        firsts = [min(index.matches(tokens), default=None) for tokens in token_lists.tolist()]
+        return outcomes.take(pa.array(firsts, pa.int32())).flatten()
 
     url = valid_text(url_col)
     parts = {"host": url_host(url), "path": url_path(url), "mined_rule": url_tokens(url)}

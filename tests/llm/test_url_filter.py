@@ -1,7 +1,7 @@
 """Listed and mined URL rules. The hosts are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, compress, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,5 +73,14 @@ def test_repeats_count_once_and_many_shared_tokens_stay_tractable(spark):
     rows = [("http://once.test/", True)] * 50 + [(None, True), ("http://unlabelled.test/", None), ("no scheme", True)]
     rows += [(f"http://long.invalid/{long_path}/{number}", False) for number in range(6)]
     rules = mine_rules(local_frame(spark, rows, "url string, blocked boolean"))
-    assert len(rules) == 10 and {rule.verdict for rule in rules} == {ALLOW}
+    assert len(rules) == 2 + 45 and {rule.verdict for rule in rules} == {ALLOW}
     assert mine_rules(local_frame(spark, [], "url string, blocked boolean")) == []
+
+
+def test_a_combination_is_found_however_far_apart_it_lies_in_long_urls(spark):
+    filler, rows = "/".join(letter * 2 for letter in "bcdefghinopqrstu"), []
+    for number, present in product(range(6), product([True, False], repeat=3)):
+        words = "/".join(compress(["aa", "mm", "zz"], present))
+        rows.append((f"http://long.test/{filler}/{words}/{number}", all(present)))
+    rules = mine_rules(local_frame(spark, rows, "url string, blocked boolean"))
+    assert rules == [({"path:aa", "path:mm", "path:zz"}, BLOCK, 1.0, 1 / 8)]
