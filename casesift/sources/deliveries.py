@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.sources.paths import has_match, matching, require_path
+from casesift.sources.paths import has_match, is_file, matching, require_path
 
 
 def _would_be_lost(path: str) -> bool:
@@ -18,11 +18,11 @@ def _would_be_lost(path: str) -> bool:
 def require_delivery(spark: SparkSession, path: str, what: str) -> None:
     """Stop unless ``path`` exists and Spark will read every file under it."""
     require_path(spark, path, what)
-    suspects, level = matching(spark, path), path
+    lost, level = [named for named in filter(_would_be_lost, matching(spark, path)) if is_file(spark, named)], path
     while has_match(spark, f"{level}/*"):
-        suspects += matching(spark, f"{level}/[_.]*")
+        lost += filter(_would_be_lost, matching(spark, f"{level}/[_.]*"))
         level += "/*"
-    if lost := list(filter(_would_be_lost, suspects)):
+    if lost:
         raise ValueError(f"Spark skips {what} whose names start with '_' or '.'. Rename these {len(lost)}: {lost[:10]}")
 
 

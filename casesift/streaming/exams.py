@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casesift.functions.cells import any_junk, binary_label, count_missing
 from casesift.operators.cleaning import accepted_cases, parse_cases, rejected_cases
-from casesift.operators.frames import local_frame
 from casesift.operators.scoring import Model, score_cases
 from casesift.operators.significance import chi_square
 from casesift.operators.tally import is_observed, tally_columns
 from casesift.plans.networks import stored_exam_model
 from casesift.roles import EXAM
 from casesift.sources.keyed import KeyedTable
-from casesift.sources.tables import output_folder, read_table, table_exists, write_table
+from casesift.sources.tables import output_folder
 from casesift.streaming.runtime import arrivals, run, thin_repeats
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -39,6 +38,17 @@ def daily_intake(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_counts", schema, keys=["day"])
 
 
+def category_counts(spark: SparkSession, output: str) -> KeyedTable:
+    """The level-by-class counts that ``retest_categories`` keeps."""
+    return KeyedTable(spark, f"{output}/counts", "feature string, value double, n0 long, n1 long", ["feature", "value"])
+
+
+def category_tests(spark: SparkSession, output: str) -> KeyedTable:
+    """The contingency tests that ``retest_categories`` publishes."""
+    schema = "feature string, n long, dof int, statistic double, p double"
+    return KeyedTable(spark, f"{output}/tests", schema, keys=["feature"])
+
+
 def stored_exams(spark: SparkSession, output: str) -> DataFrame:
     """The exams that ``take_in_exams`` accepted, as numbers with nulls for gaps."""
     return accepted_cases(_taken_in(spark, output, "cases"), EXAM)
@@ -99,8 +109,10 @@ def retest_categories(spark: SparkSession, data_dir: str, output: str, every: st
     counts = tally_columns(labelled, EXAM.roles.categorical, binary_label(EXAM.outcome))
 
     def publish(current: DataFrame, _: int) -> None:
-        tests = chi_square(write_table(current.where(is_observed()), f"{output}/counts"), ["feature"])
-        write_table(tests.selectExpr("feature", "n0 + n1 AS n", "dof", "statistic", "p"), f"{output}/tests")
+        stored = category_counts(current.sparkSession, output)
+        stored.merge(current.where(is_observed()))
+        tests = chi_square(stored.read(), ["feature"]).withColumn("n", F.col("n0") + F.col("n1"))
+        category_tests(current.sparkSession, output).merge(tests)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return run(spark, writer, f"{output}/checkpoints/tests", every)
@@ -124,9 +136,7 @@ def stream_chi_square(spark: SparkSession, data_dir: str, output: str | None = N
     """Bring the contingency tests up to date with the exams that have arrived, leaving gaps unfilled."""
     output = output_folder(spark, output, "stream_chi_square")
     retest_categories(spark, data_dir, output)
-    if not table_exists(spark, f"{output}/tests"):
-        return local_frame(spark, [], "feature string, n long, dof int, statistic double, p double")
-    return read_table(spark, f"{output}/tests")
+    return category_tests(spark, output).read()
 
 
 JOBS = (stream_exam_intake, stream_score_exams, stream_chi_square)
