@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casesift.functions.columns import quoted
@@ -52,13 +52,18 @@ def _evidence(labels: np.ndarray, is_open: np.ndarray, kinds: Sequence[str]) ->
     return np.where(is_open[:, None] | (labels[:, None] == np.arange(len(kinds) + 1)), 0.0, EXCLUDED)
 
 
-def _sample(examples: DataFrame, size: int) -> list:
+def _sample(examples: DataFrame, size: int) -> list[Row]:
     """Up to ``size`` distinct rows with the lowest hashes. Thinning first keeps the sort small."""
     share = 2 * size / max(examples.count(), 1)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     return examples.where(draw < share).distinct().orderBy(draw, *examples.columns).limit(size).collect()
 
 
+def _whole_spans(marks: Iterable[Row | None]) -> list[Span]:
+    spans = (Span(mark.kind, mark.start, mark.end) for mark in marks if mark)
+    return [span for span in spans if None not in span]
+
+
 def fit_pii(
     docs: DataFrame,
     text_col: str = "text",
@@ -71,13 +76,13 @@ def fit_pii(
 
     The patterns supply the labels. ``spans_col`` may add hand-made ones of any kind, as an array of ``kind``,
     ``start`` and ``end``; for names, add the capitals to ``triggers``. Doubtful matches, and tokens similar to a
-    labelled one, are left unlabelled. Null texts are ignored, and with no texts the model only spreads labels.
+    labelled one, are left unlabelled. Null texts and spans are ignored; without texts, the model only spreads labels.
     """
     annotated = column(spans_col) if spans_col else F.lit(None).cast("array<int>")
     examples = docs.select(valid_text(text_col).alias("text"), annotated.alias("spans"))
     is_useful = F.col("text").rlike(f"[{triggers}]") & (F.length("text") <= max_characters)
     sample = _sample(examples.where(is_useful), max_documents)
-    marked = [(text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in sample]
+    marked = [(text, _whole_spans(spans or ())) for text, spans in sample]
     kinds = (*KINDS, *sorted({span.kind for _, spans in marked for span in spans} - set(KINDS)))
 
     features, graphs, evidence = {}, [], []
