@@ -11,8 +11,10 @@ linked through any of its texts. A similarity equal to the threshold links. Othe
 empty table gives an empty table.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +37,12 @@ THRESHOLD = 0.8
 # The documents under one prefix shingle are compared in tiles of about this many by this many.
 TILE_SIDE = 1024
 
+# Further anchors are tried while the full join would make more comparisons than this.
+_COMPARISONS_PER_POSTING = 8
+
 # Fixed pivots cut the shingle hashes into 64 ranges per column.
 _PARITIES = [f"parity_{number}" for number in range(4)]
-_POSTING = ["position", "doc_id", "n_shingles", *_PARITIES]
+_POSTING = ["position", "n_shingles", "doc_id", *_PARITIES]
 
 
 class Similarities(NamedTuple):
@@ -92,7 +97,7 @@ def _prefix_postings(sets: pa.RecordBatch, threshold: Fraction) -> list:
     for number in range(len(_PARITIES)):
         running = np.bitwise_xor.accumulate(bits * (ranges // np.uint64(64) == number)).view(np.int64)
         parities.append(running[offsets[owners + 1] - 1] ^ running[chosen])
-    return [shingles[chosen], positions[chosen], sets["doc_id"].take(owners), sizes[owners], *parities]
+    return [shingles[chosen], positions[chosen], sizes[owners], sets["doc_id"].take(owners), *parities]
 
 
 class PrefixIndex:
@@ -143,26 +148,37 @@ class PrefixIndex:
         ends = F.least(x.doc_id, y.doc_id).alias("a"), F.greatest(x.doc_id, y.doc_id).alias("b")
         return matches.where(self._may_link(x, y)).select(*ends).distinct()
 
-    def anchor_pairs(self) -> DataFrame:
-        """Each posting with the anchor of its shingle: the document that has the fewest rarer shingles."""
-        anchors = self.postings.groupBy("shingle").agg(F.min("posting").alias("partner"), F.count("*").alias("n"))
-        return self._pairs(self.postings.join(self._workspace.materialize(anchors.where("n > 1")), "shingle"))
+    def anchor_pairs(self, postings: DataFrame, eligible: DataFrame, priority: Column) -> DataFrame:
+        """Each posting with the anchor of its shingle: the first of the ``eligible`` postings by ``priority``."""
+        first = F.min(F.struct(priority, "posting")).posting.alias("partner")
+        anchors = self._workspace.materialize(eligible.groupBy("shingle").agg(first))
+        return self._pairs(postings.join(anchors, "shingle"))
+
+    def mixed_postings(self, grouped: DataFrame) -> DataFrame:
+        """The postings of the shingles that more than one ``group`` has, and whether each ``is_inside`` the largest."""
+        sizes = grouped.groupBy("shingle", "group").count()
+        lists = sizes.groupBy("shingle").agg(
+            F.max(F.struct("count", "group")).group.alias("largest"),
+            F.sum("count").alias("n_all"),
+            (F.sum("count") - F.max("count")).alias("n_outside"),
+        )
+        mixed = grouped.join(self._workspace.materialize(lists.where("n_outside > 0")), "shingle")
+        return self._workspace.materialize(mixed.withColumn("is_inside", F.col("group") == F.col("largest")))
 
-    def pairs_across(self, grouped: DataFrame) -> DataFrame:
-        """All candidate pairs among postings that differ in ``group``.
+    def stranded(self, mixed: DataFrame) -> DataFrame:
+        """The outside postings that come early enough in their set to link it with another set of its size."""
+        (p, q), posting = self._threshold.as_integer_ratio(), F.col("posting")
+        return mixed.where(~F.col("is_inside") & ((p + q) * posting.position <= (q - p) * posting.n_shingles))
+
+    def pairs_across(self, mixed: DataFrame) -> DataFrame:
+        """All candidate pairs among ``mixed_postings`` that differ in group.
 
         Under each shingle, only the postings outside its largest group look for partners, so a large group of near
         copies costs nothing once it is known.
         """
-        sizes = grouped.groupBy("shingle", "group").count()
-        n_outside = F.sum("count") - F.max("count")
-        tiles = sizes.groupBy("shingle").agg(
-            F.max(F.struct("count", "group")).group.alias("largest"),
-            F.ceil(n_outside / TILE_SIDE).alias("n_rows"),
-            F.ceil(F.sum("count") / TILE_SIDE).alias("n_columns"),
+        mixed = mixed.withColumns(
+            {"n_rows": F.ceil(F.col("n_outside") / TILE_SIDE), "n_columns": F.ceil(F.col("n_all") / TILE_SIDE)}
         )
-        mixed = grouped.join(self._workspace.materialize(tiles.where("n_rows > 0")), "shingle")
-        mixed = self._workspace.materialize(mixed.withColumn("is_inside", F.col("group") == F.col("largest")))
 
         def own(n_tiles: str) -> Column:
             return F.pmod(F.xxhash64("posting.doc_id"), F.col(n_tiles))
@@ -206,10 +222,39 @@ def similar_pairs(
     """
     with Workspace() as workspace:
         index = PrefixIndex(docs, n, threshold, id_col, text_col, workspace)
-        pairs = index.pairs_across(index.postings.withColumn("group", F.col("posting.doc_id")))
+        pairs = index.pairs_across(index.mixed_postings(index.postings.withColumn("group", F.col("posting.doc_id"))))
         return Similarities(materialize(index.members), materialize(index.verify(pairs)))
 
 
+def _components(index: PrefixIndex, workspace: Workspace) -> DataFrame:
+    """Link documents to anchors for as long as that halves the work left, and then run the full join on the rest.
+
+    A shingle's first anchor is its most typical document, the one with the fewest rarer shingles. If that leaves many
+    stranded, as when it merely contains what the others are copies of, the next anchors are drawn from those.
+    """
+    mixed, groups = index.postings, index.members
+    comparisons, affordable = math.inf, _COMPARISONS_PER_POSTING * mixed.count()
+    pairs = tried = workspace.materialize(index.anchor_pairs(mixed, mixed, F.col("posting.position")))
+    for turn in count():
+        links = workspace.materialize(index.verify(pairs).select("a", "b").union(groups))
+        groups = connected_components(links, workspace)
+        known = mixed.join(groups, F.col("posting.doc_id") == F.col("node"), "left")
+        group = F.coalesce("component", "posting.doc_id").alias("group")
+        mixed = index.mixed_postings(known.select("shingle", "posting", group))
+
+        stranded = index.stranded(mixed)
+        before, comparisons = comparisons, stranded.agg(F.sum(F.col("n_all") * 1.0)).first()[0] or 0
+        if comparisons <= affordable or comparisons > before / 2:
+            break
+        drawn = index.anchor_pairs(mixed, stranded, F.xxhash64(F.lit(turn), "posting.doc_id"))
+        pairs = workspace.materialize(drawn.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(pairs)
+
+    untried = index.pairs_across(mixed).join(tried, ["a", "b"], "left_anti")
+    links = workspace.materialize(index.verify(untried).select("a", "b"))
+    return connected_components(links.union(groups), workspace) if links.count() else groups
+
+
 def similarity_components(
     docs: DataFrame,
     n: int = SHINGLE_WORDS,
@@ -224,18 +269,7 @@ def similarity_components(
     """
     with Workspace() as workspace:
         index = PrefixIndex(docs, n, threshold, id_col, text_col, workspace)
-        tried = workspace.materialize(index.anchor_pairs())
-        links = workspace.materialize(index.verify(tried).select("a", "b").union(index.members))
-        groups = connected_components(links, workspace)
-
-        known = index.postings.join(groups, F.col("posting.doc_id") == F.col("node"), "left")
-        grouped = known.select("shingle", "posting", F.coalesce("component", "posting.doc_id").alias("group"))
-        untried = index.pairs_across(grouped).join(tried, ["a", "b"], "left_anti")
-        links = workspace.materialize(index.verify(untried).select("a", "b"))
-        if links.count():
-            groups = connected_components(links.union(groups), workspace)
-
-        labelled = index.profiles.join(groups, F.col("doc_id") == F.col("node"), "left")
+        labelled = index.profiles.join(_components(index, workspace), F.col("doc_id") == F.col("node"), "left")
         component_id = F.coalesce("component", "doc_id").alias("component_id")
         return materialize(labelled.select("doc_id", "n_shingles", component_id))
 

@@ -77,9 +77,14 @@ def test_a_similarity_at_the_threshold_links_and_rows_without_ids_do_not(spark):
     assert_rows(kept, [row for row in rows if row[0] not in (2, 5)])
 
 
-def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
+@pytest.mark.parametrize("misleading_anchor", [False, True])
+def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch, misleading_anchor):
     words, verified, verify = prose(random.Random(0), 200).split(), [], PrefixIndex.verify
     texts = [" ".join([*words[: number % 200], f"edit{number}", *words[number % 200 + 1 :]]) for number in range(1500)]
+    if misleading_anchor:
+        # It has the original and no shingle of its own, but is too long to link with the copies.
+        footer = prose(random.Random(1), 100)
+        texts += [" ".join([*words, footer]), *[" ".join([*words[-3:], footer])] * 1600]
 
     def recording(index, pairs):
         verified.extend(pairs.collect())
