@@ -2,8 +2,9 @@
 
 Documents are stored in blocks of a few megabytes. A block is exploded into its distinct n-grams, so even the most
 frequent n-gram is shuffled once per block. N-grams are 64-bit hashes, and both the exploded n-grams and the count
-table are partitioned into shards by hash. A row holds one shard's n-grams as sorted arrays, which keeps the shuffle
-near eight bytes per n-gram. The number of shards follows the corpus, so a task's work doesn't.
+table are partitioned into shards by hash. The number of shards follows the corpus, so a task's work doesn't. A row
+holds a block's n-grams of one shard as sorted arrays. That keeps the shuffle near eight bytes per n-gram up to some
+hundred gigabytes of text; beyond that, rows thin out towards one n-gram each.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -109,27 +110,28 @@ def store_blocks(docs: DataFrame, doc_id: Column, text: Column, workspace: Works
 
 
 def shards_for(*corpora: Blocks) -> int:
-    """Enough shards to bound their size, and to fill the shuffle partitions evenly."""
-    partitions = int(corpora[0].table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * partitions, sum(blocks.n_words for blocks in corpora) // SHARD_NGRAMS)
+    """Enough shards to bound their size, and to keep every core busy. Each shard is a partition."""
+    cores = corpora[0].table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, sum(blocks.n_words for blocks in corpora) // SHARD_NGRAMS + 1)
 
 
 def explode_ngrams(blocks: Blocks, grams: Grams, n_shards: int) -> DataFrame:
     """Rows of ``block``, ``shard``, the block's distinct ``keys`` in that shard, and their ``counts`` in the block."""
-    schema = StructType.fromDDL("block long, shard long, keys array<long>, counts array<int>")
+    schema = StructType.fromDDL("block long, shard int, keys array<long>, counts array<int>")
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"], batch["texts"]):
                 keys, counts = np.unique(Block(texts.values).ngrams(grams)[1], return_counts=True)
-                shards, sizes = np.unique((keys >> 32) * n_shards >> 32, return_counts=True)
+                shards = ((keys >> 32) + (1 << 31)) * n_shards >> 32
+                shards, sizes = np.unique(shards.astype(np.int32), return_counts=True)
                 lists = [list_array(offsets_of(sizes), values) for values in (keys, counts.astype(np.int32))]
                 yield pa.record_batch([pa.repeat(block, len(shards)), shards, *lists], schema.names)
 
-    return map_batches(blocks.table.select("block", "texts"), explode, schema)
+    return map_batches(blocks.table.select("block", "texts"), explode, schema).repartitionById(n_shards, "shard")
 
 
-def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
+def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataFrame:
     """A row per ``shard``, with the sorted ``keys`` that occur at least ``min_count`` times and their ``counts``."""
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -139,7 +141,8 @@ def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
         lists = [list_array(np.array([0, len(kept)]), values[kept]) for values in (keys, counts)]
         return pa.table([rows["shard"][:1], *lists], ["shard", "keys", "counts"])
 
-    return exploded.groupBy("shard").applyInArrow(add_up, "shard long, keys array<long>, counts array<long>")
+    table = exploded.groupBy("shard").applyInArrow(add_up, "shard int, keys array<long>, counts array<long>")
+    return table.repartitionById(n_shards, "shard")
 
 
 def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
         return rows.select(["block", "shard"]).append_column("counts", list_array(offsets, counts))
 
     by_shard = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
-    return by_shard.applyInArrow(join, "block long, shard long, counts array<long>")
+    return by_shard.applyInArrow(join, "block long, shard int, counts array<long>")
 
 
 def per_document(
@@ -174,7 +177,8 @@ def per_document(
     joined = []
     for grams in all_grams:
         exploded = explode_ngrams(blocks, grams, n_shards)
-        table = count_table(explode_ngrams(corpus, grams, n_shards)) if corpus else count_table(exploded, min_count=2)
+        counted, min_count = (explode_ngrams(corpus, grams, n_shards), 1) if corpus else (exploded, 2)
+        table = count_table(counted, n_shards, min_count)
         joined.append(workspace.materialize(join_counts(exploded, table).withColumn("n", F.lit(grams.n)), _COUNT_FILES))
 
     doc_id = StructField("doc_id", blocks.table.schema["doc_ids"].dataType.elementType)
@@ -185,5 +189,7 @@ def per_document(
         summaries = summarise(Block(stored["texts"][0].values, counts))
         return pa.table([stored["doc_ids"][0].values, *map(pa.array, summaries, types)], schema.names)
 
-    by_block = blocks.table.groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
-    return by_block.applyInArrow(finish, schema)
+    # There are about two blocks per shard.
+    sides = blocks.table, reduce(DataFrame.union, joined)
+    texts, counts = (side.repartition(2 * n_shards, "block").groupBy("block") for side in sides)
+    return texts.cogroup(counts).applyInArrow(finish, schema)
