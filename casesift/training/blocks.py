@@ -36,6 +36,9 @@ FAN_IN = 32
 _SCATTERED_COHORTS = 64
 _LEAST_PARTITION_ROWS = 1_000
 
+# With fewer elements than this, starting a task costs more than one fit's arithmetic.
+_LEAST_TASK_ELEMENTS = 1_000_000
+
 _CENSUS = "n long, positives long, digest long"
 _BLOCKS = f"{_CENSUS}, cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
 _PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).add("sums", BinaryType())
@@ -178,16 +181,19 @@ class TrainingSet:
             rows = _rearranged(rows, width, key, partition_rows)
         blocks = rows.drop(key).mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
         stored = checkpointed(blocks.withColumn("task", F.spark_partition_id()))
-        self._partitions = stored.rdd.getNumPartitions()
         with defaults(self._spark, _SCAN_SETTINGS):
-            self._blocks = stored.persist()
-        _, self.sizes, self.fingerprint = _census(self._blocks)
+            self._cached = stored.persist()
+        total, self.sizes, self.fingerprint = _census(self._cached)
+        self._partitions = stored.rdd.getNumPartitions()
+        self._blocks = self._cached.drop("n", "positives", "digest")
+        if cohorts is None and not partition_rows:
+            self._blocks = self._blocks.coalesce(max(2, total * width // _LEAST_TASK_ELEMENTS))
 
     def __enter__(self) -> "TrainingSet":
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
 
     def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
         """In one scan, each (cohort, statistic) summed over the cohort: flat, or None if it has no cases."""
