@@ -7,7 +7,7 @@ order, and those of its other arguments that are plain values become options.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -46,10 +46,9 @@ def _how_to_type(default: object) -> dict:
     return {"type": type(default)}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="casesift", description="Screen features and classify cases on Spark.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -61,16 +60,16 @@ def _parser() -> argparse.ArgumentParser:
         for option, default in _options(job).items():
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=default, help=f"default: {default}", **_how_to_type(default))
-    return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def run_job(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], argv: Sequence[str] | None = None) -> None:
+    """Offer each of ``jobs`` as a command of ``parser``, and run the one that ``argv`` asks for."""
+    _add_commands(parser, jobs)
     given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("casesift").setLevel(logging.INFO)
 
-    job = JOBS[given["job"]]
+    job = jobs[given["job"]]
     accepted = inspect.signature(job).parameters
     arguments = {name: value for name, value in given.items() if name in accepted}
     for name, parameter in accepted.items():
@@ -79,7 +78,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = job(build_session(given["master"]), **arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:
-        parser.exit(1, f"casesift: {problem}\n")
+        parser.exit(1, f"{parser.prog}: {problem}\n")
     if given["output"] and "output" not in accepted:
         result = write_table(result, f"{given['output']}/{given['job']}")
     result.show(given["show"], truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="casesift", description="Screen features and classify cases on Spark.")
+    run_job(parser, JOBS, argv)
