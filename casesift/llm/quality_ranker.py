@@ -23,7 +23,7 @@ from casesift.sources.scratch import Workspace
 PAIRS_PER_DOCUMENT = 4
 RIDGE = 1e-4
 
-_MAX_NEWTON_STEPS = 30
+_MAX_SCANS = 30
 # Quantiles come from counts of strengths in bins of this width. The ridge bounds the strengths, and so the bins.
 _BIN_WIDTH = 0.01
 _MAX_BINS = 200_000
@@ -54,29 +54,45 @@ def _strength(features: Column, weights: tuple[float, ...]) -> Column:
     return sum(features[place] * weight for place, weight in enumerate(weights))
 
 
-def _fit_weights(differences: DataFrame) -> tuple[float, ...]:
-    """Newton's method on the ridged logistic loss of all pairs; a step is one scan of winner minus loser."""
-    width, n_pairs = len(FEATURES), differences.count()
-    weights = np.zeros(width)
+def _loss_and_step(differences: DataFrame, n_pairs: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The ridged mean logistic loss of all pairs, and Newton's step from there, by one scan of winner minus loser."""
+    width = len(weights)
 
-    def slopes_and_curvatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, width))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + width + width * width)
         for batch in batches:
             gaps = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            upsets = np.exp(-np.logaddexp(0, gaps @ weights))
-            sums += np.vstack([-upsets @ gaps, (gaps.T * (upsets * (1 - upsets))) @ gaps])
-        yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
-
-    for _ in range(_MAX_NEWTON_STEPS if n_pairs else 0):
-        parts = differences.mapInArrow(slopes_and_curvatures, "slot long, value double")
-        totals = sorted(parts.groupBy("slot").agg(F.sum("value")).collect())
-        means = np.reshape([value for _, value in totals], (width + 1, width)) / n_pairs
-        step = np.linalg.solve(means[1:] + RIDGE * np.eye(width), means[0] + RIDGE * weights)
-        weights -= step
+            leads = gaps @ weights
+            upsets = np.exp(-np.logaddexp(0, leads))
+            terms = np.logaddexp(0, -leads).sum(), -upsets @ gaps, (gaps.T * (upsets * (1 - upsets))) @ gaps
+            sums += np.concatenate(terms, axis=None)
+        yield pa.record_batch({"slot": np.arange(sums.size), "value": sums})
+
+    totals = differences.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value")).collect()
+    (loss,), slope, curvature = np.split(np.array([value for _, value in sorted(totals)]) / n_pairs, [1, 1 + width])
+    step = -np.linalg.solve(curvature.reshape(width, width) + RIDGE * np.eye(width), slope + RIDGE * weights)
+    return loss + RIDGE / 2 * weights @ weights, step
+
+
+def fit_weights(differences: DataFrame) -> tuple[float, ...]:
+    """The weights of least loss for a table with one column: each pair's winning features minus its losing ones.
+
+    Where copies make one pair far more frequent than the others, Newton's full steps overshoot and never settle.
+    So a step that raises the loss is halved.
+    """
+    n_pairs, least_loss = differences.count(), math.inf
+    best = step = np.zeros(len(FEATURES))
+    for _ in range(_MAX_SCANS if n_pairs else 0):
+        loss, onward = _loss_and_step(differences, n_pairs, best + step)
+        if loss <= least_loss:
+            best, least_loss, step = best + step, loss, onward
+        else:
+            step = step / 2
         if np.abs(step).max() < 1e-3:
+            best = best + step
             break
     # Rounding hides the order in which the tasks' sums happened to be added.
-    return tuple(weights.round(6).tolist())
+    return tuple(best.round(6).tolist())
 
 
 class _Strengths:
@@ -126,7 +142,7 @@ def fit_on_pairs(
         known = measured.groupBy("doc_id").agg(F.max("features"))
         sides = pairs.select("winner", "loser").join(known.toDF("winner", "better"), "winner")
         sides = sides.join(known.toDF("loser", "worse"), "loser")
-        weights = _fit_weights(workspace.materialize(sides.select(_difference("better", "worse").alias("difference"))))
+        weights = fit_weights(workspace.materialize(sides.select(_difference("better", "worse").alias("difference"))))
         strengths = _Strengths(measured.withColumn("good", F.lit(None).cast("boolean")), weights)
     return Ranker(weights, rejected_share, strengths.quantile(rejected_share))
 
@@ -160,7 +176,7 @@ def fit_on_labels(
     with Workspace() as workspace:
         marks = workspace.materialize(marks.groupBy("doc_id").agg(F.min("good").alias("good")))
         labelled = workspace.materialize(_measured(docs, id_col, text_col, workspace).join(marks, "doc_id", "left"))
-        weights = _fit_weights(_opposed(labelled.where(F.col("good").isNotNull()), workspace))
+        weights = fit_weights(_opposed(labelled.where(F.col("good").isNotNull()), workspace))
         strengths = _Strengths(labelled, weights)
     share = strengths.least_wrong_share()
     return Ranker(weights, share, strengths.quantile(share))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from casesift.llm.quality_ranker import RIDGE, fit_on_labels, fit_on_pairs, rank_quality
+from casesift.llm.quality_ranker import RIDGE, fit_on_labels, fit_on_pairs, fit_weights, rank_quality
 from casesift.llm.text_features import FEATURES, measure
 from casesift.operators.frames import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose
@@ -51,3 +51,11 @@ def test_without_both_labels_everything_is_kept(spark, marks):
     docs = documents(spark, enumerate(TEXTS[:8]))
     ranker = fit_on_labels(docs, local_frame(spark, marks, "doc_id long, quality int"))
     assert rank_quality(docs, ranker).where("predicted = 1").count() == 8
+
+
+def test_the_fit_settles_when_copies_make_up_most_pairs(spark):
+    gaps = np.repeat([[1, 0.66], [0, -0.18], [-0.04, 0.12], [0.57, -0.43]], [1, 100, 10, 10], axis=0)
+    gaps = np.pad(gaps, ((0, 0), (0, len(FEATURES) - 2)))
+    weights = np.array(fit_weights(local_frame(spark, zip(gaps.tolist()), "difference array<double>")))
+    slope = -(1 / (1 + np.exp(gaps @ weights))) @ gaps / len(gaps) + RIDGE * weights
+    assert np.abs(slope).max() < 1e-6
