@@ -2,7 +2,7 @@
 
 Documents are stored in blocks of a few megabytes. A block is exploded into its distinct n-grams, so even the most
 frequent n-gram is shuffled once per block. N-grams are 64-bit hashes, and both the exploded n-grams and the count
-table are partitioned into shards by hash. The number of shards follows the corpus, so a task's work doesn't. A row
+table are partitioned into shards by hash. The number of shards follows the corpus, so a task's memory doesn't. A row
 holds a block's n-grams of one shard as sorted arrays. That keeps the shuffle near eight bytes per n-gram up to some
 hundred gigabytes of text; beyond that, rows thin out towards one n-gram each.
 """
@@ -34,6 +34,9 @@ from casesift.sources.scratch import Workspace
 
 SHARD_NGRAMS = 1 << 20
 
+# Spark can't track shuffles of millions of partitions. Beyond this many, a task takes several shards or blocks in turn.
+MAX_PARTITIONS = 200_000
+
 # Rows are large and a reader unpacks a whole row group at once, so row groups are kept small.
 _BLOCK_FILES = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _COUNT_FILES = _BLOCK_FILES | {"parquet.block.size": 1 << 20}
@@ -110,11 +113,16 @@ def store_blocks(docs: DataFrame, doc_id: Column, text: Column, workspace: Works
 
 
 def shards_for(*corpora: Blocks) -> int:
-    """Enough shards to bound their size, and to keep every core busy. Each shard is a partition."""
+    """Enough shards to bound their size, and to keep every core busy."""
     cores = corpora[0].table.sparkSession.sparkContext.defaultParallelism
     return max(cores, sum(blocks.n_words for blocks in corpora) // SHARD_NGRAMS + 1)
 
 
+def _by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the shards evenly over the partitions. Hashing them would leave some partitions with several times more."""
+    return rows.repartitionById(min(n_shards, MAX_PARTITIONS), "shard")
+
+
 def explode_ngrams(blocks: Blocks, grams: Grams, n_shards: int) -> DataFrame:
     """Rows of ``block``, ``shard``, the block's distinct ``keys`` in that shard, and their ``counts`` in the block."""
     schema = StructType.fromDDL("block long, shard int, keys array<long>, counts array<int>")
@@ -128,7 +136,7 @@ def explode_ngrams(blocks: Blocks, grams: Grams, n_shards: int) -> DataFrame:
                 lists = [list_array(offsets_of(sizes), values) for values in (keys, counts.astype(np.int32))]
                 yield pa.record_batch([pa.repeat(block, len(shards)), shards, *lists], schema.names)
 
-    return map_batches(blocks.table.select("block", "texts"), explode, schema).repartitionById(n_shards, "shard")
+    return _by_shard(map_batches(blocks.table.select("block", "texts"), explode, schema), n_shards)
 
 
 def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataFrame:
@@ -142,7 +150,7 @@ def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataF
         return pa.table([rows["shard"][:1], *lists], ["shard", "keys", "counts"])
 
     table = exploded.groupBy("shard").applyInArrow(add_up, "shard int, keys array<long>, counts array<long>")
-    return table.repartitionById(n_shards, "shard")
+    return _by_shard(table, n_shards)
 
 
 def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -191,5 +199,5 @@ def per_document(
 
     # There are about two blocks per shard.
     sides = blocks.table, reduce(DataFrame.union, joined)
-    texts, counts = (side.repartition(2 * n_shards, "block").groupBy("block") for side in sides)
+    texts, counts = (side.repartition(min(2 * n_shards, MAX_PARTITIONS), "block").groupBy("block") for side in sides)
     return texts.cogroup(counts).applyInArrow(finish, schema)

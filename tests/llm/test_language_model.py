@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from casesift.llm.language_model import score_documents
+from casesift.llm.ngram_counts import Grams, explode_ngrams, shards_for, store_blocks
+from casesift.sources.scratch import Workspace
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words_of
 
 
@@ -52,3 +54,17 @@ def test_texts_are_scored_against_another_corpus(spark, corpus):
     rows = by_id(score_documents(documents(spark, enumerate(texts)), documents(spark, enumerate(corpus))))
     found = [rows[number].log10_score for number in range(len(texts))]
     assert found == pytest.approx([plain_score(text, corpus, 3) for text in texts])
+
+
+def test_scores_stay_the_same_when_shards_share_partitions(spark, monkeypatch):
+    monkeypatch.setattr("casesift.llm.ngram_counts.SHARD_NGRAMS", 5)
+    monkeypatch.setattr("casesift.llm.ngram_counts.MAX_PARTITIONS", 3)
+    texts = babble(3, 30)
+    docs = documents(spark, enumerate(texts))
+    with Workspace() as workspace:
+        blocks = store_blocks(docs, docs.doc_id, docs.text, workspace)
+        assert shards_for(blocks) > 50
+        assert explode_ngrams(blocks, Grams(2), shards_for(blocks)).rdd.getNumPartitions() == 3
+    rows = by_id(score_documents(docs))
+    for number, text in enumerate(texts):
+        assert rows[number].log10_score == pytest.approx(plain_score(text, texts[:number] + texts[number + 1 :], 3))
