@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
-from casesift.llm.language_id import fit_languages, identify_languages
+from casesift.llm.language_id import LanguageModel, fit_languages, identify_languages
 from casesift.llm.language_model import score_documents
 from casesift.llm.packing import pack
 from casesift.llm.pii import find_pii, fit_pii
@@ -21,7 +21,7 @@ from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
 from casesift.llm.token_pieces import token_pieces
 from casesift.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, listed_rule, mine_rules, url_host, url_path
-from casesift.operators.frames import spread
+from casesift.operators.frames import broadcast_if_small, spread
 from casesift.sources.catalog import load
 
 PASSING_SCORE = 0.3
@@ -44,7 +44,10 @@ def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
 
 
 def _tokenizer_file(folder: str, name: str) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    path = os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), name)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"Cannot find the tokenizer {path}; give its folder as tokenizer_dir or TOKENIZER_DIR")
+    return path
 
 
 def is_held_out() -> Column:
@@ -84,13 +87,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """What is known of each URL: the list's verdict, or else whether its document is of low quality or toxic.
 
-    A URL names its document by the first number in its path.
+    A URL names its document by the first number in its path, which very many URLs may share. Each page gives one
+    row: a document with several labels is unwanted if any of them says so.
     """
     url = F.col("url")
     parts = pages.select(url, url_host(url).alias("host"), url_path(url).alias("path"))
     doc_id = F.regexp_extract("path", "[0-9]+", 0).try_cast("long").alias("doc_id")
     verdict = listed_rule(F.col("host"), F.col("path"), URL_LIST).verdict
-    unwanted = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    is_unwanted = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
+    unwanted = broadcast_if_small(labels.groupBy("doc_id").agg(is_unwanted))
     known = parts.select(url, doc_id, (verdict == BLOCK).alias("listed")).join(unwanted, "doc_id", "left")
     return known.select(url, F.coalesce("listed", "unwanted").alias("blocked"))
 
@@ -124,9 +129,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = ""
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def trained_languages(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """A language model of the documents that aren't held out."""
+    return fit_languages(_texts(spark, data_dir, "lang").where(~is_held_out()))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model of the documents that aren't held out."""
-    model = fit_languages(_texts(spark, data_dir, "lang").where(~is_held_out()))
+    model = trained_languages(spark, data_dir)
     return identify_languages(_texts(spark, data_dir), model).select("doc_id", is_held_out(), "lang_pred", "score")
 
 
@@ -158,3 +168,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, their number, and the text's digest."""
     marked = mark_copies(load(spark, data_dir, "documents"))
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+JOBS = (
+    personal_data,
+    quality_rules,
+    url_verdicts,
+    sentence_pieces,
+    packed_sequences,
+    languages,
+    fluency_scores,
+    quality_scores,
+    near_copies,
+    exact_copies,
+)

@@ -6,7 +6,7 @@ from itertools import combinations, compress, product
 import pytest
 from pyspark.sql import functions as F
 
-from casesift.llm.jobs import URL_LIST
+from casesift.llm.jobs import URL_LIST, labelled_urls
 from casesift.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, mine_rules, url_tokens
 from casesift.operators.frames import local_frame
 
@@ -84,3 +84,14 @@ def test_a_combination_is_found_however_far_apart_it_lies_in_long_urls(spark):
         rows.append((f"http://long.test/{filler}/{words}/{number}", all(present)))
     rules = mine_rules(local_frame(spark, rows, "url string, blocked boolean"))
     assert rules == [({"path:aa", "path:mm", "path:zz"}, BLOCK, 1.0, 1 / 8)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_repeated_labels_do_not_multiply_the_pages_of_their_document(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("casesift.operators.frames.BROADCAST_ROWS", broadcast_rows)
+    expected = {f"http://news.test/2024/{number}": True for number in range(50)}
+    expected |= {"http://news.test/7": False, "http://news.test/": None, "http://example.com/2024": False, None: None}
+    marks = [*[(2024, 1, 0)] * 50, (2024, 1, 1), (7, 1, 0), (7, None, None), (None, 0, 1)]
+    labels = local_frame(spark, marks, "doc_id long, quality int, toxic int")
+    rows = labelled_urls(local_frame(spark, zip(expected), "url string"), labels).collect()
+    assert len(rows) == len(expected) and dict(rows) == expected
