@@ -1,5 +1,6 @@
 """Guards for the places where data changes hands: collecting, broadcasting and joining on groups."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casesift.sources.paths import file_size
 from casesift.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
 
+# Parquet's usual row group, and into how many splits Spark cuts one at most.
+_ROW_GROUP_BYTES = 128 << 20
+_MOST_SPLITS_PER_ROW_GROUP = 32
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Fitted state, such as weights or moments, as a table. Arrow keeps Python workers out of its plan."""
@@ -37,6 +43,20 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
+    """Inner-join rows to a table with one row per key, whose column ``count`` tells how often each key occurs.
+
+    The keys with a share of 1 / ``BROADCAST_ROWS`` or more, of which there can't be more than that many, are
+    broadcast. Only the rows of the others are shuffled, and none of those is a hot key. Reads both sides repeatedly.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    is_common = F.col(count) >= max(total / BROADCAST_ROWS, 1)
+    common, rare, keys = F.broadcast(table.where(is_common)), table.where(~is_common), list(keys)
+    if total <= BROADCAST_ROWS:
+        return rows.join(common, keys)
+    return rows.join(common, keys).union(rows.join(common, keys, "left_anti").join(rare, keys))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a group like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -45,6 +65,12 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core work when a source has fewer splits than there are cores. Large sources pass unchanged."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Give every core work when a source is too small to do so by itself. Large sources pass unchanged.
+
+    A file's splits don't tell: all rows of a row group go to one of them. So its bytes are counted too.
+    """
+    spark = scan.sparkSession
+    cores, parts = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores <= parts < cores * _MOST_SPLITS_PER_ROW_GROUP and 0 < len(files := scan.inputFiles()) < cores:
+        parts = sum(math.ceil(file_size(spark, file) / _ROW_GROUP_BYTES) for file in files)
+    return scan.repartition(cores) if parts < cores else scan

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that must not exist yet, and have it removed when the application ends.
 

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from casesift.session import COMPILABLE_STAGES, defaults
 from casesift.sources.paths import make_temporary_folder
 
-# Once a table is written, nothing can need the shuffle files behind it.
-_WRITE_SETTINGS = {**COMPILABLE_STAGES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    **COMPILABLE_STAGES,
+    # Once a table is written, nothing can need the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's usual batches of wide rows take hundreds of megabytes per executor, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
