@@ -15,8 +15,6 @@ from casesift.functions.columns import quoted
 
 SLICE_BYTES = 4 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def column(name: str) -> Column:
     return F.col(quoted(name))
@@ -44,13 +42,7 @@ def slices(batches: Iterable[pa.RecordBatch], source: str | int) -> Iterator[pa.
 
 
 def map_batches(frame: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` over texts. Unless the session has its own limit, its Arrow batches are limited to a slice.
-
-    Spark's usual batches of texts take hundreds of megabytes per executor, outside the heap and in Python.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, SLICE_BYTES)
+    """``mapInArrow`` over texts, after which the worker gives its unused Arrow memory back."""
 
     def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
