@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift.llm.collocations import mine_collocations
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
 from casesift.llm.language_id import LanguageModel, fit_languages, identify_languages
@@ -19,16 +20,24 @@ from casesift.llm.pii_patterns import KINDS
 from casesift.llm.quality_ranker import Ranker, fit_on_labels, rank_quality
 from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
+from casesift.llm.sharding import assign_shards, write_shards
+from casesift.llm.token_alignment import align_tokens, link_counts, score_links
 from casesift.llm.token_pieces import token_pieces
 from casesift.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, listed_rule, mine_rules, url_host, url_path
-from casesift.operators.frames import broadcast_if_small, spread
+from casesift.operators.frames import broadcast_if_small, local_frame, spread
 from casesift.sources.catalog import load
+from casesift.sources.scratch import Workspace
 
 PASSING_SCORE = 0.3
 SHINGLE_WORDS = 4
 SIMILARITY = 0.85
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+SHARDS = 24
+LISTED_COLLOCATIONS = 2000
+
+# What a stored document takes beside its text: its id.
+_ID_BYTES = 8
 
 URL_LIST = (
     ListRule(ALLOW, "com"),
@@ -170,6 +179,50 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """Each document's size and checksum, and its shard and slot in a reproducible shuffle. A null text is empty.
+
+    ``law`` names what the shards have alike, their rows. One more shard moves most rows, so ``grown_shard`` is null.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = F.length(text).cast("long") + _ID_BYTES, F.crc32(text)
+    measured = load(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    with Workspace() as workspace:
+        placed = assign_shards(workspace.materialize(measured), shards, seed).rows
+    return placed.selectExpr(*measured.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def export_shards(spark: SparkSession, data_dir: str, path: str, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """Write the documents to the new folder ``path`` as ``shard_assignment`` places them, and return the layout."""
+    sharded = assign_shards(load(spark, data_dir, "documents"), shards, seed)
+    write_shards(sharded, path)
+    return local_frame(spark, [sharded.layout], "n_rows long, n_shards int, seed long")
+
+
+def collocations(spark: SparkSession, data_dir: str, listed: int = LISTED_COLLOCATIONS) -> DataFrame:
+    """Each language's strongest collocations of two to five words, among the phrases that occur a hundred times."""
+    return mine_collocations(_texts(spark, data_dir, "lang")).where(F.col("rank") <= listed)
+
+
+def _aligned(spark: SparkSession, data_dir: str, tokenizer_dir: str) -> DataFrame:
+    files = [_tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(_texts(spark, data_dir), *files)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual their links are in the corpus."""
+    arrays = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "group_ends"}
+    sizes = [F.size(array).cast("long").alias(name) for name, array in arrays.items()]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = score_links(_aligned(spark, data_dir, tokenizer_dir).select("doc_id", *sizes, digest, "links"))
+    return scored.select("doc_id", *arrays, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vocabulary_map(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """For each SentencePiece id, the byte-level ids that it overlaps in the corpus, with their counts and shares."""
+    return link_counts(_aligned(spark, data_dir, tokenizer_dir))
+
+
 JOBS = (
     personal_data,
     quality_rules,
@@ -181,4 +234,9 @@ JOBS = (
     quality_scores,
     near_copies,
     exact_copies,
+    shard_assignment,
+    export_shards,
+    collocations,
+    token_alignment,
+    vocabulary_map,
 )

@@ -4,7 +4,8 @@ from casesift.llm.quality_rules import STOP_WORDS
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWER_CASE_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), '{_CAPITALS}', '{_CAPITALS.lower()}'), {_WORD})"
+_LOWER_CASE = f"translate(coalesce(text, ''), '{_CAPITALS}', '{_CAPITALS.lower()}')"
+_LOWER_CASE_WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD})"
 
 RULE_VERDICTS = rf"""
 WITH parts AS (
@@ -101,3 +102,36 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
     sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(string_split_regex({_LOWER_CASE}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+windows AS (SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS five FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, array_to_string(five[1:size], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(five) + 1)) AS size FROM windows) GROUP BY ALL HAVING f >= 100
+),
+cuts AS (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS cut FROM counts),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.size, cuts.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score, cut
+    FROM cuts JOIN totals ON totals.lang = cuts.lang
+    JOIN counts AS head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[1:cut], ' ')
+    JOIN counts AS rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[cut + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+),
+standing AS (
+    SELECT s.lang, s.phrase, a, l, r, n, score, cut,
+        count(*) FILTER (longer.size = s.size + 1 AND ends_with(longer.phrase, ' ' || s.phrase)) AS left_extensions,
+        count(*) FILTER (longer.size = s.size + 1 AND starts_with(longer.phrase, s.phrase || ' ')) AS right_extensions
+    FROM scored AS s LEFT JOIN counts AS longer ON longer.lang = s.lang AND longer.size > s.size
+        AND contains(' ' || longer.phrase || ' ', ' ' || s.phrase || ' ')
+    GROUP BY s.lang, s.phrase, a, l, r, n, score, cut HAVING coalesce(max(longer.f), 0) < a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM standing QUALIFY rank <= 2000
+"""

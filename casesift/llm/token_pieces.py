@@ -27,7 +27,8 @@ def _splits_at_words(config: dict) -> bool:
     return is_plain and not config["normalizer"] and not takes_spaces
 
 
-def _build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """From the JSON of a ``tokenizers`` file, a function that gives each text's ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -67,7 +68,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    encoder = PerWorker(docs.sparkSession, _build_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = PerWorker(docs.sparkSession, build_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(column(id_col).alias("doc_id"), valid_text(text_col).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
 

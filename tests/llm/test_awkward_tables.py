@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm import jobs
+from casesift.llm.collocations import mine_collocations
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
 from casesift.llm.language_id import fit_languages, identify_languages
@@ -15,6 +16,8 @@ from casesift.llm.pii import find_pii, fit_pii
 from casesift.llm.quality_ranker import fit_on_labels, rank_quality
 from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
+from casesift.llm.sharding import assign_shards
+from casesift.llm.token_alignment import align_tokens, score_links
 from casesift.llm.url_filter import judge_urls, mine_rules
 from casesift.sources.scratch import materialize
 from corpus_pipeline import STAGES
@@ -23,8 +26,11 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
 CLASHING = """
     score Predicted kept spans ids decoded n_words host rule verdict mined_rule lang_pred sequence_id offset
     row others digest salt keep_id members block number group features good component_id odd.name
+    Shard slot row_number place part id _position _0 Links groups a_ids n n_best count key phrase length rank
 """.split()
 
+TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 ADDING_COLUMNS = {
     "find_pii": lambda docs: find_pii(docs, fit_pii(docs)),
     "apply_rules": apply_rules,
@@ -33,6 +39,8 @@ ADDING_COLUMNS = {
     "pack": lambda docs: pack(docs, 100, length_col="doc_id"),
     "identify_languages": lambda docs: identify_languages(docs, fit_languages(docs)),
     "rank_quality": lambda docs: rank_quality(docs, fit_on_labels(docs, docs.withColumn("quality", docs.doc_id % 2))),
+    "assign_shards": lambda docs: assign_shards(docs, 3).rows,
+    "align_tokens": lambda docs: score_links(align_tokens(docs, *map(tokenizer_file, TOKENIZERS))),
 }
 KEYED_BY_ID = {"score_documents": score_documents, "components": similarity_components, "mark_copies": mark_copies}
 
@@ -59,6 +67,13 @@ def test_an_operator_returns_a_row_for_every_row(awkward, name):
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
+def test_collocations_ignore_other_columns(awkward):
+    result, nothing = (mine_collocations(docs, min_count=3, max_words=2) for docs in (awkward, awkward.where("false")))
+    plain = mine_collocations(awkward.select("lang", "text"), min_count=3, max_words=2)
+    assert sorted(result.collect()) == sorted(plain.collect()) != []
+    assert nothing.collect() == [] and nothing.dtypes == result.dtypes
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES[:-1])
 def test_a_filtering_stage_keeps_all_columns(spark, awkward, small_tables, name, stage):
     result, nothing = stage(spark, awkward, small_tables), stage(spark, awkward.where("false"), small_tables)
