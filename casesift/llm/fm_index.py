@@ -6,6 +6,7 @@ phrase's left, and that of the second the words to its right. The two transforms
 """
 
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,24 @@ from casesift.llm.words import offsets_of, owners_of, places_of
 # The symbol that no phrase may hold. A text must start with it.
 BOUNDARY = 0
 
-_LOW_HALF = (1 << 32) - 1
 
-
-def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return np.sort(high.astype(np.int64) << 32 | low)
+def _sorted_by(keys: np.ndarray, rows: np.ndarray, row_bits: int = 32) -> np.ndarray:
+    """The row numbers in order of their keys, then of themselves. Sorting packed pairs is faster than ``argsort``."""
+    return np.sort(keys.astype(np.int64) << row_bits | rows) & (1 << row_bits) - 1
 
 
 def burrows_wheeler(text: np.ndarray, max_words: int) -> np.ndarray:
-    """The symbol before each sorted rotation. Rotations are compared only as far as phrases of ``max_words`` need."""
+    """The symbol before each sorted rotation. Rotations are compared only as far as phrases of ``max_words`` need.
+
+    This is a radix sort, with as many symbols to a digit as fit in 64 bits beside a row number.
+    """
     places = rotations = np.arange(len(text))
-    for depth in reversed(range(max_words - 1)):
-        rotations = rotations[_sorted_pairs(np.roll(text, -depth)[rotations], places) & _LOW_HALF]
+    row_bits, symbol_bits = len(text).bit_length(), int(text.max() | 1).bit_length()
+    for depths in reversed(list(batched(range(max_words - 1), (63 - row_bits) // symbol_bits))):
+        digits = np.zeros(len(text), np.int64)
+        for depth in depths:
+            digits = digits << symbol_bits | np.roll(text, -depth)
+        rotations = rotations[_sorted_by(digits[rotations], places, row_bits)]
     return text[rotations - 1]
 
 
@@ -40,6 +47,9 @@ class Intervals(NamedTuple):
     def mirrored(self) -> "Intervals":
         return Intervals(self.reverse_start, self.start, self.count)
 
+    def take(self, places: np.ndarray) -> "Intervals":
+        return Intervals(*(values[places] for values in self))
+
 
 class Extensions(NamedTuple):
     """Longer phrases, each made of the shorter phrase number ``parent`` and one more ``symbol``."""
@@ -48,9 +58,9 @@ class Extensions(NamedTuple):
     parent: np.ndarray
     symbol: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Extensions":
-        intervals = Intervals(*(values[chosen] for values in self.intervals))
-        return Extensions(intervals, self.parent[chosen], self.symbol[chosen])
+    def where(self, is_chosen: np.ndarray) -> "Extensions":
+        chosen = np.flatnonzero(is_chosen)
+        return Extensions(self.intervals.take(chosen), self.parent[chosen], self.symbol[chosen])
 
 
 class _Transform:
@@ -58,21 +68,32 @@ class _Transform:
         self.symbols = symbols
 
     @cached_property
-    def occurrences(self) -> np.ndarray:
-        """Every (symbol, row), sorted. The place of such a pair is the row of the rotation that starts one earlier."""
-        return _sorted_pairs(self.symbols, np.arange(len(self.symbols)))
+    def next_rows(self) -> np.ndarray:
+        """For each sorted rotation, the row of the one that starts a symbol later."""
+        return _sorted_by(self.symbols, np.arange(len(self.symbols)))
+
+    @cached_property
+    def previous_rows(self) -> np.ndarray:
+        """The inverse of ``next_rows``, known as the last-to-first mapping."""
+        rows = np.empty(len(self.symbols), np.int32)
+        rows[self.next_rows] = np.arange(len(rows), dtype=np.int32)
+        return rows
+
+    @cached_property
+    def first_symbols(self) -> np.ndarray:
+        return self.symbols[self.next_rows]
 
     def prepend(self, phrases: Intervals) -> Extensions:
         """One step of backward search, for every symbol that occurs in each interval."""
         offsets = offsets_of(phrases.count)
         owners = owners_of(offsets)
-        met = _sorted_pairs(owners, self.symbols[phrases.start[owners] + places_of(offsets)])
-        firsts = np.flatnonzero(np.diff(met, prepend=-1))
-        parent, symbol = met[firsts] >> 32, met[firsts] & _LOW_HALF
-        start = np.searchsorted(self.occurrences, symbol << 32 | phrases.start[parent])
+        rows = _sorted_by(owners, self.previous_rows[np.repeat(phrases.start, phrases.count) + places_of(offsets)])
+        symbols = self.first_symbols[rows]
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(symbols, prepend=-1) != 0)
+        parent, symbol = owners[firsts], symbols[firsts]
         # In the other direction, the extensions divide their parent's interval in the order of their symbols.
-        reverse_start = phrases.reverse_start[parent] + firsts - offsets[parent]
-        longer = Intervals(start, reverse_start, np.diff(firsts, append=len(met)))
+        reverse_start = (phrases.reverse_start - offsets[:-1])[parent] + firsts
+        longer = Intervals(rows[firsts], reverse_start, np.diff(firsts, append=len(rows)))
         return Extensions(longer, parent, symbol).where(symbol != BOUNDARY)
 
 
@@ -83,8 +104,11 @@ class BidirectionalIndex:
         self._forward, self._reverse = _Transform(forward), _Transform(reverse)
 
     def words(self) -> Extensions:
-        """The phrases of one word: the extensions of the empty phrase, which occurs everywhere."""
-        return self.extend_left(Intervals(*np.array([[0], [0], [len(self._forward.symbols)]])))
+        """The phrases of one word, as extensions of the empty phrase. Their two intervals coincide."""
+        counts = np.bincount(self._forward.symbols)
+        starts, symbols = offsets_of(counts)[:-1], np.arange(len(counts))
+        every_symbol = Extensions(Intervals(starts, starts, counts), np.zeros_like(symbols), symbols)
+        return every_symbol.where((counts > 0) & (symbols != BOUNDARY))
 
     def extend_left(self, phrases: Intervals) -> Extensions:
         return self._forward.prepend(phrases)
@@ -104,7 +128,6 @@ class BidirectionalIndex:
         """The first, second ... symbols of the phrases of this length whose intervals start here."""
         symbols = []
         for _ in range(length):
-            pairs = self._forward.occurrences[starts]
-            symbols.append(pairs >> 32)
-            starts = pairs & _LOW_HALF
+            symbols.append(self._forward.first_symbols[starts])
+            starts = self._forward.next_rows[starts]
         return symbols

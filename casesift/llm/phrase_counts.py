@@ -1,14 +1,14 @@
 """Exact corpus counts of all frequent phrases, from an FM-index per shard.
 
-A shard is a few megabytes of neighbouring texts in one language. Phrases grow a word at a time. Each shard extends
-the intervals of its phrases to the left and right, Spark sums the extensions' counts over all shards, and those that
-are frequent in the corpus go back to their shards to be extended again. A phrase can only be frequent if it extends a
-frequent one on either side, so nothing is missed, however thinly it is spread over the shards.
+A shard is a few megabytes of neighbouring texts in one language. Its index is stored once and never shuffled. For each
+length in turn, the shards enumerate their phrases by extending intervals, and Spark sums the counts over all shards.
 
-While they grow, phrases are summed by hash. A collision can only keep one too many, and the last sum is by text.
+A phrase can only be frequent if it extends a frequent one to the left and another to the right. The shards learn which
+shorter phrases were frequent in the whole corpus from a ``KeyFilter``, and skip the extensions of all others. That
+spares most of the shuffle and changes no count, however thinly a phrase is spread and however full the filter is.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from casesift.functions.matrices import from_bytes
 from casesift.llm.batches import map_batches, slices, valid_text
-from casesift.llm.fm_index import BOUNDARY, BidirectionalIndex, Extensions, Intervals, burrows_wheeler
+from casesift.llm.fm_index import BOUNDARY, BidirectionalIndex, burrows_wheeler
+from casesift.llm.key_filter import KeyFilter
 from casesift.llm.words import hash_strings, list_array, split_words
-from casesift.operators.frames import broadcast_if_small
 from casesift.sources.scratch import Workspace, materialize
 
 NO_LANGUAGE = "und"
@@ -33,8 +33,7 @@ PHRASE_BREAKS = r"[.,;:!?\x0A-\x0D]+"
 # A task indexes this much text at a time, as a shard per language.
 SHARD_BYTES = 8 << 20
 
-_SHARDS = "lang string, n_words long, vocabulary array<string>, forward binary, reverse binary"
-_PHRASES = "shard long, key long, start int, reverse_start int, count int"
+_SHARDS = "lang string, n_words long, vocabulary string, forward binary, reverse binary"
 
 # A row is a whole shard, and a reader unpacks a row group at once.
 _SHARD_FILES = {"compression": "zstd", "parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
@@ -70,7 +69,7 @@ def _build_shards(max_words: int, size: int, batches: Iterator[pa.RecordBatch])
                 {
                     "lang": [language],
                     "n_words": [np.count_nonzero(ids != BOUNDARY)],
-                    "vocabulary": list_array(np.array([0, len(vocabulary)]), vocabulary),
+                    "vocabulary": pc.binary_join(list_array(np.array([0, len(vocabulary)]), vocabulary), " "),
                     "forward": [burrows_wheeler(ids, max_words).tobytes()],
                     "reverse": [burrows_wheeler(ids[::-1], max_words).tobytes()],
                 }
@@ -82,57 +81,36 @@ def _longer_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return ((mixed ^ mixed >> 32) * _ODD_MULTIPLIER + word_hashes).view(np.int64)
 
 
-class _Shard:
-    """A stored shard, opened in a task."""
-
-    def __init__(self, row: pa.Table | pa.RecordBatch):
-        self._number, self._language, self._vocabulary = row["shard"][0], row["lang"][0], row["vocabulary"][0].values
-        self._index = BidirectionalIndex(*(from_bytes(row[name][0], np.int32) for name in ("forward", "reverse")))
-
-    def words(self) -> pa.Table:
-        return self._rows(self._index.words(), hash_strings(pa.array([self._language])))
-
-    def extend(self, phrases: pa.Table) -> pa.Table:
-        intervals = Intervals(*(phrases[name].to_numpy() for name in Intervals._fields))
-        return self._rows(self._index.overlaps(intervals), phrases["key"].to_numpy())
-
-    def spell(self, phrases: pa.Table) -> pa.Table:
-        phrases, texts = phrases.sort_by("length"), []
-        lengths, starts = phrases["length"].to_numpy(), phrases["start"].to_numpy()
-        for length in np.unique(lengths):
-            words = map(self._vocabulary.take, self._index.spell(starts[lengths == length], length))
-            texts.append(pc.binary_join_element_wise(*words, " "))
-        spelled = {"lang": pa.repeat(self._language, len(phrases)), "phrase": pa.chunked_array(texts, pa.string())}
-        return pa.table(spelled | {"length": phrases["length"], "count": phrases["count"]})
-
-    def _rows(self, found: Extensions, parent_keys: np.ndarray) -> pa.Table:
-        symbols = pa.array(found.symbol).dictionary_encode()
-        hashes = hash_strings(self._vocabulary.take(symbols.dictionary))[symbols.indices]
-        named = {"shard": pa.repeat(self._number, len(hashes)), "key": _longer_keys(parent_keys[found.parent], hashes)}
-        return pa.table(named | {name: values.astype(np.int32) for name, values in found.intervals._asdict().items()})
-
-
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A phrase's key grows from its language's, a word at a time from its end."""
     for batch in batches:
-        for row in range(len(batch)):
-            yield from _Shard(batch.slice(row, 1)).words().to_batches()
-
+        words = split_words(batch["phrase"])
+        hashes = hash_strings(words.vocabulary)[words.codes].reshape(-1, length)
+        yield pa.record_batch({"key": reduce(_longer_keys, hashes.T[::-1], hash_strings(batch["lang"]))})
 
-def _in_their_shards(shards: DataFrame, phrases: DataFrame, method: Callable, schema: str) -> DataFrame:
-    """Apply a method of ``_Shard`` to each shard's phrases. Of each length, it has at most as many as words."""
 
-    def apply(shard: pa.Table, own: pa.Table) -> pa.Table:
-        return method(_Shard(shard), own)
+def _list_phrases(shard: pa.StructScalar, frequent: Sequence[KeyFilter]) -> pa.RecordBatch:
+    """Given the frequent phrases of the first lengths, the shard's phrases of the next length that may be so too."""
+    vocabulary = pc.split_pattern(shard["vocabulary"], " ").values
+    index = BidirectionalIndex(*(from_bytes(shard[name], np.int32) for name in ("forward", "reverse")))
+    word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([shard["lang"]]))
+    found = index.words()
+    for known in frequent:
+        keys = _longer_keys(keys[found.parent], word_hashes[found.symbol])
+        kept = np.flatnonzero(known.may_hold(keys))
+        extend = index.overlaps if known is frequent[-1] else index.extend_left
+        keys, found = keys[kept], extend(found.intervals.take(kept))
+    words = map(vocabulary.take, index.spell(found.intervals.start, len(frequent) + 1))
+    phrases, counts = pc.binary_join_element_wise(*words, " "), found.intervals.count
+    return pa.record_batch({"lang": pa.repeat(shard["lang"], len(counts)), "phrase": phrases, "count": counts})
 
-    return shards.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(apply, schema)
 
+def _sum_phrases(shards: DataFrame, frequent: Sequence[KeyFilter]) -> DataFrame:
+    def enumerate_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_list_phrases(shard, frequent) for batch in batches for shard in batch.to_struct_array())
 
-def _frequent(candidates: DataFrame, min_count: int, workspace: Workspace) -> DataFrame:
-    """The shards' rows of the phrases whose counts add up to ``min_count``, stored."""
-    with Workspace() as scratch:
-        candidates = scratch.materialize(candidates)
-        keys = candidates.groupBy("key").agg(F.sum("count").alias("total")).where(F.col("total") >= min_count)
-        return workspace.materialize(candidates.join(broadcast_if_small(keys.select("key")), "key", "left_semi"))
+    listed = map_batches(shards.drop("n_words"), enumerate_phrases, "lang string, phrase string, count long")
+    return listed.groupBy("lang", "phrase").agg(F.lit(len(frequent) + 1).alias("length"), F.sum("count").alias("count"))
 
 
 def count_phrases(
@@ -150,18 +128,11 @@ def count_phrases(
     texts = docs.select(language.alias("lang"), text.alias("text"))
     with Workspace() as workspace:
         built = map_batches(texts, partial(_build_shards, max_words, SHARD_BYTES), _SHARDS)
-        shards = workspace.materialize(built.withColumn("shard", F.monotonically_increasing_id()), _SHARD_FILES)
-
-        candidates, levels = map_batches(shards, _list_words, _PHRASES), []
+        shards, levels, frequent = workspace.materialize(built, _SHARD_FILES), [], []
         for length in range(1, max_words + 1):
-            frequent = _frequent(candidates, min_count, workspace)
-            levels.append(frequent.select("shard", "start", "count", F.lit(length).alias("length")))
-            if frequent.isEmpty():
+            levels.append(materialize(_sum_phrases(shards, frequent).where(F.col("count") >= min_count)))
+            if length == max_words or not (n_phrases := levels[-1].count()):
                 break
-            candidates = _in_their_shards(shards, frequent, _Shard.extend, _PHRASES)
-
-        schema = "lang string, phrase string, length int, count int"
-        spelled = _in_their_shards(shards, reduce(DataFrame.union, levels), _Shard.spell, schema)
-        phrases = spelled.groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
+            frequent.append(KeyFilter(map_batches(levels[-1], partial(_hash_phrases, length), "key long"), n_phrases))
         totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
-        return PhraseCounts(materialize(phrases.where(F.col("count") >= min_count)), materialize(totals))
+        return PhraseCounts(reduce(DataFrame.union, levels), materialize(totals))

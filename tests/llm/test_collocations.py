@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from casesift.llm import phrase_counts
 from casesift.llm.collocations import mine_collocations, score_phrases
 from casesift.llm.fm_index import BidirectionalIndex, Extensions, burrows_wheeler
 from casesift.llm.phrase_counts import PhraseCounts, count_phrases
@@ -103,8 +102,8 @@ def test_a_phrase_that_no_shard_has_twice_is_found(spark):
     assert_rows(counts.totals, [("en", 48)])
 
 
-def test_colliding_hashes_change_no_count(spark, rows, monkeypatch):
-    monkeypatch.setattr(phrase_counts, "_longer_keys", lambda keys, hashes: hashes.view(np.int64) % 3)
+def test_a_full_filter_changes_no_count(spark, rows, monkeypatch):
+    monkeypatch.setattr("casesift.llm.key_filter.MAX_CELLS", 1)
     counts = plain_counts(rows, max_words=3).items()
     expected = [(language, " ".join(words), len(words), n) for (language, words), n in counts if n >= 9]
     assert_rows(count_phrases(corpus(spark, rows), min_count=9, max_words=3).phrases, expected)
