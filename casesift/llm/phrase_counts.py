@@ -1,7 +1,7 @@
 """Exact corpus counts of all frequent phrases, from an FM-index per shard.
 
-A shard is a few megabytes of neighbouring texts in one language. Its index is stored once and never shuffled. For each
-length in turn, the shards enumerate their phrases by extending intervals, and Spark sums the counts over all shards.
+A shard is a few megabytes of neighbouring texts in one language. Its index is stored once and never shuffled. In a few
+scans, the shards enumerate ever longer phrases by extending intervals, and Spark sums the counts over all shards.
 
 A phrase can only be frequent if it extends a frequent one to the left and another to the right. The shards learn which
 shorter phrases were frequent in the whole corpus from a ``KeyFilter``, and skip the extensions of all others. That
@@ -89,28 +89,35 @@ def _hash_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"key": reduce(_longer_keys, hashes.T[::-1], hash_strings(batch["lang"]))})
 
 
-def _list_phrases(shard: pa.StructScalar, frequent: Sequence[KeyFilter]) -> pa.RecordBatch:
-    """Given the frequent phrases of the first lengths, the shard's phrases of the next length that may be so too."""
-    vocabulary = pc.split_pattern(shard["vocabulary"], " ").values
+def _list_phrases(shard: pa.StructScalar, frequent: Sequence[KeyFilter], longest: int) -> Iterator[pa.RecordBatch]:
+    """Given the frequent phrases of the first lengths, the shard's longer phrases that may be frequent too."""
+    language, vocabulary = shard["lang"], pc.split_pattern(shard["vocabulary"], " ").values
     index = BidirectionalIndex(*(from_bytes(shard[name], np.int32) for name in ("forward", "reverse")))
-    word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([shard["lang"]]))
+    word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([language]))
     found = index.words()
-    for known in frequent:
-        keys = _longer_keys(keys[found.parent], word_hashes[found.symbol])
-        kept = np.flatnonzero(known.may_hold(keys))
-        extend = index.overlaps if known is frequent[-1] else index.extend_left
-        keys, found = keys[kept], extend(found.intervals.take(kept))
-    words = map(vocabulary.take, index.spell(found.intervals.start, len(frequent) + 1))
-    phrases, counts = pc.binary_join_element_wise(*words, " "), found.intervals.count
-    return pa.record_batch({"lang": pa.repeat(shard["lang"], len(counts)), "phrase": phrases, "count": counts})
-
-
-def _sum_phrases(shards: DataFrame, frequent: Sequence[KeyFilter]) -> DataFrame:
+    for length in range(1, longest + 1):
+        phrases = found.intervals
+        if length <= len(frequent):
+            keys = _longer_keys(keys[found.parent], word_hashes[found.symbol])
+            kept = np.flatnonzero(frequent[length - 1].may_hold(keys))
+            keys, phrases = keys[kept], phrases.take(kept)
+        else:
+            texts = pc.binary_join_element_wise(*map(vocabulary.take, index.spell(phrases.start, length)), " ")
+            yield pa.record_batch({"lang": pa.repeat(language, len(texts)), "phrase": texts, "count": phrases.count})
+        if length < longest:
+            # Looking right as well pays only once phrases have been ruled out, and no further filter follows.
+            found = index.overlaps(phrases) if 0 < len(frequent) <= length else index.extend_left(phrases)
+
+
+def _sum_phrases(shards: DataFrame, frequent: Sequence[KeyFilter], longest: int, min_count: int) -> DataFrame:
     def enumerate_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_list_phrases(shard, frequent) for batch in batches for shard in batch.to_struct_array())
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                yield from _list_phrases(shard, frequent, longest)
 
     listed = map_batches(shards.drop("n_words"), enumerate_phrases, "lang string, phrase string, count long")
-    return listed.groupBy("lang", "phrase").agg(F.lit(len(frequent) + 1).alias("length"), F.sum("count").alias("count"))
+    summed = listed.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return summed.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "count")
 
 
 def count_phrases(
@@ -128,11 +135,15 @@ def count_phrases(
     texts = docs.select(language.alias("lang"), text.alias("text"))
     with Workspace() as workspace:
         built = map_batches(texts, partial(_build_shards, max_words, SHARD_BYTES), _SHARDS)
-        shards, levels, frequent = workspace.materialize(built, _SHARD_FILES), [], []
-        for length in range(1, max_words + 1):
-            levels.append(materialize(_sum_phrases(shards, frequent).where(F.col("count") >= min_count)))
-            if length == max_words or not (n_phrases := levels[-1].count()):
+        shards, scans, frequent = workspace.materialize(built, _SHARD_FILES), [], []
+        while True:
+            # Frequent words rule out few pairs, but the longer the known phrases, the further a scan can afford to go.
+            longest = min(max(2 * len(frequent) - 1, 2), max_words)
+            scans.append(materialize(_sum_phrases(shards, frequent, longest, min_count)))
+            if longest == max_words or longest not in (sizes := dict(scans[-1].groupBy("length").count().collect())):
                 break
-            frequent.append(KeyFilter(map_batches(levels[-1], partial(_hash_phrases, length), "key long"), n_phrases))
+            for length, n_phrases in sorted(sizes.items()):
+                phrases = scans[-1].where(F.col("length") == length)
+                frequent.append(KeyFilter(map_batches(phrases, partial(_hash_phrases, length), "key long"), n_phrases))
         totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
-        return PhraseCounts(reduce(DataFrame.union, levels), materialize(totals))
+        return PhraseCounts(reduce(DataFrame.union, scans), materialize(totals))
