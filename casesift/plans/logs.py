@@ -1,5 +1,6 @@
 """Jobs over the experiment log, where searches record each fitted configuration and fold."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from casesift.operators.experiments import (
     FIT_KEYS,
     LATEST_SCHEMA,
     RESULT_COLUMNS,
+    SETTINGS,
     STANDARD_ARCHITECTURES,
     config_means,
     distinct_results,
@@ -27,11 +29,14 @@ from casesift.operators.experiments import (
 )
 from casesift.operators.grids import pending_fits
 from casesift.sources.catalog import STREAM_SCHEMAS, load
+from casesift.sources.csv_records import ACCEPTED, RECORD_STATUSES
 from casesift.sources.keyed import KeyedTable
-from casesift.sources.result_logs import read_result_files, read_results
-from casesift.sources.scratch import materialize
+from casesift.sources.result_logs import read_results, scan_log, scan_result_files
+from casesift.sources.scratch import Workspace, materialize
 from casesift.sources.tables import output_folder, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def write_search_report(log: DataFrame, output: str, architectures: Sequence[str] = ()) -> DataFrame:
     """Write ``ranking``, ``top_configs`` and ``auc_pivot`` for a log's rows, and return the ranking.
@@ -50,31 +55,63 @@ def logged_results(spark: SparkSession, log: str) -> DataFrame:
     return distinct_results(read_results(spark, log))
 
 
+def _quarantine_damaged(records: DataFrame, output: str) -> DataFrame:
+    """Write the damaged records to ``quarantine`` with their file and the reason, and return the others."""
+    status = F.col("status")
+    damaged = records.where(status != ACCEPTED).select("file_name", status.alias("reason"), "raw_line")
+    if not write_table(damaged, f"{output}/quarantine").isEmpty():
+        _log.warning("Damaged lines were left out; see %s/quarantine", output)
+    return records.where(status == ACCEPTED).drop("file", "raw_line", "status")
+
+
 def search_report(spark: SparkSession, log: str, output: str | None = None) -> DataFrame:
     """Average a CSV log over folds, and rank every configuration of each search by its mean AUC.
 
-    Writes ``ranking``, ``top_configs`` and ``auc_pivot``.
+    Writes ``ranking``, ``top_configs`` and ``auc_pivot``. Damaged lines change no mean, and go to ``quarantine``.
     """
     output = output_folder(spark, output, "search_report")
-    return write_search_report(read_results(spark, log), output, STANDARD_ARCHITECTURES)
+    with Workspace() as workspace:
+        results = _quarantine_damaged(scan_log(spark, log, workspace), output)
+        return write_search_report(results, output, STANDARD_ARCHITECTURES)
+
+
+def _write_file_rankings(records: DataFrame, output: str) -> DataFrame:
+    results = without_nan(_quarantine_damaged(records, output)).where(has_settings() & (F.col("n_iter") > 0))
+    ranked = rank_configs(config_means(results.distinct(), ["file_name"]), ["file_name"])
+    return write_table(ranked.drop("log10_n_iter"), f"{output}/ranking")
 
 
 def single_search_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Rank the configurations of each loose result file, which holds one search's training or validation log.
 
     ``path`` is a file or a folder of them. Equal lines of a file count once, and lines without a whole configuration
-    are left out. Writes each file's ``ranking``, ``top_configs`` and ``auc_pivot``.
+    are left out. Writes each file's ``ranking``, ``top_configs`` and ``auc_pivot``; damaged lines go to ``quarantine``.
     """
-    output, by_file = output_folder(spark, output, "single_search_report"), ["file_name"]
-    results = without_nan(read_result_files(spark, path)).where(has_settings() & (F.col("n_iter") > 0)).distinct()
-    ranked = rank_configs(config_means(results, by_file), by_file).drop("log10_n_iter")
-    ranking = write_table(ranked, f"{output}/ranking")
+    output = output_folder(spark, output, "single_search_report")
+    with Workspace() as workspace:
+        ranking = _write_file_rankings(scan_result_files(spark, path, workspace), output)
     write_table(leading_configs(ranking, "file_name"), f"{output}/top_configs")
     columns = logged_architectures(ranking) or STANDARD_ARCHITECTURES
-    write_table(pivot_auc(ranking, columns, by_file), f"{output}/auc_pivot")
+    write_table(pivot_auc(ranking, columns, ["file_name"]), f"{output}/auc_pivot")
     return ranking
 
 
+def salvage_result_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Say how badly stopped runs damaged each loose result file, and find its best configuration from what is left.
+
+    Counts each file's short, long, unreadable and accepted lines, repeats too. The best configuration's columns are
+    null if no line can be ranked. Writes ``quarantine``, each file's full ``ranking``, and this ``summary``.
+    """
+    output = output_folder(spark, output, "salvage_result_files")
+    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in RECORD_STATUSES]
+    with Workspace() as workspace:
+        records = scan_result_files(spark, path, workspace)
+        ranking = _write_file_rankings(records, output)
+        best = ranking.where("rank = 1").select("file_name", *SETTINGS, "n_rows", "roc_auc")
+        summary = records.groupBy("file_name").agg(*counts).join(best, "file_name", "left")
+        return write_table(summary, f"{output}/summary")
+
+
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_results(load(spark, data_dir, "fold_results"), ["val"])
 
@@ -134,6 +171,7 @@ JOBS = (
     logged_results,
     search_report,
     single_search_report,
+    salvage_result_files,
     top_configs,
     auc_pivot,
     overfit_gap,
