@@ -131,7 +131,7 @@ def net_fit(
     fit = Fit(_stored(spark, data_dir, start), alpha, n_iter, reg)
     with TrainingSet(usable_panels(spark, data_dir), PANEL_WIDTH) as data:
         if data.sizes:
-            descend_resumably(spark, data, fit, f"{output}/progress")
+            descend_resumably(spark, data, [fit], f"{output}/progress")
     write_costs(spark, fit, output)
     weights = weights_table(spark, {start: fit.network} if fit.finished else {})
     return write_table(weights, f"{output}/weights").drop("model")

@@ -37,6 +37,19 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, since the catalog would look for a relative one in the warehouse."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Where the operating system finds a path; None if it lies in a store such as HDFS or S3."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that must not exist yet, and have it removed when the application ends.
 

@@ -5,9 +5,12 @@ table. One scan computes such sums for any number of models, each over its own *
 the training side of a fold. The cases are stored once however many cohorts they belong to.
 """
 
+import logging
 import math
+import time
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,22 +18,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
 
 from casesift.functions.matrices import from_bytes, in_chunks, labelled_matrix, runs
 from casesift.operators.frames import collect_bounded
 from casesift.operators.scaling import Scaler
 from casesift.session import defaults
-from casesift.sources.scratch import checkpointed
+from casesift.training.lockstep import AllReduce, LockstepFailed, in_lockstep, lockstep_slots
 from casesift.training.network import Network, Shape
+from casesift.training.partial_sums import PARTIAL_SUMS, SCAN_SETTINGS, cache_blocks, collect_sums, partial_sums
+
+_log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 4_096
 PARTITION_ELEMENTS = 16_000_000
 MAX_COHORTS = 100_000
 
-# The sums of up to this many tasks are collected as they are. More are first added up by a shuffle, this
-# many at a time, so what is collected doesn't grow with the data.
-FAN_IN = 32
+# A task in lockstep keeps its cases unpacked, up to this many elements. Larger tables are scanned by a job per step,
+# whose start then costs little beside the scan.
+LOCKSTEP_ELEMENTS = 24_000_000
+
+# A run of scans is asked to end after this long, which bounds what a failure can cost.
+RUN_SECONDS = 60
 
 # Up to this many cohorts are each scattered over all partitions. More are kept together, lest blocks get tiny.
 _SCATTERED_COHORTS = 64
@@ -39,15 +47,11 @@ _LEAST_PARTITION_ROWS = 1_000
 # With fewer elements than this, starting a task costs more than one fit's arithmetic.
 _LEAST_TASK_ELEMENTS = 1_000_000
 
+# With fewer multiplications a scan, a task in lockstep would spend most of its time on the exchange.
+_LEAST_TASK_PRODUCTS = 150_000
+
 _CENSUS = "n long, positives long, digest long"
 _BLOCKS = f"{_CENSUS}, cohorts array<long>, labels binary, is_short binary, shorts binary, doubles binary"
-_PARTIAL_SUMS = StructType().add("request", LongType()).add("task", LongType()).add("sums", BinaryType())
-
-# A row of the cache is a whole block, so Spark's usual batches would be hundreds of megabytes.
-_SCAN_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "1MB",
-}
 
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -109,9 +113,7 @@ def _sum_blocks(work: Mapping[int, tuple], batches: Iterator[pa.RecordBatch]) ->
                     for request, statistic in statistics:
                         sums[request] += statistic(scaled, labels)
     if sums:
-        yield pa.RecordBatch.from_pylist(
-            [{"request": request, "task": task, "sums": total.tobytes()} for request, total in sums.items()]
-        )
+        yield partial_sums(task, sums)
 
 
 def _deviation_sums(centre: np.ndarray | float, cases: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -119,11 +121,6 @@ def _deviation_sums(centre: np.ndarray | float, cases: np.ndarray, _: np.ndarray
     return np.array([deviations.sum(axis=0), (deviations**2).sum(axis=0)])
 
 
-def _add_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-    total = sum(map(from_bytes, partials.sort_by("task")["sums"]))
-    return pa.table({"request": [key[0].as_py()], "task": [key[1].as_py()], "sums": [total.tobytes()]})
-
-
 def _census(rows: DataFrame) -> tuple[int, dict[int, CohortSize], int]:
     """From cases or blocks: the number of cases, the size of each cohort, and a digest that ignores their order."""
     counted = rows.groupBy("cohorts").agg(F.sum("n"), F.sum("positives"), F.bit_xor("digest"))
@@ -153,7 +150,71 @@ def _rearranged(rows: DataFrame, width: int, key: str, partition_rows: int | Non
     return rows.repartitionByRange(max(2, wanted), *order).sortWithinPartitions(*order)
 
 
-class TrainingSet:
+class Cases(ABC):
+    """Cases that can be scanned, from the driver or from within the tasks that hold them."""
+
+    width: int
+    sizes: Mapping[int, CohortSize]
+
+    # Whether the present ``TrainingSet.run`` had used up its time at the last scan.
+    is_overdue: bool = False
+
+    @abstractmethod
+    def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
+        """In one scan, each (cohort, statistic) summed over the cohort: flat, or None if it has no cases."""
+
+    def require_width(self, network: Network) -> None:
+        if network.shape.width != self.width:
+            raise ValueError(f"The network takes {network.shape.width} inputs, but the vectors have {self.width}")
+
+    def network_sums(self, statistic: Callable, networks: Sequence[tuple[int, Network]]) -> list[np.ndarray | None]:
+        """``sums`` of a statistic from ``network`` for each (cohort, network), stacking those that can be."""
+        stacks: dict[tuple[int, Shape], list[int]] = defaultdict(list)
+        for place, (cohort, network) in enumerate(networks):
+            self.require_width(network)
+            stacks[cohort, network.shape].append(place)
+        requests = []
+        for (cohort, shape), places in stacks.items():
+            stack = np.array([networks[place][1].weights for place in places])
+            requests.append((cohort, partial(statistic, shape, stack)))
+        found = {}
+        for places, total in zip(stacks.values(), self.sums(requests), strict=True):
+            if total is not None:
+                found.update(zip(places, total.reshape(len(places), -1), strict=True))
+        return [found.get(place) for place in range(len(networks))]
+
+
+class _Share(Cases):
+    """One task's part of some cohorts, unpacked and scaled once. Its sums are those of all tasks together."""
+
+    def __init__(
+        self,
+        width: int,
+        sizes: Mapping[int, CohortSize],
+        scalers: Mapping[int, Scaler | None],
+        seconds: float,
+        batches: Iterator[pa.RecordBatch],
+        add_up: AllReduce,
+    ):
+        self.width, self.sizes, self._add_up = width, sizes, add_up
+        parts = {cohort: [(np.empty((0, width)), np.empty(0))] for cohort in sizes}
+        for blocks in batches:
+            for row, cohorts in enumerate(blocks["cohorts"].to_pylist()):
+                cases, labels = _unpack(blocks, row)
+                for cohort in parts.keys() & cohorts:
+                    parts[cohort].append((scalers[cohort].apply(cases) if scalers[cohort] else cases, labels))
+        self._cohorts = {cohort: tuple(map(np.concatenate, zip(*parts.pop(cohort)))) for cohort in sizes}
+        self._deadline = time.monotonic() + seconds
+
+    def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
+        own = [np.ravel(statistic(*self._cohorts[cohort])) for cohort, statistic in requests]
+        # The clocks are added up too, so that all tasks end after the same scan.
+        flat = self._add_up(np.concatenate([*own, [time.monotonic() > self._deadline]], dtype=float))
+        *totals, (self.is_overdue,) = np.split(flat, np.cumsum([len(part) for part in own]))
+        return totals
+
+
+class TrainingSet(Cases):
     """The ``features`` and ``label`` of a table, packed into matrices and cached. Use it in a ``with`` block.
 
     ``cohorts`` gives each case's cohort numbers as an array; by default all cases are in cohort 0. A cohort
@@ -176,16 +237,13 @@ class TrainingSet:
         self._spark = cases.sparkSession
         members = (F.array(F.lit(0)) if cohorts is None else cohorts).cast("array<long>")
         rows = cases.select(key, "features", F.col("label").cast("double"), members.alias("cohorts"))
-        rows = rows.withColumns({"membership": F.xxhash64("cohorts"), "digest": F.xxhash64(key, "features", "label")})
+        rows = rows.withColumns({"membership": F.xxhash64("cohorts"), "digest": F.xxhash64(*rows.columns)})
         if cohorts is not None or partition_rows:
             rows = _rearranged(rows, width, key, partition_rows)
         blocks = rows.drop(key).mapInArrow(partial(_pack, width, BLOCK_ROWS), _BLOCKS)
-        stored = checkpointed(blocks.withColumn("task", F.spark_partition_id()))
-        with defaults(self._spark, _SCAN_SETTINGS):
-            self._cached = stored.persist()
+        self._cached, self._partitions = cache_blocks(blocks.withColumn("block", F.monotonically_increasing_id()))
         total, self.sizes, self.fingerprint = _census(self._cached)
-        self._partitions = stored.rdd.getNumPartitions()
-        self._blocks = self._cached.drop("n", "positives", "digest")
+        self._blocks, self._deadline = self._cached.drop("n", "positives", "digest"), math.inf
         if cohorts is None and not partition_rows:
             self._blocks = self._blocks.coalesce(max(2, total * width // _LEAST_TASK_ELEMENTS))
 
@@ -196,22 +254,43 @@ class TrainingSet:
         self._cached.unpersist()
 
     def sums(self, requests: Sequence[tuple[int, Statistic]]) -> list[np.ndarray | None]:
-        """In one scan, each (cohort, statistic) summed over the cohort: flat, or None if it has no cases."""
         work = {}
         for request, (cohort, statistic) in enumerate(requests):
             work.setdefault(cohort, (self.scalers.get(cohort), []))[1].append((request, statistic))
-        partials = self._blocks.mapInArrow(partial(_sum_blocks, work), _PARTIAL_SUMS)
-        tasks = self._partitions
-        while tasks > FAN_IN:
-            teams = partials.withColumn("team", F.floor(F.col("task") / FAN_IN)).groupBy("request", "team")
-            partials, tasks = teams.applyInArrow(_add_partials, _PARTIAL_SUMS), math.ceil(tasks / FAN_IN)
-        with defaults(self._spark, _SCAN_SETTINGS):
-            collected = sorted(partials.collect())
-        totals = defaultdict(float)
-        for request, _, packed in collected:
-            totals[request] += np.frombuffer(packed)
+        totals = collect_sums(self._blocks.mapInArrow(partial(_sum_blocks, work), PARTIAL_SUMS), self._partitions)
+        self.is_overdue = time.monotonic() > self._deadline
         return [totals.get(request) for request in range(len(requests))]
 
+    def run[T](self, work: Callable[[Cases], T], cohorts: Collection[int], products: int) -> T:
+        """Do ``work`` that scans these non-empty cohorts many times, with about ``products`` multiplications each.
+
+        If the cohorts fit in the memory of the tasks that can run at once, this is a single barrier job: every task
+        does the work on its share of the cases, and they add up their sums at each scan. Otherwise, or if that job
+        fails, as when an executor is lost, the work is done here, with an ordinary job for each scan. It should end
+        soon after its cases say ``is_overdue``, and must return plain values.
+        """
+        if tasks := self._lockstep_tasks(cohorts, products):
+            sizes = {cohort: self.sizes[cohort] for cohort in cohorts}
+            scalers = {cohort: self.scalers.get(cohort) for cohort in cohorts}
+            share = partial(_Share, self.width, sizes, scalers, RUN_SECONDS)
+            # The low bits of a block's number count within its task, so every task deals out its blocks in turn.
+            turn = F.pmod(F.col("task") + F.col("block") % (1 << 32), F.lit(tasks)).cast("int")
+            wanted = self._cached.where(F.arrays_overlap("cohorts", F.lit(np.array(list(sizes)))))
+            dealt = wanted.repartitionById(tasks, turn).sortWithinPartitions("block")
+            try:
+                with defaults(self._spark, SCAN_SETTINGS):
+                    return in_lockstep(dealt, tasks, lambda batches, add_up: work(share(batches, add_up)))
+            except LockstepFailed as failure:
+                _log.warning("Redoing a failed barrier job as ordinary jobs. %.500s", failure)
+        self._deadline = time.monotonic() + RUN_SECONDS
+        return work(self)
+
+    def _lockstep_tasks(self, cohorts: Collection[int], products: int) -> int:
+        """How many tasks should share these cohorts; 0 if they can't."""
+        needed = max(2, math.ceil(sum(self.sizes[cohort].n for cohort in cohorts) * self.width / LOCKSTEP_ELEMENTS))
+        available = min(self._partitions, lockstep_slots(self._spark))
+        return min(max(needed, products // _LEAST_TASK_PRODUCTS), available) if needed <= available else 0
+
     def standardize(self) -> dict[int, Scaler]:
         """Learn a scaler for each training cohort of two cases or more, and use it for its ``held_out`` cohort too.
 
@@ -228,20 +307,3 @@ class TrainingSet:
                 learned[cohort] = Scaler(means[cohort], np.sqrt((square - offset**2).clip(0) * n / (n - 1)))
         self.scalers = learned | {held_out(cohort): scaler for cohort, scaler in learned.items()}
         return learned
-
-    def network_sums(self, statistic: Callable, networks: Sequence[tuple[int, Network]]) -> list[np.ndarray | None]:
-        """``sums`` of a statistic from ``network`` for each (cohort, network), stacking those that can be."""
-        stacks: dict[tuple[int, Shape], list[int]] = defaultdict(list)
-        for place, (cohort, network) in enumerate(networks):
-            if network.shape.width != self.width:
-                raise ValueError(f"The network takes {network.shape.width} inputs, but the vectors have {self.width}")
-            stacks[cohort, network.shape].append(place)
-        requests = []
-        for (cohort, shape), places in stacks.items():
-            stack = np.array([networks[place][1].weights for place in places])
-            requests.append((cohort, partial(statistic, shape, stack)))
-        found = {}
-        for places, total in zip(stacks.values(), self.sums(requests), strict=True):
-            if total is not None:
-                found.update(zip(places, total.reshape(len(places), -1), strict=True))
-        return [found.get(place) for place in range(len(networks))]

@@ -1,4 +1,4 @@
-"""Full-batch gradient descent. A step is one Spark job, however many fits take it."""
+"""Full-batch gradient descent. A step is one scan, however many fits take it, and many steps can share a Spark job."""
 
 import logging
 import math
@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 
-from casesift.training.blocks import CohortSize, TrainingSet
+from casesift.training.blocks import Cases, CohortSize, TrainingSet
 from casesift.training.network import Network, confusion_sums, gradient_sums
 
 _log = logging.getLogger(__name__)
@@ -16,12 +16,17 @@ _log = logging.getLogger(__name__)
 # Every so many steps, the stopping rule is asked.
 CHECK_EVERY = 10
 
+# At every multiple of this many steps, if not sooner, the fits' progress comes back to the driver.
+RUN_STEPS = 1_000
+
 
 @dataclass(eq=False)
 class Fit:
     """A network being trained on a cohort, with its progress.
 
     ``history`` holds the cost after 0, 10, 20 ... updates, after each multiple of ``record_every``, and after the last.
+    Given ``snapshot_every``, ``snapshots`` holds the weights after each multiple of that and after the last update.
+    The learning rate starts at ``alpha``. It is half of that after ``decay_steps``, and a third after twice as many.
     """
 
     network: Network
@@ -30,8 +35,11 @@ class Fit:
     reg: float = 0.0
     cohort: int = 0
     record_every: int = CHECK_EVERY
+    snapshot_every: int | None = None
+    decay_steps: float = math.inf
     step: int = 0
     history: dict[int, float] = field(default_factory=dict)
+    snapshots: dict[int, np.ndarray] = field(default_factory=dict)
     cost_before_update: float | None = None
     finished: bool = False
 
@@ -48,11 +56,27 @@ class Fit:
         steps = sorted(step for step in self.history if step % self.record_every == 0 or step == self.step)
         return [(step, self.history[step]) for step in steps]
 
+    @property
+    def rate(self) -> float:
+        """The learning rate of the next step."""
+        return self.alpha / (1 + self.step / self.decay_steps)
+
+    def progress(self) -> tuple:
+        """All that training changes, as plain values for ``restore``."""
+        return self.step, self.network.weights, self.history, self.snapshots, self.cost_before_update, self.finished
+
+    def restore(self, progress: Sequence) -> None:
+        self.step, weights, self.history, snapshots, self.cost_before_update, self.finished = progress
+        self.network = self.network._replace(weights=np.array(weights))
+        self.snapshots = {step: np.array(weights) for step, weights in snapshots.items()}
+
     def update(self, cost: float, gradient: np.ndarray) -> None:
         """Take one step, given the cost and its gradient at the present weights."""
-        self.network = Network(self.network.shape, self.network.weights - self.alpha * gradient)
+        self.network = Network(self.network.shape, self.network.weights - self.rate * gradient)
         self.cost_before_update = cost
         self.step += 1
+        if self.snapshot_every and (self.step % self.snapshot_every == 0 or self.step == self.n_iter):
+            self.snapshots[self.step] = self.network.weights
 
 
 StopRule = Callable[[Fit, CohortSize], bool]
@@ -88,7 +112,7 @@ def penalty(network: Network, reg: float, n: int) -> tuple[float, np.ndarray]:
 
 
 def costs_and_gradients(
-    data: TrainingSet, networks: Sequence[tuple[int, Network, float]], floored: bool = True
+    data: Cases, networks: Sequence[tuple[int, Network, float]], floored: bool = True
 ) -> list[tuple[float, np.ndarray]]:
     """The penalised mean cross-entropy and its gradient for each (cohort, network, reg), in one scan."""
     sums = data.network_sums(partial(gradient_sums, floored=floored), [entry[:2] for entry in networks])
@@ -102,19 +126,10 @@ def costs_and_gradients(
     return results
 
 
-def descend(
-    data: TrainingSet,
-    fits: Sequence[Fit],
-    stop: StopRule | None = None,
-    after_step: Callable[[], None] | None = None,
-    floored: bool = True,
-) -> None:
-    """Advance the fits in place until each has taken ``n_iter`` steps or meets the stopping rule."""
+def _take_steps(fits: Sequence[Fit], stop: StopRule | None, floored: bool, run_steps: int, data: Cases) -> list[tuple]:
+    """Step until all fits are finished, one reaches a multiple of ``run_steps``, or time is up."""
     while running := [fit for fit in fits if not fit.finished]:
         measured = costs_and_gradients(data, [(fit.cohort, fit.network, fit.reg) for fit in running], floored)
-        if running[0].step % CHECK_EVERY == 0:
-            lowest = min(cost for cost, _ in measured)
-            _log.info("Step %d: %d fit(s) running, lowest cost %.6f", running[0].step, len(running), lowest)
         for fit, (cost, gradient) in zip(running, measured, strict=True):
             if fit.step % fit.record_every == 0:
                 fit.history[fit.step] = cost
@@ -123,8 +138,37 @@ def descend(
                 fit.finished = fit.step == fit.n_iter or bool(stop and fit.step and stop(fit, data.sizes[fit.cohort]))
             if not fit.finished:
                 fit.update(cost, gradient)
-        if after_step:
-            after_step()
+        midway = [fit.step for fit in running if not fit.finished and fit.step < fit.n_iter]
+        if data.is_overdue or any(step % run_steps == 0 for step in midway):
+            break
+    return [fit.progress() for fit in fits]
+
+
+def descend(
+    data: TrainingSet,
+    fits: Sequence[Fit],
+    stop: StopRule | None = None,
+    after_run: Callable[[], None] | None = None,
+    floored: bool = True,
+    run_steps: int = RUN_STEPS,
+) -> None:
+    """Advance the fits in place until each has taken ``n_iter`` steps or meets the stopping rule.
+
+    The steps are taken in runs, each of which is a ``TrainingSet.run``. So the rule may be asked within tasks.
+    """
+    while running := [fit for fit in fits if not fit.finished]:
+        for fit in running:
+            data.require_width(fit.network)
+            if fit.cohort not in data.sizes:
+                raise ValueError(f"Cohort {fit.cohort} has no cases to train on")
+        products = sum(data.sizes[fit.cohort].n * len(fit.network.weights) for fit in running)
+        work = partial(_take_steps, running, stop, floored, run_steps)
+        for fit, progress in zip(running, data.run(work, {fit.cohort for fit in running}, products), strict=True):
+            fit.restore(progress)
+        lowest = min(fit.cost_before_update for fit in running)
+        _log.info("Step %d of %d fit(s): lowest cost %.6f", max(fit.step for fit in running), len(running), lowest)
+        if after_run:
+            after_run()
 
 
 def confusions(data: TrainingSet, networks: Sequence[tuple[int, Network]]) -> list[tuple[int, int, int, int]]:

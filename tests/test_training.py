@@ -53,7 +53,7 @@ def test_sums_dont_depend_on_how_cases_are_divided(spark, monkeypatch):
     vectors, labels = noisy_classes(300, 4)
     network = Network.random(Shape(4, (3,)), 1, seed=5)
     expected = np.concatenate(brute_force.gradient(network.shape.layers(network.weights), vectors, labels), axis=None)
-    monkeypatch.setattr("casesift.training.blocks.FAN_IN", 3)
+    monkeypatch.setattr("casesift.training.partial_sums.FAN_IN", 3)
     monkeypatch.setattr("casesift.training.blocks.BLOCK_ROWS", 7)
     for partition_rows in (300, 20):
         with TrainingSet(vector_frame(spark, vectors, labels), 4, partition_rows=partition_rows) as data:
@@ -73,6 +73,7 @@ def test_the_network_must_fit_the_vectors(spark):
 
 
 def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casesift.training.blocks.lockstep_slots", lambda _: 0)
     start, path = Network.random(Shape(3, (2,)), 0.5, seed=6), str(tmp_path)
     with TrainingSet(vector_frame(spark, *noisy_classes(200, 3)), 3) as data:
         straight, resumed, other = Fit(start, 1, 22), Fit(start, 1, 22), Fit(start, 0.5, 2)
@@ -83,14 +84,14 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
                 raise InterruptedError
 
         with pytest.raises(InterruptedError):
-            descend_resumably(spark, data, Fit(start, 1, 22), path, stop=interrupt, save_every=8)
+            descend_resumably(spark, data, [Fit(start, 1, 22)], path, stop=interrupt, save_every=8)
         scans, scan = [], data.sums
         monkeypatch.setattr(data, "sums", lambda requests: scans.append(1) or scan(requests))
-        descend_resumably(spark, data, resumed, path, save_every=8)
+        descend_resumably(spark, data, [resumed], path, save_every=8)
         assert len(scans) == 22 - 16 + 1
         assert np.array_equal(resumed.network.weights, straight.network.weights) and resumed.history == straight.history
 
-        descend_resumably(spark, data, other, path)
+        descend_resumably(spark, data, [other], path)
         assert other.step == 2
 
 
@@ -134,7 +135,7 @@ def test_losing_the_cache_midway_changes_nothing(spark):
     undisturbed, disturbed = Fit(start, 1, 4), Fit(start, 1, 4)
     with TrainingSet(vector_frame(spark, *noisy_classes(500, 3)), 3) as data:
         descend(data, [undisturbed])
-        descend(data, [disturbed], after_step=spark.catalog.clearCache)
+        descend(data, [disturbed], after_run=spark.catalog.clearCache, run_steps=1)
     assert np.array_equal(disturbed.network.weights, undisturbed.network.weights)
 
 
