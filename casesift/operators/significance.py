@@ -130,7 +130,8 @@ def screening_report(counts: DataFrame, roles: Roles, notes: DataFrame | None =
     return rounded.repartition(1).sortWithinPartitions("test", "feature")
 
 
-def _is_positive(cases: DataFrame, name: str, positive: object) -> Column:
+def is_positive(cases: DataFrame, name: str, positive: object) -> Column:
+    """Whether the label column ``name`` holds class 1, as ``screen_table`` defines it; null without a label."""
     label = F.col(quoted(name))
     if positive is not None:
         return label == positive
@@ -147,6 +148,6 @@ def screen_table(cases: DataFrame, roles: Roles, positive: object = None) -> Dat
     any label but 0 or false. Rows without a label are left out, and a missing value counts as its column's mode.
     """
     roles.require_in(cases.schema)
-    label = _is_positive(cases, roles.label, positive)
+    label = is_positive(cases, roles.label, positive)
     counts = materialize(tally_columns(cases.where(label.isNotNull()), roles.features, label))
     return screening_report(fill_tally(counts), roles)

@@ -18,6 +18,9 @@ from casesift.training.network import Network
 TOLERANCE = 1e-7
 MAX_SCANS = 200
 
+# Each task sends a Hessian per model, so their cells are limited. Wider models are for ``training.lbfgs``.
+MAX_HESSIAN_CELLS = 2_000_000
+
 
 @dataclass(eq=False)
 class LogisticFit:
@@ -64,6 +67,8 @@ def _newton_sums(positions: list[int], coefficients: np.ndarray, cases: np.ndarr
 
 def fit_logistic(data: TrainingSet, fits: Sequence[LogisticFit]) -> None:
     """Bring the fits to their optimum in place. Where classes are separable, they end close to the least loss."""
+    if (cells := sum(len(fit.coefficients) ** 2 for fit in fits)) > MAX_HESSIAN_CELLS:
+        raise ValueError(f"Hessians of {cells:,} cells are too large for Newton's method; use fit_sparse_logistic")
     # The best point of each open fit so far; all-zero coefficients have a loss of ln 2.
     best = {fit: (math.log(2), np.zeros_like(fit.coefficients)) for fit in fits}
     for _ in range(MAX_SCANS):

@@ -7,6 +7,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Settings under which Spark neither broadcasts a table nor merges partitions for being small.
+AS_ON_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(sql: str, data_dir: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.operators.experiments import STANDARD_ARCHITECTURES, logged_architectures
-from casesift.operators.frames import broadcast_if_small, collect_bounded, local_frame
+from casesift.operators.frames import broadcast_if_small, collect_bounded, join_counted, local_frame, spread
 from casesift.plans.logs import current_results, merge_results, quarantined_results, search_report, single_search_report
+from casesift.session import defaults
 from casesift.sources.catalog import load
 from casesift.sources.keyed import KeyedTable
 from casesift.sources.models import read_model, read_networks, weights_table
@@ -20,7 +21,7 @@ from casesift.sources.result_logs import append_results, read_results
 from casesift.sources.scratch import Workspace, shared_folder
 from casesift.sources.tables import read_table, write_table
 from casesift.training.network import Network, Shape
-from tests.comparing import assert_rows
+from tests.comparing import AS_ON_LARGE_TABLES, assert_rows
 
 
 def cluster_session(checkpoint_dir):
@@ -48,6 +49,24 @@ def test_only_small_tables_are_marked_for_broadcast(spark, monkeypatch, capsys):
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_marked
 
 
+def test_only_the_rows_of_rare_keys_are_joined_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("casesift.operators.frames.BROADCAST_ROWS", 10)
+    rows = spark.range(3_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    joined = join_counted(rows, rows.groupBy("key").count(), ["key"])
+    assert_rows(joined, [(number, number, 1) if number % 3 else (-1, number, 1_000) for number in range(3_000)])
+    with defaults(spark, AS_ON_LARGE_TABLES):
+        assert joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] < 500
+
+
+def test_a_file_of_one_row_group_is_spread_although_it_has_many_splits(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    pq.write_table(spark.range(10_000).toArrow(), tmp_path / "a b.parquet")
+    split_bytes = (tmp_path / "a b.parquet").stat().st_size // (2 * cores)
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        rows = spread(spark.read.parquet(str(tmp_path / "a b.parquet")))
+        assert rows.select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
