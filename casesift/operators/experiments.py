@@ -37,7 +37,7 @@ REPORT_PLACES = 4
 MAX_PIVOT_COLUMNS = 1_000
 
 # Means are compared at this many places, so that the order of a sum can't break a tie.
-_COMPARED_PLACES = 10
+COMPARED_PLACES = 10
 
 
 def without_nan(results: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def config_means(results: DataFrame, within: Sequence[str] = SEARCH_SIDE) -> Dat
 
 def best_first() -> list[Column]:
     """Sort keys that put the highest mean AUC first and a missing one last, with ties in order of settings."""
-    auc = F.bround("roc_auc", _COMPARED_PLACES)
+    auc = F.bround("roc_auc", COMPARED_PLACES)
     return [auc.isNull(), -auc, *map(F.col, SETTINGS)]
 
 
@@ -91,7 +91,7 @@ def leading_configs(means: DataFrame, within: str = "search_id", count: int = 5)
     """
     rank = F.row_number().over(Window.partitionBy(within).orderBy(*best_first()))
     leaders = means.withColumn("rank", rank).where(F.col("rank") <= count)
-    rates = [F.bround(F.bround(name, _COMPARED_PLACES), REPORT_PLACES).alias(name) for name in RATES]
+    rates = [F.bround(F.bround(name, COMPARED_PLACES), REPORT_PLACES).alias(name) for name in RATES]
     return leaders.select(within, "rank", "arch", "alpha", "reg", *rates)
 
 
@@ -131,7 +131,7 @@ def generalisation_gaps(results: DataFrame) -> DataFrame:
     )
     difference = F.col("train_auc") - F.col("val_auc")
     gap = F.when(F.abs(difference) < 1e-12, 0.0).otherwise(difference).alias("gap")
-    learned = (F.bround("train_auc", _COMPARED_PLACES) > 0.5).alias("learned")
+    learned = (F.bround("train_auc", COMPARED_PLACES) > 0.5).alias("learned")
     return sides.where("has_both").select("search_id", *SETTINGS, "train_auc", "val_auc", gap, "train_cost", learned)
 
 
@@ -157,7 +157,7 @@ def flag_contenders(spreads: DataFrame) -> DataFrame:
     """
     error = F.zeroifnull(F.col("auc_std") / F.sqrt("n_rows"))
     bars = spreads.groupBy("search_id").agg(F.min_by(F.col("roc_auc") - error, F.struct(*best_first())).alias("bar"))
-    contends = F.bround("roc_auc", _COMPARED_PLACES) >= F.bround("bar", _COMPARED_PLACES)
+    contends = F.bround("roc_auc", COMPARED_PLACES) >= F.bround("bar", COMPARED_PLACES)
     return spreads.join(broadcast_if_small(bars), "search_id").withColumn("contends", contends).drop("bar")
 
 

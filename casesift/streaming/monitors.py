@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casesift.functions.columns import nan_to_null
-from casesift.operators.experiments import RESULT_COLUMNS, SETTINGS, SETTINGS_SCHEMA, usable_rows, winners
+from casesift.operators.experiments import RESULT_COLUMNS, usable_rows
 from casesift.operators.metrics import METRICS_SCHEMA, evaluate
 from casesift.plans.inputs import SCORE_KEYS, usable_scores
 from casesift.sources.keyed import KeyedTable
-from casesift.sources.scratch import Workspace
 from casesift.sources.tables import output_folder
+from casesift.streaming.leaders import LEADER_SCHEMA, changed_leaders
 from casesift.streaming.runtime import arrivals, first_arrivals, run
 
-_CONFIG_SCHEMA = f"{SETTINGS_SCHEMA}, n_rows long, roc_auc double"
-
 
 def leaderboard(spark: SparkSession, output: str) -> KeyedTable:
     """The best configuration so far of each search, as ``follow_searches`` keeps it."""
-    schema = f"search_id long, n_configs long, {_CONFIG_SCHEMA}"
-    return KeyedTable(spark, f"{output}/leaderboard", schema, keys=["search_id"])
+    return KeyedTable(spark, f"{output}/leaderboard", f"search_id long, {LEADER_SCHEMA}", keys=["search_id"])
 
 
 def daily_metrics(spark: SparkSession, output: str) -> KeyedTable:
@@ -29,23 +26,15 @@ def daily_metrics(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def follow_searches(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep every configuration's mean validation AUC in ``config_means``, and each search's best in ``leaderboard``."""
-    keys = ["search_id", *SETTINGS]
+    """Keep each search's best configuration in ``leaderboard``. A batch touches only the searches that it names."""
     logged = arrivals(spark, data_dir, "fold_results").where(nan_to_null("roc_auc").isNotNull())
     results = first_arrivals(usable_rows(logged, ["val"]), RESULT_COLUMNS)
-    means = results.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("roc_auc").alias("roc_auc"))
-
-    def update(changed: DataFrame, _: int) -> None:
-        session = changed.sparkSession
-        stored = KeyedTable(session, f"{output}/config_means", f"search_id long, {_CONFIG_SCHEMA}", keys)
-        with Workspace() as workspace:
-            changed = workspace.materialize(changed)
-            stored.merge(changed)
-            # A leader can fall behind a configuration that didn't change, so changed searches are judged whole.
-            leaderboard(session, output).merge(winners(stored.read(among=changed.select("search_id"))))
-
-    writer = means.writeStream.outputMode("update").foreachBatch(update)
-    return run(spark, writer, f"{output}/checkpoints/leaderboard", every)
+
+    def store(changed: DataFrame, _: int) -> None:
+        leaderboard(changed.sparkSession, output).merge(changed)
+
+    writer = changed_leaders(results).writeStream.outputMode("update").foreachBatch(store)
+    return run(spark, writer, f"{output}/checkpoints/leaders", every)
 
 
 def follow_scores(spark: SparkSession, data_dir: str, output: str, every: str | None = None) -> StreamingQuery:

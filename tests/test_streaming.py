@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casesift.operators.experiments import SETTINGS
 from casesift.plans.inputs_sql import ACCEPTED_EXAMS, HAS_JUNK
+from casesift.sources.keyed import KeyedTable
 from casesift.streaming import exams, monitors, results_sql
 from tests.comparing import assert_matches_sql
 
@@ -89,3 +90,21 @@ def test_only_changed_searches_are_ranked_again(spark, medium_tables, tmp_path):
     assert_matches_sql(leaders, results_sql.LEADERBOARD, str(tmp_path))
     written = sum(pq.read_metadata(file).num_rows for file in output.glob("leaderboard/**/*.parquet"))
     assert n_searches > 1 and written == n_searches + 1
+
+
+def test_a_batch_reads_only_the_state_of_its_own_search(spark, medium_tables, tmp_path, monkeypatch):
+    log, output = tmp_path / "fold_results.parquet", str(tmp_path / "output")
+    list(deliveries(medium_tables, "fold_results", tmp_path, count=1))
+    leader = monitors.stream_leaderboard(spark, str(tmp_path), output).orderBy(F.desc("n_configs")).limit(1)
+    # A made-up rerun so poor that the leader falls behind a configuration of the earlier batch.
+    own = spark.read.parquet(str(log)).where("dataset = 'val'").join(leader, ["search_id", *SETTINGS], "left_semi")
+    pq.write_table(own.limit(1).withColumn("roc_auc", F.lit(0.0)).toArrow(), log / "rerun.parquet")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_rows", lambda *_: pytest.fail("A batch read a stored table"))
+        [batch] = monitors.follow_searches(spark, str(tmp_path), output).recentProgress
+    assert batch.numInputRows == 1 and [state.numRowsUpdated for state in batch.stateOperators] == [1, 1, 1]
+    assert 0 < sum(state.customMetrics["rocksdbGetCount"] for state in batch.stateOperators) <= 3
+    leaders = monitors.leaderboard(spark, output).read()
+    assert_matches_sql(leaders, results_sql.LEADERBOARD, str(tmp_path))
+    assert leaders.join(leader, ["search_id", *SETTINGS]).isEmpty()
