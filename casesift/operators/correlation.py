@@ -4,9 +4,7 @@ Results have one row per pair of positions ``a`` < ``b``: ``n``, the number of v
 finite, and ``corr``, which is null if ``n`` is below 2 or either position is constant there.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import combinations
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from casesift.functions.matrices import in_chunks, to_matrix, to_vectors
+from casesift.functions.matrices import to_matrix, to_vectors
 from casesift.operators.encoding import Input
-from casesift.operators.frames import local_frame
+from casesift.operators.frames import BROADCAST_ROWS, local_frame
+from casesift.operators.gram import pair_moments
 from casesift.operators.ordered import group_sum, in_order, sum_so_far, with_running
 from casesift.operators.tally import finite_elements
 from casesift.sources.scratch import materialize
 
-# The result, and each task's summary of it, grow with the square of the width.
-MAX_WIDTH = 1_000
-
-# Vector elements that a task summarises at a time.
-CHUNK_ELEMENTS = 4_000_000
+# The result has a row per pair, so it grows with the square of the width.
+MAX_WIDTH = 50_000
 
 # The most ranks that are sent to every task to be looked up.
 LOOKUP_VALUES = 1_000_000
@@ -33,48 +29,21 @@ LOOKUP_VALUES = 1_000_000
 
 def all_pairs(found: DataFrame, width: int) -> DataFrame:
     """Complete a result with the pairs that no vector contributed to."""
-    pairs = local_frame(found.sparkSession, combinations(range(width), 2), "a int, b int")
+    firsts = found.sparkSession.range(width - 1, numPartitions=width * width // BROADCAST_ROWS + 1)
+    pairs = firsts.selectExpr("int(id) AS a", f"explode(sequence(int(id) + 1, {width - 1})) AS b")
     corr = F.when(F.abs("corr") > 1, F.signum("corr")).otherwise(F.col("corr"))
     return pairs.join(found, ["a", "b"], "left").select("a", "b", F.zeroifnull("n").alias("n"), corr.alias("corr"))
 
 
-def require_width(width: int) -> None:
-    if not 2 <= width <= MAX_WIDTH:
-        raise ValueError(f"A correlation matrix needs from 2 to {MAX_WIDTH} columns, not {width}")
-
-
-def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Count, means and centred sums of squares and products of every pair, from four matrix products."""
-    present = np.isfinite(values)
-    origin = values[present.argmax(axis=0), np.arange(values.shape[1])]
-    shifted = np.subtract(values, origin, out=np.zeros(values.shape), where=present)
-    mask = present.astype(float)
-    counts, sums, squares, products = mask.T @ mask, shifted.T @ mask, (shifted**2).T @ mask, shifted.T @ shifted
-
-    a, b = np.nonzero(np.triu(counts, 1))
-    n = counts[a, b]
-    mean_a, mean_b = origin[a] + sums[a, b] / n, origin[b] + sums[b, a] / n
-    aa, bb = squares[a, b] - sums[a, b] ** 2 / n, squares[b, a] - sums[b, a] ** 2 / n
-    ab = products[a, b] - sums[a, b] * sums[b, a] / n
-    # Where the subtraction cancelled most digits, as for a column constant in this pair only, go back to the rows.
-    for pair in np.flatnonzero((aa < 1e-5 * squares[a, b]) | (bb < 1e-5 * squares[b, a])):
-        rows = values[present[:, a[pair]] & present[:, b[pair]]][:, [a[pair], b[pair]]]
-        mean_a[pair], mean_b[pair] = centre = rows[0] + (rows - rows[0]).mean(axis=0)
-        (aa[pair], ab[pair]), (_, bb[pair]) = (rows - centre).T @ (rows - centre)
-    return {"a": a, "b": b, "n": n.astype(np.int64), "mean_a": mean_a, "mean_b": mean_b, "aa": aa, "bb": bb, "ab": ab}
-
-
-def _chunk_moments(width: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, rows):
-        yield pa.record_batch(_pair_moments(to_matrix(chunk["features"], width)))
+def require_width(width: int, most: int = MAX_WIDTH) -> None:
+    if not 2 <= width <= most:
+        raise ValueError(f"A correlation matrix needs from 2 to {most} columns, not {width}")
 
 
 def pearson(vectors: DataFrame, width: int) -> DataFrame:
-    """Linear correlation in one scan. Tasks summarise their rows, and only the summaries are shuffled."""
+    """Linear correlation in one scan, merged from the summaries of ``pair_moments``."""
     require_width(width)
-    schema = "a long, b long, n long, mean_a double, mean_b double, aa double, bb double, ab double"
-    summarise = partial(_chunk_moments, width, CHUNK_ELEMENTS // width)
-    chunks = materialize(vectors.select("features").mapInArrow(summarise, schema))
+    chunks = materialize(pair_moments(vectors, width))
 
     def centre(mean: str):
         return F.when(F.min(mean) == F.max(mean), F.min(mean)).otherwise(F.sum(F.col(mean) * F.col("n")) / F.sum("n"))
@@ -82,9 +51,8 @@ def pearson(vectors: DataFrame, width: int) -> DataFrame:
     centres = chunks.groupBy("a", "b").agg(centre("mean_a").alias("centre_a"), centre("mean_b").alias("centre_b"))
     offset = {side: F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab"}
     aa, bb, ab = (F.sum(F.col(x + y) + F.col("n") * offset[x] * offset[y]) for x, y in ("aa", "bb", "ab"))
-    # ``centres`` has one row per pair of positions.
     merged = (
-        chunks.join(F.broadcast(centres), ["a", "b"])
+        chunks.join(F.broadcast(centres) if width * (width - 1) // 2 <= BROADCAST_ROWS else centres, ["a", "b"])
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"), F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)).alias("corr"))
     )

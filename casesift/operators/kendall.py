@@ -31,6 +31,9 @@ from casesift.operators.binning import Bins, even_bins
 from casesift.operators.correlation import all_pairs, require_width
 from casesift.sources.scratch import materialize
 
+# The pairs of columns are planned on the driver.
+MAX_WIDTH = 1_000
+
 
 class Sizing(NamedTuple):
     """How the work is cut up. It affects memory and balance, not an exact result.
@@ -244,7 +247,7 @@ def kendall(
     The vectors are read several times, so they should be stored or cheap to compute. ``levels`` may list all values
     of the positions that have few. Each value then gets its own bin, and with all positions listed one scan is enough.
     """
-    require_width(width)
+    require_width(width, MAX_WIDTH)
     sizing = sizing._replace(most_bins=min(sizing.most_bins, sizing.edges // width))
     if tolerance > 0:
         # With k even bins on either side, the bound is at most about 3 / k.

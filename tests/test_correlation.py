@@ -84,8 +84,10 @@ def test_too_few_rows_give_null(spark, method, rows):
     assert_rows(method(vector_frame(spark, np.ones((rows, 3))), 3), expected)
 
 
-def test_pearson_uses_the_rows_that_have_both_values(spark, monkeypatch):
-    monkeypatch.setattr("casesift.operators.correlation.CHUNK_ELEMENTS", 900)
+@pytest.mark.parametrize("tile_columns", [500, 4, 1])
+def test_pearson_uses_the_rows_that_have_both_values(spark, monkeypatch, tile_columns):
+    monkeypatch.setattr("casesift.operators.gram.CHUNK_ELEMENTS", 900)
+    monkeypatch.setattr("casesift.operators.gram.TILE_COLUMNS", tile_columns)
     vectors, expected = awkward_vectors(800), []
     for a, b in combinations(range(vectors.shape[1]), 2):
         both = vectors[:, [a, b]][np.isfinite(vectors[:, [a, b]]).all(axis=1)]
@@ -94,6 +96,14 @@ def test_pearson_uses_the_rows_that_have_both_values(spark, monkeypatch):
     assert_rows(pearson(vector_frame(spark, vectors), vectors.shape[1]), expected, absolute=1e-9)
 
 
+def test_pearson_beyond_a_thousand_columns(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 1_100)).cumsum(axis=1)
+    found = pearson(vector_frame(spark, vectors), 1_100).toArrow().sort_by([("a", "ascending"), ("b", "ascending")])
+    a, b = np.triu_indices(1_100, 1)
+    assert np.array_equal([found["a"], found["b"], found["n"]], [a, b, np.full(len(a), 60)])
+    assert np.allclose(found["corr"], np.corrcoef(vectors.T)[a, b], rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("lookup_values", [0, 200, 1_000_000])
 def test_spearman_gives_ties_their_mean_rank(spark, monkeypatch, lookup_values):
     monkeypatch.setattr("casesift.operators.correlation.LOOKUP_VALUES", lookup_values)
