@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casesift.operators.hommel import with_hommel
 from casesift.operators.ordered import group_sum, in_order, max_so_far, min_from_here, row_number, with_running
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -12,6 +13,18 @@ SIGNIFICANCE_LEVEL = 0.05
 FAMILYWISE = ("bonferroni", "sidak", "holm", "holm_sidak", "hochberg")
 FALSE_DISCOVERY = ("bh", "by")
 
+# The names under which reports know the methods, and what ``adjust_p_values`` calls each.
+REPORTED_METHODS = {
+    "bonferroni": "bonferroni",
+    "sidak": "sidak",
+    "holm": "holm",
+    "holm-sidak": "holm_sidak",
+    "simes-hochberg": "hochberg",
+    "hommel": "hommel",
+    "fdr_bh": "bh",
+    "fdr_by": "by",
+}
+
 
 def bonferroni(p: Column, tests: Column | int) -> Column:
     return F.when(p.isNotNull(), F.least(p * tests, F.lit(1.0)))
@@ -33,7 +46,7 @@ def adjust_p_values(tests: DataFrame, family: Sequence[str], key: str, methods:
     ``key`` names a test within its family. A p outside 0 to 1 becomes null and gets null corrections, but
     its test counts towards ``m``.
     """
-    unknown = sorted(set(methods) - {*FAMILYWISE, *FALSE_DISCOVERY})
+    unknown = sorted(set(methods) - set(REPORTED_METHODS.values()))
     if unknown:
         raise ValueError(f"Unknown correction methods: {', '.join(unknown)}")
     p, m, rank = F.col("p"), F.col("m"), F.col("_rank")
@@ -51,15 +64,18 @@ def adjust_p_values(tests: DataFrame, family: Sequence[str], key: str, methods:
         _bh=min_from_here(p * m / rank),
         _harmonic=group_sum(1 / rank),
     )
+    if "hommel" in methods:
+        stepped = with_hommel(stepped, family, rank, "_hommel")
     adjusted = {
         "bonferroni": p * m,
         "sidak": sidak(p, m),
         "holm": F.col("_holm"),
         "holm_sidak": F.col("_holm_sidak"),
         "hochberg": F.col("_hochberg"),
+        "hommel": F.least("_hommel", "_hochberg"),
         "bh": F.col("_bh"),
         "by": F.col("_bh") * F.col("_harmonic"),
     }
-    # The lower bound only undoes floating-point error: no correction is below its p.
+    # No correction is below its p, and Hommel's is never above Hochberg's. Those bounds only undo rounding errors.
     bounded = [F.when(p.isNotNull(), F.least(F.greatest(adjusted[name], p), F.lit(1.0))) for name in methods]
     return stepped.select(*tests.columns, m, *[value.alias(f"p_{name}") for name, value in zip(methods, bounded)])

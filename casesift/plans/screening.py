@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from casesift.functions.cells import binary_label
 from casesift.operators.contingency import independence_tests
-from casesift.operators.corrections import FALSE_DISCOVERY, FAMILYWISE, adjust_p_values, significance_flag
+from casesift.operators.corrections import (
+    FALSE_DISCOVERY,
+    FAMILYWISE,
+    REPORTED_METHODS,
+    adjust_p_values,
+    significance_flag,
+)
 from casesift.operators.correlation import masked_matrix, pearson, spearman
 from casesift.operators.encoding import Input, input_vector
 from casesift.operators.frames import local_frame
@@ -147,6 +153,45 @@ def level_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_levels(one_sided_levels(counts, EXAM.roles.categorical, ["site_id"]))
 
 
+def _notes(spark: SparkSession, given: DataFrame | None, layout: CaseLayout) -> DataFrame:
+    if given is not None:
+        return given.select("feature", "description")
+    described = [(feature, layout.descriptions.get(feature)) for feature in layout.features]
+    return local_frame(spark, described, "feature string, description string")
+
+
+def screen_by_correction(
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    methods: Sequence[str] = tuple(REPORTED_METHODS),
+    notes: DataFrame | None = None,
+    layout: CaseLayout = EXAM,
+) -> DataFrame:
+    """Screen headerless CSV files under each of some corrections, to see which findings depend on that choice.
+
+    All features are one family, also those that ``notes`` leaves out of the report. Nothing is rounded. Writes
+    ``quarantine``, and in ``reports`` a table per method with the rank tests first.
+    """
+    if not methods or not set(methods) <= REPORTED_METHODS.keys():
+        raise ValueError(f"Choose one or more of the methods {', '.join(REPORTED_METHODS)}, not {list(methods)}")
+    output = output_folder(spark, output, "screen_by_correction")
+    names = {REPORTED_METHODS[name]: name for name in methods}
+    counts = fill_tally(cell_tally(take_in_case_files(spark, path, output, layout), layout=layout), (), layout.outcome)
+    tests = materialize(screen(counts, layout.roles).select("feature", "test", "statistic", "p"))
+    by_method = F.map_from_arrays(F.lit(list(names.values())), F.array(*[f"p_{method}" for method in names]))
+    adjusted = adjust_p_values(tests, [], "feature", list(names)).join(_notes(spark, notes, layout), "feature")
+    report = materialize(
+        adjusted.select("*", F.explode(by_method).alias("method", "p_adjusted"))
+        .select("method", "feature", "description", "test", "statistic", "p", "p_adjusted")
+        .withColumn("significant", significance_flag(F.col("p_adjusted")))
+    )
+    for name in names.values():
+        own = report.where(F.col("method") == name).coalesce(1).sortWithinPartitions("test", "feature")
+        write_table(own, f"{output}/reports/{name}")
+    return report
+
+
 def explore_case_files(
     spark: SparkSession, path: str, output: str | None = None, notes: DataFrame | None = None, layout: CaseLayout = EXAM
 ) -> DataFrame:
@@ -156,9 +201,6 @@ def explore_case_files(
     as well as ``one_sided_levels`` and ``quarantine``. ``notes`` gives each ``feature`` a ``description``,
     in place of the layout's own.
     """
-    if notes is None:
-        described = [(feature, layout.descriptions.get(feature)) for feature in layout.features]
-        notes = local_frame(spark, described, "feature string, description string")
     output, roles = output_folder(spark, output, "explore_case_files"), layout.roles
     accepted = take_in_case_files(spark, path, output, layout)
     raw_counts = cell_tally(accepted, layout=layout)
@@ -170,7 +212,7 @@ def explore_case_files(
         _log.warning("%d level(s) occur in one class only; see %s/one_sided_levels", found, output)
 
     reports = {
-        "screen_features": screening_report(counts, roles, notes),
+        "screen_features": screening_report(counts, roles, _notes(spark, notes, layout)),
         "kendall_matrix": _correlations(design, "kendall").withColumnRenamed("corr", "tau"),
         "histogram_by_class": class_histograms(counts, roles.quantitative, roles.label),
         "class_frequencies": _as_levels(class_shares(counts, roles.categorical, roles.label)),
@@ -199,11 +241,19 @@ def adjust_p_familywise(spark: SparkSession, data_dir: str) -> DataFrame:
     return _adjusted_studies(spark, data_dir, FAMILYWISE)
 
 
+def _flagged(adjusted: DataFrame, column: str) -> DataFrame:
+    """Rounding keeps a product that should be exactly 0.05 from passing by floating-point error."""
+    return adjusted.withColumn("significant", significance_flag(F.bround(column, 12)))
+
+
 def adjust_p_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's p-values corrected by Benjamini-Hochberg and Benjamini-Yekutieli, with the discoveries flagged."""
-    # Rounding keeps a product that should be exactly 0.05 from passing by floating-point error.
-    flag = significance_flag(F.bround("p_bh", 12))
-    return _adjusted_studies(spark, data_dir, FALSE_DISCOVERY).withColumn("significant", flag)
+    return _flagged(_adjusted_studies(spark, data_dir, FALSE_DISCOVERY), "p_bh")
+
+
+def adjust_p_hommel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's p-values corrected by Hommel's closed testing, with the significant ones flagged."""
+    return _flagged(_adjusted_studies(spark, data_dir, ["hommel"]), "p_hommel")
 
 
 JOBS = (
@@ -222,5 +272,7 @@ JOBS = (
     level_mismatch,
     adjust_p_familywise,
     adjust_p_fdr,
+    adjust_p_hommel,
+    screen_by_correction,
     explore_case_files,
 )

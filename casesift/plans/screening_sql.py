@@ -67,9 +67,11 @@ _MEASURED = f"(SELECT * FROM observations WHERE feature IN {QUANTITATIVE} AND va
 _CODED = f"(SELECT * FROM observations WHERE feature IN {CATEGORICAL} AND value IS NOT NULL)"
 _ROUNDED = ", ".join(f"round_even({name} * 1e5, 0) / 1e5 AS {name}" for name in ("statistic", "p", "p_bon"))
 
+TESTS_OF_OBSERVATIONS = _screening(_MEASURED, _CODED, "feature", len(EXAM.features))
+
 REPORT_OF_OBSERVATIONS = f"""
 SELECT feature, description, test, {_ROUNDED}, significant
-FROM ({_screening(_MEASURED, _CODED, "feature", len(EXAM.features))}) JOIN feature_notes USING (feature)
+FROM ({TESTS_OF_OBSERVATIONS}) JOIN feature_notes USING (feature)
 """
 
 
@@ -181,3 +183,14 @@ SELECT study_id, feature, m, p, {_capped("min(m * p / i) OVER down")} AS p_bh,
     if(round(p_bh, 12) < 0.05, 'Yes', 'No') AS significant
 FROM ranked {_STEPS}
 """
+
+CLOSED_TESTING_CORRECTIONS = f"""
+WITH {_RANKED_TESTS},
+largest AS (
+    SELECT study_id, lowest.m - lowest.i + 1 AS k, k * min(coalesce(each.p, 1) / (each.i - lowest.i + 1)) AS simes
+    FROM ranked AS lowest JOIN ranked AS each USING (study_id) WHERE each.i >= lowest.i GROUP BY study_id, k
+)
+SELECT study_id, feature, m, p, {_capped("max(least(k * p, simes))")} AS p_hommel,
+    if(round(p_hommel, 12) < 0.05, 'Yes', 'No') AS significant
+FROM ranked JOIN largest USING (study_id) GROUP BY study_id, feature, m, p
+"""

@@ -99,8 +99,8 @@ def test_the_written_report_has_rank_tests_first(spark, small_tables):
 
 
 def test_an_unknown_correction_is_refused(spark):
-    with pytest.raises(ValueError, match="hommel"):
-        adjust_p_values(spark.range(1).withColumn("p", F.lit(0.5)), [], "id", ["hommel"])
+    with pytest.raises(ValueError, match="guesswork"):
+        adjust_p_values(spark.range(1).withColumn("p", F.lit(0.5)), [], "id", ["guesswork"])
 
 
 def test_a_whole_table_can_be_one_family(spark):
