@@ -38,9 +38,10 @@ def quarantine_lines(parsed: DataFrame, output: str, keep: Sequence[str], worksp
     """Write the bad parsed lines to ``quarantine``, and return the ``keep`` columns of the accepted ones."""
     status = F.col("status")
     is_bad = status.isin(WRONG_WIDTH, JUNK)
-    origin = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_line") if name not in keep]
+    place = [name for name in ("file_name", "line_number") if name in parsed.columns]
+    origin = [F.when(is_bad, F.col(name)).alias(name) for name in (*place, "raw_line") if name not in keep]
     lines = workspace.materialize(parsed.select(*origin, status, *keep))
-    write_table(lines.where(is_bad).select("file_name", status.alias("reason"), "raw_line"), f"{output}/quarantine")
+    write_table(lines.where(is_bad).select(*place, status.alias("reason"), "raw_line"), f"{output}/quarantine")
     return lines.where(status == ACCEPTED).select(*keep)
 
 

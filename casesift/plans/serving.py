@@ -17,7 +17,7 @@ from casesift.plans.inputs import accepted_exams, exam_design, training_side
 from casesift.plans.networks import stored_exam_model, write_costs
 from casesift.plans.preparation import quarantine_lines
 from casesift.roles import EXAM, CaseLayout
-from casesift.sources.case_files import read_case_files
+from casesift.sources.case_files import read_numbered_case_files
 from casesift.sources.catalog import load
 from casesift.sources.models import load_model, read_network, save_model
 from casesift.sources.scratch import Workspace, materialize
@@ -65,8 +65,7 @@ def train_exam_model(
     return choice
 
 
-def _classify(parsed: DataFrame, model_dir: str, output: str, keep: Sequence[str], layout: CaseLayout) -> DataFrame:
-    model = load_model(parsed.sparkSession, model_dir)
+def _classify(parsed: DataFrame, model: Model, output: str, keep: Sequence[str], layout: CaseLayout) -> DataFrame:
     with Workspace() as workspace:
         scored = score_cases(quarantine_lines(parsed, output, [*keep, *layout.features], workspace), model, keep)
         predictions = scored.select(*keep, "score", F.lit(model.threshold).alias("threshold"), "predicted")
@@ -75,16 +74,21 @@ def _classify(parsed: DataFrame, model_dir: str, output: str, keep: Sequence[str
 
 def classify_lines(spark: SparkSession, data_dir: str, model_dir: str, output: str | None = None) -> DataFrame:
     """Classify every accepted line of ``exam_lines`` with a saved model. Writes ``predictions`` and ``quarantine``."""
-    parsed = parse_lines(spread(load(spark, data_dir, "exam_lines")), EXAM)
-    return _classify(parsed, model_dir, output_folder(spark, output, "classify_lines"), ["line_id"], EXAM)
+    model, parsed = load_model(spark, model_dir), parse_lines(spread(load(spark, data_dir, "exam_lines")), EXAM)
+    return _classify(parsed, model, output_folder(spark, output, "classify_lines"), ["line_id"], EXAM)
 
 
 def classify_case_files(
     spark: SparkSession, path: str, model_dir: str, output: str | None = None, layout: CaseLayout = EXAM
 ) -> DataFrame:
-    """Classify every accepted line of headerless CSV files with a saved model. Writes what ``classify_lines`` does."""
-    output = output_folder(spark, output, "classify_case_files")
-    return _classify(read_case_files(spark, path, layout), model_dir, output, ["file_name", "raw_line"], layout)
+    """Classify every accepted line of headerless CSV files with a saved model, learning nothing from the files.
+
+    A line is named by its ``file_name`` and ``line_number``, in ``predictions`` as well as in ``quarantine``.
+    """
+    model, output = load_model(spark, model_dir), output_folder(spark, output, "classify_case_files")
+    with Workspace() as workspace:
+        parsed = read_numbered_case_files(spark, path, layout, workspace)
+        return _classify(parsed, model, output, ["file_name", "line_number"], layout).drop("threshold")
 
 
 def train_save_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

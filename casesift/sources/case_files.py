@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casesift.operators.cleaning import parse_lines
 from casesift.roles import CaseLayout
-from casesift.sources.deliveries import delivered_name, require_delivery
+from casesift.sources.deliveries import delivered_name, numbered_lines, require_delivery
+from casesift.sources.scratch import Workspace
 
 
 def read_case_files(spark: SparkSession, path: str, layout: CaseLayout) -> DataFrame:
@@ -18,3 +19,9 @@ def read_case_files(spark: SparkSession, path: str, layout: CaseLayout) -> DataF
     lines = spark.read.text(path, recursiveFileLookup=True)
     named = lines.select(delivered_name(), F.col("value").alias("raw_line"))
     return parse_lines(named, layout)
+
+
+def read_numbered_case_files(spark: SparkSession, path: str, layout: CaseLayout, workspace: Workspace) -> DataFrame:
+    """``read_case_files`` with each line's ``line_number``, which names a case that has no id."""
+    require_delivery(spark, path, "case files")
+    return parse_lines(numbered_lines(spark, path, workspace), layout)

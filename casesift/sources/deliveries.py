@@ -2,10 +2,12 @@
 
 import posixpath
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casesift.operators.frames import broadcast_if_small
 from casesift.sources.paths import has_match, is_file, matching, require_path
+from casesift.sources.scratch import Workspace
 
 
 def _would_be_lost(path: str) -> bool:
@@ -37,3 +39,21 @@ def delivered_name() -> Column:
     folder, name = F.substring_index(F.substring_index(path, "/", -2), "/", 1), F.substring_index(path, "/", -1)
     in_parts = unescaped(unescaped(F.substr(folder, F.lit(len("file_name=") + 1))))
     return F.when(folder.startswith("file_name="), in_parts).otherwise(unescaped(name)).alias("file_name")
+
+
+def numbered_lines(spark: SparkSession, path: str, workspace: Workspace) -> DataFrame:
+    """Every ``raw_line`` under ``path`` with its ``file_name`` and its ``line_number`` from 1, blank lines too.
+
+    No file has to pass through one task, and no line is sorted. Each split counts its own lines, and a running sum
+    over the splits tells where it starts. The parts of a file follow each other in the order of their names.
+    """
+    scan = spark.read.text(path, recursiveFileLookup=True)
+    split = F.struct(F.length("_metadata.file_path"), "_metadata.file_path", "_metadata.file_block_start")
+    origin = delivered_name(), split.alias("split"), F.monotonically_increasing_id().alias("serial")
+    lines = workspace.materialize(scan.select(*origin, F.col("value").alias("raw_line")))
+
+    file = F.regexp_replace("split.file_path", "(/file_name=[^/]*)/[^/]*$", "$1")
+    earlier = F.sum("n").over(Window.partitionBy(file).orderBy("split")) - F.col("n")
+    splits = lines.groupBy("split").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    shifts = broadcast_if_small(splits.select("split", (earlier + 1 - F.col("first")).alias("shift")))
+    return lines.join(shifts, "split").selectExpr("file_name", "serial + shift AS line_number", "raw_line")
