@@ -28,6 +28,8 @@ from casesift.training.network import Network
 
 _log = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = f"dataset string, n long, {METRICS_SCHEMA}, log_loss double"
+
 
 def _split_exams(spark: SparkSession, data_dir: str, *keep: str) -> tuple[Design, DataFrame]:
     """The design of all exams, and their vectors as 'train' and 'test'. If an input is null, no exam has a vector."""
@@ -54,7 +56,7 @@ def logreg_report(spark: SparkSession, data_dir: str, output: str | None = None)
     fit = LogisticFit(list(range(design.width)))
     with TrainingSet(training_side(cases), design.width) as data:
         if not (scaler := data.standardize().get(0)):
-            return local_frame(spark, [], f"dataset string, n long, {METRICS_SCHEMA}, log_loss double")
+            return local_frame(spark, [], _REPORT_SCHEMA)
         fit_logistic(data, [fit])
     network = fit.network(design.width)
     _save_exam_model(spark, design, network, scaler, output_folder(spark, output, "logreg_report"))
@@ -86,7 +88,7 @@ def compare_baselines(spark: SparkSession, data_dir: str, alpha: float = 1.0, n_
     stepped = Fit(Network.blank(design.width), alpha, n_iter)
     with TrainingSet(training_side(cases), design.width) as data:
         if not (scaler := data.standardize().get(0)):
-            raise ValueError("There are too few cases to train on")
+            return local_frame(spark, [], f"model string, n_inputs int, {_REPORT_SCHEMA}")
         fit_logistic(data, [converged])
         descend(data, [stepped], floored=False)
     reduced = eliminate_features(training_side(cases), scaler)

@@ -157,7 +157,10 @@ def test_a_model_per_site(spark, awkward_tables, exams, tmp_path):
 
 
 @pytest.mark.parametrize(("n_exams", "cell"), [(0, "0"), (5, "junk"), (1, "?")], ids=["none", "junk only", "one gap"])
-@pytest.mark.parametrize("job", [baselines.logreg_report, baselines.logreg_descent_report, baselines.site_models])
+@pytest.mark.parametrize(
+    "job",
+    [baselines.logreg_report, baselines.logreg_descent_report, baselines.compare_baselines, baselines.site_models],
+)
 def test_too_few_exams_give_no_rows(spark, small_tables, tmp_path, job, n_exams, cell):
     shutil.copy(f"{small_tables}/fold_lists.parquet", tmp_path)
     few = load(spark, small_tables, "exams").limit(n_exams).withColumn("ca", F.lit(cell))
