@@ -12,13 +12,27 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from casesift.plans import baselines, logs, markers, networks, preparation, scores, screening, serving, splitting, study
+from casesift.plans import (
+    baselines,
+    logs,
+    long_fits,
+    markers,
+    networks,
+    preparation,
+    scores,
+    screening,
+    serving,
+    splitting,
+    stored,
+    study,
+    wide,
+)
 from casesift.session import build_session
 from casesift.sources.tables import write_table
 from casesift.streaming import exams, monitors
 
-_BATCH = (preparation, splitting, screening, markers, networks, baselines, study, serving, logs, scores)
-_MODULES = (*_BATCH, exams, monitors)
+_TRAINING = (networks, long_fits, baselines, wide, study, serving)
+_MODULES = (preparation, splitting, screening, markers, *_TRAINING, logs, scores, stored, exams, monitors)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
