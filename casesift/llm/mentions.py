@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -39,8 +39,15 @@ def _identity(token: str) -> str | None:
     return core if len(core) >= _IDENTIFYING_CHARACTERS else None
 
 
+def _mailbox_echoes(text: str, tokens: Iterable[str], trigger: re.Pattern) -> list[tuple[int, int]]:
+    """Where mailbox names without a trigger recur. A name of one part, such as ``info``, is taken for a plain word."""
+    mailboxes = (token.partition("@")[0] for token in tokens if "@" in token)
+    names = {_identity(name) for name in mailboxes if len(_RUN.findall(name)) > 1 and not trigger.search(name)} - {None}
+    return [token.span() for token in _TOKEN.finditer(text) if _identity(token[0]) in names] if names else []
+
+
 class Mentions:
-    """The tokens that hold one of the ``triggers``, the inside of a character class.
+    """The tokens that hold one of the ``triggers``, the inside of a character class, or that repeat a mailbox name.
 
     All other tokens are outside any entity for certain. They cut the chain, and appear only as features.
     """
@@ -50,6 +57,7 @@ class Mentions:
         words = re.finditer(rf"(?<!\S)[^\s{triggers}]*+[{triggers}]\S*+", text)
         found = (token for word in words for token in _TOKEN.finditer(text, *word.span()))
         places = [token.span() for token in found if trigger.search(token[0])]
+        places = sorted({*places, *_mailbox_echoes(text, (text[start:end] for start, end in places), trigger)})
         self._text = text
         self.starts, self.ends = [start for start, _ in places], [end for _, end in places]
         self.tokens = [text[start:end] for start, end in places]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from casesift.functions.columns import quoted
 from casesift.llm.batches import PerWorker, column, valid_text, with_computed, with_text_columns
 from casesift.llm.mentions import Mentions
-from casesift.llm.pii_patterns import KINDS, Span, confirmed_spans, doubtful_spans
+from casesift.llm.pii_patterns import KINDS, SECRET, TELLTALE, Span, confirmed_spans, doubtful_spans, secret_spans
 from casesift.llm.skip_chain import EXCLUDED, NEIGHBOURS, Graph, Weights, marginals, train
 
-# Every kind that the patterns know holds one of these characters.
+# Addresses and numbers all hold one of these characters.
 TRIGGERS = "0-9@"
 
 TRAINING_DOCUMENTS = 2_000
@@ -59,9 +59,10 @@ def _sample(examples: DataFrame, size: int) -> list[Row]:
     return examples.where(draw < share).distinct().orderBy(draw, *examples.columns).limit(size).collect()
 
 
-def _whole_spans(marks: Iterable[Row | None]) -> list[Span]:
+def _whole_spans(marks: Iterable[Row | None], skipped: int) -> list[Span]:
+    """The marks that lack nothing, placed in a window that starts so many characters into their text."""
     spans = (Span(mark.kind, mark.start, mark.end) for mark in marks if mark)
-    return [span for span in spans if None not in span]
+    return [Span(span.kind, span.start - skipped, span.end - skipped) for span in spans if None not in span]
 
 
 def fit_pii(
@@ -74,16 +75,20 @@ def fit_pii(
 ) -> PiiModel:
     """Train the field on a sample of at most ``max_documents`` distinct texts of at most ``max_characters``.
 
+    A longer text is cut into windows of that length, each of which can be drawn.
+
     The patterns supply the labels. ``spans_col`` may add hand-made ones of any kind, as an array of ``kind``,
     ``start`` and ``end``; for names, add the capitals to ``triggers``. Doubtful matches, and tokens similar to a
     labelled one, are left unlabelled. Null texts and spans are ignored; without texts, the model only spreads labels.
     """
     annotated = column(spans_col) if spans_col else F.lit(None).cast("array<int>")
     examples = docs.select(valid_text(text_col).alias("text"), annotated.alias("spans"))
-    is_useful = F.col("text").rlike(f"[{triggers}]") & (F.length("text") <= max_characters)
-    sample = _sample(examples.where(is_useful), max_documents)
-    marked = [(text, _whole_spans(spans or ())) for text, spans in sample]
-    kinds = (*KINDS, *sorted({span.kind for _, spans in marked for span in spans} - set(KINDS)))
+    is_useful, size = F.col("text").rlike(f"[{triggers}]"), F.lit(max_characters)
+    windows = examples.where(is_useful).withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("text"), size)))
+    windows = windows.withColumn("text", F.substr("text", F.col("skipped") + 1, size))
+    sample = _sample(windows.where(is_useful), max_documents)
+    marked = [(text, _whole_spans(spans or (), skipped) + secret_spans(text)) for text, spans, skipped in sample]
+    kinds = (*KINDS, *sorted({SECRET, *(span.kind for _, spans in marked for span in spans)} - set(KINDS)))
 
     features, graphs, evidence = {}, [], []
     for text, spans in marked:
@@ -126,9 +131,9 @@ def _inferred_spans(text: str, confirmed: Sequence[Span], model: PiiModel) -> li
 
 def _find_spans(texts: pa.Array, model: PiiModel) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, f"[{TRIGGERS}{model.triggers}]")).to_pylist():
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, f"{TELLTALE}|[{model.triggers}]")).to_pylist():
         text = texts[row].as_py()
-        confirmed = confirmed_spans(text)
+        confirmed = confirmed_spans(text) + (secret_spans(text) if SECRET in model.kinds else [])
         inferred = _inferred_spans(text, confirmed, model)
         spans = [(*span, True) for span in confirmed] + [(*span, False) for span in inferred]
         found[row] = sorted(spans, key=lambda span: span[1])
@@ -136,10 +141,11 @@ def _find_spans(texts: pa.Array, model: PiiModel) -> list[list[tuple]]:
 
 
 def find_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``by_pattern`` of all personal data in each whole text.
+    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``by_pattern`` of a whole text's personal data and secrets.
 
     Places are code points, and spans are ordered by start and then by kind. Pattern matches of different kinds may
-    overlap; the field's spans overlap nothing. A null or empty text has none. Nothing is shuffled. Every row stays,
+    overlap. The field's spans overlap nothing and have at least three characters; they follow its beliefs once these
+    have settled, or after 30 sweeps if they don't. A null or empty text has none. Nothing is shuffled. Every row stays,
     repeated ones too, and so does every column, except that ``spans`` is replaced. An empty table stays empty.
     """
     shared = PerWorker(docs.sparkSession, PiiModel, *model)

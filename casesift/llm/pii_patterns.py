@@ -6,12 +6,19 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
+
+# Every match holds this: a digit, an @ sign, or the opening quote of a value.
+TELLTALE = r"""[0-9@]|[=:][ \t]*["']"""
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_QUOTED_VALUE = re.compile(r"""[=:][ \t]*+(["'])([^\s"']{8,}+)\1""")
+_SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']?[ \t]*\Z""", re.I)
+_NAME_CHARACTERS = 40
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -62,6 +69,15 @@ def confirmed_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def secret_spans(text: str) -> list[Span]:
+    """The quoted values, of eight characters or more, that are given to a name such as ``token`` or ``api_key``."""
+    return [
+        Span(SECRET, *value.span(2))
+        for value in _QUOTED_VALUE.finditer(text)
+        if _SECRET_NAME.search(text, max(value.start() - _NAME_CHARACTERS, 0), value.start())
+    ]
+
+
 def doubtful_spans(text: str) -> list[Span]:
     """Numbers that would be cards but for their check digit. They may be mistyped, so they teach neither way."""
     return [Span("card", *place) for digits, place in _numbers(_CARD, text, 14, 19) if not _passes_luhn(digits)]

@@ -38,8 +38,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and measure ``n_chars`` anew. Every row stays; a null text stays null."""
-    return mask_pii(docs, fit_pii(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and secrets by their kind, and update any ``n_chars``. Every row and null text stays."""
+    masked = mask_pii(docs, fit_pii(docs))
+    return masked.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
