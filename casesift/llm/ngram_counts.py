@@ -5,6 +5,9 @@ frequent n-gram is shuffled once per block. N-grams are 64-bit hashes, and both
 table are partitioned into shards by hash. The number of shards follows the corpus, so a task's memory doesn't. A row
 holds a block's n-grams of one shard as sorted arrays. That keeps the shuffle near eight bytes per n-gram up to some
 hundred gigabytes of text; beyond that, rows thin out towards one n-gram each.
+
+The shard of a common n-gram gets a row from every block. Once there are more than ``GROUP_ROWS`` blocks, such shards
+are salted: each salt is counted by itself, and then joined to its own copy of the shard's summed counts.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,10 +33,14 @@ from casesift.llm.words import (
     split_words,
     trailing_keys,
 )
+from casesift.operators.frames import broadcast_if_small
 from casesift.sources.scratch import Workspace
 
 SHARD_NGRAMS = 1 << 20
 
+# About the most rows of one shard that a task loads at once.
+GROUP_ROWS = 1 << 20
+
 # Spark can't track shuffles of millions of partitions. Beyond this many, a task takes several shards or blocks in turn.
 MAX_PARTITIONS = 200_000
 
@@ -54,6 +61,7 @@ class Blocks(NamedTuple):
 
     table: DataFrame
     n_words: int
+    n_blocks: int
 
 
 class Occurrences(NamedTuple):
@@ -109,7 +117,7 @@ def store_blocks(docs: DataFrame, doc_id: Column, text: Column, workspace: Works
 
     blocks = map_batches(texts, gather, schema).withColumn("block", F.monotonically_increasing_id())
     table = workspace.materialize(blocks, _BLOCK_FILES)
-    return Blocks(table.drop("n_words"), table.agg(F.sum("n_words")).first()[0] or 0)
+    return Blocks(table.drop("n_words"), *table.agg(F.zeroifnull(F.sum("n_words")), F.count("*")).first())
 
 
 def shards_for(*corpora: Blocks) -> int:
@@ -118,7 +126,7 @@ def shards_for(*corpora: Blocks) -> int:
     return max(cores, sum(blocks.n_words for blocks in corpora) // SHARD_NGRAMS + 1)
 
 
-def _by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+def by_shard(rows: DataFrame, n_shards: int) -> DataFrame:
     """Deal the shards evenly over the partitions. Hashing them would leave some partitions with several times more."""
     return rows.repartitionById(min(n_shards, MAX_PARTITIONS), "shard")
 
@@ -136,11 +144,11 @@ def explode_ngrams(blocks: Blocks, grams: Grams, n_shards: int) -> DataFrame:
                 lists = [list_array(offsets_of(sizes), values) for values in (keys, counts.astype(np.int32))]
                 yield pa.record_batch([pa.repeat(block, len(shards)), shards, *lists], schema.names)
 
-    return _by_shard(map_batches(blocks.table.select("block", "texts"), explode, schema), n_shards)
+    return map_batches(blocks.table.select("block", "texts"), explode, schema)
 
 
-def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataFrame:
-    """A row per ``shard``, with the sorted ``keys`` that occur at least ``min_count`` times and their ``counts``."""
+def count_table(exploded: DataFrame, min_count: int = 1, by: Sequence[str] = ("shard",)) -> DataFrame:
+    """A row per group: its ``shard``, the sorted ``keys`` that occur ``min_count`` times, and their ``counts``."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys, numbers = np.unique(_flat(rows["keys"]), return_inverse=True)
@@ -149,11 +157,10 @@ def count_table(exploded: DataFrame, n_shards: int, min_count: int = 1) -> DataF
         lists = [list_array(np.array([0, len(kept)]), values[kept]) for values in (keys, counts)]
         return pa.table([rows["shard"][:1], *lists], ["shard", "keys", "counts"])
 
-    table = exploded.groupBy("shard").applyInArrow(add_up, "shard int, keys array<long>, counts array<long>")
-    return _by_shard(table, n_shards)
+    return exploded.groupBy(*by).applyInArrow(add_up, "shard int, keys array<long>, counts array<long>")
 
 
-def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
+def join_counts(exploded: DataFrame, table: DataFrame, by: Sequence[str] = ("shard",)) -> DataFrame:
     """Left-join exploded n-grams to a count table, shard by shard: each row's ``counts`` become the table's, or 0."""
 
     def join(rows: pa.Table, counted: pa.Table) -> pa.Table:
@@ -164,8 +171,23 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
         offsets = offsets_of(wanted.value_lengths().to_numpy())
         return rows.select(["block", "shard"]).append_column("counts", list_array(offsets, counts))
 
-    by_shard = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
-    return by_shard.applyInArrow(join, "block long, shard int, counts array<long>")
+    groups = exploded.groupBy(*by).cogroup(table.groupBy(*by))
+    return groups.applyInArrow(join, "block long, shard int, counts array<long>")
+
+
+def salt_shards(exploded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``salt`` that divides each shard into groups of ``GROUP_ROWS``, and each shard's ``salts``."""
+    salts = broadcast_if_small(exploded.groupBy("shard").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("salts")))
+    return exploded.join(salts, "shard").withColumn("salt", F.pmod(F.xxhash64("block"), "salts")), salts
+
+
+def _join_salted(exploded: DataFrame, counted: DataFrame, min_count: int) -> DataFrame:
+    """``join_counts`` with the ``count_table`` of ``counted``, where no task gets all rows of a shard."""
+    rows, salts = salt_shards(exploded)
+    by_salt = count_table(rows if counted is exploded else salt_shards(counted)[0], by=["shard", "salt"])
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copies = count_table(by_salt, min_count).join(salts, "shard").withColumn("salt", each_salt)
+    return join_counts(rows.drop("salts"), copies.drop("salts"), by=["shard", "salt"])
 
 
 def per_document(
@@ -186,8 +208,12 @@ def per_document(
     for grams in all_grams:
         exploded = explode_ngrams(blocks, grams, n_shards)
         counted, min_count = (explode_ngrams(corpus, grams, n_shards), 1) if corpus else (exploded, 2)
-        table = count_table(counted, n_shards, min_count)
-        joined.append(workspace.materialize(join_counts(exploded, table).withColumn("n", F.lit(grams.n)), _COUNT_FILES))
+        if max(blocks.n_blocks, (corpus or blocks).n_blocks) > GROUP_ROWS:
+            found = _join_salted(exploded, counted, min_count)
+        else:
+            table = count_table(by_shard(counted, n_shards), min_count)
+            found = join_counts(by_shard(exploded, n_shards), by_shard(table, n_shards))
+        joined.append(workspace.materialize(found.withColumn("n", F.lit(grams.n)), _COUNT_FILES))
 
     doc_id = StructField("doc_id", blocks.table.schema["doc_ids"].dataType.elementType)
     schema = StructType([doc_id, *StructType.fromDDL(columns)])

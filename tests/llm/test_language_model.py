@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from casesift.llm.language_model import score_documents
-from casesift.llm.ngram_counts import Grams, explode_ngrams, shards_for, store_blocks
+from casesift.llm.ngram_counts import Grams, by_shard, explode_ngrams, salt_shards, shards_for, store_blocks
 from casesift.sources.scratch import Workspace
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words_of
 
@@ -64,7 +64,30 @@ def test_scores_stay_the_same_when_shards_share_partitions(spark, monkeypatch):
     with Workspace() as workspace:
         blocks = store_blocks(docs, docs.doc_id, docs.text, workspace)
         assert shards_for(blocks) > 50
-        assert explode_ngrams(blocks, Grams(2), shards_for(blocks)).rdd.getNumPartitions() == 3
+        exploded = explode_ngrams(blocks, Grams(2), shards_for(blocks))
+        assert by_shard(exploded, shards_for(blocks)).rdd.getNumPartitions() == 3
     rows = by_id(score_documents(docs))
     for number, text in enumerate(texts):
         assert rows[number].log10_score == pytest.approx(plain_score(text, texts[:number] + texts[number + 1 :], 3))
+
+
+@pytest.mark.parametrize("n_texts", [100, 1_000])
+def test_a_word_in_every_block_makes_no_group_grow(spark, monkeypatch, n_texts):
+    monkeypatch.setattr("casesift.llm.batches.SLICE_BYTES", 5)
+    monkeypatch.setattr("casesift.llm.ngram_counts.GROUP_ROWS", 25)
+    docs = documents(spark, [(number, f"the w{number}") for number in range(n_texts)])
+    with Workspace() as workspace:
+        blocks = store_blocks(docs, docs.doc_id, docs.text, workspace)
+        groups = salt_shards(explode_ngrams(blocks, Grams(1), n_texts))[0].groupBy("shard", "salt").count().collect()
+    assert blocks.n_blocks == n_texts and max(size for *_, size in groups) < 50
+
+
+@pytest.mark.parametrize("corpus", [None, babble(5, 30)])
+def test_scores_stay_the_same_when_shards_are_salted(spark, monkeypatch, corpus):
+    monkeypatch.setattr("casesift.llm.batches.SLICE_BYTES", 50)
+    monkeypatch.setattr("casesift.llm.ngram_counts.GROUP_ROWS", 3)
+    texts = babble(4, 30)
+    rows = by_id(score_documents(documents(spark, enumerate(texts)), corpus and documents(spark, enumerate(corpus)), 2))
+    for number, text in enumerate(texts):
+        others = corpus or texts[:number] + texts[number + 1 :]
+        assert rows[number].log10_score == pytest.approx(plain_score(text, others, 2))
