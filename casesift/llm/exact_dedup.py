@@ -21,11 +21,14 @@ from casesift.llm.batches import column, map_batches
 from casesift.llm.words import list_array, offsets_of
 from casesift.sources.scratch import materialize
 
-# A digest is salted if it has over MAX_PLAIN_COPIES rows and over 1 / MAX_SALTED_DIGESTS of all rows.
+# A digest is salted if it has over MAX_PLAIN_COPIES rows, and over 1 / MAX_SALTED_DIGESTS of the bytes of all that do.
 # The second rule bounds the list of salted digests, which is broadcast.
 MAX_PLAIN_COPIES = 8
 MAX_SALTED_DIGESTS = 200_000
 
+# What a row weighs in a shuffle beside its text.
+_ROW_BYTES = 64
+
 Digest = Callable[[Column], Column]
 
 
@@ -76,9 +79,10 @@ def _salt_groups(
     rows = docs.select(column(id_col).alias("keep_id"), text.alias("text"), digest(text).alias("digest"), *payload)
 
     # With as many salts as rows per salt, neither of the two shuffled stages sees more than a square root.
-    is_frequent = F.col("count") > max(MAX_PLAIN_COPIES, docs.count() / MAX_SALTED_DIGESTS)
-    frequent = rows.groupBy("digest").count().where(is_frequent)
-    salts = F.broadcast(materialize(frequent.select("digest", F.ceil(F.sqrt("count")).alias("salt"))))
+    sizes = F.count("*").alias("count"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    copied = materialize(rows.groupBy("digest").agg(*sizes).where(F.col("count") > MAX_PLAIN_COPIES))
+    frequent = copied.where(F.col("bytes") > (copied.agg(F.sum("bytes")).first()[0] or 0) / MAX_SALTED_DIGESTS)
+    salts = F.broadcast(frequent.select("digest", F.ceil(F.sqrt("count")).alias("salt")))
     plain = rows.join(salts, "digest", "left_anti").withColumn("salt", F.lit(0))
     salted = rows.join(salts, "digest").withColumn("salt", F.spark_partition_id() % F.col("salt"))
     return _merge(_merge_locally(plain), "digest", "salt"), _merge(_merge_locally(salted), "digest", "salt")
