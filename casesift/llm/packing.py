@@ -11,7 +11,7 @@ from casesift.llm.batches import column
 from casesift.llm.bin_search import pack_lengths
 from casesift.sources.scratch import materialize
 
-# Pieces are packed in random groups of about this many, each of which wastes a sequence or two.
+# Pieces are packed in random groups of about this many. The groups' emptiest sequences are then packed together.
 GROUP_PIECES = 32_768
 
 
@@ -23,10 +23,25 @@ def _place_group(pieces: pa.Table, capacity: int) -> pa.Table:
         numbers_of_length[length].append(number)
 
     places = []
-    for lengths in pack_lengths(pieces["length"], capacity):
+    for rank, lengths in enumerate(sorted(pack_lengths(pieces["length"], capacity), key=sum)):
         numbers = [numbers_of_length[length].pop() for length in lengths]
-        places += zip(numbers, repeat(numbers[0]), accumulate(lengths, initial=0))
-    return pa.table(list(zip(*places)), ["number", "sequence_id", "offset"])
+        places += zip(numbers, lengths, repeat(numbers[0]), accumulate(lengths, initial=0), repeat(rank == 0))
+    return pa.table(list(zip(*places)), ["number", "length", "sequence_id", "offset", "is_left_over"])
+
+
+def _place(short: DataFrame, n_pieces: int, capacity: int, group_pieces: int) -> DataFrame:
+    """The place of each ``number`` and ``length``. Leftovers are packed again for as long as that halves them."""
+    n_groups = n_pieces // group_pieces + 1
+    groups = short.select("number", "length", F.pmod(F.xxhash64("number"), n_groups).alias("group")).groupBy("group")
+    schema = "number long, length long, sequence_id long, offset long, is_left_over boolean"
+    places = groups.applyInArrow(lambda group: _place_group(group, capacity), schema)
+    if n_groups == 1:
+        return places
+    places = materialize(places)
+    left_over = places.where("is_left_over")
+    if (n_left := left_over.count()) > n_pieces / 2:
+        return places
+    return places.where("NOT is_left_over").union(_place(left_over, n_left, capacity, group_pieces))
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -53,16 +68,17 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_pie
         F.when(length == capacity, 0).cast("long").alias("offset"),
     )
     short = stored.where(is_short)
-    groups = short.select("number", "length", F.pmod(F.xxhash64("number"), n_short // group_pieces + 1).alias("group"))
-    places = groups.groupBy("group").applyInArrow(
-        lambda group: _place_group(group, capacity), "number long, sequence_id long, offset long"
-    )
+    places = _place(short, n_short, capacity, group_pieces).select("number", "sequence_id", "offset")
     together = short.join(places, "number").select(*alone.columns)
     return alone.union(together).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The training sequences of packed ``token_pieces``: ``sequence_id``, ``ids``, ``doc_ids`` and ``lengths``."""
+    """The training sequences of packed ``token_pieces``: ``sequence_id``, ``ids``, ``doc_ids`` and ``lengths``.
+
+    Pieces without a place are left out, and null or repeated document ids are listed as they are. Other columns are
+    ignored, and an empty table gives no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.where(F.col("sequence_id").isNotNull())

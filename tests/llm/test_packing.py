@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from casesift.llm.bin_search import best_fit, improve
+from casesift.llm.bin_search import best_fit, improve, pack_lengths
 from casesift.llm.packing import assemble, pack
 from casesift.llm.token_pieces import token_pieces
 from casesift.operators.frames import local_frame
@@ -37,6 +37,26 @@ def test_the_search_keeps_every_item_and_ends_where_no_exchange_helps(lengths):
         assert not any(shift > 0 and sum(giver) < sum(taker) + shift <= 30 for shift in shifts)
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The exact optimum: for every subset, its fewest bins and then the least fill of the last."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = [(*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1]
+        best.append(min((n, fill + last) if fill + last <= capacity else (n + 1, last) for n, fill, last in before))
+    return best[-1][0]
+
+
+def test_small_cases_nearly_always_reach_the_exact_optimum():
+    cases = [[random.Random(f"{case}:{item}").randint(15, 55) for item in range(11)] for case in range(200)]
+    excess = [len(pack_lengths(lengths, 100)) - fewest_bins(lengths, 100) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
+def test_the_groups_leftovers_share_sequences(spark):
+    packed = pack(spark.range(1_000).selectExpr("10 AS length"), 100, group_pieces=50)
+    assert [size for _, size in packed.groupBy("sequence_id").count().collect()] == [10] * 100
+
+
 def assert_cut_from_the_library_ids(spark, path: str, texts: list, capacity: int) -> None:
     pieces = defaultdict(list)
     for row in token_pieces(documents(spark, enumerate(texts)), path, capacity, end_id=2).orderBy("piece").collect():
@@ -92,3 +112,9 @@ def test_sequences_are_assembled_in_the_order_of_their_offsets(spark):
     (sequence,) = assemble(pack(pieces, 8)).collect()
     assert (sequence.doc_ids, sequence.lengths) == ([2, 1], [3, 2])
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [257, 257, 2, 257, 2]
+
+
+def test_null_ids_are_assembled_and_no_pieces_give_no_sequence(spark):
+    packed = pack(token_pieces(documents(spark, [(None, None)] * 2), tokenizer_file("byte_bpe_50k.json"), 8, 2), 8)
+    assert [(row.doc_ids, row.lengths) for row in assemble(packed).collect()] == [([None, None], [1, 1])]
+    assert assemble(packed.where("false")).collect() == []
