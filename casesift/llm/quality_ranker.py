@@ -18,12 +18,12 @@ from casesift.llm.text_features import FEATURES, measure
 from casesift.llm.words import list_array
 from casesift.operators.frames import collect_bounded
 from casesift.operators.ordered import row_number, sliced, with_running
-from casesift.sources.scratch import Workspace
+from casesift.sources.scratch import Workspace, materialize
 
 PAIRS_PER_DOCUMENT = 4
 RIDGE = 1e-4
 
-_MAX_SCANS = 30
+_MAX_SCANS = 200
 # Quantiles come from counts of strengths in bins of this width. The ridge bounds the strengths, and so the bins.
 _BIN_WIDTH = 0.01
 _MAX_BINS = 200_000
@@ -82,17 +82,18 @@ def fit_weights(differences: DataFrame) -> tuple[float, ...]:
     """
     n_pairs, least_loss = differences.count(), math.inf
     best = step = np.zeros(len(FEATURES))
-    for _ in range(_MAX_SCANS if n_pairs else 0):
+    if not n_pairs:
+        return tuple(best.tolist())
+    for _ in range(_MAX_SCANS):
         loss, onward = _loss_and_step(differences, n_pairs, best + step)
         if loss <= least_loss:
             best, least_loss, step = best + step, loss, onward
         else:
             step = step / 2
         if np.abs(step).max() < 1e-3:
-            best = best + step
-            break
-    # Rounding hides the order in which the tasks' sums happened to be added.
-    return tuple(best.round(6).tolist())
+            # Rounding hides the order in which the tasks' sums happened to be added.
+            return tuple((best + step).round(6).tolist())
+    raise RuntimeError(f"The ranker's weights did not converge in {_MAX_SCANS} scans")
 
 
 class _Strengths:
@@ -162,6 +163,18 @@ def _opposed(examples: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.materialize(pairs.select(difference.alias("difference")))
 
 
+def _fit_measured(measured: DataFrame, labels: DataFrame, label_col: str, id_col: str) -> Ranker:
+    label = column(label_col).cast("double")
+    marks = labels.where(label.isin(0, 1)).select(column(id_col).alias("doc_id"), (label == 1).alias("good"))
+    with Workspace() as workspace:
+        marks = workspace.materialize(marks.groupBy("doc_id").agg(F.min("good").alias("good")))
+        labelled = workspace.materialize(measured.join(marks, "doc_id", "left"))
+        weights = fit_weights(_opposed(labelled.where(F.col("good").isNotNull()), workspace))
+        strengths = _Strengths(labelled, weights)
+    share = strengths.least_wrong_share()
+    return Ranker(weights, share, strengths.quantile(share))
+
+
 def fit_on_labels(
     docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text"
 ) -> Ranker:
@@ -171,15 +184,15 @@ def fit_on_labels(
     without a document are ignored, and an id with both labels counts as 0. Unless both labels occur, nothing is
     learned and every document is kept.
     """
-    label = column(label_col).cast("double")
-    marks = labels.where(label.isin(0, 1)).select(column(id_col).alias("doc_id"), (label == 1).alias("good"))
     with Workspace() as workspace:
-        marks = workspace.materialize(marks.groupBy("doc_id").agg(F.min("good").alias("good")))
-        labelled = workspace.materialize(_measured(docs, id_col, text_col, workspace).join(marks, "doc_id", "left"))
-        weights = fit_weights(_opposed(labelled.where(F.col("good").isNotNull()), workspace))
-        strengths = _Strengths(labelled, weights)
-    share = strengths.least_wrong_share()
-    return Ranker(weights, share, strengths.quantile(share))
+        return _fit_measured(_measured(docs, id_col, text_col, workspace), labels, label_col, id_col)
+
+
+def _scored(measured: DataFrame, ranker: Ranker, passing_score: float) -> DataFrame:
+    """Turn the features in the column ``score`` into the score, and add ``predicted``."""
+    margin = _strength(F.col("score"), ranker.weights) - ranker.cut + math.log(passing_score / (1 - passing_score))
+    scored = measured.withColumn("score", 1 / (1 + F.exp(-margin)))
+    return scored.withColumn("predicted", (F.col("score") >= passing_score).cast("int"))
 
 
 def rank_quality(docs: DataFrame, ranker: Ranker, text_col: str = "text", passing_score: float = 0.5) -> DataFrame:
@@ -189,6 +202,19 @@ def rank_quality(docs: DataFrame, ranker: Ranker, text_col: str = "text", passin
     is shuffled. Every row stays, repeated ones too, and so does every column, except that one with the name of a
     result is replaced. An empty table gives an empty table.
     """
-    margin = _strength(F.col("score"), ranker.weights) - ranker.cut + math.log(passing_score / (1 - passing_score))
-    scored = _with_features(docs, text_col, "score").withColumn("score", 1 / (1 + F.exp(-margin)))
-    return scored.withColumn("predicted", (F.col("score") >= passing_score).cast("int"))
+    return _scored(_with_features(docs, text_col, "score"), ranker, passing_score)
+
+
+def rank_by_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "quality",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    passing_score: float = 0.5,
+) -> DataFrame:
+    """``fit_on_labels`` and ``rank_quality`` from one scan of the texts. Of their columns, only ``doc_id`` stays."""
+    with Workspace() as workspace:
+        measured = _measured(docs, id_col, text_col, workspace)
+        ranker = _fit_measured(measured, labels, label_col, id_col)
+        return materialize(_scored(measured.withColumnRenamed("features", "score"), ranker, passing_score))

@@ -1,13 +1,16 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 
-from casesift.llm.quality_ranker import RIDGE, fit_on_labels, fit_on_pairs, fit_weights, rank_quality
+from casesift.llm.quality_ranker import RIDGE, fit_on_labels, fit_on_pairs, fit_weights, rank_by_labels, rank_quality
 from casesift.llm.text_features import FEATURES, measure
 from casesift.operators.frames import local_frame
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, words_of
 
 _CHANCE = random.Random(0)
 TEXTS = [(prose if number % 4 else junk)(_CHANCE, _CHANCE.randint(20, 200)) for number in range(400)]
@@ -59,3 +62,44 @@ def test_the_fit_settles_when_copies_make_up_most_pairs(spark):
     weights = np.array(fit_weights(local_frame(spark, zip(gaps.tolist()), "difference array<double>")))
     slope = -(1 / (1 + np.exp(gaps @ weights))) @ gaps / len(gaps) + RIDGE * weights
     assert np.abs(slope).max() < 1e-6
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("casesift.llm.quality_ranker._MAX_SCANS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_weights(local_frame(spark, [([1.0] * len(FEATURES),)], "difference array<double>"))
+
+
+def plain_features(text: str) -> list[float]:
+    words, kinds = words_of(text), []
+    for word in words:
+        stem = word[:-1] if word[-1] in ".,;:" else word
+        shape = stem.isalpha() and stem[1:] == stem[1:].lower(), word.isalpha() and len(word) <= 3
+        capitals = word[0].isupper(), len(word) > 1 and word[0].isupper() and word[1].isupper()
+        content = not any(map(str.isalpha, word)), any(map(str.isdigit, word))
+        signs = any(sign in word for sign in "$#*%&@/_"), bool(regex.search(r"\W\W", word))
+        kinds.append([*shape, *capitals, *content, *signs, word[-1] in ",;:", word[-1] in ".!?"])
+    echoes = [sum(a == b for a, b in zip(words, words[distance:])) for distance in (1, 2)]
+    variety = len(set(words)), max(Counter(words).values()) - 1, sum(min(len(word), 20) / 20 for word in words)
+    counts = [*np.sum(kinds, axis=0), *echoes, text.count("\n"), *variety]
+    return [*(count / len(words) for count in counts), np.log1p(len(words)) / 12, 0]
+
+
+def test_pairs_weights_and_cut_are_those_of_one_machine(spark):
+    features = np.array([plain_features(text) for text in TEXTS])
+    assert measure(pa.array(TEXTS)) == pytest.approx(features)
+    marks = np.array([(number % 4 > 0) ^ (number % 41 == 0) for number in range(200)])
+    good, bad, gaps = features[:200][marks], features[:200][~marks], []
+    for own, others, sign in ((good, bad, 1), (bad, good, -1)):
+        for place, turn in np.ndindex(len(own), 4):
+            draw = xxhash.xxh64_intdigest(np.int32(turn).tobytes(), xxhash.xxh64_intdigest(np.int64(place + 1), 42))
+            gaps.append(sign * (own[place] - others[(draw - (draw >> 63 << 64)) % len(others)]))
+    gaps, weights = np.array(gaps), np.zeros(len(FEATURES))
+    for _ in range(100_000):
+        weights += 4 * ((1 / (1 + np.exp(gaps @ weights))) @ gaps / len(gaps) - RIDGE * weights)
+
+    labels = local_frame(spark, enumerate(marks.astype(int)), "doc_id long, quality int")
+    found = rank_by_labels(documents(spark, enumerate(TEXTS)), labels).orderBy("doc_id").toPandas()
+    strengths = features @ weights
+    assert np.ptp(np.log(found.score / (1 - found.score)) - strengths) < 1e-4
+    assert sum(found.predicted[:200] != marks) == min(sum((strengths[:200] >= cut) != marks) for cut in strengths)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from casesift.llm.quality_rules import Rule, apply_rules
+from casesift.llm.quality_rules import STOP_WORDS, Rule, apply_rules
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, words_of
 
 
@@ -27,6 +27,26 @@ def test_counts_match_a_plain_count(spark):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(text)
 
 
+def plain_kept(text: str) -> bool:
+    n, characters, symbols, duplicates, repeats = plain_counts(text)
+    lines = [line for line in text.split("\n") if words_of(line)]
+    stops = sum(word.lower() in STOP_WORDS for word in words_of(text))
+    bullets, ellipses = sum(line.startswith("- ") for line in lines), sum(line.endswith("...") for line in lines)
+    words_pass = n >= 50 and 3 * n <= characters <= 10 * n and 10 * symbols <= n <= 20 * stops and 2 * repeats <= n
+    return words_pass and 2 * duplicates <= len(lines) and max(10 * bullets, 30 * ellipses) <= 9 * len(lines)
+
+
+def test_verdicts_match_plain_rules(spark):
+    chance, texts = random.Random(2), []
+    forms = ["{}", "{}", "- {}", "{}...", "# {}", "The same line", "{} " + "z" * 60, "{} a1 b2 c3 d4 e5 f6 g7 h8 i9"]
+    for _ in range(400):
+        own = chance.choices(forms, k=3)
+        texts.append("\n".join(chance.choice(own).format(prose(chance, 5)) for _ in range(chance.randint(6, 20))))
+    rows = by_id(apply_rules(documents(spark, enumerate(texts))))
+    assert [rows[number].kept for number in range(400)] == list(map(plain_kept, texts))
+    assert 40 < sum(map(plain_kept, texts)) < 360
+
+
 def test_prose_stays_and_junk_goes(spark):
     chance = random.Random(1)
     good = [prose(chance, 120, language) for language in ("en", "de", "fr")]
