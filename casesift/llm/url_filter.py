@@ -34,7 +34,7 @@ class ListRule(NamedTuple):
 
 
 class MinedRule(NamedTuple):
-    """A verdict for the URLs that have all of ``tokens``."""
+    """A verdict for the URLs that have all of ``tokens``. One such as ``path:a|path:b`` is met by either."""
 
     tokens: frozenset[str]
     verdict: str
@@ -78,13 +78,16 @@ class _RuleIndex:
 
     def __init__(self, token_sets: Sequence[frozenset[str]]):
         n_rules = Counter(token for tokens in token_sets for token in tokens)
-        self._filed = defaultdict(list)
+        self._filed, self._met_by = defaultdict(list), defaultdict(list)
+        for token in n_rules:
+            for alternative in token.split("|"):
+                self._met_by[alternative].append(token)
         for number, tokens in enumerate(token_sets):
             self._filed[min(tokens, key=n_rules.get)].append((number, tokens))
 
     def matches(self, tokens: Iterable[str]) -> list[int]:
         """The numbers of the rules whose tokens are all among these."""
-        present = set(tokens)
+        present = {met for token in tokens for met in self._met_by.get(token, ())}
         return [number for token in present for number, needed in self._filed.get(token, ()) if needed <= present]
 
 
@@ -97,10 +100,25 @@ def _baskets(tokens: Sequence[str], rule_tokens: int) -> Iterable[Sequence[str]]
 
 
 def _frequent_sets(urls: DataFrame, least_count: int, rule_tokens: int, workspace: Workspace) -> list[frozenset]:
-    """By FP-growth, at least all combinations of tokens that ``least_count`` URLs with the same verdict have."""
-    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    rows = collect_bounded(counts.where(F.col("count") >= least_count), MAX_MINED_RULES, "frequent URL tokens")
-    frequent = {row.token for row in rows}
+    """At least all combinations of tokens that ``least_count`` URLs with the same verdict have, and that can matter.
+
+    A token with one verdict only is a certain rule by itself, which no longer one could precede. Tokens that occur in
+    just the same URLs are combined as one. So URLs that share hundreds of tokens cost no more than short ones.
+    """
+    tokens = urls.select(F.explode("tokens").alias("token"), "verdict", "digest").groupBy("token")
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    frequent = tokens.agg(F.bit_xor("digest"), *counts).where(F.greatest(ALLOW, BLOCK) >= least_count)
+    rows, alike = collect_bounded(frequent, MAX_MINED_RULES, "frequent URL tokens"), defaultdict(list)
+    for token, digest, *verdicts in sorted(rows):
+        if all(verdicts):
+            alike[digest, *verdicts].append(token)
+    merged = {group[0]: "|".join(group) for group in alike.values()}
+    combined = _grow(urls, set(merged), least_count, rule_tokens, workspace) if len(merged) > 1 else ()
+    return [*(frozenset([row.token]) for row in rows), *(frozenset(map(merged.get, some)) for some in combined)]
+
+
+def _grow(urls: DataFrame, frequent: set[str], least_count: int, rule_tokens: int, workspace: Workspace) -> list[list]:
+    """By FP-growth, the combinations of several of these tokens that may be frequent together with a verdict."""
 
     def to_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         baskets = (
@@ -116,9 +134,9 @@ def _frequent_sets(urls: DataFrame, least_count: int, rule_tokens: int, workspac
     # FP-growth multiplies the support back into a count and rounds that up.
     growth = FPGrowth(minSupport=(least_count - 0.5) / baskets.count(), numPartitions=partitions)
     itemsets = growth.fit(baskets).freqItemsets.withColumn("tokens", F.array_except("items", F.lit([ALLOW, BLOCK])))
-    with_verdict = itemsets.where(F.size("tokens").between(1, F.least(F.size("items") - 1, F.lit(rule_tokens))))
-    found = collect_bounded(with_verdict.select("tokens"), MAX_MINED_RULES, "token combinations; raise the support")
-    return list({frozenset(row.tokens) for row in found})
+    with_verdict = itemsets.where(F.size("tokens").between(2, F.least(F.size("items") - 1, F.lit(rule_tokens))))
+    found = with_verdict.select(F.sort_array("tokens")).distinct()
+    return [tokens for (tokens,) in collect_bounded(found, MAX_MINED_RULES, "token combinations; raise the support")]
 
 
 def _verdict_counts(urls: DataFrame, token_sets: Sequence[frozenset]) -> list[Counter]:
@@ -142,6 +160,12 @@ def _without_shadowed(rules: Sequence[MinedRule]) -> list[MinedRule]:
     return list(kept.values())
 
 
+def _distinct_urls(labelled: DataFrame, url_col: str, blocked_col: str) -> DataFrame:
+    rows = labelled.select(valid_text(url_col).alias("url"), column(blocked_col).cast("boolean").alias("blocked"))
+    distinct = rows.dropna().groupBy("url").agg(F.when(F.max("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"))
+    return distinct.select(url_tokens(F.col("url")).alias("tokens"), "verdict", F.xxhash64("url").alias("digest"))
+
+
 def mine_rules(
     labelled: DataFrame,
     url_col: str = "url",
@@ -156,15 +180,12 @@ def mine_rules(
     A rule must hold for ``min_support`` of the distinct URLs, for ``min_count`` of them, and for ``min_confidence`` of
     those with its tokens. Every token of every URL counts, however long it is. A repeated URL counts once, as blocked
     if any of its rows is. Rows without a label or without tokens are ignored, as are other columns. An empty table
-    gives no rules.
+    gives no rules. More than ``MAX_MINED_RULES`` frequent combinations that differ in their URLs are an error.
     """
     if not 1 <= rule_tokens <= _BASKET_TOKENS:
         raise ValueError(f"A rule can have from 1 to {_BASKET_TOKENS} tokens")
-    rows = labelled.select(valid_text(url_col).alias("url"), column(blocked_col).cast("boolean").alias("blocked"))
-    distinct = rows.dropna().groupBy("url").agg(F.when(F.max("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"))
     with Workspace() as workspace:
-        urls = workspace.materialize(distinct.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
-        urls = urls.where(F.size("tokens") > 0)
+        urls = workspace.materialize(_distinct_urls(labelled, url_col, blocked_col)).where(F.size("tokens") > 0)
         n_urls = urls.count()
         least_count = max(min_count, math.ceil(min_support * n_urls), 1)
         if n_urls < least_count:
@@ -182,6 +203,27 @@ def mine_rules(
     return _without_shadowed(rules)
 
 
+def confirm_blocks(
+    rules: Sequence[MinedRule],
+    held_out: DataFrame,
+    url_col: str = "url",
+    blocked_col: str = "blocked",
+    min_count: int = 3,
+    min_precision: float = 0.8,
+) -> list[MinedRule]:
+    """The rules, without those that block but don't hold on labelled URLs that they weren't mined from.
+
+    Of the held-out URLs that such a rule fits, ``min_count`` and a share of ``min_precision`` must be blocked. Rows are
+    read as by ``mine_rules``, so an empty table confirms no block.
+    """
+    counts = _verdict_counts(_distinct_urls(held_out, url_col, blocked_col), [rule.tokens for rule in rules])
+    return [
+        rule
+        for rule, seen in zip(rules, counts)
+        if rule.verdict == ALLOW or seen[BLOCK] >= max(min_count, min_precision * seen.total())
+    ]
+
+
 def judge_urls(
     pages: DataFrame, listed: Iterable[ListRule], mined: Sequence[MinedRule], url_col: str = "url", default: str = ALLOW
 ) -> DataFrame:

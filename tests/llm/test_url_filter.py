@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm.jobs import URL_LIST, labelled_urls
-from casesift.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, mine_rules, url_tokens
+from casesift.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    ListRule,
+    MinedRule,
+    confirm_blocks,
+    judge_urls,
+    mine_rules,
+    url_tokens,
+)
 from casesift.operators.frames import local_frame
 
 
@@ -86,6 +95,27 @@ def test_a_combination_is_found_however_far_apart_it_lies_in_long_urls(spark):
     assert rules == [({"path:aa", "path:mm", "path:zz"}, BLOCK, 1.0, 1 / 8)]
 
 
+def test_any_of_five_hundred_shared_tokens_completes_a_rule(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)][:500]
+    paths = {"/".join(words): True, "short": False}
+    rows = [
+        (f"http://{host}.test/{path}/{number}", host == "free" and paths[path])
+        for host, path, number in product(["free", "news"], paths, range(6))
+    ]
+    rules = mine_rules(local_frame(spark, rows, "url string, blocked boolean"))
+    urls = [f"http://{host}.example/{word}" for host in ("free", "other") for word in words]
+    judged = judge(spark, urls, mined=rules)
+    assert all((row.verdict == BLOCK) == (row.host == "free.example") for row in judged.values())
+
+
+def test_a_block_must_hold_on_held_out_urls(spark, labelled):
+    blocks = [{"host:free", "path:bets"}, {"host:free"}, {"host:unseen"}]
+    rules = [MinedRule(frozenset(tokens), BLOCK, 1.0, 0.1) for tokens in blocks]
+    allow = rules[-1]._replace(verdict=ALLOW)
+    assert confirm_blocks([*rules, allow], labelled) == [rules[0], allow]
+    assert confirm_blocks([*rules, allow], labelled.where("false")) == [allow]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_repeated_labels_do_not_multiply_the_pages_of_their_document(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("casesift.operators.frames.BROADCAST_ROWS", broadcast_rows)
