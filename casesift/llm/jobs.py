@@ -12,18 +12,30 @@ from pyspark.sql import functions as F
 from casesift.llm.collocations import mine_collocations
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
-from casesift.llm.language_id import LanguageModel, fit_languages, identify_languages
+from casesift.llm.language_counts import LanguageModel, fit_languages
+from casesift.llm.language_id import identify_languages
 from casesift.llm.language_model import score_documents
 from casesift.llm.packing import pack
 from casesift.llm.pii import find_pii, fit_pii
 from casesift.llm.pii_patterns import KINDS
-from casesift.llm.quality_ranker import Ranker, fit_on_labels, rank_quality
+from casesift.llm.quality_ranker import Ranker, fit_on_labels, rank_by_labels
 from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
 from casesift.llm.sharding import assign_shards, write_shards
 from casesift.llm.token_alignment import align_tokens, link_counts, score_links
 from casesift.llm.token_pieces import token_pieces
-from casesift.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, listed_rule, mine_rules, url_host, url_path
+from casesift.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    ListRule,
+    MinedRule,
+    confirm_blocks,
+    judge_urls,
+    listed_rule,
+    mine_rules,
+    url_host,
+    url_path,
+)
 from casesift.operators.frames import broadcast_if_small, local_frame, spread
 from casesift.sources.catalog import load
 from casesift.sources.scratch import Workspace
@@ -67,7 +79,8 @@ def is_held_out() -> Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the pattern matches, and all spans as kind:start:end."""
     docs = _texts(spark, data_dir)
-    found = find_pii(docs, fit_pii(docs)).withColumn("base", F.filter("spans", lambda span: span.by_pattern))
+    base = F.filter("spans", lambda span: span.by_pattern & span.kind.isin(*KINDS))
+    found = find_pii(docs, fit_pii(docs)).withColumn("base", base)
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -80,13 +93,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, KINDS),
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
-        (F.size("spans") - F.size("base")).cast("long").alias("n_inferred"),
+        (F.size("spans") - F.size("base")).cast("long").alias("n_added"),
     )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether it passes the rules for prose."""
-    judged = apply_rules(load(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = apply_rules(_texts(spark, data_dir))
     too_thin = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdict = too_thin.alias("base_failed"), (F.col("kept") & ~too_thin).alias("kept")
@@ -109,10 +122,20 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     return known.select(url, F.coalesce("listed", "unwanted").alias("blocked"))
 
 
+def trained_url_rules(spark: SparkSession, data_dir: str) -> list[MinedRule]:
+    """Rules mined from the labelled URLs. They decide only unlisted URLs, so a fifth of those must confirm a block."""
+    url = F.col("url")
+    is_trial = listed_rule(url_host(url), url_path(url), URL_LIST).isNull() & (F.crc32(url) % 5 == 0)
+    with Workspace() as workspace:
+        urls = labelled_urls(load(spark, data_dir, "pages"), load(spark, data_dir, "labels"))
+        urls = workspace.materialize(urls.dropna().withColumn("is_trial", is_trial))
+        return confirm_blocks(mine_rules(urls.where("NOT is_trial")), urls.where("is_trial"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the longest listed rule that fits, or else by rules mined from labelled URLs."""
     pages = load(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_LIST, mine_rules(labelled_urls(pages, load(spark, data_dir, "labels"))))
+    judged = judge_urls(pages, URL_LIST, trained_url_rules(spark, data_dir))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
@@ -145,8 +168,8 @@ def trained_languages(spark: SparkSession, data_dir: str) -> LanguageModel:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model of the documents that aren't held out."""
-    model = trained_languages(spark, data_dir)
-    return identify_languages(_texts(spark, data_dir), model).select("doc_id", is_held_out(), "lang_pred", "score")
+    named = identify_languages(_texts(spark, data_dir), trained_languages(spark, data_dir), keep_text=False)
+    return named.select("doc_id", is_held_out(), "lang_pred", "score")
 
 
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,15 +179,18 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(_texts(spark, data_dir)).select("doc_id", "n_words", "log10_score", "perplexity", *matches)
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "labels").where(~is_held_out())
+
+
 def trained_ranker(spark: SparkSession, docs: DataFrame, data_dir: str) -> Ranker:
     """A quality ranker for ``docs``, learned from the labels of those that aren't held out."""
-    return fit_on_labels(docs, load(spark, data_dir, "labels").where(~is_held_out()))
+    return fit_on_labels(docs, _training_labels(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality score, and whether it passes."""
-    docs = _texts(spark, data_dir)
-    ranked = rank_quality(docs, trained_ranker(spark, docs, data_dir), passing_score=PASSING_SCORE)
+    ranked = rank_by_labels(_texts(spark, data_dir), _training_labels(spark, data_dir), passing_score=PASSING_SCORE)
     return ranked.select("doc_id", is_held_out(), "score", "predicted")
 
 

@@ -1,160 +1,164 @@
 """Language identification by words first, and by ever shorter character n-grams for unknown words.
 
-The method is that of Jauhiainen et al. (2016). A word is a lower-cased run of letters and combining marks.
+The method is that of Jauhiainen et al. (2016). A word scores its log frequency in each language. One that no language
+has scores the mean log frequency of its known n-grams, of the greatest length at which it has any.
+
+A model of up to ``BROADCAST_GAINS`` is applied without a shuffle. Of a larger one, only the commonest words are
+broadcast. Each of the corpus's other distinct words is scored once by joins, which gives the same result.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.llm.batches import PerWorker, map_batches, slices, valid_text, with_text_columns
-from casesift.llm.words import Words, hash_strings, offsets_of, owners_of, places_of, split_words, trailing_keys
-from casesift.operators.frames import collect_bounded, local_frame
-from casesift.sources.scratch import Workspace
+from casesift.llm.batches import PerWorker, column, map_batches, slices, with_text_columns
+from casesift.llm.language_counts import WORDS, LanguageModel, letter_words, word_features
+from casesift.llm.words import Words, list_array, owners_of, split_words
+from casesift.operators.frames import join_counted
+from casesift.sources.scratch import Workspace, materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
-MAX_MODEL_ROWS = 3_000_000
-MAX_MODEL_CELLS = 40_000_000
-
-# The level of whole words; level n holds the character n-grams.
-_WORDS = 0
-
-
-class LanguageModel(NamedTuple):
-    """For each level, the sorted hashes of its features and a column of their log frequencies per language.
-
-    Languages are ordered by their number of training words, largest first.
-    """
-
-    languages: list[str]
-    keys: list[np.ndarray]
-    log_frequencies: list[np.ndarray]
 
-
-def _letter_words(strings: pa.Array) -> Words:
-    return Words.of_lists(pc.split_pattern_regex(pc.utf8_lower(strings), r"[^\pL\pM]+"))
-
-
-def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' features, and the word that each belongs to.
-
-    A word has a space at either end, which counts in all n-grams but the single characters.
-    """
-    if level == _WORDS:
-        return hash_strings(words).view(np.int64), np.arange(len(words))
-    padded = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
-    offsets = offsets_of(pc.utf8_length(words).to_numpy() + 2)
-    keys = trailing_keys(np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64), offsets, level)
-    is_whole = places_of(offsets) >= level - 1 if level > 1 else keys != ord(" ")
-    return keys[is_whole].view(np.int64), owners_of(offsets)[is_whole]
-
-
-def _by_language(batches: Iterator[pa.RecordBatch], source: str) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
-    for part in slices(batches, source):
-        for language in part["lang"].unique():
-            yield language, part.filter(pc.equal(part["lang"], language))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, part in _by_language(batches, "text"):
-        chunks = split_words(part["text"])
-        words = _letter_words(chunks.vocabulary)
-        counts = np.bincount(words.codes, np.bincount(chunks.codes)[owners_of(words.offsets)]).astype(np.int64)
-        yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "word": words.vocabulary, "n": counts})
-
-
-def _count_features(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, part in _by_language(batches, "word"):
-        for level in range(max_ngram + 1):
-            keys, owners = _features(part["word"], level)
-            keys, numbers = np.unique(keys, return_inverse=True)
-            counts = np.bincount(numbers, part["n"].to_numpy()[owners]).astype(np.int64)
-            levels = np.full(len(keys), level, np.int32)
-            yield pa.record_batch({"lang": pa.repeat(language, len(keys)), "level": levels, "key": keys, "n": counts})
-
-
-def fit_languages(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_ngram: int = 5, min_frequency: float = 1e-6
-) -> LanguageModel:
-    """Count the words and character n-grams of all labelled texts, whole, and keep each language's frequent ones.
-
-    ``min_frequency`` bounds the model, which is broadcast: a language has at most its inverse of features per level.
-    A feature that only other languages have counts as a tenth of that. Rows with a null text or language are
-    ignored, repeated rows all count, and an empty table gives a model without languages.
-    """
-    labelled = docs.select(valid_text(lang_col).alias("lang"), valid_text(text_col).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull()).fillna("")
-    total = F.sum("n").alias("n")
-    words = map_batches(labelled, _count_words, "lang string, word string, n long").groupBy("lang", "word").agg(total)
-    features = map_batches(words, partial(_count_features, max_ngram), "lang string, level int, key long, n long")
+# The most pairs of a feature and a language that are sent to every task.
+BROADCAST_GAINS = 1_000_000
+
+
+class _Level:
+    """The broadcast features of one level, with each language's gains apart, so that nothing is dense in both."""
+
+    def __init__(self, gains: pa.Table, n_languages: int):
+        gains = gains.sort_by("language")
+        self.keys, self._rows = np.unique(gains["key"].to_numpy(), return_inverse=True)
+        self._gains, self._starts = gains["gain"].to_numpy(), np.searchsorted(gains["language"], range(n_languages + 1))
+
+    def gains(self, language: int, rows: np.ndarray) -> np.ndarray:
+        dense, own = np.zeros(len(self.keys)), slice(*self._starts[language : language + 2])
+        dense[self._rows[own]] = self._gains[own]
+        return dense[rows]
+
+
+class _Scorer:
+    def __init__(self, gains: pa.Table, n_languages: int, levels: Sequence[int]):
+        self._n_languages = n_languages
+        self._levels = {level: _Level(gains.filter(pc.equal(gains["level"], level)), n_languages) for level in levels}
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's summed gains by language, or null without a letter; and its words that no level here knows."""
+        chunks = split_words(texts)
+        parts = letter_words(chunks.vocabulary)
+        codes = list_array(parts.offsets, parts.codes).take(chunks.codes)
+        words = Words(parts.vocabulary, codes.values.to_numpy(), codes.offsets.to_numpy()[chunks.offsets])
+
+        waiting, terms = np.arange(len(words.vocabulary)), []
+        for number, level in self._levels.items():
+            keys, owners = word_features(words.vocabulary.take(waiting), number)
+            rows = pc.index_in(keys, pa.array(level.keys))
+            owners = owners[rows.is_valid().to_numpy(zero_copy_only=False)]
+            n_known = np.bincount(owners, minlength=len(waiting))
+            terms.append((level, rows.drop_null().to_numpy(), waiting[owners], n_known[owners]))
+            waiting = waiting[n_known == 0]
+
+        texts_of, totals = owners_of(words.offsets), np.empty((len(texts), self._n_languages))
+        for language in range(self._n_languages):
+            scores = np.zeros(len(words.vocabulary))
+            for level, rows, owners, n_known in terms:
+                scores += np.bincount(owners, level.gains(language, rows) / n_known, len(scores))
+            totals[:, language] = np.bincount(texts_of, scores[words.codes], len(texts))
+        by_text = list_array(np.arange(len(texts) + 1) * self._n_languages, totals.ravel())
+        return [pc.if_else(pc.match_substring_regex(texts, r"\pL"), by_text, None), _only(words, waiting)]
+
+
+def _only(words: Words, chosen: np.ndarray) -> pa.ListArray:
+    """Each text's occurrences of the chosen words."""
+    places = np.flatnonzero(np.isin(words.codes, chosen, kind="table"))
+    return list_array(np.searchsorted(places, words.offsets), words.vocabulary.take(words.codes[places]))
+
+
+def _backoff(model: LanguageModel) -> list[int]:
+    return [WORDS, *range(model.max_ngram, 0, -1)]
+
+
+def _commonest_words(model: LanguageModel) -> DataFrame:
+    """Those above the lowest power of two in count at which their gains are few enough to broadcast."""
+    words = model.features.where(F.col("level") == WORDS).withColumn("power", F.floor(F.log2("count")))
+    sizes = sorted(words.groupBy("power").agg(F.sum(F.size("gains"))).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    return words.where(F.col("power").isin([row.power for row, n in zip(sizes, totals) if n <= BROADCAST_GAINS]))
+
+
+def _list_features(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "word"):
+        keys, owners = word_features(part["word"], level)
+        yield pa.record_batch({"number": part["number"].take(owners), "key": keys})
+
+
+def _joined_gains(words: DataFrame, model: LanguageModel, workspace: Workspace) -> DataFrame:
+    """Those of the distinct ``word`` rows that the model knows at some level, with their ``gains``."""
+    words = waiting = workspace.materialize(words.withColumn("number", F.monotonically_increasing_id()))
+    scored = []
+    for level in _backoff(model):
+        asked = map_batches(waiting.select("number", "word"), partial(_list_features, level), "number long, key long")
+        known = join_counted(asked, model.features.where(F.col("level") == level), ["key"])
+        entries = known.select("number", F.posexplode("gains")).groupBy("number", "col.language")
+        sums = entries.agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("n_known"))
+        gains = F.collect_list(F.struct("language", "gain")).alias("gains")
+        scored.append(workspace.materialize(sums.groupBy("number").agg(gains, F.sum("n_known").alias("n_known"))))
+        waiting = workspace.materialize(waiting.join(scored[-1], "number", "left_anti"))
+        if waiting.isEmpty():
+            break
+    return words.join(reduce(DataFrame.union, scored), "number")
+
+
+def _with_other_words(partly: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add to the totals in ``score`` the gains of the words that ``lang_pred`` lists."""
+    rows = partly.select(F.struct(*map(column, partly.drop("lang_pred").columns)).alias("row"), "lang_pred")
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    others = rows.select("serial", F.explode("lang_pred").alias("word"))
     with Workspace() as workspace:
-        counts = workspace.materialize(features.groupBy("lang", "level", "key").agg(total))
-        most_totals = MAX_LANGUAGES * (max_ngram + 1)
-        totals = collect_bounded(counts.groupBy("lang", "level").agg(total), most_totals, "languages times levels")
-        by_size = sorted(totals, key=lambda row: (-row.n, row.lang))
-        languages = [row.lang for row in by_size if row.level == _WORDS]
-        numbered = [(*row, languages.index(row.lang)) for row in totals]
-        wholes = local_frame(docs.sparkSession, numbered, "lang string, level int, whole long, language int")
-        frequent = (
-            counts.join(F.broadcast(wholes), ["lang", "level"])
-            .select("level", "key", "language", (F.col("n") / F.col("whole")).alias("frequency"))
-            .where(F.col("frequency") >= min_frequency)
-        )
-        n_rows = frequent.count()
-        if n_rows > MAX_MODEL_ROWS or n_rows * len(languages) > MAX_MODEL_CELLS:
-            raise ValueError(f"{n_rows:,} features of {len(languages)} languages are too many; raise min_frequency")
-        levels, keys, numbers, frequencies = (values.to_numpy() for values in frequent.toArrow().columns)
-
-    model = LanguageModel(languages, [], [])
-    for level in range(max_ngram + 1):
-        chosen = levels == level
-        distinct, rows = np.unique(keys[chosen], return_inverse=True)
-        table = np.full((len(distinct), len(languages)), min_frequency / 10, np.float32)
-        table[rows, numbers[chosen]] = frequencies[chosen]
-        model.keys.append(distinct)
-        model.log_frequencies.append(np.log(table))
-    return model
-
-
-def _score_words(model: LanguageModel, words: pa.Array) -> np.ndarray:
-    """Each word's mean log frequencies at the first level that knows any of its features, or zeros."""
-    scores, waiting = np.zeros((len(words), len(model.languages))), np.arange(len(words))
-    for level in (_WORDS, *range(len(model.keys) - 1, 0, -1)):
-        keys, owners = _features(words.take(waiting), level)
-        rows = pc.index_in(keys, pa.array(model.keys[level]))
-        owners = owners[rows.is_valid().to_numpy(zero_copy_only=False)]
-        n_known = np.bincount(owners, minlength=len(waiting))
-        for language, values in enumerate(model.log_frequencies[level][rows.drop_null().to_numpy()].T):
-            scores[waiting, language] = np.bincount(owners, values, len(waiting)) / np.maximum(n_known, 1)
-        waiting = waiting[n_known == 0]
-    return scores
-
-
-def _predict(model: LanguageModel, texts: pa.Array) -> list:
-    if not model.languages:
-        return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-    chunks = split_words(texts)
-    words = _letter_words(chunks.vocabulary)
-    totals = chunks.sums(words.sums(_score_words(model, words.vocabulary)))
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    best = np.where(has_letter, totals.argmax(axis=1), len(model.languages))
-    odds = np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-    return [pa.array([*model.languages, UNDETERMINED]).take(best), has_letter / odds]
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+        scored = workspace.materialize(_joined_gains(others.groupBy("word").count(), model, workspace))
+        entries = join_counted(others, scored, ["word"]).select("serial", "n_known", F.inline("gains"))
+        sums = entries.groupBy("serial", "language").agg(F.sum(F.col("gain") / F.col("n_known")).alias("gain"))
+        by_language = F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("added")
+        added = materialize(sums.groupBy("serial").agg(by_language))
+    totals = F.transform("row.score", lambda total, language: total + F.zeroifnull(F.try_element_at("added", language)))
+    whole = rows.join(added, "serial", "left").select(F.col("row").withField("score", totals).alias("row"))
+    return whole.select("row.*")
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", keep_text: bool = True
+) -> DataFrame:
     """Add ``lang_pred``, the language whose word scores sum highest over the whole text, and its posterior ``score``.
 
     A tie goes to the language with more training words. A null text, a text without a letter, and any text under a
-    model without languages get ``und`` and score 0. Nothing is shuffled. Every row stays, repeated ones too, and so
-    does every column, except that one with the name of a result is replaced. An empty table gives an empty table.
+    model without languages get ``und`` and score 0. Every row stays, repeated ones too, and so does every column,
+    except that one with the name of a result is replaced. Without ``keep_text`` the text goes, which spares shuffling
+    it under a large model. An empty table gives an empty table.
     """
-    shared, added = PerWorker(docs.sparkSession, LanguageModel, *model), "lang_pred string, score double"
-    return with_text_columns(docs, text_col, lambda texts: _predict(shared.get(), texts), added)
+    is_small = (model.features.agg(F.sum(F.size("gains"))).first()[0] or 0) <= BROADCAST_GAINS
+    features, levels = (model.features, _backoff(model)) if is_small else (_commonest_words(model), [WORDS])
+    gains = features.select("level", "key", F.inline("gains")).toArrow()
+    scorer = PerWorker(docs.sparkSession, _Scorer, gains, len(model.languages), levels)
+
+    # The results' names serve for the steps on the way, so that no other column can be in their way.
+    steps = "score array<double>, lang_pred array<string>"
+    scored = with_text_columns(docs, text_col, lambda texts: scorer.get()(texts), steps)
+    scored = scored if keep_text else scored.drop(text_col)
+    scored = scored if is_small else _with_other_words(scored, model)
+
+    def verdict(highest: Column) -> Column:
+        place = (F.array_position("score", highest) - 1).cast("int")
+        best = F.coalesce(F.get(F.lit(model.languages).cast("array<string>"), place), F.lit(UNDETERMINED))
+        odds = F.aggregate("score", F.lit(0.0), lambda so_far, total: so_far + F.exp(total - highest))
+        return F.struct(best.alias("lang_pred"), F.zeroifnull(F.try_divide(F.lit(1), odds)).alias("score"))
+
+    # Rounding hides the order in which a text's words happened to be added.
+    scored = scored.withColumn("score", F.transform("score", lambda total: F.rint(total * 1e8) / 1e8))
+    others = map(column, scored.drop("score", "lang_pred").columns)
+    return scored.select(*others, F.inline(F.transform(F.array(F.array_max("score")), verdict)))

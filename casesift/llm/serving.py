@@ -1,6 +1,7 @@
 """Learning the corpus models once, and applying them to deliveries that arrive later and have no labels.
 
-Under saved models a document is judged the same in whichever delivery it arrives, and by a scan without a shuffle.
+Under saved models a document is judged the same in whichever delivery it arrives. That takes one scan, and no shuffle
+unless the language model is too large to broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from casesift.llm import jobs, stored_models
 from casesift.llm.language_id import identify_languages
 from casesift.llm.pii import fit_pii, mask_pii
 from casesift.llm.quality_ranker import rank_quality
-from casesift.llm.url_filter import judge_urls, mine_rules
+from casesift.llm.url_filter import judge_urls
 from casesift.operators.frames import local_frame, spread
 from casesift.sources.catalog import load
 
@@ -20,12 +21,11 @@ def train_models(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     They are those that the jobs on ``data_dir`` itself use. Returns each saved ``table`` with its ``n_rows``.
     """
     docs = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
-    urls = jobs.labelled_urls(load(spark, data_dir, "pages"), load(spark, data_dir, "labels"))
     fitted = {
         "ranker": (stored_models.save_ranker, jobs.trained_ranker(spark, docs, data_dir)),
         "languages": (stored_models.save_languages, jobs.trained_languages(spark, data_dir)),
         "tagger": (stored_models.save_tagger, fit_pii(docs)),
-        "url_rules": (stored_models.save_url_rules, mine_rules(urls)),
+        "url_rules": (stored_models.save_url_rules, jobs.trained_url_rules(spark, data_dir)),
     }
     sizes = [(name, save(spark, model, f"{models}/{name}").count()) for name, (save, model) in fitted.items()]
     return local_frame(spark, sizes, "table string, n_rows long")

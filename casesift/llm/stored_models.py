@@ -6,15 +6,13 @@ Each model is a single table of ``sources.tables``, so saving replaces it in one
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from casesift.llm.language_id import MAX_MODEL_ROWS, LanguageModel
+from casesift.llm.language_counts import LanguageModel
 from casesift.llm.pii import PiiModel
 from casesift.llm.quality_ranker import Ranker
 from casesift.llm.text_features import FEATURES
 from casesift.llm.url_filter import MAX_MINED_RULES, MinedRule
-from casesift.llm.words import list_array
 from casesift.operators.frames import collect_bounded, local_frame
 from casesift.sources.tables import read_table, write_table
 
@@ -64,29 +62,12 @@ def load_tagger(spark: SparkSession, path: str) -> PiiModel:
 
 
 def save_languages(spark: SparkSession, model: LanguageModel, path: str) -> DataFrame:
-    """Store a row per ``level`` and feature ``key``, with its ``log_frequencies``.
-
-    A further row without a key holds the highest level, and the ``languages`` in the order of those frequencies.
-    """
-    names = pa.array([model.languages], pa.list_(pa.string()))
-    parts = [pa.table({"level": [len(model.keys) - 1], "languages": names})]
-    for level, (keys, table) in enumerate(zip(model.keys, model.log_frequencies, strict=True)):
-        frequencies = list_array(np.arange(len(keys) + 1) * len(model.languages), table.ravel())
-        parts.append(pa.table({"level": np.full(len(keys), level), "key": keys, "log_frequencies": frequencies}))
-    rows = pa.concat_tables(parts, promote_options="default").combine_chunks()
-    return write_table(spark.createDataFrame(rows), path)
+    """Store the model's table of features, and one row without a key that holds its ``languages`` and highest level."""
+    header = local_frame(spark, [(model.languages, model.max_ngram)], "languages array<string>, level int")
+    return write_table(model.features.unionByName(header, allowMissingColumns=True), path)
 
 
 def load_languages(spark: SparkSession, path: str) -> LanguageModel:
     stored = read_table(spark, path)
-    if stored.count() > MAX_MODEL_ROWS + 1:
-        raise ValueError(f"The language model in {path} has more than {MAX_MODEL_ROWS:,} features")
     [header] = collect_bounded(stored.where("key IS NULL"), 1, "language models")
-    features = stored.where("key IS NOT NULL").toArrow().sort_by("key")
-    model = LanguageModel(header.languages, [], [])
-    for level in range(header.level + 1):
-        own = features.filter(features["level"].to_numpy() == level)
-        frequencies = own["log_frequencies"].combine_chunks().flatten().to_numpy()
-        model.keys.append(own["key"].to_numpy())
-        model.log_frequencies.append(frequencies.reshape(len(own), len(model.languages)))
-    return model
+    return LanguageModel(header.languages, header.level, stored.where("key IS NOT NULL").drop("languages"))

@@ -9,7 +9,8 @@ from casesift.llm import jobs
 from casesift.llm.collocations import mine_collocations
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
-from casesift.llm.language_id import fit_languages, identify_languages
+from casesift.llm.language_counts import fit_languages
+from casesift.llm.language_id import identify_languages
 from casesift.llm.language_model import score_documents
 from casesift.llm.packing import pack
 from casesift.llm.pii import find_pii, fit_pii
@@ -80,7 +81,17 @@ def test_a_filtering_stage_keeps_all_columns(spark, awkward, small_tables, name,
     assert result.dtypes == nothing.dtypes == awkward.dtypes and nothing.collect() == []
     rows = result.collect()
     assert {row[column] for row in rows for column in CLASHING} == {"extra"}
-    assert len(rows) == {"exact_dedup": 9, "near_dedup": 13, "pii": 13}.get(name, len(rows))
+    if name == "quality_classifier":
+        ranked = rank_quality(awkward, jobs.trained_ranker(spark, awkward, small_tables)).where("predicted = 1")
+        assert sorted(str(row.doc_id) for row in rows) == sorted(str(row.doc_id) for row in ranked.collect())
+    else:
+        assert len(rows) == {"exact_dedup": 9, "near_dedup": 13, "pii": 13}[name]
+
+
+def test_masking_adds_no_column_and_leaves_the_session_as_it_was(spark, awkward, small_tables):
+    settings = spark.conf.getAll
+    assert dict(STAGES)["pii"](spark, awkward.select("text"), small_tables).toArrow().column_names == ["text"]
+    assert spark.conf.getAll == settings and "spark.sql.execution.arrow.maxBytesPerBatch" not in settings
 
 
 def test_the_packing_stage_places_every_row(spark, awkward, small_tables):

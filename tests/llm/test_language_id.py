@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 import regex
 
-from casesift.llm.language_id import fit_languages, identify_languages
+from casesift.llm.language_counts import fit_languages
+from casesift.llm.language_id import identify_languages
 from casesift.operators.frames import local_frame
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
 
@@ -19,7 +20,7 @@ def predictions(spark, model, texts) -> list[tuple]:
     return [(rows[number].lang_pred, rows[number].score) for number in range(len(texts))]
 
 
-def plain_posteriors(training: dict[str, str], text: str, longest: int, min_frequency: float) -> dict[str, float]:
+def plain_posteriors(training: dict[str, str], text: str, longest: int) -> dict[str, float]:
     def words(text: str) -> list[str]:
         return regex.findall(r"[\pL\pM]+", text.lower())
 
@@ -27,32 +28,35 @@ def plain_posteriors(training: dict[str, str], text: str, longest: int, min_freq
         padded = f" {word} " if n > 1 else word
         return [padded[at : at + n] for at in range(len(padded) - n + 1)] if n else [word]
 
-    shares = {}
+    shares, largest = {}, Counter()
     for language, sample in training.items():
         for n in range(longest + 1):
             counts = Counter(feature for word in words(sample) for feature in features(word, n))
-            found = {feature: count / counts.total() for feature, count in counts.items()}
-            shares[language, n] = {feature: share for feature, share in found.items() if share >= min_frequency}
+            shares[language, n] = {feature: count / counts.total() for feature, count in counts.items()}
+            largest[n] = max(largest[n], counts.total())
 
     totals = dict.fromkeys(training, 0.0)
     for word in words(text):
         for n in (0, *range(longest, 0, -1)):
             if known := [item for item in features(word, n) if any(item in shares[other, n] for other in training)]:
                 for language in training:
-                    logs = [math.log(shares[language, n].get(feature, min_frequency / 10)) for feature in known]
+                    logs = [math.log(shares[language, n].get(feature, 0.1 / largest[n])) for feature in known]
                     totals[language] += sum(logs) / len(logs)
                 break
     return {language: math.exp(total) / sum(map(math.exp, totals.values())) for language, total in totals.items()}
 
 
-def test_scores_match_a_plain_backoff(spark):
+@pytest.mark.parametrize("broadcast_gains", [1_000_000, 20])
+def test_scores_match_a_plain_backoff(spark, monkeypatch, broadcast_gains):
+    monkeypatch.setattr("casesift.llm.language_id.BROADCAST_GAINS", broadcast_gains)
     chance = random.Random(0)
     training = {language: prose(chance, 300, language) for language in SYLLABLES}
     texts = [prose(chance, chance.randint(1, 3), language) for language in list(SYLLABLES) * 5] + ["THE-der", "xqüq 7"]
-    found = predictions(spark, fit(spark, training.items(), max_ngram=4, min_frequency=0.004), texts)
+    texts += [" ".join(chance.choice(sample.split()) for sample in training.values()) + " 中 ob ob" for _ in range(9)]
+    found = predictions(spark, fit(spark, training.items(), max_ngram=4), texts)
     for text, (language, score) in zip(texts, found):
-        expected = plain_posteriors(training, text, 4, 0.004)
-        assert score == pytest.approx(expected[language], rel=1e-4) == pytest.approx(max(expected.values()), rel=1e-4)
+        expected = plain_posteriors(training, text, 4)
+        assert score == pytest.approx(expected[language], rel=1e-7) == pytest.approx(max(expected.values()), rel=1e-7)
 
 
 def test_unseen_words_are_placed_by_their_character_ngrams(spark):
@@ -70,3 +74,12 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_larger_langua
     texts = [None, "", "12 ?! \u0301", "中", "two " * 5 + "one " * 100_000]
     assert predictions(spark, model, texts) == [("und", 0), ("und", 0), ("und", 0), ("zz", 0.5), ("aa", 1)]
     assert predictions(spark, fit(spark, []), ["word"]) == [("und", 0)]
+
+
+def test_two_hundred_languages_keep_even_their_rarest_words(spark, monkeypatch):
+    monkeypatch.setattr("casesift.llm.language_id.BROADCAST_GAINS", 300)
+    chance = random.Random(2)
+    words = {f"l{number}": ["".join(chance.choices("abcdefgh", k=9)) for _ in range(20)] for number in range(200)}
+    model = fit(spark, [(language, " ".join(own + own[:1] * 500)) for language, own in words.items()])
+    found = predictions(spark, model, [None, "12", *(own[-1] for own in words.values())])
+    assert [language for language, _ in found] == ["und", "und", *words] and all(0 <= score <= 1 for _, score in found)

@@ -5,7 +5,7 @@ import pytest
 
 from casesift.llm import jobs, serving, stored_models
 from casesift.llm.cli import main
-from casesift.llm.language_id import fit_languages
+from casesift.llm.language_counts import fit_languages
 from casesift.llm.pii import fit_pii, mask_pii
 from casesift.sources.catalog import load
 from casesift.sources.tables import read_table, write_table
@@ -54,8 +54,10 @@ def test_every_row_of_an_odd_delivery_is_judged(spark, models, tmp_path):
 @pytest.mark.parametrize("texts", [[], ["the cat of 10.0.0.7", "der Hund 42"]])
 def test_models_come_back_as_they_were_saved(spark, tmp_path, texts):
     docs = documents(spark, enumerate(texts)).selectExpr("text", "string(doc_id) AS lang")
+    stored_models.save_languages(spark, languages := fit_languages(docs, max_ngram=8), str(tmp_path))
+    restored = stored_models.load_languages(spark, str(tmp_path))
+    assert restored[:2] == languages[:2] and sorted(restored.features.collect()) == sorted(languages.features.collect())
     for model, save, read in [
-        (fit_languages(docs, max_ngram=8), stored_models.save_languages, stored_models.load_languages),
         (fit_pii(docs), stored_models.save_tagger, stored_models.load_tagger),
         ([], stored_models.save_url_rules, stored_models.load_url_rules),
     ]:

@@ -68,7 +68,8 @@ def plain_report(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(0)
-    parts = [*"a The 's 'll 12345 é 漢字 😀 ... ==== <s> </s> <unk> <0x41> <|endoftext|>".split(), *"   \n\n\t\r\x00\xa0\x85"]
+    parts = "a The 's 'll 12345 é 漢字 😀 ... ==== <s> </s> <unk> <0x41> <|endoftext|>".split()
+    parts += "   \n\n\t\r\x00\xa0\x85"
     fuzzed = ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(300)]
     texts = [*ODD_TEXTS, " ", "a▁b", "▁", prose(chance, 60_000, "fr"), *fuzzed]
     return [*enumerate(texts), (None, "no id"), (None, None), (7, "the same id"), (7, "the same id")]
