@@ -51,11 +51,10 @@ def map_batches(frame: DataFrame, function: Callable, schema: StructType | str)
     return frame.mapInArrow(tidily, schema)
 
 
-def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
-    """Add the columns of the schema ``added``, which ``compute`` makes from slices of the column ``source``.
-
-    Columns that already have one of the new names are replaced. Nothing is shuffled.
-    """
+def with_computed_parts(
+    frame: DataFrame, source: str, compute: Callable[[pa.Array], Iterable[Sequence]], added: str
+) -> DataFrame:
+    """``with_computed`` for bulky results: ``compute`` gives them for one run of its slice's rows after another."""
     new = StructType.fromDDL(added)
     new_types = to_arrow_schema(new).types
     names = [name.lower() for name in frame.columns]
@@ -65,13 +64,23 @@ def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], S
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, source_place):
-            computed = map(pa.array, compute(part.column(source_place)), new_types)
-            yield pa.record_batch([*map(part.column, carried), *computed], schema.names)
+            for results in compute(part.column(source_place)):
+                computed = list(map(pa.array, results, new_types))
+                done, part = part.slice(0, len(computed[0])), part.slice(len(computed[0]))
+                yield pa.record_batch([*map(done.column, carried), *computed], schema.names)
 
     # Columns are passed by place, since Spark would misread a name with a dot in it.
     return map_batches(frame.toDF(*[f"_{place}" for place in range(len(names))]), extend, schema)
 
 
+def with_computed(frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+    """Add the columns of the schema ``added``, which ``compute`` makes from slices of the column ``source``.
+
+    Columns that already have one of the new names are replaced. Nothing is shuffled.
+    """
+    return with_computed_parts(frame, source, lambda values: [compute(values)], added)
+
+
 def with_text_columns(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
     """``with_computed`` for a text column; ``compute`` sees a null text as an empty one."""
     texts = docs.withColumn(text_col, valid_text(text_col))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.llm.batches import column, with_text_columns
+from casesift.llm.batches import column, valid_text, with_computed_parts
 from casesift.llm.byte_tokenizers import ByteTokenizer, load_tokenizer
 from casesift.llm.shared_cuts import group_offsets, overlapping_tokens
 from casesift.llm.words import list_array, offsets_of, owners_of
@@ -70,13 +70,12 @@ class _Aligner:
         ids, marks = np.divmod(np.arange(max(self._sizes) * len(_MARKS)), len(_MARKS))
         self._marked_ids = pc.binary_join_element_wise(pa.array(ids).cast("string"), pc.take(list(_MARKS), marks), "")
 
-    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
-        spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ")
+    def __call__(self, texts: pa.Array) -> Iterator[list[pa.Array]]:
+        spaced = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ")
         encoded = [tokenizer.encode(spaced) for tokenizer in self._tokenizers]
         parts = offsets_of(pc.binary_length(spaced))[:-1] // _PART_BYTES
-        bounds = pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(texts)])
-        aligned = [self._align(spaced[start:stop], [ids[start:stop] for ids in encoded]) for start, stop in bounds]
-        return map(pa.concat_arrays, zip(*aligned))
+        for start, stop in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(texts)]):
+            yield self._align(spaced[start:stop], [ids[start:stop] for ids in encoded])
 
     def _align(self, spaced: pa.Array, encoded: list[pa.ListArray]) -> list[pa.Array]:
         is_sound = pc.binary_length(spaced).to_numpy() > 1
@@ -109,7 +108,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text_col: str = "tex
     is replaced. An empty table gives an empty table.
     """
     first, second = (load_tokenizer(docs.sparkSession, path) for path in (a_file, b_file))
-    return with_text_columns(docs, text_col, lambda texts: _Aligner(first.get(), second.get())(texts), _ALIGNMENT)
+    docs = docs.withColumn(text_col, valid_text(text_col))
+    return with_computed_parts(docs, text_col, lambda texts: _Aligner(first.get(), second.get())(texts), _ALIGNMENT)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
