@@ -8,7 +8,7 @@ shorter phrases were frequent in the whole corpus from a ``KeyFilter``, and skip
 spares most of the shuffle and changes no count, however thinly a phrase is spread and however full the filter is.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -30,9 +30,6 @@ NO_LANGUAGE = "und"
 # No phrase spans these characters.
 PHRASE_BREAKS = r"[.,;:!?\x0A-\x0D]+"
 
-# A task indexes this much text at a time, as a shard per language.
-SHARD_BYTES = 8 << 20
-
 _SHARDS = "lang string, n_words long, vocabulary string, forward binary, reverse binary"
 
 # A row is a whole shard, and a reader unpacks a row group at once.
@@ -47,21 +44,10 @@ class PhraseCounts(NamedTuple):
     totals: DataFrame
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    waiting = []
-    for part in slices(batches, "text"):
-        waiting.append(part)
-        if sum(batch.nbytes for batch in waiting) >= size:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _build_shards(max_words: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in _gathered(batches, size):
+def _build_shards(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in slices(batches, "text"):
         for language in docs["lang"].unique():
-            texts = pc.ascii_lower(docs["text"].filter(pc.equal(docs["lang"], language)).combine_chunks())
+            texts = pc.ascii_lower(docs["text"].filter(pc.equal(docs["lang"], language)))
             # Each break becomes the word ".". As it also starts every text, it gets the id of the boundary.
             marked = pc.binary_join_element_wise(".", pc.replace_substring_regex(texts, PHRASE_BREAKS, " . "), " ")
             vocabulary, ids, _ = split_words(marked)
@@ -134,7 +120,7 @@ def count_phrases(
     language, text = F.coalesce(valid_text(lang_col), F.lit(NO_LANGUAGE)), F.coalesce(valid_text(text_col), F.lit(""))
     texts = docs.select(language.alias("lang"), text.alias("text"))
     with Workspace() as workspace:
-        built = map_batches(texts, partial(_build_shards, max_words, SHARD_BYTES), _SHARDS)
+        built = map_batches(texts, partial(_build_shards, max_words), _SHARDS)
         shards, scans, frequent = workspace.materialize(built, _SHARD_FILES), [], []
         while True:
             # Frequent words rule out few pairs, but the longer the known phrases, the further a scan can afford to go.
