@@ -9,7 +9,6 @@ broadcast. Each of the corpus's other distinct words is scored once by joins, wh
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +84,9 @@ def _backoff(model: LanguageModel) -> list[int]:
 
 
 def _commonest_words(model: LanguageModel) -> DataFrame:
-    """Those above the lowest power of two in count at which their gains are few enough to broadcast."""
-    words = model.features.where(F.col("level") == WORDS).withColumn("power", F.floor(F.log2("count")))
-    sizes = sorted(words.groupBy("power").agg(F.sum(F.size("gains"))).collect(), reverse=True)
-    totals = accumulate(size for _, size in sizes)
-    return words.where(F.col("power").isin([row.power for row, n in zip(sizes, totals) if n <= BROADCAST_GAINS]))
+    """The words with a share of 1 / ``BROADCAST_GAINS`` for each of their gains, of which there can't be more."""
+    words = model.features.where(F.col("level") == WORDS)
+    return words.where(F.col("count") >= F.size("gains") * (words.agg(F.sum("count")).first()[0] / BROADCAST_GAINS))
 
 
 def _list_features(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
