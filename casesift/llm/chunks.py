@@ -25,8 +25,11 @@ def _white_space_endings() -> np.ndarray:
     return table
 
 
-def split_chunks(texts: pa.Array) -> Words:
-    """Cut texts into chunks that each hold leading white space and one word. Joined, they are the texts again."""
+def split_chunks(texts: pa.Array, marks: str = "") -> Words:
+    """Cut texts into chunks that each hold leading white space and one word. Joined, they are the texts again.
+
+    One of the ASCII ``marks`` after a letter from a to z starts a chunk too, so that punctuation makes no word new.
+    """
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     _, offset_buffer, byte_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1)
@@ -35,6 +38,9 @@ def split_chunks(texts: pa.Array) -> Words:
     separators = 2 + np.flatnonzero(np.logical_or.reduce([data[2:] == byte for byte in SEPARATORS.encode()]))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[separators] = ~_white_space_endings()[data[separators - 2], data[separators - 1]]
+    for mark in marks.encode():
+        places = np.flatnonzero(data[1:] == mark)
+        is_cut[places + 1] = (data[places] >= ord("a")) & (data[places] <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
 
@@ -45,12 +51,12 @@ def split_chunks(texts: pa.Array) -> Words:
 class ChunkEncoder:
     """Encodes texts chunk by chunk, and remembers the ids of the last encoded chunks, up to ``MEMO_BYTES``."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray], marks: str = ""):
+        self._encode_chunks, self._marks = encode_chunks, marks
         self._memo = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks = split_chunks(texts)
+        chunks = split_chunks(texts, self._marks)
         ids = self._look_up(chunks.vocabulary.cast(pa.string())).take(chunks.codes)
         return list_array(ids.offsets.to_numpy()[chunks.offsets], ids.values)
 

@@ -17,6 +17,9 @@ from casesift.llm.words import list_array, offsets_of, owners_of, places_of
 ID_BYTES = 4
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
+# A byte-level tokenizer never joins a letter to one of these.
+_MARKS = ".,"
+
 
 def _splits_at_words(config: dict) -> bool:
     """Whether a tokenizer gives a text the ids of its chunks, one after the other."""
@@ -24,7 +27,8 @@ def _splits_at_words(config: dict) -> bool:
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     added = config["added_tokens"]
     takes_spaces = any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
-    return is_plain and not config["normalizer"] and not takes_spaces
+    takes_marks = any(set(token["content"]) & set(_MARKS) for token in added)
+    return is_plain and not (config["normalizer"] or takes_spaces or takes_marks)
 
 
 def build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
@@ -42,7 +46,7 @@ def build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         lengths = np.bincount(encoding.word_ids, minlength=len(chunks))
         return list_array(offsets_of(lengths), np.array(encoding.ids, np.int32))
 
-    return ChunkEncoder(encode_chunks) if _splits_at_words(json.loads(tokenizer.to_str())) else encode_texts
+    return ChunkEncoder(encode_chunks, _MARKS) if _splits_at_words(json.loads(tokenizer.to_str())) else encode_texts
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int) -> list[pa.Array]:
