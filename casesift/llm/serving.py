@@ -11,6 +11,7 @@ from casesift.llm.language_id import identify_languages
 from casesift.llm.pii import fit_pii, mask_pii
 from casesift.llm.quality_ranker import rank_quality
 from casesift.llm.url_filter import judge_urls
+from casesift.llm.url_lists import apply_url_list
 from casesift.operators.frames import local_frame, spread
 from casesift.sources.catalog import load
 
@@ -46,13 +47,17 @@ def judge_documents(spark: SparkSession, path: str, models: str) -> DataFrame:
     return mask_pii(judged.withColumnRenamed("score", "lang_score"), tagger)
 
 
-def judge_pages(spark: SparkSession, path: str, models: str) -> DataFrame:
+def judge_pages(spark: SparkSession, path: str, models: str, url_list: str = "") -> DataFrame:
     """Allow or block the Parquet pages at ``path`` by the listed rules, or else by those saved in ``models``.
 
+    ``url_list`` names a Parquet table of rules, of any length, to use instead of the built-in ones.
     Returns ``page_id`` and ``url`` with the columns of ``judge_urls``, for every row.
     """
     pages = spark.read.parquet(path).select("page_id", "url")
-    return judge_urls(pages, jobs.URL_LIST, stored_models.load_url_rules(spark, f"{models}/url_rules"))
+    mined = stored_models.load_url_rules(spark, f"{models}/url_rules")
+    if url_list:
+        return apply_url_list(judge_urls(pages, (), mined), spark.read.parquet(url_list))
+    return judge_urls(pages, jobs.URL_LIST, mined)
 
 
 JOBS = (train_models, judge_documents, judge_pages)

@@ -17,7 +17,11 @@ from casesift.llm.url_filter import (
     mine_rules,
     url_tokens,
 )
+from casesift.llm.url_lists import apply_url_list
 from casesift.operators.frames import local_frame
+from tests.comparing import assert_rows
+
+LIST_SCHEMA = "verdict string, host string, path string"
 
 
 def judge(spark, urls, listed=(), mined=()) -> dict:
@@ -43,6 +47,39 @@ def test_the_longest_listed_rule_decides(spark):
     assert {url: (row.host, row.path, row.rule, row.verdict) for url, row in judged.items()} == expected
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 5])
+def test_a_joined_list_decides_as_trying_every_rule_does(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("casesift.operators.frames.BROADCAST_ROWS", broadcast_rows)
+    chance = random.Random(0)
+
+    def address(most: int) -> tuple[str, str]:
+        labels = chance.choices(["a", "b", "ab", "é", "test"], k=chance.randint(1, most))
+        return ".".join(labels), "/" + "".join(chance.choices("xy/😀", k=chance.randint(1, most)))
+
+    rules = [ListRule(chance.choice([ALLOW, BLOCK]), *address(3)) for _ in range(300)]
+    rules += [ListRule(BLOCK, "hot.invalid", f"/{number}/") for number in range(5_000)]
+    addresses = [address(5) for _ in range(300)] + [("hot.invalid", f"/{number * 70}/") for number in range(100)]
+    pages = [(f"http://{host}{path}", host, path) for host, path in [*addresses, ("a." * 5_000 + "test", "/x" * 5_000)]]
+    pages += [(None, "", ""), ("", "", ""), *pages[:9]]
+
+    expected = []
+    for url, host, path in pages:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        expected.append((url, host, best and best.host + best.path, best.verdict if best else "unlisted"))
+    judged = judge_urls(local_frame(spark, pages, "url string, `row` string, `a.b` string"), (), (), default="unlisted")
+    listed = apply_url_list(judged, local_frame(spark, [*rules, (None, "a", "/"), (BLOCK, None, "/")], LIST_SCHEMA))
+    assert listed.columns == judged.columns and {verdict for *_, verdict in expected} == {ALLOW, BLOCK, "unlisted"}
+    assert_rows(listed.select("url", "row", "rule", "verdict"), expected)
+
+
+def test_a_joined_list_may_be_empty_but_has_no_other_verdicts(spark):
+    judged = judge_urls(local_frame(spark, [], "url string"), (), ())
+    assert apply_url_list(judged, local_frame(spark, [], LIST_SCHEMA)).collect() == []
+    with pytest.raises(ValueError, match="other than allow or block"):
+        apply_url_list(judged, local_frame(spark, [("deny", "test", None)], LIST_SCHEMA))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Blocked are the URLs with both 'free' and 'bets', neither of which is telling alone, and a few at random."""
