@@ -21,7 +21,8 @@ from casesift.llm.pii_patterns import KINDS
 from casesift.llm.quality_ranker import Ranker, fit_on_labels, rank_by_labels
 from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
-from casesift.llm.sharding import assign_shards, write_shards
+from casesift.llm.shard_audit import audit_shards
+from casesift.llm.sharding import assign_shards, read_shards, write_shards
 from casesift.llm.token_alignment import align_tokens, link_counts, score_links
 from casesift.llm.token_pieces import token_pieces
 from casesift.llm.url_filter import (
@@ -225,6 +226,11 @@ def export_shards(spark: SparkSession, data_dir: str, path: str, shards: int = S
     return local_frame(spark, [sharded.layout], "n_rows long, n_shards int, seed long")
 
 
+def verify_shards(spark: SparkSession, path: str) -> DataFrame:
+    """For each shard that ``export_shards`` wrote to ``path``, how many rows are missing, repeated or misplaced."""
+    return audit_shards(read_shards(spark, path))
+
+
 def collocations(spark: SparkSession, data_dir: str, listed: int = LISTED_COLLOCATIONS) -> DataFrame:
     """Each language's strongest collocations of two to five words, among the phrases that occur a hundred times."""
     return mine_collocations(_texts(spark, data_dir, "lang")).where(F.col("rank") <= listed)
@@ -262,6 +268,7 @@ JOBS = (
     exact_copies,
     shard_assignment,
     export_shards,
+    verify_shards,
     collocations,
     token_alignment,
     vocabulary_map,

@@ -8,6 +8,7 @@ Null ids come first. Rows with one id are ordered by a hash of all their columns
 Texts of any length, null ones too, are carried along unread. An empty table gives empty shards.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -90,9 +91,10 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, id_col: str = "
 def write_shards(sharded: Sharded, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a new Parquet folder with a subfolder ``shard=N`` per shard, whose files hold consecutive slots in order.
 
-    A task writes one file, so there may be few shards however large the corpus is.
+    A task writes one file, so there may be few shards however large the corpus is. Every file carries the layout.
     """
     rows, (n_rows, n_shards, _) = sharded
+    rows = rows.withMetadata("slot", {"layout": json.dumps(sharded.layout._asdict())})
     files_per_shard = max(math.ceil(n_rows / n_shards / rows_per_file), 1)
     file = F.col("shard") * files_per_shard + F.expr(f"int(slot div {rows_per_file})")
     arranged = rows.repartitionById(n_shards * files_per_shard, file).sortWithinPartitions("shard", "slot")
@@ -100,6 +102,14 @@ def write_shards(sharded: Sharded, path: str, rows_per_file: int = ROWS_PER_FILE
     arranged.write.parquet(path, partitionBy="shard" if n_rows else None)
 
 
+def read_shards(spark: SparkSession, path: str) -> Sharded:
+    """All that ``write_shards`` wrote, with the layout that it was written by."""
+    rows = spark.read.parquet(path)
+    if "slot" not in rows.columns or "layout" not in rows.schema["slot"].metadata:
+        raise ValueError(f"{path} doesn't hold shards with their layout")
+    return Sharded(rows, ShardLayout(**json.loads(rows.schema["slot"].metadata["layout"])))
+
+
 def read_shard(spark: SparkSession, path: str, shard: int, first_slot: int = 0) -> DataFrame:
     """One written shard in slot order, from where a stopped training run left off. Earlier row groups are skipped."""
     return spark.read.parquet(path).where((F.col("shard") == shard) & (F.col("slot") >= first_slot)).orderBy("slot")

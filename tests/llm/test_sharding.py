@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -85,6 +86,18 @@ def test_written_shards_hold_their_slots_in_order_and_can_be_resumed(spark, tmp_
 def test_an_empty_corpus_gives_readable_empty_shards(spark, tmp_path):
     write_shards(assign_shards(documents(spark, []), 4), str(tmp_path / "shards"))
     assert read_shard(spark, str(tmp_path / "shards"), 0).collect() == []
+    assert_rows(jobs.verify_shards(spark, str(tmp_path / "shards")), [(shard, *[0] * 5, True) for shard in range(4)])
+
+
+def test_lost_repeated_and_misplaced_files_are_found_in_a_copy(spark, tmp_path):
+    written, copy = tmp_path / "shards", tmp_path / "copy"
+    write_shards(assign_shards(spark.range(103).toDF("doc_id"), 5, seed=2**70), str(written), rows_per_file=15)
+    lost, repeated = (min(written.glob(f"shard={shard}/*.parquet")) for shard in (0, 1))
+    shutil.copytree(written, copy, ignore=shutil.ignore_patterns(lost.name, "shard=4"))
+    for shard in (1, 2):
+        shutil.copy(repeated, copy / f"shard={shard}" / "again.parquet")
+    faulty = [(0, 21, 6, 15, 0, 0), (1, 21, 36, 0, 15, 0), (2, 21, 36, 0, 0, 15), (4, 20, 0, 20, 0, 0)]
+    assert_rows(jobs.verify_shards(spark, str(copy)), [(3, 20, 20, 0, 0, 0, True), *[(*row, False) for row in faulty]])
 
 
 def test_the_jobs_place_and_export_every_document_alike(spark, small_tables, tmp_path):
