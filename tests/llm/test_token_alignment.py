@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from casesift.llm import jobs
 from casesift.llm.shared_cuts import group_offsets, overlapping_tokens
 from casesift.llm.token_alignment import align_tokens
+from casesift.llm.token_values import carry_values
 from casesift.sources.catalog import load
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_file
@@ -117,6 +118,24 @@ def test_the_jobs_on_stored_documents(spark, small_tables):
     assert sum(row.share for row in mapped) == pytest.approx(len({row.b_id for row in mapped if row.is_best}))
 
 
+def test_values_are_carried_group_by_group_in_both_directions(spark, rows):
+    aligned = align_tokens(documents(spark, rows), *map(tokenizer_file, FILES))
+    carried = carry_values(aligned.selectExpr("*", "CAST(NULL AS array<double>) AS absent"), "absent", "absent")
+    for source, how in [("a", "sum"), ("a", "first"), ("b", "mean"), ("b", "max")]:
+        carried = carry_values(carried, f"{source}_ids", how, source, how)
+    for text, absent, *found in carried.select("text", "absent", "sum", "first", "mean", "max").collect():
+        groups = plain_alignment(text)[0]
+        to_b = [[sum(a) / len(b) for a, b in groups for _ in b], [a[0] for a, b in groups for _ in b]]
+        to_a = [[sum(b) / len(b) for a, b in groups for _ in a], [max(b) for a, b in groups for _ in a]]
+        assert absent is None and found == to_b + to_a
+
+
+def test_values_of_the_wrong_side_are_refused(spark):
+    aligned = spark.sql("SELECT array(7, 8) AS a_ids, array(5) AS b_ids, array(2) AS a_ends, array(1) AS b_ends")
+    with pytest.raises(Exception, match="a value for each token of side a"):
+        carry_values(aligned, "b_ids", "carried").collect()
+
+
 def test_a_tokenizer_without_bytes_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         align_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"), tokenizer_file(FILES[1]))
