@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from casesift.plans import (
     baselines,
+    imports,
     logs,
     long_fits,
     markers,
@@ -32,7 +33,7 @@ from casesift.sources.tables import write_table
 from casesift.streaming import exams, monitors
 
 _TRAINING = (networks, long_fits, baselines, wide, study, serving)
-_MODULES = (preparation, splitting, screening, markers, *_TRAINING, logs, scores, stored, exams, monitors)
+_MODULES = (imports, preparation, splitting, screening, markers, *_TRAINING, logs, scores, stored, exams, monitors)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 

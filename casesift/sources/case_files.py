@@ -24,4 +24,4 @@ def read_case_files(spark: SparkSession, path: str, layout: CaseLayout) -> DataF
 def read_numbered_case_files(spark: SparkSession, path: str, layout: CaseLayout, workspace: Workspace) -> DataFrame:
     """``read_case_files`` with each line's ``line_number``, which names a case that has no id."""
     require_delivery(spark, path, "case files")
-    return parse_lines(numbered_lines(spark, path, workspace), layout)
+    return parse_lines(numbered_lines(spark, path, workspace).drop("file"), layout)

@@ -27,18 +27,19 @@ _INFINITIES = ("inf", "-inf", "infinity", "-infinity")
 _CELL_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def _split(line: Column) -> Column:
+def split_cells(line: Column) -> Column:
+    """The cells of a line as they are written, with any quotes."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(cell: Column) -> Column:
+def unquoted(cell: Column) -> Column:
     """A cell's text. An empty cell is null, unless it is quoted."""
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).when(cell != "", cell)
 
 
-def _number(field: StructField) -> Column:
+def read_number(field: StructField) -> Column:
     """A cell's value, or null if it has none of its type. A whole number keeps all digits, however it is written."""
     text, value = F.trim(field.name), nan_to_null(parse_cell(field.name))
     if field.dataType == DoubleType():
@@ -63,9 +64,9 @@ def parse_records(records: DataFrame, fields: StructType, least: Column | int, m
         .otherwise(ACCEPTED)
     )
     return (
-        records.withColumn("_cells", _split(F.col("raw_line")))
-        .withColumns({name: _unquoted(F.get("_cells", place)) for place, name in enumerate(fields.names)})
-        .withColumns({value: _number(field) for value, field in numeric.items()})
+        records.withColumn("_cells", split_cells(F.col("raw_line")))
+        .withColumns({name: unquoted(F.get("_cells", place)) for place, name in enumerate(fields.names)})
+        .withColumns({value: read_number(field) for value, field in numeric.items()})
         .withColumns({"status": status} | {field.name: F.col(value) for value, field in numeric.items()})
         .drop("_cells", *numeric)
     )

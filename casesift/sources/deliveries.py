@@ -42,7 +42,7 @@ def delivered_name() -> Column:
 
 
 def numbered_lines(spark: SparkSession, path: str, workspace: Workspace) -> DataFrame:
-    """Every ``raw_line`` under ``path`` with its ``file_name`` and its ``line_number`` from 1, blank lines too.
+    """Every ``raw_line`` under ``path`` with its ``file``, ``file_name`` and ``line_number`` from 1; blanks too.
 
     No file has to pass through one task, and no line is sorted. Each split counts its own lines, and a running sum
     over the splits tells where it starts. The parts of a file follow each other in the order of their names.
@@ -56,4 +56,5 @@ def numbered_lines(spark: SparkSession, path: str, workspace: Workspace) -> Data
     earlier = F.sum("n").over(Window.partitionBy(file).orderBy("split")) - F.col("n")
     splits = lines.groupBy("split").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
     shifts = broadcast_if_small(splits.select("split", (earlier + 1 - F.col("first")).alias("shift")))
-    return lines.join(shifts, "split").selectExpr("file_name", "serial + shift AS line_number", "raw_line")
+    number = (F.col("serial") + F.col("shift")).alias("line_number")
+    return lines.join(shifts, "split").select(file.alias("file"), "file_name", number, "raw_line")
