@@ -3,27 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift.functions.columns import nan_to_null
 from casesift.operators.fold_lists import fold_sides, listed_folds, with_listings
 from casesift.operators.metrics import CONFUSION, METRICS, align, confusion_counts, with_rates
 from casesift.plans.inputs import SCORE_KEYS
 from casesift.plans.preparation import prepare_cases
 from casesift.roles import EXAM
-from casesift.sources.buckets import read_bucketed, write_bucketed
+from casesift.sources.buckets import append_bucketed, read_bucketed, write_bucketed
 from casesift.sources.catalog import load
+from casesift.sources.scratch import Workspace
 from casesift.sources.tables import output_folder, read_table, write_table
 
 
+def store_tables(cases: DataFrame, lists: DataFrame, scores: DataFrame, store: str, buckets: int = 0) -> None:
+    """``store_study`` for tables from anywhere. The cases must be cleaned already."""
+    tables = {"cases": cases, "lists": lists.distinct(), "scores": scores.dropDuplicates(SCORE_KEYS)}
+    buckets = buckets or int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(tables, store, "case_id", buckets)
+
+
 def store_study(spark: SparkSession, data_dir: str, store: str, buckets: int = 0) -> DataFrame:
     """Store the cleaned ``cases``, their ``lists`` and their ``scores`` in the same buckets of ``case_id``.
 
     Repeated rows are stored once. By default there are as many buckets as shuffle partitions. Returns the layout.
     """
-    tables = {
-        "cases": prepare_cases(spark, data_dir, f"{store}/prepared"),
-        "lists": load(spark, data_dir, "fold_lists").distinct(),
-        "scores": load(spark, data_dir, "case_scores").dropDuplicates(SCORE_KEYS),
-    }
-    write_bucketed(tables, store, "case_id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cases = prepare_cases(spark, data_dir, f"{store}/prepared")
+    store_tables(cases, load(spark, data_dir, "fold_lists"), load(spark, data_dir, "case_scores"), store, buckets)
+    return read_table(spark, f"{store}/layout")
+
+
+def unstored_scores(delivered: DataFrame, store: str) -> DataFrame:
+    """Once each, the delivered scores whose case and model the store lacks. Only the delivery is shuffled."""
+    scores = read_bucketed(delivered.sparkSession, store)["scores"]
+    # A join on the model too would not fit the buckets.
+    known = scores.groupBy("case_id").agg(F.collect_set("model").alias("known_models")).hint("merge")
+    joined = delivered.select(scores.columns).join(known, "case_id", "left")
+    is_known = F.array_contains("known_models", F.col("model")).eqNullSafe(True)
+    return joined.where(~is_known).select(scores.columns).dropDuplicates(SCORE_KEYS)
+
+
+def add_scores(delivered: DataFrame, store: str) -> None:
+    """Add a later delivery of scores to the store. Repeating a delivery changes nothing, nor does a stopped run."""
+    with Workspace() as workspace:
+        if not (new := workspace.materialize(unstored_scores(delivered, store))).isEmpty():
+            append_bucketed(new, store, "scores")
+
+
+def store_delivery(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Add the ``case_scores`` of another folder to a stored study, and return its layout. Stored scores stand."""
+    add_scores(load(spark, data_dir, "case_scores"), store)
     return read_table(spark, f"{store}/layout")
 
 
@@ -43,7 +71,8 @@ def stored_fold_rows(spark: SparkSession, store: str) -> DataFrame:
 def stored_alignment(spark: SparkSession, store: str) -> DataFrame:
     """The stored scores lined up with the stored cases, losing neither, without a shuffle."""
     cases, _, scores = _opened(spark, store)
-    return align(cases, scores).select("case_id", "model", "status", EXAM.roles.label, "score")
+    aligned = align(cases, scores).withColumn("score", nan_to_null("score"))
+    return aligned.select("case_id", "model", "status", EXAM.roles.label, "score")
 
 
 def fold_metrics(spark: SparkSession, store: str) -> DataFrame:
@@ -69,4 +98,4 @@ def stored_fold_metrics(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(fold_metrics(spark, f"{output}/store"), f"{output}/report")
 
 
-JOBS = (store_study, stored_fold_rows, stored_alignment, fold_metrics, stored_fold_metrics)
+JOBS = (store_study, store_delivery, stored_fold_rows, stored_alignment, fold_metrics, stored_fold_metrics)

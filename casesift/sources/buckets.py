@@ -1,20 +1,26 @@
 """Sets of tables that are stored in the same sorted buckets of one key, so that joins on it need no shuffle.
 
 Spark keeps a table's buckets in its catalog, which another session may not share. So a set describes itself in its own
-``layout`` table. That is written last, which makes a rerun replace all the tables in one step.
+``layout`` table. That is written last, which makes a rerun replace all the tables in one step. Rows that are
+added later form another part of their table, in the same buckets.
 """
 
+import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from casesift.functions.columns import quoted
 from casesift.operators.frames import local_frame
 from casesift.sources.paths import qualified
 from casesift.sources.tables import read_table, write_table
 
+MOST_PARTS_OF_A_TABLE = 32
+
 _LAYOUT = "name string, folder string, schema string, key string, buckets int"
 
 
@@ -28,28 +34,56 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _write_part(rows: DataFrame, path: str, name: str, key: str, buckets: int) -> tuple:
+    """Write rows to a new folder of their table, and return what the layout must say of it."""
+    spark, folder = rows.sparkSession, f"{name}/{uuid.uuid4().hex}"
+    # Partitions and buckets are chosen by the same hash, so each bucket becomes one file.
+    writer = rows.repartition(buckets, quoted(key)).write.bucketBy(buckets, key).sortBy(key)
+    with _catalog_entry(spark) as entry:
+        writer.saveAsTable(entry, format="parquet", path=qualified(spark, f"{path}/{folder}"))
+    return name, folder, rows.schema.toNullable().toDDL(), key, buckets
+
+
+def _parts(spark: SparkSession, path: str) -> list[Row]:
+    """At most ``MOST_PARTS_OF_A_TABLE`` rows for each table."""
+    return read_table(spark, f"{path}/layout").collect()
+
+
 def write_bucketed(tables: Mapping[str, DataFrame], path: str, key: str, buckets: int) -> None:
     """Make these named tables the set at ``path``. A bucket is one task in later joins, so size them for that."""
     if buckets < 1:
         raise ValueError("There must be at least one bucket")
-    spark, run, layout = next(iter(tables.values())).sparkSession, uuid.uuid4().hex, []
-    for name, table in tables.items():
-        # Partitions and buckets are chosen by the same hash, so each bucket becomes one file.
-        writer = table.repartition(buckets, quoted(key)).write.bucketBy(buckets, key).sortBy(key)
-        with _catalog_entry(spark) as entry:
-            writer.saveAsTable(entry, format="parquet", path=qualified(spark, f"{path}/{name}/{run}"))
-        layout.append((name, f"{name}/{run}", table.schema.toNullable().toDDL(), key, buckets))
+    layout = [_write_part(table, path, name, key, buckets) for name, table in tables.items()]
+    write_table(local_frame(next(iter(tables.values())).sparkSession, layout, _LAYOUT), f"{path}/layout")
+
+
+def append_bucketed(rows: DataFrame, path: str, name: str) -> None:
+    """Add rows to one table of the set at ``path``, in one step. They are given its columns and types.
+
+    Only these rows are written, unless the table has ``MOST_PARTS_OF_A_TABLE`` already and is made one part again.
+    """
+    spark = rows.sparkSession
+    layout, table = _parts(spark, path), read_bucketed(spark, path)[name]
+    own = [part for part in layout if part.name == name]
+    # A key of another type would be hashed into other buckets.
+    rows = rows.select([F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in table.schema])
+    if len(own) >= MOST_PARTS_OF_A_TABLE:
+        rows, layout = table.union(rows), [part for part in layout if part.name != name]
+    layout.append(_write_part(rows, path, name, own[0].key, own[0].buckets))
     write_table(local_frame(spark, layout, _LAYOUT), f"{path}/layout")
 
 
 def read_bucketed(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The current tables of the set at ``path`` by name, with their buckets known to the optimiser."""
-    tables = {}
-    # One row per table.
-    for name, folder, schema, key, buckets in read_table(spark, f"{path}/layout").collect():
+    folders, tables = defaultdict(list), {}
+    for name, folder, *description in _parts(spark, path):
+        folders[name, *description].append(posixpath.basename(folder))
+    for (name, schema, key, buckets), parts in folders.items():
+        # One scan reads all parts. Spark 4.1 can plan a union of them as still bucketed, and then run it as not so.
+        location = f"{path}/{name}/{{{','.join(parts)}}}"
         arrangement = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets} BUCKETS"
         with _catalog_entry(spark) as entry:
             declaration = f"CREATE TABLE {entry} ({schema}) USING parquet {arrangement} LOCATION :folder"
-            spark.sql(declaration, {"folder": qualified(spark, f"{path}/{folder}")})
+            spark.sql(declaration, {"folder": qualified(spark, location)})
             tables[name] = spark.table(entry)
     return tables

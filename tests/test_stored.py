@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from casesift.operators.frames import local_frame
 from casesift.plans import scores_sql, splitting_sql, stored
-from casesift.sources.buckets import read_bucketed, write_bucketed
-from tests.comparing import assert_matches_sql
+from casesift.sources.buckets import append_bucketed, read_bucketed, write_bucketed
+from casesift.sources.tables import read_table
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +55,33 @@ def test_a_rerun_replaces_all_tables_or_none(spark, tmp_path):
     assert sizes() == {"a": 3, "b": 4}
     write_bucketed({"a": spark.range(0), "b": spark.range(6)}, str(tmp_path), "id", 3)
     assert sizes() == {"a": 0, "b": 6}
+
+
+def test_a_later_delivery_is_added_once_and_joins_without_any_exchange(spark, tmp_path, capsys):
+    store, schema = str(tmp_path), "case_id long, model string, score double"
+    cases = spark.range(40).selectExpr("id AS case_id", "int(id % 2) AS disease")
+    first, later = [(case, "a", 0.25) for case in range(30)], [(case, "b", 0.75) for case in range(20, 50)]
+    stored.store_tables(cases, cases.selectExpr("case_id", "0 AS fold"), local_frame(spark, first, schema), store, 5)
+    files = set(read_bucketed(spark, store)["scores"].inputFiles())
+
+    delivery = local_frame(spark, [*later, *later, (0, "a", 0.99)], schema.replace("long", "int"))
+    stored.add_scores(delivery, store)
+    assert stored.unstored_scores(delivery, store).isEmpty()
+    scores = read_bucketed(spark, store)["scores"]
+    assert files < set(scores.inputFiles())
+    assert_rows(scores.groupBy("case_id").count(), [(case, 1 + (20 <= case < 30)) for case in range(50)])
+
+    aligned = stored.stored_alignment(spark, store)
+    (join,) = joins_on_cases(aligned, capsys)
+    assert "Exchange" not in join and join.count("Bucketed: true") == 2
+    expected = [(*score, "matched" if score[0] < 40 else "no_case") for score in first + later]
+    assert_rows(aligned.select("case_id", "model", "score", "status"), expected)
+
+
+def test_a_table_of_many_parts_becomes_one_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casesift.sources.buckets.MOST_PARTS_OF_A_TABLE", 2)
+    write_bucketed({"a": spark.range(3), "b": spark.range(1)}, str(tmp_path), "id", 2)
+    for start in (3, 6):
+        append_bucketed(spark.range(start, start + 3), str(tmp_path), "a")
+    assert_rows(read_table(spark, str(tmp_path / "layout")).select("name"), [("a",), ("b",)])
+    assert_rows(read_bucketed(spark, str(tmp_path))["a"], zip(range(9)))
