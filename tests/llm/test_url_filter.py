@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm.jobs import URL_LIST, labelled_urls
+from casesift.llm.serving import judge_pages
+from casesift.llm.stored_models import save_url_rules
 from casesift.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -80,6 +82,15 @@ def test_a_joined_list_may_be_empty_but_has_no_other_verdicts(spark):
         apply_url_list(judged, local_frame(spark, [("deny", "test", None)], LIST_SCHEMA))
 
 
+def test_a_stored_list_replaces_the_built_in_one_and_precedes_mined_rules(spark, tmp_path):
+    expected = [("http://free.test/a", "test/", ALLOW), ("http://free.com/", None, BLOCK), (None, None, ALLOW)]
+    pages, rules = str(tmp_path / "pages"), str(tmp_path / "list")
+    local_frame(spark, enumerate(url for url, *_ in expected), "page_id long, url string").write.parquet(pages)
+    local_frame(spark, [(ALLOW, "test", None)], LIST_SCHEMA).write.parquet(rules)
+    save_url_rules(spark, [MinedRule(frozenset(["host:free"]), BLOCK, 1.0, 0.1)], str(tmp_path / "url_rules"))
+    assert_rows(judge_pages(spark, pages, str(tmp_path), rules).select("url", "rule", "verdict"), expected)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Blocked are the URLs with both 'free' and 'bets', neither of which is telling alone, and a few at random."""
