@@ -55,13 +55,16 @@ def logged_results(spark: SparkSession, log: str) -> DataFrame:
     return distinct_results(read_results(spark, log))
 
 
-def _quarantine_damaged(records: DataFrame, output: str) -> DataFrame:
-    """Write the damaged records to ``quarantine`` with their file and the reason, and return the others."""
+def _accepted(records: DataFrame) -> DataFrame:
+    return records.where(F.col("status") == ACCEPTED).drop("file", "raw_line", "status")
+
+
+def _quarantine_damaged(records: DataFrame, output: str) -> None:
+    """Write the damaged records to ``quarantine`` with their file and the reason."""
     status = F.col("status")
     damaged = records.where(status != ACCEPTED).select("file_name", status.alias("reason"), "raw_line")
     if not write_table(damaged, f"{output}/quarantine").isEmpty():
         _log.warning("Damaged lines were left out; see %s/quarantine", output)
-    return records.where(status == ACCEPTED).drop("file", "raw_line", "status")
 
 
 def search_report(spark: SparkSession, log: str, output: str | None = None) -> DataFrame:
@@ -71,14 +74,27 @@ def search_report(spark: SparkSession, log: str, output: str | None = None) -> D
     """
     output = output_folder(spark, output, "search_report")
     with Workspace() as workspace:
-        results = _quarantine_damaged(scan_log(spark, log, workspace), output)
-        return write_search_report(results, output, STANDARD_ARCHITECTURES)
+        records = scan_log(spark, log, workspace)
+        _quarantine_damaged(records, output)
+        return write_search_report(_accepted(records), output, STANDARD_ARCHITECTURES)
+
+
+def rank_files(records: DataFrame) -> DataFrame:
+    """The ranked configurations of each ``file_name``, from its distinct accepted records."""
+    results = without_nan(_accepted(records)).where(has_settings() & (F.col("n_iter") > 0))
+    return rank_configs(config_means(results.distinct(), ["file_name"]), ["file_name"]).drop("log10_n_iter")
+
+
+def summarise_files(records: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its number of records of every status, and with its best configuration if it has any."""
+    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in RECORD_STATUSES]
+    best = ranking.where("rank = 1").select("file_name", *SETTINGS, "n_rows", "roc_auc")
+    return records.groupBy("file_name").agg(*counts).join(best, "file_name", "left")
 
 
 def _write_file_rankings(records: DataFrame, output: str) -> DataFrame:
-    results = without_nan(_quarantine_damaged(records, output)).where(has_settings() & (F.col("n_iter") > 0))
-    ranked = rank_configs(config_means(results.distinct(), ["file_name"]), ["file_name"])
-    return write_table(ranked.drop("log10_n_iter"), f"{output}/ranking")
+    _quarantine_damaged(records, output)
+    return write_table(rank_files(records), f"{output}/ranking")
 
 
 def single_search_report(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -103,13 +119,9 @@ def salvage_result_files(spark: SparkSession, path: str, output: str | None = No
     null if no line can be ranked. Writes ``quarantine``, each file's full ``ranking``, and this ``summary``.
     """
     output = output_folder(spark, output, "salvage_result_files")
-    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in RECORD_STATUSES]
     with Workspace() as workspace:
         records = scan_result_files(spark, path, workspace)
-        ranking = _write_file_rankings(records, output)
-        best = ranking.where("rank = 1").select("file_name", *SETTINGS, "n_rows", "roc_auc")
-        summary = records.groupBy("file_name").agg(*counts).join(best, "file_name", "left")
-        return write_table(summary, f"{output}/summary")
+        return write_table(summarise_files(records, _write_file_rankings(records, output)), f"{output}/summary")
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
