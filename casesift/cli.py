@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from casesift.plans import (
     baselines,
+    growing_logs,
     imports,
     logs,
     long_fits,
@@ -27,13 +28,15 @@ from casesift.plans import (
     stored,
     study,
     wide,
+    wide_models,
 )
 from casesift.session import build_session
 from casesift.sources.tables import write_table
 from casesift.streaming import exams, monitors
 
-_TRAINING = (networks, long_fits, baselines, wide, study, serving)
-_MODULES = (imports, preparation, splitting, screening, markers, *_TRAINING, logs, scores, stored, exams, monitors)
+_TRAINING = (networks, long_fits, baselines, wide, wide_models, study, serving)
+_JUDGING = (logs, growing_logs, scores, stored)
+_MODULES = (imports, preparation, splitting, screening, markers, *_TRAINING, *_JUDGING, exams, monitors)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 

@@ -1,6 +1,7 @@
 """The results of ``wide`` that need no training, in DuckDB SQL. Correlations are taken for all pairs of inputs."""
 
 from casesift.plans.inputs_sql import not_nan
+from casesift.plans.screening_sql import CLOSED_TESTING_CORRECTIONS, FALSE_DISCOVERY_CORRECTIONS, upper_gamma
 from casesift.plans.wide import ORDER_LINES
 
 _, _MEASURED, _CODED, _ = ORDER_LINES
@@ -64,3 +65,37 @@ SELECT input, if(abs(with_label) < 1e-12, 0, with_label) AS label_corr, partner,
     if(abs(with_partner) < 1e-12, 0, with_partner) AS corr
 FROM inputs LEFT JOIN partners USING (input)
 """
+
+
+def _level_counts(place: int, name: str) -> str:
+    return f"""
+    SELECT {place} AS place, row_number() OVER (ORDER BY value) AS rank, '{name}' AS feature, value::VARCHAR AS level,
+        count(*) FILTER (label = 0) AS n0, count(*) FILTER (label = 1) AS n1
+    FROM (SELECT {_filled(name)} AS value, label FROM lines) WHERE value IS NOT NULL GROUP BY value"""
+
+
+LEVEL_TESTS = f"""
+WITH {_ENTRIES},
+levels AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY place, rank) + {len(_MEASURED) - 1})::INT AS input, *
+    FROM ({" UNION ALL ".join(_level_counts(place, name) for place, name in enumerate(_CODED))}),
+        (SELECT count(*) FILTER (label = 0) AS all0, count(*) FILTER (label = 1) AS all1, count(*) AS n FROM lines)
+),
+cells AS (
+    SELECT input, unnest([n0, n1, all0 - n0, all1 - n1]) AS observed,
+        unnest([(n0 + n1) * all0, (n0 + n1) * all1, (n - n0 - n1) * all0, (n - n0 - n1) * all1]) / n AS expected
+    FROM levels
+),
+tests AS MATERIALIZED (
+    SELECT *, {upper_gamma("0.5::DOUBLE", "(statistic / 2)")} AS p
+    FROM (
+        SELECT input, sum((abs(observed - expected) - 0.5) ** 2 / expected) AS raw, if(raw < 1e-12, 0, raw) AS statistic
+        FROM cells GROUP BY input HAVING min(expected) >= 5
+    )
+),
+marker_tests AS (SELECT 0 AS study_id, input AS feature, p FROM tests)
+SELECT input, feature, level, n0, n1, n1 / (n0 + n1) / nullif(all1 / n, 0) AS lift, statistic, p, p_hommel, p_bh
+FROM levels LEFT JOIN tests USING (input)
+LEFT JOIN (SELECT feature AS input, p_hommel FROM ({CLOSED_TESTING_CORRECTIONS})) USING (input)
+LEFT JOIN (SELECT feature AS input, p_bh FROM ({FALSE_DISCOVERY_CORRECTIONS})) USING (input)
+"""
