@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift.llm.aligned_windows import cut_windows
 from casesift.llm.collocations import mine_collocations
 from casesift.llm.exact_dedup import mark_copies
 from casesift.llm.jaccard_join import similarity_components
@@ -16,12 +17,14 @@ from casesift.llm.language_counts import LanguageModel, fit_languages
 from casesift.llm.language_id import identify_languages
 from casesift.llm.language_model import score_documents
 from casesift.llm.packing import pack
+from casesift.llm.phrase_neighbours import count_neighbours, neighbour_variety
 from casesift.llm.pii import find_pii, fit_pii
 from casesift.llm.pii_patterns import KINDS
 from casesift.llm.quality_ranker import Ranker, fit_on_labels, rank_by_labels
 from casesift.llm.quality_rules import apply_rules
 from casesift.llm.sentence_pieces import load_piece_model, round_trip
 from casesift.llm.shard_audit import audit_shards
+from casesift.llm.shard_batches import training_batches
 from casesift.llm.sharding import assign_shards, read_shards, write_shards
 from casesift.llm.token_alignment import align_tokens, link_counts, score_links
 from casesift.llm.token_pieces import token_pieces
@@ -231,11 +234,23 @@ def verify_shards(spark: SparkSession, path: str) -> DataFrame:
     return audit_shards(read_shards(spark, path))
 
 
+def replay_batches(
+    spark: SparkSession, path: str, batch_size: int = 512, workers: int = 1, first_step: int = 0, steps: int = 1
+) -> DataFrame:
+    """The documents that these steps of a training run take from the shards in ``path``, and which worker gets each."""
+    return training_batches(read_shards(spark, path), batch_size, workers, first_step, steps)
+
+
 def collocations(spark: SparkSession, data_dir: str, listed: int = LISTED_COLLOCATIONS) -> DataFrame:
     """Each language's strongest collocations of two to five words, among the phrases that occur a hundred times."""
     return mine_collocations(_texts(spark, data_dir, "lang")).where(F.col("rank") <= listed)
 
 
+def collocation_neighbours(spark: SparkSession, data_dir: str, listed: int = LISTED_COLLOCATIONS) -> DataFrame:
+    """How varied the words on either side of each of the ``collocations`` are; a fragment has a low entropy on one."""
+    return neighbour_variety(count_neighbours(_texts(spark, data_dir, "lang"), collocations(spark, data_dir, listed)))
+
+
 def _aligned(spark: SparkSession, data_dir: str, tokenizer_dir: str) -> DataFrame:
     files = [_tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return align_tokens(_texts(spark, data_dir), *files)
@@ -255,6 +270,17 @@ def vocabulary_map(spark: SparkSession, data_dir: str, tokenizer_dir: str = "")
     return link_counts(_aligned(spark, data_dir, tokenizer_dir))
 
 
+def paired_windows(
+    spark: SparkSession,
+    data_dir: str,
+    a_tokens: int = SEQUENCE_TOKENS,
+    b_tokens: int = SEQUENCE_TOKENS,
+    tokenizer_dir: str = "",
+) -> DataFrame:
+    """Every document as windows of byte-level and SentencePiece ids that cover the same bytes and fit both contexts."""
+    return cut_windows(_aligned(spark, data_dir, tokenizer_dir), a_tokens, b_tokens)
+
+
 JOBS = (
     personal_data,
     quality_rules,
@@ -269,7 +295,10 @@ JOBS = (
     shard_assignment,
     export_shards,
     verify_shards,
+    replay_batches,
     collocations,
+    collocation_neighbours,
     token_alignment,
     vocabulary_map,
+    paired_windows,
 )

@@ -62,29 +62,41 @@ def _build_shards(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             )
 
 
-def _longer_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+def index_shards(docs: DataFrame, max_words: int, workspace: Workspace, text_col: str, lang_col: str) -> DataFrame:
+    """A stored row per shard, with an index for phrases of up to ``max_words``."""
+    language, text = F.coalesce(valid_text(lang_col), F.lit(NO_LANGUAGE)), F.coalesce(valid_text(text_col), F.lit(""))
+    texts = docs.select(language.alias("lang"), text.alias("text"))
+    return workspace.materialize(map_batches(texts, partial(_build_shards, max_words), _SHARDS), _SHARD_FILES)
+
+
+def open_shard(shard: pa.StructScalar) -> tuple[pa.Array, BidirectionalIndex]:
+    """The word of each symbol, and the index."""
+    transforms = (from_bytes(shard[name], np.int32) for name in ("forward", "reverse"))
+    return pc.split_pattern(shard["vocabulary"], " ").values, BidirectionalIndex(*transforms)
+
+
+def longer_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     mixed = keys.view(np.uint64) * _ODD_MULTIPLIER
     return ((mixed ^ mixed >> 32) * _ODD_MULTIPLIER + word_hashes).view(np.int64)
 
 
-def _hash_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def hash_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A phrase's key grows from its language's, a word at a time from its end."""
     for batch in batches:
         words = split_words(batch["phrase"])
         hashes = hash_strings(words.vocabulary)[words.codes].reshape(-1, length)
-        yield pa.record_batch({"key": reduce(_longer_keys, hashes.T[::-1], hash_strings(batch["lang"]))})
+        yield pa.record_batch({"key": reduce(longer_keys, hashes.T[::-1], hash_strings(batch["lang"]))})
 
 
 def _list_phrases(shard: pa.StructScalar, frequent: Sequence[KeyFilter], longest: int) -> Iterator[pa.RecordBatch]:
     """Given the frequent phrases of the first lengths, the shard's longer phrases that may be frequent too."""
-    language, vocabulary = shard["lang"], pc.split_pattern(shard["vocabulary"], " ").values
-    index = BidirectionalIndex(*(from_bytes(shard[name], np.int32) for name in ("forward", "reverse")))
+    language, (vocabulary, index) = shard["lang"], open_shard(shard)
     word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([language]))
     found = index.words()
     for length in range(1, longest + 1):
         phrases = found.intervals
         if length <= len(frequent):
-            keys = _longer_keys(keys[found.parent], word_hashes[found.symbol])
+            keys = longer_keys(keys[found.parent], word_hashes[found.symbol])
             kept = np.flatnonzero(frequent[length - 1].may_hold(keys))
             keys, phrases = keys[kept], phrases.take(kept)
         else:
@@ -117,11 +129,8 @@ def count_phrases(
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("A phrase must have at least one word and one occurrence")
-    language, text = F.coalesce(valid_text(lang_col), F.lit(NO_LANGUAGE)), F.coalesce(valid_text(text_col), F.lit(""))
-    texts = docs.select(language.alias("lang"), text.alias("text"))
     with Workspace() as workspace:
-        built = map_batches(texts, partial(_build_shards, max_words), _SHARDS)
-        shards, scans, frequent = workspace.materialize(built, _SHARD_FILES), [], []
+        shards, scans, frequent = index_shards(docs, max_words, workspace, text_col, lang_col), [], []
         while True:
             # Frequent words rule out few pairs, but the longer the known phrases, the further a scan can afford to go.
             longest = min(max(2 * len(frequent) - 1, 2), max_words)
@@ -130,6 +139,6 @@ def count_phrases(
                 break
             for length, n_phrases in sorted(sizes.items()):
                 phrases = scans[-1].where(F.col("length") == length)
-                frequent.append(KeyFilter(map_batches(phrases, partial(_hash_phrases, length), "key long"), n_phrases))
+                frequent.append(KeyFilter(map_batches(phrases, partial(hash_phrases, length), "key long"), n_phrases))
         totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
         return PhraseCounts(reduce(DataFrame.union, scans), materialize(totals))

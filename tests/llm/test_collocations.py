@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from casesift.llm.collocations import mine_collocations, score_phrases
 from casesift.llm.fm_index import BidirectionalIndex, Extensions, burrows_wheeler
 from casesift.llm.phrase_counts import PhraseCounts, count_phrases
+from casesift.llm.phrase_neighbours import count_neighbours, neighbour_variety
 from casesift.operators.frames import local_frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS
@@ -117,3 +118,29 @@ def test_scores_are_exact_beyond_64_bits(spark):
         local_frame(spark, [("en", n)], "lang string, n_words long"),
     )
     assert score_phrases(counts).first().score == 1000 * a * n // (head * rest)
+
+
+@pytest.mark.parametrize("cells", [1 << 22, 1], ids=["roomy filter", "full filter"])
+def test_neighbours_are_those_of_plain_counting(spark, rows, monkeypatch, cells):
+    monkeypatch.setattr("casesift.llm.key_filter.MAX_CELLS", cells)
+    counts = plain_counts(rows, max_words=4)
+    wanted = {*sorted(key for key in counts if len(key[1]) in (1, 3))[::3], ("one", ("ha",) * 3), ("und", ("a",))}
+    expected = [
+        (language, " ".join(inner), side, word, n)
+        for (language, words), n in counts.items()
+        for side, inner, word in (("left", words[1:], words[0]), ("right", words[:-1], words[-1]))
+        if (language, inner) in wanted
+    ]
+    odd = [(None, "a"), *(("en", text) for text in (None, "", " a", "a  b", "a\tb", "a\x0b", "A", ".", "never seen"))]
+    asked = [(language, " ".join(words)) for language, words in wanted] * 2 + odd
+    phrases = local_frame(spark, asked, "lang string, phrase string").selectExpr("*", "0 AS length", "0 AS count")
+    assert_rows(count_neighbours(corpus(spark, rows), phrases), expected)
+
+
+def test_the_neighbours_of_a_fragment_have_no_variety(spark):
+    texts = ["in New York City today", "to New York City now", "New York City now. New York City again"]
+    docs = corpus(spark, [("en", text) for text in texts], partitions=2)
+    phrases = local_frame(spark, [("en", "york city")], "lang string, phrase string")
+    expected = [("en", "york city", "left", 1, 4, 0.0, "new", 4), ("en", "york city", "right", 3, 4, 1.5, "now", 2)]
+    assert_rows(neighbour_variety(count_neighbours(docs, phrases)), expected)
+    assert count_neighbours(docs, phrases.limit(0)).collect() == count_neighbours(docs.limit(0), phrases).collect() == []

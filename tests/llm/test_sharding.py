@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from casesift.llm import jobs
 from casesift.llm.feistel import Permutation
+from casesift.llm.shard_batches import training_batches
 from casesift.llm.sharding import assign_shards, read_shard, write_shards
 from casesift.sources.catalog import load
 from tests.comparing import assert_rows
@@ -118,3 +119,21 @@ def test_the_jobs_place_and_export_every_document_alike(spark, small_tables, tmp
 def test_a_null_text_has_no_bytes(spark, tmp_path):
     documents(spark, [(1, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(jobs.shard_assignment(spark, str(tmp_path)), [(1, 8, 0, "rows", 0, 0, None)])
+
+
+def test_batches_are_runs_of_the_shuffle_whatever_the_shards_and_workers(spark, tmp_path):
+    def plain(n_workers: int, steps: range) -> list[tuple]:
+        placed = [(number, *divmod(plain_place(number, 103, 1), 10)) for number in range(103)]
+        return [(number, step, at % n_workers, at // n_workers) for number, step, at in placed if step in steps]
+
+    docs = spark.range(103).selectExpr("id AS doc_id", "string(NULL) AS text", "'own' AS Step")
+    columns, path = ["doc_id", "step", "worker", "position"], str(tmp_path / "shards")
+    assert_rows(training_batches(assign_shards(docs, 24, seed=1), 10, 4).select(columns), plain(4, range(11)))
+
+    write_shards(assign_shards(docs, 3, seed=1), path)
+    replayed = jobs.replay_batches(spark, path, batch_size=10, workers=3, first_step=4, steps=2)
+    assert_rows(replayed.select(columns), plain(3, range(4, 6)))
+    assert "GreaterThanOrEqual(slot,13), LessThanOrEqual(slot,19)" in replayed._jdf.queryExecution().simpleString()
+    assert jobs.replay_batches(spark, path, batch_size=10, first_step=11).collect() == []
+    with pytest.raises(ValueError, match="a row for each"):
+        jobs.replay_batches(spark, path, batch_size=2, workers=3)

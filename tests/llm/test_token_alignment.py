@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from casesift.llm import jobs
+from casesift.llm.aligned_windows import cut_windows
 from casesift.llm.shared_cuts import group_offsets, overlapping_tokens
 from casesift.llm.token_alignment import align_tokens
 from casesift.llm.token_values import carry_values
@@ -139,3 +140,37 @@ def test_values_of_the_wrong_side_are_refused(spark):
 def test_a_tokenizer_without_bytes_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         align_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"), tokenizer_file(FILES[1]))
+
+
+def plain_windows(doc_id: int | None, text: str | None, limits: tuple[int, int]) -> list[tuple]:
+    def fits(groups: list) -> bool:
+        return all(sum(len(group[side]) for group in groups) <= limit for side, limit in enumerate(limits))
+
+    windows, rows, start = [], [], 0
+    for group in plain_alignment(text)[0]:
+        if windows and fits([*windows[-1], group]):
+            windows[-1].append(group)
+        else:
+            windows.append([group])
+    for number, groups in enumerate(windows):
+        a, b = zip(*groups)
+        spelled = ["".join(map(libraries()[0].id_to_token, ids)) for ids in a]
+        ends = [list(accumulate(map(len, parts))) for parts in (spelled, a, b)]
+        rows.append((doc_id, number, start, fits(groups), sum(a, []), sum(b, []), *ends))
+        start += ends[0][-1]
+    return rows
+
+
+def test_windows_are_filled_group_by_group_and_lose_no_token(spark, rows, tmp_path):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [window for row in rows for window in plain_windows(*row, (40, 45))]
+    assert_rows(jobs.paired_windows(spark, str(tmp_path), 40, 45), expected)
+
+
+def test_windows_keep_a_long_group_whole_and_can_carry_values(spark):
+    columns = "doc_id, a_ids, b_ids, group_ends, a_ends, b_ends, firsts"
+    text = "1, array(1, 2, 3, 4, 5), array(6, 7, 8), array(3, 9, 10), array(1, 4, 5), array(1, 2, 3), 'own'"
+    aligned = spark.sql(f"SELECT * FROM VALUES ({text}), (2{', NULL' * 6}) AS aligned({columns})")
+    carried = carry_values(cut_windows(aligned, 2, 2), "a_ids", "sums").select("start", "fits", "b_ids", "sums")
+    assert_rows(carried, [(0, True, [6], [1.0]), (3, False, [7], [9.0]), (9, True, [8], [5.0])])
+    assert cut_windows(aligned.limit(0), 2, 2).collect() == []
