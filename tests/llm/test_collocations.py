@@ -143,4 +143,5 @@ def test_the_neighbours_of_a_fragment_have_no_variety(spark):
     phrases = local_frame(spark, [("en", "york city")], "lang string, phrase string")
     expected = [("en", "york city", "left", 1, 4, 0.0, "new", 4), ("en", "york city", "right", 3, 4, 1.5, "now", 2)]
     assert_rows(neighbour_variety(count_neighbours(docs, phrases)), expected)
-    assert count_neighbours(docs, phrases.limit(0)).collect() == count_neighbours(docs.limit(0), phrases).collect() == []
+    assert count_neighbours(docs, phrases.limit(0)).collect() == []
+    assert count_neighbours(docs.limit(0), phrases).collect() == []
