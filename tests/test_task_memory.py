@@ -4,7 +4,9 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
+from casesift.training import blocks
 from casesift.training.network import Shape, gradient_sums
 
 
@@ -21,3 +23,14 @@ def test_a_gradient_reuses_the_room_of_the_activations():
     rng, shape = np.random.default_rng(0), Shape(3, (50,))
     stack, cases, labels = rng.normal(size=(1, shape.penalised().size)), rng.normal(size=(1_000, 3)), np.ones(1_000)
     assert peak_bytes(lambda: gradient_sums(shape, stack, cases, labels)) < 2 * (1_000 * 50 * 8)
+
+
+def test_a_task_in_lockstep_never_holds_its_cases_twice():
+    cases, ones = np.random.default_rng(0).normal(size=(4_000, 10)), np.ones(4_000, int)
+    batches, found = [pa.RecordBatch.from_pylist([blocks._block([0], cases, ones, ones)])] * 40, []
+
+    def count_cases() -> None:
+        share = blocks._Share(10, {0: blocks.CohortSize(160_000, 160_000)}, {0: None}, 60, iter(batches), np.array)
+        found.extend(share.sums([(0, lambda _, labels: labels.sum())])[0])
+
+    assert peak_bytes(count_cases) < 1.3 * 40 * cases.nbytes and found == [160_000]
