@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casesift.functions.matrices import in_chunks, to_matrix
 
-_CHUNK_ELEMENTS = 4_000_000
+_CHUNK_ELEMENTS = 1_000_000
 
 # The first scan tells apart this many leading bits: the sign, the exponent and two more.
 _FIRST_BITS = 14

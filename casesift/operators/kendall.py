@@ -69,10 +69,12 @@ def _grid_cells(
     """The occupied cells of every grid, in bands of ``height`` bins of position a.
 
     If a task can hold all grids, it adds up its rows in them and sends each once. Otherwise it sends every chunk's.
+    Only then do large chunks save anything, so a task that holds the grids reads small ones.
     """
     breadths = [len(own.lows) for own in bins]
     sizes = {(a, b): breadths[a] * breadths[b] for a, b in combinations(range(len(bins)), 2)}
     can_hold, held = sum(sizes.values()) <= 2 * sizing.task_elements, defaultdict(int)
+    elements = sizing.task_elements // 16 if can_hold else sizing.task_elements
 
     def in_bands(a: int, b: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
         bands, places = np.divmod(cells, max(height * breadths[b], 1))
@@ -81,7 +83,7 @@ def _grid_cells(
             yield {"a": a, "b": b, "band": band} | packed
 
     def pieces() -> Iterator[dict]:
-        for chunk in in_chunks(batches, max(1, sizing.task_elements // len(bins))):
+        for chunk in in_chunks(batches, max(1, elements // len(bins))):
             codes = [own.of(column) for own, column in zip(bins, to_matrix(chunk["features"], len(bins)).T)]
             has_gaps = [code.min() < 0 for code in codes]
             for (a, b), size in sizes.items():

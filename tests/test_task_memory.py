@@ -6,6 +6,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from casesift.functions.matrices import to_vectors
+from casesift.operators import kendall
+from casesift.operators.binning import Bins
 from casesift.training import blocks
 from casesift.training.network import Shape, gradient_sums
 
@@ -34,3 +37,13 @@ def test_a_task_in_lockstep_never_holds_its_cases_twice():
         found.extend(share.sums([(0, lambda _, labels: labels.sum())])[0])
 
     assert peak_bytes(count_cases) < 1.3 * 40 * cases.nbytes and found == [160_000]
+
+
+def test_the_memory_for_kendall_grids_does_not_grow_with_the_rows():
+    batch = pa.record_batch({"features": to_vectors(np.random.default_rng(0).random((10_000, 4)))})
+    bins = [Bins.of_levels(np.arange(10) / 10)] * 4
+
+    def peak(n_batches: int) -> int:
+        return peak_bytes(lambda: list(kendall._grid_cells(bins, 10, kendall.Sizing(), iter([batch] * n_batches))))
+
+    assert peak(200) < 1.2 * peak(30)
