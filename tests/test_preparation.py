@@ -9,7 +9,7 @@ from casesift.operators.imputation import fill_tally, label_cases, learn_modes,
 from casesift.operators.scaling import learn_scaler, standardize, vector_moments
 from casesift.operators.tally import tally_columns
 from casesift.plans import preparation, screening, splitting
-from casesift.plans.inputs import cell_tally
+from casesift.plans.inputs import accepted_exams, cell_tally, with_held_out
 from casesift.plans.inputs_sql import ACCEPTED_EXAMS, HAS_JUNK, dataset_of
 from casesift.roles import EXAM, CaseLayout, Roles
 from casesift.sources.tables import read_table
@@ -182,3 +182,15 @@ def test_a_large_offset_leaves_the_deviation_alone(spark):
     values = np.random.default_rng(0).normal(size=500)
     moments = vector_moments(vector_frame(spark, np.column_stack([values, values + 1e6]))).collect()
     assert [row.std for row in moments] == pytest.approx([values.std(ddof=1)] * 2, rel=1e-9)
+
+
+def test_larger_exam_files_are_joined_in_more_partitions(spark, small_tables, monkeypatch):
+    usual = with_held_out(spark, small_tables, accepted_exams(spark, small_tables))
+    monkeypatch.setattr("casesift.operators.frames.KEYED_TASK_BYTES", 4_000, raising=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    try:
+        dealt = with_held_out(spark, small_tables, accepted_exams(spark, small_tables))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, usual.collect()))
+    assert len(dealt.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
