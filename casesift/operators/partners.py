@@ -2,7 +2,8 @@
 
 Products are summed only for inputs that are non-zero in the same case. Two inputs that never are have the correlation
 -r1 * r2, where r is an input's mean over its deviation. So once each feature's inputs are placed in order of r, the
-best such partner stands at the start of a feature, or right after one that does share a case.
+best such partner stands at the start of a feature, or right after one that does share a case. It is sought only in
+the features whose greatest r could match the best partner that shares a case.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,9 @@ SMALLEST_CORRELATION = 1e-12
 # Correlations are compared at this many places, so that the order of a sum can't break a tie.
 COMPARED_PLACES = 10
 
-_MOMENTS = ("input", "feature", "place", "total", "deviation")
+_SIDE = ("input", "feature", "place")
+_PARTNER = tuple(f"partner_{name}" for name in _SIDE)
+_MOMENTS = (*_SIDE, "total", "deviation")
 
 
 def _correlation(n: int, products: Column, other_total: Column | float, other_deviation: Column | float) -> Column:
@@ -33,7 +36,8 @@ def _moments(vectors: DataFrame, inputs: DataFrame, n: int, positives: int) -> D
     """Every input's ``feature``, ``total``, ``deviation`` and ``label_corr``."""
     value = F.col("value")
     terms = {"total": value, "squares": value * value, "of_positives": value * F.col("label")}
-    entries = vectors.select("label", F.inline("entries"))
+    listed = vectors.select("label", "values", F.posexplode("indices").alias("at", "input"))
+    entries = listed.withColumn("value", F.get("values", "at"))
     sums = entries.groupBy("input").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
     deviation = F.sqrt(F.greatest(n * F.col("squares") - F.col("total") ** 2, F.lit(0.0)))
     label_corr = _correlation(n, F.col("of_positives"), positives, (positives * (n - positives)) ** 0.5)
@@ -42,12 +46,23 @@ def _moments(vectors: DataFrame, inputs: DataFrame, n: int, positives: int) -> D
 
 
 def _products(vectors: DataFrame) -> DataFrame:
-    """The summed ``products`` of every two inputs that share a case, once either way round."""
-    firsts = vectors.select("entries", F.posexplode("entries").alias("at", "first"))
-    pairs = firsts.select("first", F.inline(F.slice("entries", F.col("at") + 2, F.size("entries"))))
-    products = F.sum(F.col("first.value") * F.col("value")).alias("products")
-    sums = pairs.groupBy(F.col("first.input").alias("a"), F.col("input").alias("b")).agg(products)
-    return sums.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("input", "partner_input"), "products")
+    """The summed ``products`` of every two inputs that share a case, the lower one first."""
+    firsts = vectors.select("*", F.posexplode("indices").alias("at", "input"))
+    pairs = firsts.select("*", F.posexplode("indices").alias("partner_at", "partner_input")).where("at < partner_at")
+    products = F.sum(F.get("values", "at") * F.get("values", "partner_at")).alias("products")
+    return pairs.groupBy("input", "partner_input").agg(products)
+
+
+def _judged(correlated: DataFrame) -> DataFrame:
+    """Add a ``choice`` that sorts the stronger partner first, and the lower one on ties."""
+    weakness = 1 - half_even(F.abs("corr"), COMPARED_PLACES)
+    choice = F.struct(weakness.alias("weakness"), F.col("partner_input").alias("partner"), "corr").alias("choice")
+    return correlated.select("input", "partner_feature", "partner_place", choice)
+
+
+def _both_ways(correlated: DataFrame) -> DataFrame:
+    mirrored = correlated.select(*_PARTNER, *_SIDE, "corr")
+    return correlated.union(mirrored)
 
 
 class _Pairs:
@@ -61,26 +76,29 @@ class _Pairs:
         self._inputs = self._placed.select(*_MOMENTS)
         self._partners = self._inputs.toDF(*[f"partner_{name}" for name in _MOMENTS])
 
-    def judged(self, pairs: DataFrame, partner_key: str) -> DataFrame:
-        """Add a ``choice`` that sorts the stronger partner first, and the lower one on ties."""
+    def correlated(self, pairs: DataFrame, partner_key: str) -> DataFrame:
+        """Both sides of the pairs that span two features, and their ``corr``."""
         known = pairs.join(self._inputs, "input").join(self._partners, partner_key).where("feature != partner_feature")
         corr = _correlation(self._n, F.col("products"), F.col("partner_total"), F.col("partner_deviation"))
-        weakness = 1 - half_even(F.abs("corr"), COMPARED_PLACES)
-        choice = F.struct(weakness.alias("weakness"), F.col("partner_input").alias("partner"), "corr").alias("choice")
-        return known.withColumn("corr", corr).select("input", "partner_feature", "partner_place", choice)
+        return known.select(*_SIDE, *_PARTNER, corr.alias("corr"))
+
+    def within_reach(self, best: DataFrame) -> DataFrame:
+        """For each input, the first places of the features in which a partner sharing no case could match ``best``."""
+        # One row per feature.
+        tops = self._placed.groupBy("feature").agg(F.min("place"), F.max("ratio")).collect()
+        names, places, ratios = ([top[field] for top in tops] for field in range(3))
+        features = F.arrays_zip(F.lit(names), F.lit(places), F.lit(ratios))
+        features = features.cast("array<struct<partner_feature: string, partner_place: long, other: double>>")
+        pairs = self._placed.join(best, "input", "left").select("*", F.inline(features))
+        bar = F.coalesce(1 - F.col("choice.weakness"), F.lit(0.0)) - 2 * 10.0**-COMPARED_PLACES
+        is_open = (F.col("feature") != F.col("partner_feature")) & (F.col("ratio") * F.col("other") >= bar)
+        return pairs.where(is_open).select("input", "partner_feature", "partner_place")
 
     def apart(self, proposed: DataFrame, together: DataFrame) -> DataFrame:
         """Those of the proposed pairs that share no case, judged."""
         keys = ["input", "partner_place"]
         free = proposed.select(keys).join(together, keys, "left_anti")
-        return self.judged(free.withColumn("products", F.lit(0.0)), "partner_place")
-
-    def after_gaps(self, together: DataFrame) -> DataFrame:
-        """For each input, every place at which a run of partners that share no case with it may start."""
-        # One row per feature.
-        starts = [place for _, place in self._placed.groupBy("feature").min("place").collect()]
-        firsts = self._inputs.select("input", F.explode(F.lit(starts).cast("array<long>")).alias("partner_place"))
-        return firsts.union(together.select("input", F.col("partner_place") + 1))
+        return _judged(self.correlated(free.withColumn("products", F.lit(0.0)), "partner_place"))
 
     def rounded_alike(self, leaders: DataFrame) -> DataFrame:
         """A lower r may round to the same strength. These are the first places of all such r in a leader's feature."""
@@ -90,8 +108,16 @@ class _Pairs:
         return rivals.where(F.abs(shortfall) < 10.0**-COMPARED_PLACES)
 
 
-def _best(judged: DataFrame, *keys: str) -> DataFrame:
-    return judged.groupBy("input", *keys).agg(F.min("choice").alias("choice"))
+def _after_gaps(starts: DataFrame, together: DataFrame) -> DataFrame:
+    """For each input, every place at which a run of partners that share no case with it may start."""
+    return starts.select("input", "partner_place").union(together.select("input", F.col("partner_place") + 1))
+
+
+def _best(judged: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The least ``choice`` among ``size`` inputs. Ordered by one number, it is found by hashing instead of sorting."""
+    rank = F.rint(F.col("choice.weakness") * 10.0**COMPARED_PLACES).cast("long") * size + F.col("choice.partner")
+    fields = [F.min_by(f"choice.{name}", rank).alias(name) for name in ("weakness", "partner", "corr")]
+    return judged.groupBy("input", *keys).agg(F.struct(*fields).alias("choice"))
 
 
 def strongest_partners(cases: DataFrame, encoding: SparseEncoding) -> DataFrame:
@@ -100,19 +126,24 @@ def strongest_partners(cases: DataFrame, encoding: SparseEncoding) -> DataFrame:
     The partner is the varying input of another feature with the greatest absolute correlation, the lowest on ties.
     A constant input has nulls throughout. So has ``label_corr`` with one class, and the rest without a candidate.
     """
-    entries = F.arrays_zip("indices", "values").cast("array<struct<input: int, value: double>>").alias("entries")
+    size, keys = encoding.size, ["input", "partner_feature"]
     with Workspace() as workspace:
         # Measured from one of its own values, a constant is exactly 0, and a large offset cancels no digits.
-        vectors = workspace.materialize(encode_sparse(cases, encoding, from_modes=True).select("label", entries))
+        encoded = encode_sparse(cases, encoding, from_modes=True)
+        vectors = workspace.materialize(encoded.select("label", "indices", "values"))
         n, positives = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         moments = workspace.materialize(_moments(vectors, encoding.inputs.where(F.lit(n > 0)), n, positives))
 
         pairs = _Pairs(moments, n)
-        together = workspace.materialize(pairs.judged(_products(vectors), "partner_input"))
-        apart = workspace.materialize(_best(pairs.apart(pairs.after_gaps(together), together), "partner_feature"))
-        best = workspace.materialize(_best(together.select(apart.columns).union(apart)))
+        together = _judged(_both_ways(workspace.materialize(pairs.correlated(_products(vectors), "partner_input"))))
+        sharing = workspace.materialize(_best(together, size))
+        starts = broadcast_if_small(pairs.within_reach(sharing))
+        together = workspace.materialize(together.join(starts, keys, "left_semi").select("input", "partner_place"))
+        apart = pairs.apart(_after_gaps(starts, together), together)
+        apart = workspace.materialize(_best(apart, size, "partner_feature"))
+        best = workspace.materialize(_best(sharing.union(apart.select(sharing.columns)), size))
 
         bars = best.select("input", F.col("choice.weakness").alias("bar"))
         tied = pairs.apart(pairs.rounded_alike(apart.join(bars, "input").where("choice.weakness = bar")), together)
-        chosen = moments.join(_best(best.union(tied.select(best.columns))), "input", "left")
+        chosen = moments.join(_best(best.union(tied.select(best.columns)), size), "input", "left")
         return materialize(chosen.select("input", "label_corr", "choice.partner", "choice.corr"))
