@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
 
-from casesift.functions.cells import parse_cell
-from casesift.functions.columns import nan_to_null
 from casesift.operators.frames import collect_bounded
 from casesift.sources.deliveries import delivered_name
 from casesift.sources.scratch import Workspace
@@ -24,6 +22,10 @@ MAX_REREAD_FILES = 100_000
 _GAPS = ("", "nan")
 _INFINITIES = ("inf", "-inf", "infinity", "-infinity")
 
+# Only cells that are spelled like this get cast, since a cast that fails costs as much as dozens that don't.
+_WHOLE = r"\A *+[+-]?+[0-9]++ *+\z"
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
 _CELL_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -36,17 +38,18 @@ def split_cells(line: Column) -> Column:
 def unquoted(cell: Column) -> Column:
     """A cell's text. An empty cell is null, unless it is quoted."""
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).when(cell != "", cell)
+    return F.when(cell.startswith('"') & cell.like('"%"'), inner).when(cell != "", cell)
 
 
 def read_number(field: StructField) -> Column:
     """A cell's value, or null if it has none of its type. A whole number keeps all digits, however it is written."""
-    text, value = F.trim(field.name), nan_to_null(parse_cell(field.name))
+    cell, text = F.col(field.name), F.trim(field.name)
+    value = F.when(cell.rlike(_DECIMAL), text.try_cast("double") + 0.0)
     if field.dataType == DoubleType():
         return F.coalesce(value, F.when(F.lower(text).isin(*_INFINITIES), text.try_cast("double")))
     exact = text.try_cast("decimal(38, 18)")
-    whole = F.coalesce(text.try_cast(field.dataType), F.when(exact % 1 == 0, exact.try_cast(field.dataType)))
-    return F.when(value % 1 == 0, whole)
+    otherwise = F.when((value % 1 == 0) & (exact % 1 == 0), exact.try_cast(field.dataType))
+    return F.when(cell.rlike(_WHOLE), text.try_cast(field.dataType)).otherwise(otherwise)
 
 
 def parse_records(records: DataFrame, fields: StructType, least: Column | int, most: Column | int) -> DataFrame:

@@ -65,8 +65,11 @@ def _under_headers(lines: DataFrame, workspace: Workspace) -> tuple[list[str], D
 
     rows = [(digest, len(own), [own.get(name) for name in names]) for digest, own in places.items()]
     known = F.broadcast(local_frame(lines.sparkSession, rows, "digest string, width int, places array<int>"))
-    digests = broadcast_if_small(headers.select("file", F.md5("header").alias("digest")))
-    records = lines.join(digests, "file").where(F.md5(line) != F.col("digest")).join(known, "digest")
+    # The quick hash spares nearly all lines the digest.
+    marks = F.md5("header").alias("digest"), F.hash("header").alias("hash")
+    digests = broadcast_if_small(headers.select("file", *marks))
+    is_header = (F.hash(line) == F.col("hash")) & (F.md5(line) == F.col("digest"))
+    records = lines.join(digests, "file").where(~is_header).join(known, "digest")
     return list(names.values()), records
 
 
@@ -110,16 +113,20 @@ def read_csv_table(
 
     chosen = _declared(types, names)
     others = [name for name in names if name not in chosen]
-    chosen |= zip(others, infer_types(split.where("reason IS NULL"), [cells[name] for name in others], junk_share))
+    # A filter on the reason would split every line again.
+    whole = split.select([F.when(F.isnull("reason"), F.col(cells[name])).alias(cells[name]) for name in others])
+    chosen |= zip(others, infer_types(whole, whole.columns, junk_share))
 
     values = {name: f"value{cell}" for name, cell in cells.items()}
     faults = [
-        F.when(_is_left_open(written[cell]) | F.isnull(values[name]) & is_present(cell), F.lit(name))
+        F.when(_is_left_open(written[cell]) | F.isnull(values[name]) & is_present(cell), name).otherwise("")
         for name, cell in cells.items()
     ]
+    # Unlike ``array_compact``, this stays in generated code.
+    unreadable = F.array_remove(F.array(*faults).cast("array<string>"), "")
     judged = (
         split.withColumns({values[name]: read_cell(cell, chosen[name]) for name, cell in cells.items()})
-        .withColumn("unreadable", F.when(F.isnull("reason"), F.array_compact(F.array(*faults).cast("array<string>"))))
+        .withColumn("unreadable", F.when(F.isnull("reason"), unreadable))
         .withColumn("reason", F.coalesce("reason", F.when(F.size("unreadable") > 0, UNREADABLE).otherwise(ACCEPTED)))
         .withColumn("raw_line", F.when(F.col("reason") != ACCEPTED, F.col("raw_line")))
     )

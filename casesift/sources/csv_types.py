@@ -47,7 +47,13 @@ def is_present(cell: str) -> Column:
 
 
 def _kind(cell: str) -> Column:
-    fits = {kind: _is_spelled(cell, kind) for kind in _SPELLINGS}
+    """Quick looks at a cell leave it about one spelling to be matched against."""
+    text = F.trim(cell)
+    is_word, has_colon, size = text >= "A", text.contains(":"), F.octet_length(text)
+    is_plain = ~(is_word | has_colon | text.contains("."))
+    could_be = {"whole": is_plain, "code": is_plain, "decimal": ~has_colon & (~is_word | (size >= len("inf")))}
+    could_be |= {"date": size == len("2024-01-01"), "time": ~is_word, "flag": size >= len("true")}
+    fits = {kind: could_be[kind] & _is_spelled(cell, kind) for kind in _SPELLINGS}
     fits["whole"] &= F.trim(cell).try_cast(WHOLE).isNotNull()
     return F.coalesce(*[F.when(condition, kind) for kind, condition in fits.items()], F.lit("text"))
 

@@ -55,6 +55,7 @@ def numbered_lines(spark: SparkSession, path: str, workspace: Workspace) -> Data
     file = F.regexp_replace("split.file_path", "(/file_name=[^/]*)/[^/]*$", "$1")
     earlier = F.sum("n").over(Window.partitionBy(file).orderBy("split")) - F.col("n")
     splits = lines.groupBy("split").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-    shifts = broadcast_if_small(splits.select("split", (earlier + 1 - F.col("first")).alias("shift")))
+    shift = (earlier + 1 - F.col("first")).alias("shift")
+    shifts = broadcast_if_small(splits.select("split", file.alias("file"), shift))
     number = (F.col("serial") + F.col("shift")).alias("line_number")
-    return lines.join(shifts, "split").select(file.alias("file"), "file_name", number, "raw_line")
+    return lines.join(shifts, "split").select("file", "file_name", number, "raw_line")
