@@ -9,6 +9,7 @@ import pyarrow as pa
 from casesift.functions.matrices import to_vectors
 from casesift.operators import kendall
 from casesift.operators.binning import Bins
+from casesift.operators.scaling import Scaler
 from casesift.training import blocks
 from casesift.training.network import Shape, gradient_sums
 
@@ -47,3 +48,20 @@ def test_the_memory_for_kendall_grids_does_not_grow_with_the_rows():
         return peak_bytes(lambda: list(kendall._grid_cells(bins, 10, kendall.Sizing(), iter([batch] * n_batches))))
 
     assert peak(200) < 1.2 * peak(30)
+
+
+def test_a_task_in_lockstep_keeps_the_cases_beyond_its_memory_on_disk(monkeypatch):
+    monkeypatch.setattr("casesift.training.blocks.UNPACKED_ELEMENTS", 100_000, raising=False)
+    rng, ones = np.random.default_rng(0), np.ones(4_000, int)
+    cases = np.hstack([rng.normal(size=(4_000, 3)), rng.integers(2, size=(4_000, 7))])
+    batches = [pa.RecordBatch.from_pylist([blocks._block([0, 1], cases, ones, ones)])] * 40
+    sizes = dict.fromkeys([0, 1], blocks.CohortSize(160_000, 160_000))
+    scalers, found = {0: Scaler.of(cases), 1: None}, []
+
+    def add_up_squares() -> None:
+        share = blocks._Share(10, sizes, scalers, 60, iter(batches), np.array)
+        for _ in range(2):
+            found.extend(share.sums([(cohort, lambda own, _: (own**2).sum(axis=0)) for cohort in sizes]))
+
+    assert peak_bytes(add_up_squares) < 10 * cases.nbytes
+    assert np.allclose(found, [np.full(10, 40 * 3_999), 40 * (cases**2).sum(axis=0)] * 2)
