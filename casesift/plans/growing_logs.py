@@ -16,7 +16,7 @@ from casesift.sources.csv_records import ACCEPTED, RECORD_STATUSES
 from casesift.sources.deliveries import require_delivery
 from casesift.sources.file_changes import STAMPS_SCHEMA, Changes, changed_files
 from casesift.sources.keyed import KeyedTable
-from casesift.sources.result_logs import scan_result_files
+from casesift.sources.result_logs import ResultFiles
 from casesift.sources.scratch import Workspace
 from casesift.sources.tables import output_folder
 
@@ -83,10 +83,12 @@ def refresh_result_files(spark: SparkSession, path: str, output: str | None = No
     """
     require_delivery(spark, path, "result files")
     reports = FileReports(spark, output_folder(spark, output, "refresh_result_files"))
+    # These are listed after the stamps are taken, so no stamp can be newer than the lines that are read under it.
+    files = ResultFiles(spark, path)
     with Workspace() as listing:
         for changes in changed_files(reports.stamps(), path, listing):
             with Workspace() as workspace:
-                reports.replace(changes, scan_result_files(spark, path, workspace, changes.files), workspace)
+                reports.replace(changes, files.scan(workspace, changes.files), workspace)
     return reports.summary()
 
 

@@ -76,12 +76,17 @@ def parse_records(records: DataFrame, fields: StructType, least: Column | int, m
 
 
 def scan_records(
-    reader: DataFrameReader, path: str, parse: Callable[[DataFrame], DataFrame], workspace: Workspace
+    reader: DataFrameReader,
+    path: str,
+    parse: Callable[[DataFrame], DataFrame],
+    workspace: Workspace,
+    text: DataFrame | None = None,
 ) -> DataFrame:
     """The records under ``path``, stored as ``parse`` makes them of their ``file``, ``file_name`` and ``raw_line``.
 
     Blank lines are skipped, and only damaged records keep their text. A quote that a line leaves open marks either a
     cut or a line break within a cell. Only such files are read again, whole, and the reading that accepts more counts.
+    Passing the reader's ``text`` of ``path`` saves listing the files again.
     """
     file, line, is_accepted = F.col("file"), F.col("raw_line"), F.col("status") == ACCEPTED
 
@@ -91,7 +96,7 @@ def scan_records(
         parsed = parse(records.where(F.trim(line) != ""))
         return workspace.materialize(parsed.withColumn("raw_line", F.when(~is_accepted, line)))
 
-    lines = stored(reader.text(path), "value")
+    lines = stored(reader.text(path) if text is None else text, "value")
     left_open = lines.where(F.regexp_count(line, F.lit('"')) % 2 == 1).select(file).distinct()
     if not (doubtful := [row.file for row in collect_bounded(left_open, MAX_REREAD_FILES, "files with open quotes")]):
         return lines
