@@ -17,7 +17,9 @@ from casesift.plans.inputs import HELD_OUT_FOLD, Design, exam_design, training_s
 from casesift.plans.markers import marker_values
 from casesift.plans.splitting import split_panels, write_moments
 from casesift.roles import PANEL_WIDTH
+from casesift.session import defaults, even_rows
 from casesift.sources.models import save_model, weights_table
+from casesift.sources.scratch import materialize
 from casesift.sources.tables import output_folder, write_table
 from casesift.training.blocks import TrainingSet
 from casesift.training.descent import Fit, descend
@@ -95,7 +97,8 @@ def compare_baselines(spark: SparkSession, data_dir: str, alpha: float = 1.0, n_
     models = {"converged": converged.network(design.width), "descent": stepped.network, "reduced": reduced.model}
     n_inputs = F.when(F.col("model") == "reduced", reduced.n_selected).otherwise(design.width)
     scored = score_by_each(cases, models, ["dataset", "label"], scaler).withColumn("n_inputs", n_inputs)
-    return evaluate_with_loss(scored, ["model", "n_inputs", "dataset"])
+    with defaults(spark, even_rows(design.width)):
+        return materialize(evaluate_with_loss(scored, ["model", "n_inputs", "dataset"]))
 
 
 def site_models(

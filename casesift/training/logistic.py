@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 
-from casesift.training.blocks import TrainingSet
+from casesift.training.blocks import Cases
 from casesift.training.network import Network
 
 # A fit is done when a full step promises to lower the mean loss by less than this.
@@ -57,18 +57,26 @@ def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
 
 def _newton_sums(positions: list[int], coefficients: np.ndarray, cases: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The summed loss, gradient and Hessian of a block, end to end."""
-    design = np.column_stack([np.ones(len(cases)), cases[:, positions]])
-    signal = design @ coefficients
-    softplus = np.logaddexp(0, signal)
-    scores, variances = np.exp(signal - softplus), np.exp(signal - 2 * softplus)
-    loss = (softplus - labels * signal).sum()
-    return np.concatenate([[loss], (scores - labels) @ design, ((design.T * variances) @ design).ravel()])
-
-
-def fit_logistic(data: TrainingSet, fits: Sequence[LogisticFit]) -> None:
+    design = np.empty((1 + len(positions), len(cases)))
+    design[0] = 1
+    np.take(cases.T, positions, axis=0, out=design[1:], mode="clip")
+    signal = coefficients @ design
+    # One exponential that can't overflow gives the loss, the scores and the roots of their variances.
+    root = np.exp(np.abs(signal) / -2)
+    odds = np.square(root)
+    likelier = 1 / (1 + odds)
+    loss = (np.maximum(signal, 0) - labels * signal).sum() - np.log(likelier).sum()
+    gradient = design @ (0.5 + np.copysign(likelier - 0.5, signal) - labels)
+    design *= root * likelier
+    return np.concatenate([[loss], gradient, (design @ design.T).ravel()])
+
+
+def fit_logistic(data: Cases, fits: Sequence[LogisticFit]) -> None:
     """Bring the fits to their optimum in place. Where classes are separable, they end close to the least loss."""
     if (cells := sum(len(fit.coefficients) ** 2 for fit in fits)) > MAX_HESSIAN_CELLS:
         raise ValueError(f"Hessians of {cells:,} cells are too large for Newton's method; use fit_sparse_logistic")
+    if any(not 0 <= position < data.width for fit in fits for position in fit.positions):
+        raise ValueError(f"The vectors have only {data.width} positions")
     # The best point of each open fit so far; all-zero coefficients have a loss of ln 2.
     best = {fit: (math.log(2), np.zeros_like(fit.coefficients)) for fit in fits}
     for _ in range(MAX_SCANS):
