@@ -18,6 +18,7 @@ from casesift.operators.sketches import approx_roc
 from casesift.plans.inputs import SCORE_KEYS, accepted_exams, usable_scores
 from casesift.roles import EXAM
 from casesift.sources.catalog import load
+from casesift.sources.scratch import materialize
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each model's ROC curve."""
-    return evaluate_with_auc(_scores(spark, data_dir), ["model"]).select("model", "n_pos", "n_neg", "score_auc")
+    scored = materialize(_scores(spark, data_dir).select("model", "label", "score"))
+    return evaluate_with_auc(scored, ["model"]).select("model", "n_pos", "n_neg", "score_auc")
 
 
 def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,8 @@ def threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model judged at every site, to see where it doesn't carry over. Unknown sites form one group."""
     sites = load(spark, data_dir, "exams").select("case_id", "site_id").dropDuplicates(["case_id"])
-    located = _scores(spark, data_dir).join(sites, "case_id", "left")
-    return evaluate_with_auc(located, ["model", "site_id"]).drop("n_pos", "n_neg")
+    located = _scores(spark, data_dir).join(sites, "case_id", "left").select("model", "site_id", "label", "score")
+    return evaluate_with_auc(materialize(located), ["model", "site_id"]).drop("n_pos", "n_neg")
 
 
 JOBS = (

@@ -17,6 +17,7 @@ from casesift.plans.inputs import accepted_exams, exam_design, training_side
 from casesift.plans.networks import stored_exam_model, write_costs
 from casesift.plans.preparation import quarantine_lines
 from casesift.roles import EXAM, CaseLayout
+from casesift.session import defaults, even_rows
 from casesift.sources.case_files import read_numbered_case_files
 from casesift.sources.catalog import load
 from casesift.sources.models import load_model, read_network, save_model
@@ -109,7 +110,8 @@ def feature_ablation(spark: SparkSession, data_dir: str, model: Model | None = N
     model = model or stored_exam_model(spark, data_dir)
     scores = scores_of([model.network, *map(model.without, EXAM.features)], model.scaler, input_vector(model.inputs))
     exams = fill_gaps(accepted_exams(spark, data_dir, keep=()).dropna(subset=[EXAM.outcome]), model.modes)
-    wide = materialize(exams.select(binary_label(EXAM.outcome).alias("label"), scores.alias("scores")))
+    with defaults(spark, even_rows(len(model.inputs))):
+        wide = materialize(exams.select(binary_label(EXAM.outcome).alias("label"), scores.alias("scores")))
     variants = F.posexplode("scores").alias("variant", "score")
     scored = wide.select("label", F.col("scores")[0].alias("baseline"), variants)
 
