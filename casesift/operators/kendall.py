@@ -34,6 +34,9 @@ from casesift.sources.scratch import materialize
 # The pairs of columns are planned on the driver.
 MAX_WIDTH = 1_000
 
+# A task reads the values for a chunk of grid cells in this many parts.
+_READS_PER_CHUNK = 16
+
 
 class Sizing(NamedTuple):
     """How the work is cut up. It affects memory and balance, not an exact result.
@@ -69,12 +72,16 @@ def _grid_cells(
     """The occupied cells of every grid, in bands of ``height`` bins of position a.
 
     If a task can hold all grids, it adds up its rows in them and sends each once. Otherwise it sends every chunk's.
-    Only then do large chunks save anything, so a task that holds the grids reads small ones.
+    Only then do large chunks save anything. They are gathered as narrow bin codes, from a few values at a time.
     """
     breadths = [len(own.lows) for own in bins]
     sizes = {(a, b): breadths[a] * breadths[b] for a, b in combinations(range(len(bins)), 2)}
     can_hold, held = sum(sizes.values()) <= 2 * sizing.task_elements, defaultdict(int)
-    elements = sizing.task_elements // 16 if can_hold else sizing.task_elements
+    code_type = np.min_scalar_type(-1 - max(breadths))
+
+    def coded(chunk: pa.Table) -> np.ndarray:
+        columns = to_matrix(chunk["features"], len(bins)).T
+        return np.array([own.of(column) for own, column in zip(bins, columns)], code_type)
 
     def in_bands(a: int, b: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
         bands, places = np.divmod(cells, max(height * breadths[b], 1))
@@ -83,11 +90,11 @@ def _grid_cells(
             yield {"a": a, "b": b, "band": band} | packed
 
     def pieces() -> Iterator[dict]:
-        for chunk in in_chunks(batches, max(1, elements // len(bins))):
-            codes = [own.of(column) for own, column in zip(bins, to_matrix(chunk["features"], len(bins)).T)]
-            has_gaps = [code.min() < 0 for code in codes]
+        chunks = in_chunks(batches, max(1, sizing.task_elements // _READS_PER_CHUNK // len(bins)))
+        for codes in map(np.hstack, batched(map(coded, chunks), 1 if can_hold else _READS_PER_CHUNK)):
+            has_gaps = codes.min(axis=1) < 0
             for (a, b), size in sizes.items():
-                cells = codes[a] * breadths[b] + codes[b]
+                cells = codes[a].astype(np.int64) * breadths[b] + codes[b]
                 if has_gaps[a] or has_gaps[b]:
                     cells = cells[(codes[a] >= 0) & (codes[b] >= 0)]
                 if can_hold:

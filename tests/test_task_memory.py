@@ -65,3 +65,13 @@ def test_a_task_in_lockstep_keeps_the_cases_beyond_its_memory_on_disk(monkeypatc
 
     assert peak_bytes(add_up_squares) < 10 * cases.nbytes
     assert np.allclose(found, [np.full(10, 40 * 3_999), 40 * (cases**2).sum(axis=0)] * 2)
+
+
+def test_a_chunk_for_grids_too_large_to_hold_is_kept_as_narrow_codes():
+    values = np.random.default_rng(0).integers(2, size=(2_000, 16)) * [1_999, 1_999, *[1] * 14]
+    batches = [pa.record_batch({"features": to_vectors(values * 1.0)})] * 40
+    bins = [Bins.of_levels(np.arange(1 + highest)) for highest in values.max(axis=0)]
+    sizing, sent = kendall.Sizing(task_elements=10**6), []
+    peak = peak_bytes(lambda: sent.extend(kendall._grid_cells(bins, 2_000, sizing, iter(batches))))
+    counts = [np.frombuffer(cell) for batch in sent for cell in batch["counts"].to_pylist()]
+    assert peak < 8 * sizing.task_elements and np.concatenate(counts).view(np.int64).sum() == 80_000 * 120
