@@ -1,8 +1,26 @@
 """What it costs to pack made-up cases for training."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from casesift.training import blocks
+from casesift.training.blocks import TrainingSet
+from tests.brute_force import noisy_classes, vector_frame
+
+
+@pytest.mark.parametrize(("width", "rows"), [(3, 10_000), (1_024, 512)])
+def test_batches_are_bounded_by_counting_rows_instead_of_measuring_each(spark, monkeypatch, width, rows):
+    names = [f"spark.sql.execution.arrow.max{unit}PerBatch" for unit in ("Bytes", "Records")]
+    before, seen, cache_blocks = [spark.conf.get(name, None) for name in names], [], blocks.cache_blocks
+
+    def watched(packed):
+        seen.extend(map(spark.conf.get, names))
+        return cache_blocks(packed)
+
+    monkeypatch.setattr(blocks, "cache_blocks", watched)
+    with TrainingSet(vector_frame(spark, *noisy_classes(20, width)), width) as data:
+        assert data.sizes[0].n == 20
+    assert seen == [str(2**31 - 1), str(rows)] and [spark.conf.get(name, None) for name in names] == before
 
 
 def test_placing_the_cases_builds_no_vector(spark):
