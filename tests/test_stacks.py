@@ -65,3 +65,37 @@ def test_a_descent_of_many_fits_makes_no_new_arrays_of_unit_values(monkeypatch):
         layers, costs = brute_force.train(start.shape.layers(start.weights), VECTORS, LABELS, fit.alpha, 12, fit.reg)
         assert fit.network.weights == pytest.approx(np.concatenate(layers, axis=None), abs=1e-12)
         assert fit.history == pytest.approx({step: costs[step] for step in (0, 10, 12)}, abs=1e-12)
+
+
+class Hurried(OneBlock):
+    """Runs out of time at a given scan, and notes for each scan whether it gave losses."""
+
+    def __init__(self, scans: int):
+        self.scans, self.gave_losses = scans, []
+
+    def sums(self, requests):
+        totals = super().sums(requests)
+        self.gave_losses.append(not np.isnan(totals[0][0]))
+        self.is_overdue = len(self.gave_losses) >= self.scans
+        return totals
+
+
+def six_fits(**options) -> list[Fit]:
+    start = Network.random(Shape(5, (3, 2)), 0.5, seed=2)
+    return [Fit(start, alpha, 25, reg, **options) for alpha in (0.1, 0.5, 1) for reg in (0, 2)]
+
+
+def test_losses_are_summed_only_at_steps_whose_cost_may_be_kept():
+    descent._take_steps(six_fits(), None, True, 1_000, data := Hurried(100))
+    assert np.flatnonzero(data.gave_losses).tolist() == [0, 9, 10, 19, 20, 24, 25]
+
+
+@pytest.mark.parametrize("scans", [1, 4, 10, 13, 100])
+@pytest.mark.parametrize(("record_every", "run_steps"), [(10, 1_000), (7, 1_000), (10, 6)])
+def test_leaving_out_costs_changes_no_progress_wherever_a_run_ends(monkeypatch, scans, record_every, run_steps):
+    found = descent._take_steps(six_fits(record_every=record_every), None, True, run_steps, data := Hurried(scans))
+    assert len(data.gave_losses) <= scans + 1
+    monkeypatch.setattr(descent, "_needs_cost", lambda *_: True)
+    thorough = Hurried(len(data.gave_losses))
+    expected = descent._take_steps(six_fits(record_every=record_every), None, True, run_steps, thorough)
+    np.testing.assert_equal(found, expected)
