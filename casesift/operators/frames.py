Give wide_correlations more partitions as its table grows

Symptom: wide_correlations spills on large tables, because each task gets a fixed share of the rows and of the input pairs.
Evidence: On 6 million order lines (4 partitions, 4 cores, 1.8 GB heap) the event log shows 439 MB spilled, 231 MB of it after the shuffles that drop repeated rows and sum the pairs.
Fix: Take the number of shuffle partitions from the size of the files and from a bound on the number of pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2832 -> 1926 s, shuffle 5.08 -> 5.62 GB, spill 1.48 -> 0.00 GB, read 6.47 -> 6.09 GB, longest task 82 -> 8 s, peak JVM execution memory of a task 1174 -> 369 MB; at 6 GB of input CPU 12392 -> 9026 s, shuffle 39.19 -> 51.32 GB, spill 15.07 -> 0.63 GB, read 35.33 -> 34.36 GB, longest task 92 -> 15 s, peak JVM execution memory of a task 1309 -> 1443 MB; with hot keys, at 1 GB of input CPU 2110 -> 1815 s, shuffle 5.11 -> 5.21 GB, spill 1.22 -> 0.00 GB, read 6.02 -> 5.37 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 1107 -> 360 MB.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,9 @@ BROADCAST_ROWS = 500_000
 # Grouping by a nearly unique key takes ten times the memory of the Parquet or shuffle bytes that a task reads.
 KEYED_TASK_BYTES = 16 << 20
 
+# So many keys of a few numbers each take about as much.
+KEYS_PER_TASK = 1_000_000
+
 # Parquet's usual row group, and into how many splits Spark cuts one at most.
 _ROW_GROUP_BYTES = 128 << 20
 _MOST_SPLITS_PER_ROW_GROUP = 32
@@ -65,6 +69,23 @@ def materialize_keyed(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def small_tasks(source: DataFrame, n_keys: int = 0) -> AbstractContextManager[None]:
+    """Within the block, all steps get small splits and shuffle partitions, as in ``materialize_keyed``.
+
+    Their number follows the files behind ``source``, or ``n_keys`` for work that makes many keys out of each row.
+    """
+    spark = source.sparkSession
+    n_bytes = sum(file_size(spark, file) for file in source.inputFiles())
+    needed = math.ceil(max(n_bytes / KEYED_TASK_BYTES, n_keys / KEYS_PER_TASK))
+    partitions = max(2 * needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(KEYED_TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(KEYED_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return defaults(spark, settings if needed > 1 else {})
+
+
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
     """Inner-join rows to a table with one row per key, whose column ``count`` tells how often each key occurs.
 

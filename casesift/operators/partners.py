@@ -6,11 +6,13 @@ best such partner stands at the start of a feature, or right after one that does
 the features whose greatest r could match the best partner that shares a case.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.functions.columns import half_even
-from casesift.operators.frames import broadcast_if_small
+from casesift.operators.frames import broadcast_if_small, small_tasks
 from casesift.operators.ordered import in_order, row_number, with_running
 from casesift.operators.sparse import SparseEncoding, encode_sparse
 from casesift.sources.scratch import Workspace, materialize
@@ -53,6 +55,11 @@ def _products(vectors: DataFrame) -> DataFrame:
     return pairs.groupBy("input", "partner_input").agg(products)
 
 
+def _most_pairs(encoding: SparseEncoding, n: int) -> int:
+    """A bound on the rows of ``_products``: in each of ``n`` cases, two features meet in at most one pair of inputs."""
+    return sum(min(n, one.n_inputs * other.n_inputs) for one, other in combinations(encoding.features, 2))
+
+
 def _judged(correlated: DataFrame) -> DataFrame:
     """Add a ``choice`` that sorts the stronger partner first, and the lower one on ties."""
     weakness = 1 - half_even(F.abs("corr"), COMPARED_PLACES)
@@ -127,11 +134,11 @@ def strongest_partners(cases: DataFrame, encoding: SparseEncoding) -> DataFrame:
     A constant input has nulls throughout. So has ``label_corr`` with one class, and the rest without a candidate.
     """
     size, keys = encoding.size, ["input", "partner_feature"]
-    with Workspace() as workspace:
+    n, positives = cases.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    with small_tasks(cases, _most_pairs(encoding, n)), Workspace() as workspace:
         # Measured from one of its own values, a constant is exactly 0, and a large offset cancels no digits.
         encoded = encode_sparse(cases, encoding, from_modes=True)
         vectors = workspace.materialize(encoded.select("label", "indices", "values"))
-        n, positives = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         moments = workspace.materialize(_moments(vectors, encoding.inputs.where(F.lit(n > 0)), n, positives))
 
         pairs = _Pairs(moments, n)
