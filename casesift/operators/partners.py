Sum the products of narrow inputs as columns in wide_correlations

Symptom: wide_correlations still spills before the shuffle of its pairs, where a task holds a group for every two inputs that meet in a case.
Evidence: On 6 million order lines (4 cores, 1.8 GB heap) that stage spilled 205 MB and sent 19.4 million groups, most of them pairs with one of the 13 inputs of the narrow features.
Fix: Features of up to 8 inputs become columns of the aggregate that already sums each input's moments. Only pairs between wider features are still grouped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2832 -> 1926 s, shuffle 5.08 -> 5.62 GB, spill 1.48 -> 0.00 GB, read 6.47 -> 6.09 GB, longest task 82 -> 8 s, peak JVM execution memory of a task 1174 -> 369 MB; at 6 GB of input CPU 12392 -> 9026 s, shuffle 39.19 -> 51.32 GB, spill 15.07 -> 0.63 GB, read 35.33 -> 34.36 GB, longest task 92 -> 15 s, peak JVM execution memory of a task 1309 -> 1443 MB; with hot keys, at 1 GB of input CPU 2110 -> 1815 s, shuffle 5.11 -> 5.21 GB, spill 1.22 -> 0.00 GB, read 6.02 -> 5.37 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 1107 -> 360 MB.

@@ -6,7 +6,7 @@ best such partner stands at the start of a feature, or right after one that does
 the features whose greatest r could match the best partner that shares a case.
 """
 
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ SMALLEST_CORRELATION = 1e-12
 # Correlations are compared at this many places, so that the order of a sum can't break a tie.
 COMPARED_PLACES = 10
 
+# A sum takes 8 bytes as a column and over 64 as a group of its own, so features of up to 8 inputs are summed as
+# columns. Spark generates no code for much wider rows than the second limit gives.
+NARROW_FEATURE_INPUTS = 8
+MAX_NARROW_INPUTS = 64
+
 _SIDE = ("input", "feature", "place")
 _PARTNER = tuple(f"partner_{name}" for name in _SIDE)
 _MOMENTS = (*_SIDE, "total", "deviation")
@@ -34,25 +39,46 @@ def _correlation(n: int, products: Column, other_total: Column | float, other_de
     return F.when(F.abs(corr) < SMALLEST_CORRELATION, 0.0).when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr)
 
 
-def _moments(vectors: DataFrame, inputs: DataFrame, n: int, positives: int) -> DataFrame:
-    """Every input's ``feature``, ``total``, ``deviation`` and ``label_corr``."""
+def _narrow_inputs(encoding: SparseEncoding) -> list[int]:
+    """The inputs of the features that have only a few, such as the quantitative ones."""
+    sizes = [feature.n_inputs for feature in encoding.features]
+    spans = [range(end - size, end) for size, end in zip(sizes, accumulate(sizes)) if size <= NARROW_FEATURE_INPUTS]
+    return [own for span in spans for own in span][:MAX_NARROW_INPUTS]
+
+
+def _moments(vectors: DataFrame, inputs: DataFrame, narrow: list[int], n: int, positives: int) -> DataFrame:
+    """Every input's ``feature``, ``total``, ``deviation`` and ``label_corr``.
+
+    ``with_narrow`` lists its summed products with the ``narrow`` inputs, null for those that share no case with it.
+    """
     value = F.col("value")
     terms = {"total": value, "squares": value * value, "of_positives": value * F.col("label")}
-    listed = vectors.select("label", "values", F.posexplode("indices").alias("at", "input"))
+    factors = {f"narrow_{own}": F.get("values", F.array_position("indices", own) - 1) for own in narrow}
+    listed = vectors.withColumns(factors).select("*", F.posexplode("indices").alias("at", "input"))
     entries = listed.withColumn("value", F.get("values", "at"))
-    sums = entries.groupBy("input").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    with_narrow = F.array(*[F.sum(value * F.col(name)) for name in factors]).cast("array<double>").alias("with_narrow")
+    sums = entries.groupBy("input").agg(*[F.sum(term).alias(name) for name, term in terms.items()], with_narrow)
     deviation = F.sqrt(F.greatest(n * F.col("squares") - F.col("total") ** 2, F.lit(0.0)))
     label_corr = _correlation(n, F.col("of_positives"), positives, (positives * (n - positives)) ** 0.5)
     every = inputs.select("input", "feature").join(sums, "input", "left").fillna(0.0).withColumn("deviation", deviation)
-    return every.select("input", "feature", "total", "deviation", label_corr.alias("label_corr"))
+    return every.select("input", "feature", "total", "deviation", label_corr.alias("label_corr"), "with_narrow")
 
 
-def _products(vectors: DataFrame) -> DataFrame:
-    """The summed ``products`` of every two inputs that share a case, the lower one first."""
-    firsts = vectors.select("*", F.posexplode("indices").alias("at", "input"))
+def _wide_products(vectors: DataFrame, narrow: list[int]) -> DataFrame:
+    """Those of ``_products`` in which neither input is narrow. Only these need a group for each pair."""
+    firsts = vectors.select("*", F.posexplode("indices").alias("at", "input")).where(~F.col("input").isin(narrow))
     pairs = firsts.select("*", F.posexplode("indices").alias("partner_at", "partner_input")).where("at < partner_at")
     products = F.sum(F.get("values", "at") * F.get("values", "partner_at")).alias("products")
-    return pairs.groupBy("input", "partner_input").agg(products)
+    return pairs.where(~F.col("partner_input").isin(narrow)).groupBy("input", "partner_input").agg(products)
+
+
+def _products(vectors: DataFrame, moments: DataFrame, narrow: list[int]) -> DataFrame:
+    """The summed ``products`` of every two inputs that share a case, once each, with a narrow input first."""
+    own, partner = F.col("input"), F.col("partner_input")
+    listed = moments.select(own.alias("partner_input"), F.posexplode("with_narrow").alias("at", "products"))
+    pairs = listed.select(F.lit(narrow).cast("array<int>")[F.col("at")].alias("input"), partner, "products")
+    once = pairs.where(F.col("products").isNotNull() & (~partner.isin(narrow) | (own < partner)))
+    return once.union(_wide_products(vectors, narrow))
 
 
 def _most_pairs(encoding: SparseEncoding, n: int) -> int:
@@ -77,7 +103,8 @@ class _Pairs:
 
     def __init__(self, moments: DataFrame, n: int):
         self._n = n
-        varying = moments.where("deviation > 0").withColumn("ratio", F.abs("total") / F.col("deviation"))
+        ratio = F.abs("total") / F.col("deviation")
+        varying = moments.drop("with_narrow").where("deviation > 0").withColumn("ratio", ratio)
         ordered = in_order(varying, [], ["feature", F.desc("ratio"), "input"])
         self._placed = broadcast_if_small(with_running(ordered, [], place=row_number()).select(*_MOMENTS, "ratio"))
         self._inputs = self._placed.select(*_MOMENTS)
@@ -133,16 +160,16 @@ def strongest_partners(cases: DataFrame, encoding: SparseEncoding) -> DataFrame:
     The partner is the varying input of another feature with the greatest absolute correlation, the lowest on ties.
     A constant input has nulls throughout. So has ``label_corr`` with one class, and the rest without a candidate.
     """
-    size, keys = encoding.size, ["input", "partner_feature"]
+    size, narrow, keys = encoding.size, _narrow_inputs(encoding), ["input", "partner_feature"]
     n, positives = cases.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     with small_tasks(cases, _most_pairs(encoding, n)), Workspace() as workspace:
         # Measured from one of its own values, a constant is exactly 0, and a large offset cancels no digits.
         encoded = encode_sparse(cases, encoding, from_modes=True)
         vectors = workspace.materialize(encoded.select("label", "indices", "values"))
-        moments = workspace.materialize(_moments(vectors, encoding.inputs.where(F.lit(n > 0)), n, positives))
+        moments = workspace.materialize(_moments(vectors, encoding.inputs.where(F.lit(n > 0)), narrow, n, positives))
 
-        pairs = _Pairs(moments, n)
-        together = _judged(_both_ways(workspace.materialize(pairs.correlated(_products(vectors), "partner_input"))))
+        pairs, products = _Pairs(moments, n), _products(vectors, moments, narrow)
+        together = _judged(_both_ways(workspace.materialize(pairs.correlated(products, "partner_input"))))
         sharing = workspace.materialize(_best(together, size))
         starts = broadcast_if_small(pairs.within_reach(sharing))
         together = workspace.materialize(together.join(starts, keys, "left_semi").select("input", "partner_place"))
