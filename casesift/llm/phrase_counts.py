@@ -6,9 +6,13 @@ scans, the shards enumerate ever longer phrases by extending intervals, and Spar
 A phrase can only be frequent if it extends a frequent one to the left and another to the right. The shards learn which
 shorter phrases were frequent in the whole corpus from a ``KeyFilter``, and skip the extensions of all others. That
 spares most of the shuffle and changes no count, however thinly a phrase is spread and however full the filter is.
+
+Words and pairs have too little to be ruled out by, and nearly all are rare. So a first scan sums their counts by hash
+bucket (Park, Chen and Yu, 1995), which shuffles two small numbers in place of each text. A frequent phrase makes its
+bucket frequent, so only the phrases of the frequent buckets need to be spelled out and counted exactly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 from casesift.functions.matrices import from_bytes
 from casesift.llm.batches import map_batches, slices, valid_text
 from casesift.llm.fm_index import BOUNDARY, BidirectionalIndex, burrows_wheeler
-from casesift.llm.key_filter import KeyFilter
-from casesift.llm.words import hash_strings, list_array, split_words
+from casesift.llm.key_filter import MAX_CELLS, KeyFilter
+from casesift.llm.words import hash_strings, list_array, offsets_of, split_words
 from casesift.sources.scratch import Workspace, materialize
 
 NO_LANGUAGE = "und"
@@ -30,6 +34,16 @@ NO_LANGUAGE = "und"
 # No phrase spans these characters.
 PHRASE_BREAKS = r"[.,;:!?\x0A-\x0D]+"
 
+# A text has about two words and pairs for each word, so a bucket's mean sum is half of what makes it frequent.
+BUCKETS_PER_FREQUENT_COUNT = 4
+
+# With more than eight buckets to each of its bits, a filter lets too much pass to repay the scan.
+MAX_BUCKETS = 8 * 64 * MAX_CELLS
+
+# A row costs more to shuffle than its numbers, so a shard lists a whole range of buckets in one.
+_BUCKET_RANGES = "start long, places array<smallint>, counts array<smallint>"
+_LARGEST_SMALLINT = 32_767
+
 _SHARDS = "lang string, n_words long, vocabulary string, forward binary, reverse binary"
 
 # A row is a whole shard, and a reader unpacks a row group at once.
@@ -88,32 +102,85 @@ def hash_phrases(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"key": reduce(longer_keys, hashes.T[::-1], hash_strings(batch["lang"]))})
 
 
-def _list_phrases(shard: pa.StructScalar, frequent: Sequence[KeyFilter], longest: int) -> Iterator[pa.RecordBatch]:
-    """Given the frequent phrases of the first lengths, the shard's longer phrases that may be frequent too."""
+class _BucketFilter(NamedTuple):
+    """Lets a phrase's key pass if its bucket is among the ``frequent`` ones."""
+
+    n_buckets: int
+    frequent: KeyFilter
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return self.frequent.may_hold(keys % self.n_buckets)
+
+
+def _scan(shards: DataFrame, list_rows: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def enumerate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                yield from list_rows(shard)
+
+    return map_batches(shards.drop("n_words"), enumerate_rows, schema)
+
+
+def _list_buckets(n_buckets: int, longest: int, enough: int, shard: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+    """For the shard's phrases of up to ``longest`` words, their buckets and their counts as far as ``enough``."""
+    vocabulary, index = open_shard(shard)
+    word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([shard["lang"]]))
+    found, buckets, counts = index.words(), [], []
+    for length in range(1, longest + 1):
+        keys = longer_keys(keys[found.parent], word_hashes[found.symbol])
+        buckets.append(keys % n_buckets)
+        counts.append(np.minimum(found.intervals.count, enough))
+        if length < longest:
+            found = index.extend_left(found.intervals)
+
+    buckets, counts = np.concatenate(buckets), np.concatenate(counts)
+    order, places = np.argsort(buckets), buckets % _LARGEST_SMALLINT
+    starts, sizes = np.unique(buckets - places, return_counts=True)
+    lists = [list_array(offsets_of(sizes), values[order].astype(np.int16)) for values in (places, counts)]
+    yield pa.record_batch([starts, *lists], ["start", "places", "counts"])
+
+
+def _bucket_filters(
+    shards: DataFrame, n_words: int, min_count: int, max_words: int, workspace: Workspace
+) -> list[_BucketFilter]:
+    """Filters for words and for pairs that let all frequent ones pass; none if the corpus is too large for that."""
+    n_buckets, longest = BUCKETS_PER_FREQUENT_COUNT * n_words // min_count + 1, min(2, max_words)
+    if n_buckets > MAX_BUCKETS:
+        return []
+    enough = min(min_count, _LARGEST_SMALLINT)
+    ranges = _scan(shards, partial(_list_buckets, n_buckets, longest, enough), _BUCKET_RANGES).repartition("start")
+    listed = ranges.select("start", "counts", F.posexplode("places").alias("at", "place"))
+    summed = listed.groupBy("start", "place").agg(F.sum(F.get("counts", "at")).alias("count"))
+    frequent = workspace.materialize(summed.where(F.col("count") >= enough).selectExpr("start + place AS key"))
+    # A filter has 32 bits for each key, so this one has a bit for each bucket.
+    return [_BucketFilter(n_buckets, KeyFilter(frequent, n_buckets // 32))] * longest
+
+
+def _list_phrases(
+    filters: Sequence[KeyFilter | _BucketFilter], shortest: int, longest: int, shard: pa.StructScalar
+) -> Iterator[pa.RecordBatch]:
+    """Given filters for the first lengths, the shard's phrases from ``shortest`` words on that may be frequent."""
     language, (vocabulary, index) = shard["lang"], open_shard(shard)
     word_hashes, keys = hash_strings(vocabulary), hash_strings(pa.array([language]))
     found = index.words()
     for length in range(1, longest + 1):
         phrases = found.intervals
-        if length <= len(frequent):
+        if length <= len(filters):
             keys = longer_keys(keys[found.parent], word_hashes[found.symbol])
-            kept = np.flatnonzero(frequent[length - 1].may_hold(keys))
+            kept = np.flatnonzero(filters[length - 1].may_hold(keys))
             keys, phrases = keys[kept], phrases.take(kept)
-        else:
+        if length >= shortest:
             texts = pc.binary_join_element_wise(*map(vocabulary.take, index.spell(phrases.start, length)), " ")
             yield pa.record_batch({"lang": pa.repeat(language, len(texts)), "phrase": texts, "count": phrases.count})
         if length < longest:
             # Looking right as well pays only once phrases have been ruled out, and no further filter follows.
-            found = index.overlaps(phrases) if 0 < len(frequent) <= length else index.extend_left(phrases)
-
+            found = index.overlaps(phrases) if 0 < len(filters) <= length else index.extend_left(phrases)
 
-def _sum_phrases(shards: DataFrame, frequent: Sequence[KeyFilter], longest: int, min_count: int) -> DataFrame:
-    def enumerate_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_struct_array():
-                yield from _list_phrases(shard, frequent, longest)
 
-    listed = map_batches(shards.drop("n_words"), enumerate_phrases, "lang string, phrase string, count long")
+def _sum_phrases(
+    shards: DataFrame, filters: Sequence[KeyFilter | _BucketFilter], shortest: int, longest: int, min_count: int
+) -> DataFrame:
+    listed = _scan(shards, partial(_list_phrases, filters, shortest, longest), "lang string, phrase string, count long")
     summed = listed.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     return summed.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("length"), "count")
 
@@ -131,14 +198,16 @@ def count_phrases(
         raise ValueError("A phrase must have at least one word and one occurrence")
     with Workspace() as workspace:
         shards, scans, frequent = index_shards(docs, max_words, workspace, text_col, lang_col), [], []
+        totals = materialize(shards.groupBy("lang").agg(F.sum("n_words").alias("n_words")))
+        buckets = _bucket_filters(shards, totals.agg(F.sum("n_words")).first()[0] or 0, min_count, max_words, workspace)
         while True:
+            filters = frequent or buckets
             # Frequent words rule out few pairs, but the longer the known phrases, the further a scan can afford to go.
-            longest = min(max(2 * len(frequent) - 1, 2), max_words)
-            scans.append(materialize(_sum_phrases(shards, frequent, longest, min_count)))
+            longest = min(max(2 * len(filters) - 1, 2), max_words)
+            scans.append(materialize(_sum_phrases(shards, filters, len(frequent) + 1, longest, min_count)))
             if longest == max_words or longest not in (sizes := dict(scans[-1].groupBy("length").count().collect())):
                 break
             for length, n_phrases in sorted(sizes.items()):
                 phrases = scans[-1].where(F.col("length") == length)
                 frequent.append(KeyFilter(map_batches(phrases, partial(hash_phrases, length), "key long"), n_phrases))
-        totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
-        return PhraseCounts(reduce(DataFrame.union, scans), materialize(totals))
+        return PhraseCounts(reduce(DataFrame.union, scans), totals)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from casesift.llm import phrase_counts
 from casesift.llm.collocations import mine_collocations, score_phrases
 from casesift.llm.fm_index import BidirectionalIndex, Extensions, burrows_wheeler
 from casesift.llm.phrase_counts import PhraseCounts, count_phrases
@@ -110,6 +111,39 @@ def test_a_full_filter_changes_no_count(spark, rows, monkeypatch):
     assert_rows(count_phrases(corpus(spark, rows), min_count=9, max_words=3).phrases, expected)
 
 
+def test_rare_words_and_pairs_are_not_spelled_out(spark, monkeypatch):
+    spelled, map_batches = [], phrase_counts.map_batches
+
+    def counted(frame, function, schema):
+        listed = map_batches(frame, function, schema)
+        if "phrase" in listed.columns:
+            spelled.append(listed.count())
+        return listed
+
+    monkeypatch.setattr(phrase_counts, "map_batches", counted)
+    monkeypatch.setattr(phrase_counts, "_LARGEST_SMALLINT", 127)
+    texts = [("en", f"u{number} v{number} w{number}") for number in range(4_000)] + [("en", "new york")] * 100
+    counts = count_phrases(corpus(spark, texts), min_count=100, max_words=2)
+    assert_rows(counts.phrases, [("en", "new", 1, 100), ("en", "york", 1, 100), ("en", "new york", 2, 100)])
+    assert 3 <= sum(spelled) < 1_000
+
+
+@pytest.mark.parametrize(
+    ("setting", "max_words"), [("BUCKETS_PER_FREQUENT_COUNT", 4), ("MAX_BUCKETS", 4), (None, 1), (None, 2)]
+)
+def test_buckets_change_no_count_with_null_and_repeated_rows(spark, rows, monkeypatch, setting, max_words):
+    if setting:
+        monkeypatch.setattr(phrase_counts, setting, 0)
+    counts = plain_counts(rows, max_words).items()
+    expected = [(language, " ".join(words), len(words), n) for (language, words), n in counts if n >= 5]
+    assert_rows(count_phrases(corpus(spark, rows), min_count=5, max_words=max_words).phrases, expected)
+
+
+@pytest.mark.parametrize("texts", [[], [(None, None), ("en", ". ,")]], ids=["no rows", "no words"])
+def test_a_corpus_without_words_has_no_phrases(spark, texts):
+    assert count_phrases(corpus(spark, texts), min_count=1, max_words=5).phrases.collect() == []
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n, a, head, rest = 10**15 + 1, 10**13 + 7, 3 * 10**13 + 22, 10**14 + 1
     phrases = [("en", "x", 1, head), ("en", "y", 1, rest), ("en", "x y", 2, a)]
